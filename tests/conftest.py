@@ -19,6 +19,24 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture
+def configure(spark):
+    """Changes session settings until the end of the test."""
+    before = {}
+
+    def apply(settings: dict[str, str]) -> None:
+        for key, value in settings.items():
+            before.setdefault(key, spark.conf.get(key, None))
+            spark.conf.set(key, value)
+
+    yield apply
+    for key, value in before.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
+
+
 @pytest.fixture(scope="session")
 def samples() -> Path:
     """The folder that holds the sample warehouses sf0.001, sf0.01 and sf0.1."""
@@ -35,12 +53,6 @@ def messy(tmp_path_factory) -> Path:
     return write_tables(tmp_path_factory.mktemp("messy"), **messy_tables(seed=1))
 
 
-@pytest.fixture(scope="session")
-def no_facts(tmp_path_factory) -> Path:
-    dimensions = {name: rows for name, rows in messy_tables(seed=2).items() if name.startswith("dim_")}
-    return write_tables(tmp_path_factory.mktemp("no_facts"), **dimensions)
-
-
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory) -> Path:
     return write_tables(tmp_path_factory.mktemp("empty"))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import ratio
-from tillhouse.operators.star import with_product
+from tillhouse.operators.star import per_product
 from tillhouse.sources.warehouse import Source, Warehouse
 
 _MOMENTS = {"x": "x", "y": "y", "xx": "x * x", "xy": "x * y", "yy": "CAST(y AS decimal(10,0)) * y"}
@@ -20,11 +20,9 @@ def discount_response(spark: SparkSession, source: Source) -> DataFrame:
     purchases = wh.sales.where("qty > 0 AND discount_pct BETWEEN 0 AND 1").selectExpr(
         "product_key", "CAST(discount_pct * 100 AS bigint) AS x", "CAST(qty * 100 AS bigint) AS y"
     )
-    per_product = purchases.groupBy("product_key").agg(
-        F.count("*").alias("n"), *(F.expr(f"sum({term}) AS {name}") for name, term in _MOMENTS.items())
-    )
+    sums = (F.expr(f"sum({term}) AS {name}") for name, term in _MOMENTS.items())
     per_category = (
-        with_product(per_product, wh)
+        per_product(purchases, wh, F.count("*").alias("n"), *sums)
         .groupBy("category")
         .agg(F.sum("n").alias("n"), *(F.expr(f"sum(CAST({name} AS decimal(38,0))) AS {name}") for name in _MOMENTS))
         .withColumns({"sxx": _scatter("x", "x"), "sxy": _scatter("x", "y"), "syy": _scatter("y", "y")})

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import join_null_safe
-from tillhouse.operators.slicing import SAMPLES_PER_SLICE, plan_slices
+from tillhouse.operators.slicing import hot_keys, plan_slices
 
 
 def with_group_totals(
@@ -20,22 +20,15 @@ def with_group_totals(
 
     `rows` is read several times: pass a stored table, or something as cheap to compute.
     """
-    fingerprint = F.xxhash64(*keys)
     group = Window.partitionBy(*keys)
     windowed = {name: total.over(group) for name, total in totals.items()}
-    hot_fingerprints = _frequent_values(rows, fingerprint, slices)
-    if not hot_fingerprints:
+    fingerprint = F.xxhash64(*keys)
+    slicing = plan_slices(rows, slices)
+    hot = hot_keys(slicing.sample, fingerprint).collect() if slicing.slices > 1 else []
+    if not hot:
         return rows.withColumns(windowed)
 
-    is_hot = fingerprint.isin(hot_fingerprints)
+    is_hot = fingerprint.isin([value for value, _ in hot])
     hot_rows = rows.where(is_hot)
-    hot_totals = hot_rows.groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items()))
-    return rows.where(~is_hot).withColumns(windowed).unionByName(join_null_safe(hot_rows, F.broadcast(hot_totals), keys))
-
-
-def _frequent_values(rows: DataFrame, value: Column, slices: int | None) -> list:
-    slicing = plan_slices(rows, slices)
-    if slicing.slices == 1:
-        return []
-    counts = slicing.sample.groupBy(value.alias("value")).count()
-    return [row.value for row in counts.where(F.col("count") >= SAMPLES_PER_SLICE).collect()]
+    hot_totals = F.broadcast(hot_rows.groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items())))
+    return rows.where(~is_hot).withColumns(windowed).unionByName(join_null_safe(hot_rows, hot_totals, keys))

@@ -6,10 +6,11 @@ was delivered twice counts once, and the order of arrival never matters.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import or_zero
+from tillhouse.operators.joins import Sampler, balanced
 from tillhouse.sources.storage import materialize
 
 _VERSIONS_PER_ERA = 32
@@ -47,21 +48,31 @@ def versions(records: DataFrame, id_column: str, value: str) -> DataFrame:
     )
 
 
-def with_value_in_force(events: DataFrame, history: DataFrame, id_column: str, day: str, value: str) -> DataFrame:
+def with_value_in_force(
+    events: DataFrame, history: DataFrame, id_column: str, day: str, value: str, sample: Sampler | None = None
+) -> DataFrame:
     """Add to each event the `value` that `history` (see `versions`) gives its id on its `day`, or null.
 
     Joining on the id alone would compare each sale of a best seller with all its versions. So versions are numbered
     off into eras: an event first finds its era, and then its version within it. Most ids never leave their first
-    era, which needs no lookup, so the table of later eras is small or empty.
+    era, which needs no lookup, so the table of later eras is small or empty. `sample` is as in `balanced`.
     """
+
+    def look_up(rows: DataFrame, spans: DataFrame, column: str, *also_on: str) -> DataFrame:
+        rows, spans, keys = balanced(rows, spans, id_column, sample)
+        conditions = [f"event.{key} = span.{key}" for key in (*keys, *also_on)]
+        conditions += [f"span.valid_from <= event.{day}", f"(span.valid_to IS NULL OR event.{day} < span.valid_to)"]
+        matched = rows.alias("event").join(spans.alias("span"), F.expr(" AND ".join(conditions)), "left")
+        return matched.select("event.*", f"span.{column}").drop("_salt")
+
     history = materialize(history.withColumn("_era", F.expr(f"(version - 1) DIV {_VERSIONS_PER_ERA}")))
-    later_eras = (
+    later_eras = materialize(
         history.where("_era > 0")
         .groupBy(id_column, "_era")
         .agg(F.min("valid_from").alias("valid_from"), F.max_by("valid_to", "version").alias("valid_to"))
     )
-    placed = _join_on_day(events, later_eras, [id_column], day, "_era").withColumn("_era", or_zero("_era"))
-    return _join_on_day(placed, history, [id_column, "_era"], day, value).drop("_era")
+    placed = look_up(events, later_eras, "_era").withColumn("_era", or_zero("_era"))
+    return look_up(placed, history, value, "_era").drop("_era")
 
 
 def _winners(
@@ -70,9 +81,3 @@ def _winners(
     winner = F.max(F.struct(*precedence, *values)).alias("winner")
     usable = changes.where(F.col(id_column).isNotNull() & F.col("effective_date").isNotNull())
     return usable.groupBy(id_column, *per).agg(winner).select(id_column, *per, "winner.*")
-
-
-def _join_on_day(events: DataFrame, spans: DataFrame, keys: Sequence[str], day: str, value: str) -> DataFrame:
-    conditions: list[Column] = [F.expr(f"event.{key} = span.{key}") for key in keys]
-    conditions.append(F.expr(f"span.valid_from <= event.{day} AND (span.valid_to IS NULL OR event.{day} < span.valid_to)"))
-    return events.alias("event").join(spans.alias("span"), conditions, "left").select("event.*", f"span.{value}")

@@ -1,22 +1,69 @@
-"""Joins and comparisons in which null is an ordinary value and nothing is rounded."""
+"""Joins that hold up when the smaller side outgrows a broadcast, or one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.slicing import hot_keys, plan_slices
+from tillhouse.sources.storage import materialize
+
+BROADCAST_BYTES = "spark.tillhouse.broadcastBytes"
+_DEFAULT_BROADCAST_BYTES = 16 * 1024**2
+
+Sampler = Callable[[], DataFrame]
+"""Draws a `Slicing`'s sample, if and when one is needed."""
+
+
+def sampler(rows: DataFrame) -> Sampler:
+    """A sampler of `rows`, which should be a plain scan."""
+    return lambda: plan_slices(rows).sample
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the planner's size for `table`, which comes from its files, is within `spark.tillhouse.broadcastBytes`."""
+    limit = int(table.sparkSession.conf.get(BROADCAST_BYTES, str(_DEFAULT_BROADCAST_BYTES)))
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", sample: Sampler | None = None
+) -> DataFrame:
+    """`rows.join(lookup, key, how)` for an inner or left join to a stored table, prepared by `balanced`."""
+    rows, lookup, keys = balanced(rows, lookup, key, sample)
+    return rows.join(lookup, keys, how).drop("_salt")
+
+
+def balanced(
+    rows: DataFrame, lookup: DataFrame, key: str, sample: Sampler | None = None
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides of a join on `key`, and the columns to join them on, such that no task gets all of a hot key.
+
+    A small lookup is broadcast. With a large one, the rows of a hot key, null included, are dealt over as many
+    values of `_salt` as they fill slices, and only that key's lookup rows are copied. Adaptive execution would not
+    always do this: it goes by compressed bytes, and the rows of a hot key compress best.
+
+    `sample` stands in for a sample of `rows` where they are costly to compute.
+    """
+    if fits_broadcast(lookup):
+        return rows, F.broadcast(lookup), [key]
+    if rows.isStreaming:
+        return rows, lookup, [key]
+    hot = F.broadcast(materialize(hot_keys((sample or sampler(rows))(), key)))
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        return join_null_safe(side, hot, [key], "left").selectExpr("*", f"{salt} AS _salt").drop("_slices")
+
+    # A retried task holds the same rows, so it gives them the same salt.
+    return (
+        salted(rows, "spark_partition_id() % coalesce(_slices, 1)"),
+        salted(lookup, "explode(sequence(0, coalesce(_slices, 1) - 1))"),
+        [key, "_salt"],
+    )
+
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Like `left.join(right, keys, how)` for inner and left joins, except that a null key matches a null key."""
     renamed = {key: f"_right_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
-
-
-def above_mean(rows: DataFrame, column: str) -> Column:
-    """Whether the decimal `column` is strictly above its mean over `rows`.
-
-    Compared as value * count > sum, because a rounded mean would misjudge values that lie next to it.
-    """
-    overall = rows.agg(F.struct(F.sum(column).alias("total"), F.count(column).alias("values"))).scalar()
-    return F.col(column) * overall["values"] > overall["total"]

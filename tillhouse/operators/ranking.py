@@ -10,6 +10,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tillhouse.functions.measures import or_zero
 from tillhouse.operators.joins import join_null_safe
@@ -28,7 +29,7 @@ def with_surrogate_key(
         position = F.row_number().over(Window.orderBy(*order_by)).cast("bigint")
         return rows.withColumn(name, (position - 1) * step + start)
 
-    ranged = rows.withColumn("_range", _range_number(slicing, order_by))
+    ranged = _with_range(rows, slicing, order_by)
     numbered = ranged.withColumn(name, F.row_number().over(Window.partitionBy("_range").orderBy(*order_by)))
     position = or_zero("_rows_before") + F.col(name)
     return _with_offsets(numbered, ranged).select(*rows.columns, ((position - 1) * step + start).alias(name))
@@ -55,7 +56,7 @@ def with_rank(
     if slicing.slices == 1:
         return rows.withColumns(_ranks_within(partition_by, order, name, running))
 
-    ranged = rows.withColumn("_range", _range_number(slicing, [*partition_by, *order_by]))
+    ranged = _with_range(rows, slicing, [*partition_by, *order_by])
     salt = F.when(_all_tied(), F.pmod(F.xxhash64(*rows.columns), F.lit(slicing.slices)))
     ranked = ranged.withColumn("_salt", salt).withColumns(
         _ranks_within(["_range", "_salt", *partition_by], order, name, running)
@@ -76,30 +77,37 @@ def _ranks_within(
     return {name: F.rank().over(window).cast("bigint"), **totals}
 
 
-def _range_number(slicing: Slicing, columns: Sequence[str]) -> Column:
-    """A number that never falls as `columns` rise, found by binary search among the boundaries.
+def _with_range(rows: DataFrame, slicing: Slicing, columns: Sequence[str]) -> DataFrame:
+    """Add `_range`, a number that never falls as `columns` rise.
 
     Even numbers lie between two boundaries. Each boundary value has an odd number to itself, and a frequent value
     is all but certain to be a boundary. Its rows all tie, so they need no sorting and can go to any task.
+
+    The binary search is one projection per step, which Spark compiles; it would interpret a loop in `aggregate`.
     """
     key = F.struct(*columns)
     boundaries = _boundaries(slicing, key)
-    strides = [1 << bit for bit in reversed(range(slicing.slices.bit_length()))]
-    return F.aggregate(
-        F.lit(strides),
-        F.lit(0),
-        lambda passed, stride: F.when(F.get(boundaries, passed + stride - 1) < key, passed + stride).otherwise(passed),
-        lambda passed: passed * 2 + F.get(boundaries, passed).eqNullSafe(key).cast("int"),
-    )
+    array_type = ArrayType(rows.select(*columns).schema)
+
+    def boundary_among(candidates: Sequence[str]) -> Column:
+        return F.get(F.from_json(F.lit(f"[{','.join(candidates)}]"), array_type), "_range")
+
+    def with_next_bit(ranged: DataFrame, bit: Column) -> DataFrame:
+        return ranged.withColumn("_range", F.expr("_range * 2") + F.when(bit, 1).otherwise(0))
+
+    rows = rows.withColumn("_range", F.lit(0))
+    for level in reversed(range(len(boundaries).bit_length())):
+        stride = 1 << level
+        rows = with_next_bit(rows, boundary_among(boundaries[stride - 1 :: 2 * stride]) < key)
+    return with_next_bit(rows, boundary_among(boundaries) == key)
 
 
-def _boundaries(slicing: Slicing, key: Column) -> Column:
-    """A sorted constant array of at most one key per slice. JSON carries it into the plan as a single literal."""
+def _boundaries(slicing: Slicing, key: Column) -> list[str]:
+    """Evenly spaced keys of the sample, at most one per slice, in order. As JSON, many fit into one literal."""
     sampled = slicing.sample.agg(F.sort_array(F.collect_list(key)).alias("keys"))
-    spacing = F.ceil(F.size("keys") / slicing.slices)
-    chosen = F.array_distinct(F.filter("keys", lambda _, position: (position + 1) % spacing == 0))
-    [[text]] = sampled.select(F.to_json(chosen)).collect()
-    return F.sort_array(F.from_json(F.lit(text), sampled.schema["keys"].dataType))
+    chosen = f"filter(keys, (key, position) -> (position + 1) % ceil(size(keys) / {slicing.slices}) = 0)"
+    [[boundaries]] = sampled.selectExpr(f"transform({chosen}, key -> to_json(key))").collect()
+    return list(dict.fromkeys(boundaries))
 
 
 def _all_tied() -> Column:

@@ -1,4 +1,4 @@
-"""How finely to cut a table so that each piece is a fair share of work for one task.
+"""How finely to cut a table so that each piece is a fair share of work for one task, and which keys outgrow a piece.
 
 The sample drawn here only decides which task handles which rows. No result depends on it.
 """
@@ -6,10 +6,10 @@ The sample drawn here only decides which task handles which rows. No result depe
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-
-SAMPLES_PER_SLICE = 20
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+_SAMPLES_PER_SLICE = 20
 _SLICES_PER_CORE = 4
 _SMALLEST_SLICE = 1_000
 _TARGET_SLICE = 2_000_000
@@ -18,7 +18,7 @@ _MOST_SLICES = 50_000
 
 @dataclass(frozen=True)
 class Slicing:
-    """The number of slices, and a sample with about `SAMPLES_PER_SLICE` rows for each."""
+    """The number of slices, and a sample with about twenty rows for each."""
 
     slices: int
     sample: DataFrame
@@ -31,5 +31,14 @@ def plan_slices(rows: DataFrame, slices: int | None = None) -> Slicing:
         cores = rows.sparkSession.sparkContext.defaultParallelism
         wanted = max(_SLICES_PER_CORE * cores, math.ceil(row_count / _TARGET_SLICE))
         slices = max(1, min(wanted, row_count // _SMALLEST_SLICE, _MOST_SLICES))
-    share = min(1.0, slices * SAMPLES_PER_SLICE / max(row_count, 1))
+    share = min(1.0, slices * _SAMPLES_PER_SLICE / max(row_count, 1))
     return Slicing(slices, rows.sample(fraction=share, seed=0))
+
+
+def hot_keys(sample: DataFrame, *keys: Column | str) -> DataFrame:
+    """The keys that fill a slice or more, judging by a `Slicing`'s sample, and how many they fill, `_slices`.
+
+    Those numbers add up to no more than about twice the number of slices, so the result can always be broadcast.
+    """
+    frequent = sample.groupBy(*keys).count().where(F.col("count") >= _SAMPLES_PER_SLICE)
+    return frequent.withColumn("_slices", F.ceil(F.col("count") / _SAMPLES_PER_SLICE)).drop("count")

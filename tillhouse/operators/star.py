@@ -1,35 +1,39 @@
 """Joins from the facts to their dimensions.
 
-None carries a broadcast hint. Spark broadcasts a dimension whose size is below its threshold and shuffles one that
-has outgrown it. Both sides of each join are plain scans or joins, the shape in which adaptive execution splits a hot
-key over many tasks. The calendar and the stores come first, so at most the product join shuffles a fact.
+A dimension is broadcast while its size allows, and shuffled with its hot keys salted after that; see `join_lookup`.
+The calendar and the stores come first, so usually at most the product join shuffles a fact. Where a function takes
+`fact`, that is the plain scan that `rows` came from, in which hot keys are cheap to find.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import gross, net
+from tillhouse.operators.joins import join_lookup, sampler
 from tillhouse.sources.warehouse import Warehouse
 
 
-def with_date(facts: DataFrame, wh: Warehouse) -> DataFrame:
+def with_date(fact: DataFrame, wh: Warehouse) -> DataFrame:
     """The rows whose `date_key` is in the calendar, with `full_date`."""
-    return facts.join(wh.dates.select("date_key", "full_date").where("full_date IS NOT NULL"), "date_key")
+    # Spark would infer this filter for only some uses of a result, and then not see that it can share one scan.
+    return join_lookup(fact, wh.dates.select("date_key", "full_date").where("full_date IS NOT NULL"), "date_key")
 
 
-def with_store(facts: DataFrame, wh: Warehouse) -> DataFrame:
+def with_store(rows: DataFrame, wh: Warehouse, fact: DataFrame) -> DataFrame:
     """The rows whose store is known, with `store_name` and `channel`."""
-    return facts.join(wh.stores.select("store_key", "store_name", "channel"), "store_key")
+    return join_lookup(rows, wh.stores.select("store_key", "store_name", "channel"), "store_key", sample=sampler(fact))
 
 
-def with_product(facts: DataFrame, wh: Warehouse, how: str = "inner") -> DataFrame:
+def with_product(rows: DataFrame, wh: Warehouse, fact: DataFrame, how: str = "inner") -> DataFrame:
     """The rows whose product is known (all rows if `how` is "left"), with `product_name` and `category`."""
-    return facts.join(wh.products.select("product_key", "product_name", "category"), "product_key", how)
+    return join_lookup(rows, _product_labels(wh), "product_key", how, sampler(fact))
 
 
-def with_date_and_store(facts: DataFrame, wh: Warehouse) -> DataFrame:
+def with_date_and_store(fact: DataFrame, wh: Warehouse) -> DataFrame:
     """The rows whose day and store are both known."""
-    return with_store(with_date(facts, wh), wh)
+    return with_store(with_date(fact, wh), wh, fact)
 
 
 def booked_sales(wh: Warehouse, sales: DataFrame | None = None) -> DataFrame:
@@ -37,15 +41,16 @@ def booked_sales(wh: Warehouse, sales: DataFrame | None = None) -> DataFrame:
 
     `sales` defaults to the whole fact. Returns and sales loaded twice stay in.
     """
-    return with_product(with_date_and_store(wh.sales if sales is None else sales, wh), wh)
+    sales = wh.sales if sales is None else sales
+    return with_product(with_date_and_store(sales, wh), wh, fact=sales)
 
 
-def booked_per_product(wh: Warehouse, *totals) -> DataFrame:
-    """`totals` of the booked sales for each product, beside its name and category.
+def per_product(rows: DataFrame, wh: Warehouse, *totals: Column, also_by: Sequence[Column] = ()) -> DataFrame:
+    """`totals` for each known product, beside its name and category.
 
-    Summing before the product join shuffles one row per product and task rather than one per sale.
+    Summing before the product join leaves no hot key, and shuffles one row per product and task, not one per sale.
     """
-    return with_product(with_date_and_store(wh.sales, wh).groupBy("product_key").agg(*totals), wh)
+    return rows.groupBy("product_key", *also_by).agg(*totals).join(_product_labels(wh), "product_key")
 
 
 def daily_revenue(wh: Warehouse) -> DataFrame:
@@ -56,3 +61,7 @@ def daily_revenue(wh: Warehouse) -> DataFrame:
 def gross_per_customer(wh: Warehouse) -> DataFrame:
     """`total_revenue` before discount for each `customer_key` in the fact, null and unknown keys included."""
     return wh.sales.groupBy("customer_key").agg(F.sum(gross()).alias("total_revenue"))
+
+
+def _product_labels(wh: Warehouse) -> DataFrame:
+    return wh.products.select("product_key", "product_name", "category")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import gross, or_zero
 from tillhouse.operators.groups import with_group_totals
+from tillhouse.operators.joins import join_lookup, sampler
 from tillhouse.operators.star import with_date
 from tillhouse.sources.warehouse import Source, Warehouse
 
@@ -34,8 +35,7 @@ def promotion_usage_audit(spark: SparkSession, source: Source) -> DataFrame:
         "mismatch_count": "count_if(discount_pct IS DISTINCT FROM offered_pct)",
     }
     usage = (
-        with_date(wh.sales, wh)
-        .join(terms, "promo_key")
+        join_lookup(with_date(wh.sales, wh), terms, "promo_key", sample=sampler(wh.sales))
         .groupBy("promo_key")
         .agg(*(F.expr(count).alias(name) for name, count in counts.items()))
     )

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import GROSS_TOTAL, gross, mean
+from tillhouse.functions.measures import GROSS_TOTAL, above_mean, gross, mean
 from tillhouse.functions.orders import earliest_order
 from tillhouse.functions.text import email_domain
 from tillhouse.operators.groups import with_group_totals
-from tillhouse.operators.joins import above_mean, join_null_safe
+from tillhouse.operators.joins import join_null_safe
 from tillhouse.operators.star import gross_per_customer
 from tillhouse.sources.warehouse import Source, Warehouse
 

@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_number, month_start
-from tillhouse.functions.measures import NET_TOTAL, mean_of, net, or_zero, ratio
-from tillhouse.operators.joins import above_mean
+from tillhouse.functions.measures import NET_TOTAL, above_mean, mean_of, net, or_zero, ratio
 from tillhouse.operators.ranking import with_rank
-from tillhouse.operators.star import booked_per_product, with_date_and_store, with_product
+from tillhouse.operators.star import per_product, with_date_and_store
 from tillhouse.sources.storage import materialize
 from tillhouse.sources.warehouse import Source, Warehouse
 
@@ -91,12 +90,13 @@ def product_monthly_trend(spark: SparkSession, source: Source) -> DataFrame:
     Beside it stand the month before, the running total, and the product's rank in its category that month.
     """
     wh = Warehouse(spark, source)
-    selling_months = (
-        with_date_and_store(wh.sales, wh)
-        .groupBy("product_key", month_start("full_date").alias("month"))
-        .agg(or_zero(F.sum(net())).alias("revenue"))
+    selling_months = per_product(
+        with_date_and_store(wh.sales, wh),
+        wh,
+        or_zero(F.sum(net())).alias("revenue"),
+        also_by=[month_start("full_date").alias("month")],
     )
-    months = materialize(_with_quiet_months(with_product(selling_months, wh)))
+    months = materialize(_with_quiet_months(selling_months))
     ranked = with_rank(
         months, "category_rank", ["monthly_revenue"], partition_by=["month_start", "category"], descending=True
     )
@@ -104,8 +104,8 @@ def product_monthly_trend(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _revenue_by(wh: Warehouse, *product_columns: str) -> DataFrame:
-    per_product = booked_per_product(wh, F.sum(net()).alias("revenue"))
-    return per_product.groupBy(*product_columns).agg(F.sum("revenue").cast(NET_TOTAL).alias("total_revenue"))
+    totals = per_product(with_date_and_store(wh.sales, wh), wh, F.sum(net()).alias("revenue"))
+    return totals.groupBy(*product_columns).agg(F.sum("revenue").cast(NET_TOTAL).alias("total_revenue"))
 
 
 def _with_quiet_months(selling_months: DataFrame) -> DataFrame:

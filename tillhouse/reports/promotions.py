@@ -16,6 +16,7 @@ from tillhouse.functions.measures import (
     ratio,
     unrounded_net,
 )
+from tillhouse.operators.joins import join_lookup
 from tillhouse.operators.star import booked_sales
 from tillhouse.sources.storage import materialize
 from tillhouse.sources.warehouse import Source, Warehouse
@@ -107,7 +108,7 @@ def revenue_per_day_and_promotion(wh: Warehouse) -> DataFrame:
 
 
 def _promoted_sales(wh: Warehouse) -> DataFrame:
-    return wh.sales.join(wh.promotions.select("promo_key", "promo_type"), "promo_key")
+    return join_lookup(wh.sales, wh.promotions.select("promo_key", "promo_type"), "promo_key")
 
 
 def _leading_types(wh: Warehouse, name: str, measure: Column, n: int) -> DataFrame:

@@ -5,20 +5,23 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import NET_TOTAL, gross, mean, net
 from tillhouse.functions.text import full_name
-from tillhouse.operators.star import booked_per_product, booked_sales, with_product, with_store
+from tillhouse.operators.joins import join_lookup
+from tillhouse.operators.star import booked_sales, per_product, with_date_and_store, with_product, with_store
 from tillhouse.sources.warehouse import Source, Warehouse
 
 
 def sales_kpis(spark: SparkSession, source: Source) -> DataFrame:
     """One row for all booked sales: revenue after discount, quantity, and the average discount per sale."""
-    per_product = booked_per_product(
-        Warehouse(spark, source),
+    wh = Warehouse(spark, source)
+    totals = per_product(
+        with_date_and_store(wh.sales, wh),
+        wh,
         F.sum(net()).alias("revenue"),
         F.sum("qty").alias("quantity"),
         F.sum("discount_pct").alias("discount_sum"),
         F.count("discount_pct").alias("discount_count"),
     )
-    return per_product.agg(
+    return totals.agg(
         F.sum("revenue").cast(NET_TOTAL).alias("total_revenue"),
         F.sum("quantity").cast("decimal(20,2)").alias("total_quantity"),
         mean(F.sum("discount_sum"), F.sum("discount_count")).alias("avg_discount"),
@@ -30,7 +33,8 @@ def sales_detail(spark: SparkSession, source: Source) -> DataFrame:
     wh = Warehouse(spark, source)
     buyers = wh.customers.select("customer_key", full_name().alias("customer_name"))
     # The joins that may shuffle come first, the shorter name before the longer, to keep the shuffled rows narrow.
-    named = with_store(with_product(wh.sales.join(buyers, "customer_key"), wh), wh)
+    named = join_lookup(wh.sales, buyers, "customer_key")
+    named = with_store(with_product(named, wh, fact=wh.sales), wh, fact=wh.sales)
     return named.select("customer_name", "product_name", "store_name", gross().alias("revenue"))
 
 

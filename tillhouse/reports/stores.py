@@ -31,7 +31,7 @@ def store_sales_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Revenue before discount and the exact number of buyers for each store with a sale, largest first."""
     wh = Warehouse(spark, source)
     return (
-        with_store(wh.sales, wh)
+        with_store(wh.sales, wh, fact=wh.sales)
         .groupBy("store_name")
         .agg(F.sum(gross()).alias("total_sales"), F.count_distinct("customer_key").alias("unique_customers"))
         .orderBy(F.desc("total_sales"))

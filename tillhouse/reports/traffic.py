@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import month_start
 from tillhouse.functions.measures import gross, or_zero, ratio
 from tillhouse.model import ONLINE, TRAFFIC_COUNTERS
+from tillhouse.operators.joins import join_lookup
 from tillhouse.operators.star import with_date_and_store, with_product
 from tillhouse.sources.warehouse import Source, Warehouse
 
@@ -18,7 +19,7 @@ def traffic_snapshot(spark: SparkSession, source: Source, n: int = 20) -> DataFr
     last_day = traffic.orderBy("full_date").limit(n).agg(F.max("full_date")).scalar()
     names = ("full_date", "store_name", "product_name")
     return (
-        with_product(traffic.where(F.col("full_date") <= last_day), wh, "left")
+        with_product(traffic.where(F.col("full_date") <= last_day), wh, fact=wh.traffic, how="left")
         .orderBy(*map(F.asc_nulls_last, names), "traffic_id")
         .limit(n)
         .select(*names, *TRAFFIC_COUNTERS)
@@ -38,7 +39,7 @@ def traffic_conversion(spark: SparkSession, source: Source) -> DataFrame:
         "conversion_rate": ratio("orders", "sessions"),
     }
     return (
-        with_product(with_date_and_store(complete, wh), wh, "left")
+        with_product(with_date_and_store(complete, wh), wh, fact=wh.traffic, how="left")
         .groupBy(month_start("full_date").alias("month_start"), "store_key", "category")
         .agg(*(F.sum(counter).alias(counter) for counter in TRAFFIC_COUNTERS))
         .withColumns(rates)
@@ -55,9 +56,9 @@ def traffic_sales_reconciliation(spark: SparkSession, source: Source) -> DataFra
     visits = wh.traffic.where("product_key IS NOT NULL").select(*keys, "sessions", "orders", F.lit(False).alias("sold"))
     sales = wh.sales.select(*keys, gross().alias("revenue"), F.lit(True).alias("sold"))
     status = F.when(F.bool_and("sold"), "sales_only").when(F.bool_or("sold"), "both").otherwise("traffic_only")
+    web_shops = wh.stores.where(F.col("channel") == ONLINE).select("store_key")
     return (
-        visits.unionByName(sales, allowMissingColumns=True)
-        .join(wh.stores.where(F.col("channel") == ONLINE), "store_key", "left_semi")
+        join_lookup(visits.unionByName(sales, allowMissingColumns=True), web_shops, "store_key")
         .groupBy(*keys)
         .agg(
             F.sum("sessions").alias("sessions"),

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +35,7 @@ def output_folder(spark: SparkSession, output_dir: Folder | None, apart_from: So
     if output_dir is None:
         return SharedPath(spark, new_shared_folder(spark)).uri()
     folder = SharedPath(spark, output_dir).uri()
-    if isinstance(apart_from, Folder) and SharedPath(spark, apart_from).uri() == folder:
+    if apart_from is not None and _reads_from(spark, apart_from, folder):
         raise ValueError(f"this job would overwrite its own input in {folder}; choose another output folder")
     return folder
 
@@ -61,3 +62,10 @@ def materialize_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
     written = Observation()
     stored = materialize(rows.observe(written, F.count("*").alias("rows")))
     return stored, written.get["rows"]
+
+
+def _reads_from(spark: SparkSession, source: Source, folder: str) -> bool:
+    if isinstance(source, Folder):
+        return SharedPath(spark, source).uri() == folder
+    inside = urlparse(folder).path.rstrip("/") + "/"
+    return any(unquote(urlparse(file).path).startswith(inside) for rows in source.values() for file in rows.inputFiles())

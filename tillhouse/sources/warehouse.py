@@ -16,7 +16,8 @@ def scan_table(spark: SparkSession, source: Source, table: model.Table) -> DataF
     """One table, with exactly its declared columns and types. Nothing is read until an action runs."""
     if isinstance(source, Mapping):
         return source[table.name].selectExpr(*table.casts)
-    return spark.read.schema(table.schema).parquet(table_path(source, table.name))
+    # Spark puts a partition column last, whatever the schema says.
+    return spark.read.schema(table.schema).parquet(table_path(source, table.name)).selectExpr(*table.columns)
 
 
 def _scanned(table: model.Table) -> cached_property:
