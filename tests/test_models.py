@@ -29,6 +29,7 @@ def source(request, samples):
         "daily_revenue_forecast",
         "promotion_lift_attribution",
         "repeat_purchase_scores",
+        "upcoming_repeat_purchase_scores",
         "upcoming_revenue_forecast",
     ],
 )
@@ -124,21 +125,18 @@ def test_repeat_purchase_scores_beat_recency_and_the_base_rate(spark, source):
     assert outcomes.all() or area_under_roc(scores, outcomes) >= area_under_roc(-recency, outcomes)
 
 
-def test_repeat_purchase_scores_do_not_depend_on_sales_after_the_cutoff(spark, tmp_path):
+def test_held_out_scores_are_those_that_would_have_been_given_on_the_cutoff_day(spark, tmp_path):
     rng = random.Random(2)
-    known = [sale(on=rng.randrange(270), customer_key=rng.randrange(200)) for _ in range(600)]
-    later = [sale(on=rng.randrange(271, 360), customer_key=rng.randrange(300)) for _ in range(200)]
-
-    def scores(name: str, sales: list[dict]):
-        shop = write_shop(tmp_path / name, fact_sales=[*sales, sale(on=360, customer_key=999)])
-        return tillhouse.repeat_purchase_scores(spark, shop).select("customer_key", "score")
-
-    assert_same_rows(scores("with", known + later), rows_of(scores("without", known)))
+    known = [sale(on=on, customer_key=rng.randrange(200)) for on in [270, *rng.choices(range(270), k=600)]]
+    later = [sale(on=on, customer_key=rng.randrange(300)) for on in [360, *rng.choices(range(271, 360), k=200)]]
+    held_out = tillhouse.repeat_purchase_scores(spark, write_shop(tmp_path / "later", fact_sales=known + later))
+    at_the_time = tillhouse.upcoming_repeat_purchase_scores(spark, write_shop(tmp_path / "then", fact_sales=known))
+    assert_same_rows(held_out.drop("bought_again"), rows_of(at_the_time))
 
 
 def test_too_short_a_history_still_scores_recent_buyers_higher(spark, tmp_path):
-    sales = [sale(on=on, customer_key=key) for key, on in enumerate([0, 20, 120])]
-    [(*_, older), (*_, newer)] = sorted(rows_of(tillhouse.repeat_purchase_scores(spark, write_shop(tmp_path, fact_sales=sales))))
+    shop = write_shop(tmp_path, fact_sales=[sale(on=on, customer_key=key) for key, on in enumerate([0, 20, 120])])
+    [(*_, older), (*_, newer)] = sorted(rows_of(tillhouse.repeat_purchase_scores(spark, shop)))
     assert 0 < older < newer < 1
 
 

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, rows_of
 from tests.tables import day
-from tillhouse.operators.components import connected_components
+from tillhouse.operators.components import with_component
 from tillhouse.operators.groups import with_group_totals
 from tillhouse.operators.history import daily_records, versions, with_value_in_force
 from tillhouse.operators.joins import BROADCAST_BYTES, join_lookup
-from tillhouse.operators.pairs import frequent_pairs
+from tillhouse.operators.pairs import basket_items, frequent_pairs
 from tillhouse.operators.ranking import with_rank, with_surrogate_key
 from tillhouse.operators.round_robin import round_robin_assign
 from tillhouse.sources.storage import materialize
@@ -105,15 +105,17 @@ def test_round_robin_deals_keys_in_order(spark, table, keys):
     assert sorted(rows_of(dealt)) == [(turn, sorted(keys)[turn % 3]) for turn in range(5)]
 
 
-def test_components_of_a_long_chain_a_hub_a_ring_and_a_pair(table):
-    chain = [(n, n + 1) for n in range(300)]
-    hub = [(n, 1000) for n in range(1001, 1400)]
+@pytest.mark.parametrize("settings", [{}, NO_BROADCAST])
+def test_components_of_a_long_chain_a_hub_a_ring_and_a_pair(table, configure, settings):
+    chain = [(n, n + 1) for n in range(200)]
+    hub = [(n, 1000) for n in range(1001, 4000)]
     ring = [(-1, -2), (-2, -3), (-3, -1), (-1, -2)]
-    found = connected_components(table("a b", chain + hub + ring + [(2**50, 5000), (6000, 6000)]))
+    configure(settings)
     members = {}
-    for node, component in rows_of(found):
-        members.setdefault(component, []).append(node)
-    assert sorted(map(sorted, members.values())) == [[-3, -2, -1], [*range(301)], [*range(1000, 1400)], [5000, 2**50]]
+    for a, b, component in rows_of(with_component(table("a b", chain + hub + ring + [(2**50, 5000), (6000, 6000)]))):
+        members.setdefault(component, set()).update((a, b))
+    expected = [[-3, -2, -1], [*range(201)], [*range(1000, 4000)], [5000, 2**50], [6000]]
+    assert sorted(map(sorted, members.values())) == expected
     assert all(component in nodes for component, nodes in members.items())
 
 
@@ -124,13 +126,13 @@ def test_frequent_pairs_equal_a_count_of_all_pairs(table, min_baskets, block_siz
     together = Counter(pair for basket in baskets for pair in combinations(basket, 2))
     items = table("basket item", [(str(number), item) for number, basket in enumerate(baskets) for item in basket])
     expected = [(*pair, count) for pair, count in together.items() if count >= min_baskets]
-    assert_same_rows(frequent_pairs(items, min_baskets, block_size), expected)
+    assert_same_rows(frequent_pairs(basket_items(items, "basket", "item"), min_baskets, block_size), expected)
 
 
 def test_two_baskets_of_the_whole_catalog_are_not_expanded_into_pairs(table):
     wholesale = [(basket, item) for basket in ("w1", "w2") for item in range(100_000)]
-    items = table("basket item", [*wholesale, ("small", 4), ("small", 9)])
-    assert rows_of(frequent_pairs(items, min_baskets=3)) == [(4, 9, 3)]
+    items = table("basket item", [*wholesale, ("small", 4), ("small", 9), ("small", 9), (None, 4), (None, 5)])
+    assert rows_of(frequent_pairs(basket_items(items, "basket", "item"), min_baskets=3)) == [(4, 9, 3)]
 
 
 @pytest.mark.parametrize("settings", [{}, NO_BROADCAST])

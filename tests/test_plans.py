@@ -82,9 +82,14 @@ def test_filters_reach_the_scan(plan, name, pushed):
 
 
 def test_a_dimension_is_broadcast_only_within_the_size_limit(plan, configure):
-    assert "SortMergeJoin" not in plan("revenue_bands")
+    def joins() -> list[str]:
+        return re.findall(r"(\w+Join) \[\w+_key#", plan("revenue_bands"))
+
+    assert joins() == ["BroadcastHashJoin"] * 3
+    configure({BROADCAST_BYTES: "100", "spark.sql.shuffle.partitions": "200"})
+    assert joins() == ["ShuffledHashJoin"] * 3
     configure(NO_BROADCAST)
-    assert len(re.findall(r"SortMergeJoin \[\w+_key#\w+, _salt", plan("revenue_bands"))) == 3
+    assert joins() == ["SortMergeJoin"] * 3
 
 
 @pytest.mark.parametrize(

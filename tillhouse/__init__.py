@@ -7,7 +7,7 @@ from tillhouse.models.attribution import promotion_lift_attribution
 from tillhouse.models.clusters import customer_value_clusters
 from tillhouse.models.discounts import discount_response
 from tillhouse.models.forecast import daily_revenue_forecast, upcoming_revenue_forecast
-from tillhouse.models.repeat_purchases import repeat_purchase_scores
+from tillhouse.models.repeat_purchases import repeat_purchase_scores, upcoming_repeat_purchase_scores
 from tillhouse.plans.alerts import append_drop_alerts, revenue_drop_alerts
 from tillhouse.plans.daily_summary import refresh_daily_sales_summary
 from tillhouse.plans.demo import (
@@ -26,7 +26,7 @@ from tillhouse.plans.dimension_changes import customer_segment_history, merge_pr
 from tillhouse.plans.feed_load import load_sales_feed, quarantine_sales_feed
 from tillhouse.plans.rebuild import assign_surrogate_keys, rebuild_warehouse
 from tillhouse.plans.suite import run_analysis_suite
-from tillhouse.quality.audits import promotion_usage_audit, repeated_sales_audit
+from tillhouse.quality.audits import promotion_usage_audit, repeated_sales_audit, unbooked_sales_audit
 from tillhouse.quality.constraints import constraint_violations, date_uniqueness_check, table_row_counts
 from tillhouse.quality.data_tests import warehouse_data_tests
 from tillhouse.reports.customer_value import (
@@ -184,7 +184,9 @@ __all__ = [
     "traffic_enriched",
     "traffic_sales_reconciliation",
     "traffic_snapshot",
+    "unbooked_sales_audit",
     "unsold_catalog_share",
+    "upcoming_repeat_purchase_scores",
     "upcoming_revenue_forecast",
     "upsert_customers",
     "warehouse_data_tests",

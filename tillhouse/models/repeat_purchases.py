@@ -21,11 +21,22 @@ def repeat_purchase_scores(spark: SparkSession, source: Source, horizon_days: in
     Nothing after the cutoff, `horizon_days` before the latest sale, enters a score: a logistic regression learns
     from how customers stood one horizon before the cutoff and whether they had bought again by it.
     """
-    wh = Warehouse(spark, source)
+    return _scores(Warehouse(spark, source), horizon_days, held_out_days=horizon_days)
+
+
+def upcoming_repeat_purchase_scores(spark: SparkSession, source: Source, horizon_days: int = 90) -> DataFrame:
+    """Each customer's probability of buying in the `horizon_days` after the latest sale.
+
+    The model is the one that `repeat_purchase_scores` tests.
+    """
+    return _scores(Warehouse(spark, source), horizon_days, held_out_days=0).drop("bought_again")
+
+
+def _scores(wh: Warehouse, horizon_days: int, held_out_days: int) -> DataFrame:
     buying_days = materialize(
         with_date(wh.sales.where("customer_key IS NOT NULL"), wh).select("customer_key", "full_date").distinct()
     )
-    [cutoff] = buying_days.agg(F.date_sub(F.max("full_date"), horizon_days)).first()
+    [cutoff] = buying_days.agg(F.date_sub(F.max("full_date"), held_out_days)).first()
     known = buying_days.where(F.col("full_date") <= cutoff)
     score = _learned_score(_standing(known, F.date_sub(F.lit(cutoff), horizon_days), horizon_days), horizon_days)
     return _standing(buying_days, F.lit(cutoff), horizon_days).select(

@@ -3,43 +3,40 @@
 After Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020).
 """
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.sources.storage import materialize_and_count
+from tillhouse.operators.joins import fits_broadcast, join_lookup, sampler
+from tillhouse.sources.storage import materialize, materialize_and_count
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """For undirected `links` (a, b): each `node` that is linked to another, and a member that names its `component`.
+def with_component(links: DataFrame) -> DataFrame:
+    """Add `component` to stored links between nodes `a` and `b`: one node, the same for all links that are connected.
 
-    In each pass every node moves to the first of itself and its neighbours in a new pseudo-random order, and links
+    In each pass every node moves to the first of itself and its neighbours in a new pseudo-random order, and edges
     within one place vanish. A pass removes a constant share of the nodes whatever the graph's shape, so a chain of
-    n nodes takes about log n passes. A hub costs only a minimum, which is combined before the shuffle.
+    n nodes takes about log n passes. A hub costs a minimum, combined before the shuffle, and a salted join.
     """
-    both_ways = F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
-    edges, remaining = materialize_and_count(links.where("a <> b").select(both_ways).distinct())
-    passes = []
-    while remaining:
-        moves = _moves(edges, seed=len(passes))
-        passes.append(moves)
-        edges, remaining = materialize_and_count(_contracted(edges, moves))
-
-    components = edges.selectExpr("a AS node", "b AS component")
-    for moves in reversed(passes):
-        followed = moves.join(components.withColumnRenamed("node", "target"), "target", "left")
-        components = followed.selectExpr("node", "coalesce(component, target) AS component")
-    return components
+    labelled = links.withColumn("component", F.col("a"))
+    edges = links.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
+    for seed in itertools.count():
+        edges, remaining = materialize_and_count(edges.where("a <> b").distinct())
+        if not remaining:
+            return labelled
+        moves = _moves(edges, seed)
+        if not fits_broadcast(moves):
+            labelled = materialize(labelled)
+        labelled = _moved(labelled, "component", moves, stored=labelled)
+        edges = _moved(_moved(edges, "a", moves, stored=edges), "b", moves, stored=edges)
 
 
 def _moves(edges: DataFrame, seed: int) -> DataFrame:
     first_end = F.expr(f"IF(xxhash64({seed}, a) < xxhash64({seed}, b), a, b)")
-    target = F.min_by(first_end, F.xxhash64(F.lit(seed), first_end))
-    return edges.groupBy(F.col("a").alias("node")).agg(target.alias("target"))
+    return edges.groupBy("a").agg(F.min_by(first_end, F.xxhash64(F.lit(seed), first_end)))
 
 
-def _contracted(edges: DataFrame, moves: DataFrame) -> DataFrame:
-    for end in ("a", "b"):
-        # The null-safe comparison makes Spark shuffle `moves` anew, without which it cannot split a hub's edges.
-        moved = edges.join(moves, F.col(end).eqNullSafe(F.col("node")))
-        edges = moved.withColumn(end, F.col("target")).select("a", "b")
-    return edges.where("a <> b").distinct()
+def _moved(rows: DataFrame, node: str, moves: DataFrame, stored: DataFrame) -> DataFrame:
+    joined = join_lookup(rows, moves.toDF(node, "_target"), node, "left", sampler(stored))
+    return joined.withColumn(node, F.coalesce("_target", node)).select(*rows.columns)

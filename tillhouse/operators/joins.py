@@ -20,10 +20,10 @@ def sampler(rows: DataFrame) -> Sampler:
     return lambda: plan_slices(rows).sample
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the planner's size for `table`, which comes from its files, is within `spark.tillhouse.broadcastBytes`."""
+def fits_broadcast(table: DataFrame, pieces: int = 1) -> bool:
+    """Whether `table`, or each of its `pieces`, is within `spark.tillhouse.broadcastBytes`, going by its files."""
     limit = int(table.sparkSession.conf.get(BROADCAST_BYTES, str(_DEFAULT_BROADCAST_BYTES)))
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit * pieces
 
 
 def join_lookup(
@@ -54,12 +54,12 @@ def balanced(
     def salted(side: DataFrame, salt: str) -> DataFrame:
         return join_null_safe(side, hot, [key], "left").selectExpr("*", f"{salt} AS _salt").drop("_slices")
 
+    fits_in_tasks = fits_broadcast(lookup, pieces=int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     # A retried task holds the same rows, so it gives them the same salt.
-    return (
-        salted(rows, "spark_partition_id() % coalesce(_slices, 1)"),
-        salted(lookup, "explode(sequence(0, coalesce(_slices, 1) - 1))"),
-        [key, "_salt"],
-    )
+    rows = salted(rows, "spark_partition_id() % coalesce(_slices, 1)")
+    lookup = salted(lookup, "explode(sequence(0, coalesce(_slices, 1) - 1))")
+    # Hashing each task's piece of the lookup spares sorting the rows.
+    return rows, lookup.hint("shuffle_hash" if fits_in_tasks else "merge"), [key, "_salt"]
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

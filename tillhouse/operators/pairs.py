@@ -4,35 +4,52 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.groups import with_group_totals
+from tillhouse.operators.joins import join_lookup, sampler
 from tillhouse.sources.storage import materialize
 
 
+def basket_items(lines: DataFrame, basket: str, item: str) -> DataFrame:
+    """A stored table of each `basket`'s distinct `item`s, with their number, `size`. Nulls are left out."""
+    items = materialize(lines.selectExpr(f"{basket} AS basket", f"{item} AS item").dropna().distinct())
+    return materialize(with_group_totals(items, ["basket"], {"size": F.count("*")}))
+
+
 def frequent_pairs(items: DataFrame, min_baskets: int, block_size: int = 256) -> DataFrame:
     """The pairs `item_a` < `item_b` that are together in at least `min_baskets` baskets, and that number, `baskets`.
 
-    `items` is a stored table of distinct, non-null (`basket`, `item`) rows. Two things keep a large basket, one of
-    more than `block_size` items, from costing the square of its size:
+    `items` comes from `basket_items`. Two things keep a large basket, one of more than `block_size` items, from
+    costing the square of its size:
 
     * Prefix filtering, as in set similarity joins. Each item sets aside its `min_baskets - 1` largest large baskets.
       A frequent pair still meets in the smallest basket it shares, and only pairs that met are looked up in the
       baskets set aside. So a wholesale order of the whole catalog yields no pairs of its own.
     * What is left of a large basket is cut into blocks, and each pair of blocks is a separate piece of work.
     """
-    sized = materialize(with_group_totals(items, ["basket"], {"size": F.count("*")}).where("size > 1"))
-    meetings = _pairs_in_small_baskets(sized.where(F.col("size") <= block_size))
-    large = sized.where(F.col("size") > block_size)
+    meetings = _pairs_in_small_baskets(items.where(F.col("size").between(2, block_size)))
+    large = items.where(F.col("size") > block_size)
     if large.isEmpty():
         return _counted(meetings).where(F.col("baskets") >= min_baskets)
 
     largest_first = Window.partitionBy("item").orderBy(F.desc("size"), "basket")
-    set_aside = materialize(
+    aside = materialize(
         large.withColumn("place", F.row_number().over(largest_first))
         .where(F.col("place") < min_baskets)
-        .select("basket", "item")
+        .groupBy("item")
+        .agg(F.collect_list("basket").alias("aside"))
     )
-    kept = large.join(set_aside, ["basket", "item"], "left_anti")
+    kept = join_lookup(large, aside, "item", "left").where("array_contains(aside, basket) IS NOT TRUE")
     met = _counted(meetings.unionByName(_pairs_in_blocks(kept, block_size)))
-    return _with_baskets_set_aside(met, set_aside, large).where(F.col("baskets") >= min_baskets)
+    return _with_baskets_set_aside(with_item_values(met, aside, items), large, min_baskets)
+
+
+def with_item_values(pairs: DataFrame, values: DataFrame, items: DataFrame) -> DataFrame:
+    """Look up both items of each pair in the stored (`item`, value) table `values`, as `<value>_a` and `<value>_b`."""
+    for side in ("a", "b"):
+        # The items that are hot in the baskets are the ones that are hot in the pairs.
+        sample = sampler(items.withColumnRenamed("item", f"item_{side}"))
+        named = values.toDF(*(f"{column}_{side}" for column in values.columns))
+        pairs = join_lookup(pairs, named, f"item_{side}", "left", sample)
+    return pairs
 
 
 def _counted(meetings: DataFrame) -> DataFrame:
@@ -63,14 +80,15 @@ def _pairs_in_blocks(items: DataFrame, block_size: int) -> DataFrame:
     )
 
 
-def _with_baskets_set_aside(met: DataFrame, set_aside: DataFrame, large: DataFrame) -> DataFrame:
-    """Raise each pair's count by the baskets that either item set aside and that hold both."""
-    aside_per_item = set_aside.groupBy("item").agg(F.collect_list("basket").alias("aside"))
-    for side in ("a", "b"):
-        aside = aside_per_item.withColumnRenamed("aside", f"aside_{side}")
-        met = met.join(aside, F.col(f"item_{side}").eqNullSafe(F.col("item")), "left").drop("item")
-    lookups = met.selectExpr("item_a", "item_b", "baskets", "explode_outer(array_union(aside_a, aside_b)) AS basket")
+def _with_baskets_set_aside(met: DataFrame, large: DataFrame, min_baskets: int) -> DataFrame:
+    """Raise each pair's count by the baskets that either item set aside and that hold both; keep the frequent pairs."""
+    lookups = (
+        met.withColumn("unchecked", F.array_union("aside_a", "aside_b"))
+        .where(F.expr("baskets + coalesce(array_size(unchecked), 0)") >= min_baskets)
+        .selectExpr("item_a", "item_b", "baskets", "explode_outer(unchecked) AS basket")
+    )
     for side in ("a", "b"):
         members = large.selectExpr("basket", f"item AS item_{side}", f"true AS holds_{side}")
         lookups = lookups.join(members, ["basket", f"item_{side}"], "left")
-    return lookups.groupBy("item_a", "item_b").agg(F.expr("max(baskets) + count_if(holds_a AND holds_b) AS baskets"))
+    total = F.expr("max(baskets) + count_if(holds_a AND holds_b) AS baskets")
+    return lookups.groupBy("item_a", "item_b").agg(total).where(F.col("baskets") >= min_baskets)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.model import AMOUNT, DIM_CUSTOMER
 from tillhouse.operators.history import daily_records, latest_records, versions
+from tillhouse.operators.joins import join_lookup
 from tillhouse.sources.catalog import with_next_keys
 from tillhouse.sources.files import Folder
 from tillhouse.sources.storage import materialize, output_folder, store_table
@@ -91,12 +92,8 @@ def _daily_prices(changes: DataFrame) -> DataFrame:
 
 def _changed_accounts(accounts: DataFrame, latest: DataFrame) -> DataFrame:
     values = F.struct(*CUSTOMER_VALUES)
-    updated = (
-        accounts.select("customer_key", "customer_id", values.alias("before"))
-        .join(latest, "customer_id")
-        .where(~values.eqNullSafe(F.col("before")))
-        .drop("before")
-    )
+    matched = join_lookup(accounts.select("customer_key", "customer_id", values.alias("before")), latest, "customer_id")
+    updated = matched.where(~values.eqNullSafe(F.col("before"))).drop("before")
     unknown = materialize(latest.join(accounts.select("customer_id").distinct(), "customer_id", "left_anti"))
     inserted = with_next_keys(unknown, accounts, "customer_key", order_by=["customer_id"])
     return updated.withColumn("action", F.lit("updated")).unionByName(inserted.withColumn("action", F.lit("inserted")))

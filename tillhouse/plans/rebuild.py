@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.model import DIMENSIONS, FACTS, STAR, Table
 from tillhouse.operators.ranking import with_surrogate_key
 from tillhouse.quality.constraints import row_counts
-from tillhouse.reports.views import VIEWS, create_views
+from tillhouse.reports.views import CATALOG_VIEWS, create_views
 from tillhouse.session import side_by_side
 from tillhouse.sources.catalog import create_warehouse, load_table
 from tillhouse.sources.files import Folder
@@ -30,7 +30,7 @@ def rebuild_warehouse(
     # Opening every input first means that a missing one is noticed before anything is dropped.
     inputs = {table: scan_table(spark, source, table) for table in STAR}
     fill_warehouse(spark, namespace, folder, inputs.__getitem__, partition_facts)
-    names = [table.name for table in STAR] + list(VIEWS)
+    names = [table.name for table in STAR] + list(CATALOG_VIEWS)
     return row_counts({name: spark.table(f"{namespace}.{name}") for name in names})
 
 

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import gross, or_zero
+from tillhouse.functions.measures import gross, net, or_zero
+from tillhouse.model import DIM_DATE, DIM_PRODUCT, DIM_STORE
 from tillhouse.operators.groups import with_group_totals
 from tillhouse.operators.joins import join_lookup, sampler
 from tillhouse.operators.star import with_date
-from tillhouse.sources.warehouse import Source, Warehouse
+from tillhouse.sources.warehouse import Source, Warehouse, scan_table
 
 
 def repeated_sales_audit(spark: SparkSession, source: Source) -> DataFrame:
@@ -42,3 +43,21 @@ def promotion_usage_audit(spark: SparkSession, source: Source) -> DataFrame:
     return terms.join(usage, "promo_key", "left").select(
         "promo_key", "promo_type", *(or_zero(name).alias(name) for name in counts)
     )
+
+
+def unbooked_sales_audit(spark: SparkSession, source: Source) -> DataFrame:
+    """The sales that revenue reports leave out because their day, store or product is unknown.
+
+    Each shows its keys, which of them are unknown, and its revenue after discount. With `sales_enriched` these are
+    all the sales, so the audit explains any difference between the tills and the reports.
+    """
+    fact = sales = Warehouse(spark, source).sales
+    flags = {"unknown_date": DIM_DATE, "unknown_store": DIM_STORE, "unknown_product": DIM_PRODUCT}
+    for flag, dimension in flags.items():
+        known = scan_table(spark, source, dimension).select(dimension.key, F.lit(False).alias(flag))
+        sales = join_lookup(sales, known, dimension.key, "left", sampler(fact))
+    return (
+        sales.fillna(dict.fromkeys(flags, True))
+        .where(" OR ".join(flags))
+        .select("sales_id", "date_key", "store_key", "product_key", *flags, net().alias("revenue"))
+    )

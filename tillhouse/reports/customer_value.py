@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import month_number, month_start
 from tillhouse.functions.measures import GROSS_TOTAL, gross, or_zero, ratio
 from tillhouse.functions.text import mailbox
-from tillhouse.operators.components import connected_components
+from tillhouse.operators.components import with_component
 from tillhouse.operators.groups import with_group_totals
 from tillhouse.operators.ranking import with_rank
 from tillhouse.operators.star import gross_per_customer, with_date
@@ -121,7 +121,6 @@ def _people(customers: DataFrame) -> DataFrame:
         .groupBy("customer_key")
         .agg(F.min("first_holder").alias("a"), F.max("first_holder").alias("b"))
     )
-    linked = pointers.join(connected_components(pointers), F.col("a") == F.col("node"), "left")
-    return customers.join(linked, "customer_key", "left").select(
-        "customer_key", F.coalesce("component", "a", "customer_key").alias("person")
+    return customers.join(with_component(pointers), "customer_key", "left").select(
+        "customer_key", F.coalesce("component", "customer_key").alias("person")
     )

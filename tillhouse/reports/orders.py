@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_start
 from tillhouse.functions.measures import gross, mean
-from tillhouse.operators.pairs import frequent_pairs
+from tillhouse.operators.pairs import basket_items, frequent_pairs, with_item_values
 from tillhouse.operators.ranking import with_rank
 from tillhouse.operators.star import with_date
 from tillhouse.sources.storage import materialize
@@ -29,7 +29,8 @@ def order_value_summary(spark: SparkSession, source: Source) -> DataFrame:
             F.count("*").alias("orders"), F.sum("lines").alias("lines")
         )
     )
-    months = values.groupBy("month_start").agg(F.sum("orders").alias("order_count"))
+    # One row per calendar month.
+    months = F.broadcast(values.groupBy("month_start").agg(F.sum("orders").alias("order_count")))
     ranked = with_rank(values, "place", ["value"], partition_by=["month_start"], running={"orders_so_far": "orders"})
     middle_two = _value_at("(order_count + 1) DIV 2") + _value_at("order_count DIV 2 + 1")
     return (
@@ -53,14 +54,11 @@ def products_bought_together(spark: SparkSession, source: Source, min_orders: in
 
     Returns and zero quantities are no purchases. Orders of every size count in full.
     """
-    sales = Warehouse(spark, source).sales.where("order_id IS NOT NULL AND qty > 0")
-    items = materialize(sales.selectExpr("order_id AS basket", "product_key AS item").distinct())
-    all_orders = items.agg(F.count_distinct("basket")).scalar()
-    per_product = materialize(items.groupBy("item").count())
-    pairs = frequent_pairs(items, min_orders).toDF("product_a", "product_b", "pair_orders")
-    lift = F.col("pair_orders").cast("double") * all_orders / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    items = basket_items(Warehouse(spark, source).sales.where("qty > 0"), "order_id", "product_key")
+    all_orders = items.groupBy("size").count().agg(F.expr("sum(count DIV size)")).scalar()
+    per_product = materialize(items.groupBy("item").agg(F.count("*").alias("orders")))
     return (
-        pairs.join(per_product.toDF("product_a", "orders_a"), "product_a")
-        .join(per_product.toDF("product_b", "orders_b"), "product_b")
-        .select("product_a", "product_b", "pair_orders", "orders_a", "orders_b", lift.alias("lift"))
+        with_item_values(frequent_pairs(items, min_orders), per_product, items)
+        .selectExpr("item_a AS product_a", "item_b AS product_b", "baskets AS pair_orders", "orders_a", "orders_b")
+        .withColumn("lift", F.expr("double(pair_orders)") * all_orders / F.expr("double(orders_a) * orders_b"))
     )

@@ -7,6 +7,7 @@ from tillhouse.functions.measures import NET_TOTAL, gross, mean, net
 from tillhouse.functions.text import full_name
 from tillhouse.operators.joins import join_lookup
 from tillhouse.operators.star import booked_sales, per_product, with_date_and_store, with_product, with_store
+from tillhouse.operators.subtotals import cube_with_distinct
 from tillhouse.sources.warehouse import Source, Warehouse
 
 
@@ -51,8 +52,12 @@ def sale_diff_from_avg(spark: SparkSession, source: Source) -> DataFrame:
 
     The average is a subquery, as a window over the whole table would move every sale to one task.
     """
-    sales = booked_sales(Warehouse(spark, source)).select("sales_id", net().alias("revenue"))
-    return sales.withColumn("diff_from_avg", F.col("revenue") - sales.agg(F.avg("revenue")).scalar())
+    wh = Warehouse(spark, source)
+    priced = with_date_and_store(wh.sales.where("discount_pct IS NOT NULL"), wh)
+    totals = per_product(priced, wh, F.sum(net()).alias("total"), F.count("*").alias("sales"))
+    average = totals.agg((F.sum("total") / F.sum("sales")).cast("decimal(29,6)")).scalar()
+    sales = booked_sales(wh).select("sales_id", net().alias("revenue"))
+    return sales.withColumn("diff_from_avg", F.col("revenue") - average)
 
 
 def sales_by_day_channel_category(spark: SparkSession, source: Source, n: int = 20) -> DataFrame:
@@ -67,17 +72,15 @@ def sales_subtotals(spark: SparkSession, source: Source) -> DataFrame:
 
     The flags `all_years`, `all_channels` and `all_categories` tell a subtotal from a value that really is null.
     """
-    # Summing per customer first lets the cube copy each of those rows eight times, rather than each sale.
+    keys = ("year_num", "channel", "category")
     per_customer = (
         booked_sales(Warehouse(spark, source))
-        .groupBy(F.year("full_date").alias("year_num"), "channel", "category", "customer_key")
-        .agg(F.count("*").alias("sales"), F.sum(net()).alias("revenue"))
+        .withColumn("year_num", F.year("full_date"))
+        .groupBy(*keys, "customer_key")
+        .agg(F.count("*").alias("sale_count"), F.sum(net()).alias("net_revenue"))
     )
-    return per_customer.cube("year_num", "channel", "category").agg(
-        (F.grouping("year_num") == 1).alias("all_years"),
-        (F.grouping("channel") == 1).alias("all_channels"),
-        (F.grouping("category") == 1).alias("all_categories"),
-        F.sum("sales").alias("sale_count"),
-        F.sum("revenue").cast(NET_TOTAL).alias("net_revenue"),
-        F.count_distinct("customer_key").alias("unique_customers"),
+    return (
+        cube_with_distinct(per_customer, keys, ["sale_count", "net_revenue"], "customer_key", "unique_customers")
+        .withColumnsRenamed({"all_year_num": "all_years", "all_channel": "all_channels", "all_category": "all_categories"})
+        .withColumn("net_revenue", F.col("net_revenue").cast(NET_TOTAL))
     )

@@ -1,57 +1,54 @@
-"""The two views that SQL users query instead of joining the star themselves.
-
-They are stated as SQL so that one definition serves as a temporary view and as a lasting view in a catalog.
-"""
-
-from string import Formatter
+"""The two views that SQL users query instead of joining the star themselves."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.model import STAR
-from tillhouse.sources.warehouse import Source, scan_table
+from tillhouse.functions.measures import net
+from tillhouse.model import TRAFFIC_COUNTERS
+from tillhouse.operators.star import booked_sales, with_date_and_store, with_product
+from tillhouse.sources.warehouse import Source, Warehouse
 
 SALES_VIEW = "v_sales_enriched"
 TRAFFIC_VIEW = "v_traffic_enriched"
 
-VIEWS = {
+# A view that outlasts the session can only be given as SQL. These have the same rows as the functions below.
+CATALOG_VIEWS = {
     SALES_VIEW: """
         SELECT sales_id, full_date, store_name, channel, product_name, category, qty, sale.unit_price, discount_pct,
                round(qty * sale.unit_price * (1 - discount_pct), 2) AS revenue
-        FROM {fact_sales} AS sale
-        JOIN {dim_date} USING (date_key)
-        JOIN {dim_store} USING (store_key)
-        JOIN {dim_product} USING (product_key)
+        FROM {namespace}.fact_sales AS sale
+        JOIN {namespace}.dim_date USING (date_key)
+        JOIN {namespace}.dim_store USING (store_key)
+        JOIN {namespace}.dim_product USING (product_key)
     """,
     TRAFFIC_VIEW: """
         SELECT traffic_id, full_date, store_name, product_name, sessions, page_views, add_to_carts, checkouts, orders
-        FROM {fact_web_traffic}
-        JOIN {dim_date} USING (date_key)
-        JOIN {dim_store} USING (store_key)
-        LEFT JOIN {dim_product} USING (product_key)
+        FROM {namespace}.fact_web_traffic
+        JOIN {namespace}.dim_date USING (date_key)
+        JOIN {namespace}.dim_store USING (store_key)
+        LEFT JOIN {namespace}.dim_product USING (product_key)
     """,
 }
 
 
 def sales_enriched(spark: SparkSession, source: Source) -> DataFrame:
     """Every booked sale with its day, store, product and revenue after discount; also the view `v_sales_enriched`."""
-    return _temporary_view(spark, source, SALES_VIEW)
+    labels = ("full_date", "store_name", "channel", "product_name", "category")
+    sales = booked_sales(Warehouse(spark, source))
+    view = sales.select("sales_id", *labels, "qty", "unit_price", "discount_pct", net().alias("revenue"))
+    view.createOrReplaceTempView(SALES_VIEW)
+    return view
 
 
 def traffic_enriched(spark: SparkSession, source: Source) -> DataFrame:
     """Web counters with their day, store and, if known, product; also the view `v_traffic_enriched`."""
-    return _temporary_view(spark, source, TRAFFIC_VIEW)
+    wh = Warehouse(spark, source)
+    traffic = with_product(with_date_and_store(wh.traffic, wh), wh, fact=wh.traffic, how="left")
+    view = traffic.select("traffic_id", "full_date", "store_name", "product_name", *TRAFFIC_COUNTERS)
+    view.createOrReplaceTempView(TRAFFIC_VIEW)
+    return view
 
 
 def create_views(spark: SparkSession, namespace: str) -> None:
     """Create or replace both views in `namespace`, over the tables stored there."""
-    tables = {table.name: f"{namespace}.{table.name}" for table in STAR}
-    for name, definition in VIEWS.items():
-        spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{name} AS {definition.format(**tables)}")
-
-
-def _temporary_view(spark: SparkSession, source: Source, name: str) -> DataFrame:
-    used = {placeholder for _, placeholder, _, _ in Formatter().parse(VIEWS[name])}
-    tables = {table.name: scan_table(spark, source, table) for table in STAR if table.name in used}
-    view = spark.sql(VIEWS[name], **tables)
-    view.createOrReplaceTempView(name)
-    return view
+    for name, definition in CATALOG_VIEWS.items():
+        spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{name} AS {definition.format(namespace=namespace)}")

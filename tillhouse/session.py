@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Beyond 2,000 shuffle partitions Spark otherwise reports only average block sizes, in which no skew shows.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Enough for a sketch per store and month; beyond this many groups Spark sorts the rows instead.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192",
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

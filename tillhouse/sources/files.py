@@ -16,7 +16,7 @@ class SharedPath:
     """A path that is resolved through the session's Hadoop settings, as Spark's own readers resolve it."""
 
     def __init__(self, spark: SparkSession, path: Folder):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(os.fspath(path))
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(os.fspath(path))
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def uri(self) -> str:
@@ -31,6 +31,9 @@ class SharedPath:
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 
+    def remove_on_exit(self) -> None:
+        self._files.deleteOnExit(self._path)
+
     def read_text(self) -> str:
         """The content of a small file; empty if there is no such file."""
         if not self.exists():

@@ -50,10 +50,12 @@ def store_table(rows: DataFrame, folder: Folder, name: str) -> DataFrame:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, into the shared folder, for a plan that reads them several times.
 
-    Unlike a cache, the written table survives the loss of executors, and it tells the planner its true size.
+    Unlike a cache, the written table survives the loss of executors, and it tells the planner its true size. It is
+    removed when the application ends.
     """
     path = new_shared_folder(rows.sparkSession)
     rows.write.parquet(path)
+    SharedPath(rows.sparkSession, path).remove_on_exit()
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
