@@ -2,47 +2,42 @@
 
 import itertools
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
 from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrameWriter
 
 _REASON = "stopped on purpose by the test"
 
 
-class Stopped(Exception):
-    pass
+class Writes:
+    """Watches the Parquet writes of jobs. Jobs that write under different folders may run at the same time."""
 
+    def __init__(self, monkeypatch: pytest.MonkeyPatch):
+        self._countdowns: dict[Path, Iterator[int]] = {}
+        write = DataFrameWriter.parquet
 
-@contextmanager
-def _tearing_write(number: int, folder: Path) -> Iterator[None]:
-    """Let the given write under `folder` put only some of its files in place, and then fail."""
-    write, count = DataFrameWriter.parquet, itertools.count(1)
+        def watched(writer, path, *args, **options):
+            target = Path(urlparse(path).path)
+            before = set(target.rglob("part-*.parquet"))
+            write(writer, path, *args, **options)
+            if any(next(self._countdowns[folder]) == 0 for folder in target.parents if folder in self._countdowns):
+                for file in sorted(set(target.rglob("part-*.parquet")) - before)[::2]:
+                    file.unlink()
+                raise RuntimeError(_REASON)
 
-    def torn(writer, path, *args, **options):
-        target = Path(urlparse(path).path)
-        before = set(target.rglob("part-*.parquet"))
-        write(writer, path, *args, **options)
-        if target.is_relative_to(folder) and next(count) == number:
-            for file in sorted(set(target.rglob("part-*.parquet")) - before)[::2]:
-                file.unlink()
-            raise Stopped(_REASON)
+        monkeypatch.setattr(DataFrameWriter, "parquet", watched)
 
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(DataFrameWriter, "parquet", torn)
-        yield
+    def count(self, folder: Path, job: Callable[[], object]) -> int:
+        """Run `job` to its end, and return its number of writes under `folder`."""
+        self._countdowns[folder] = itertools.count(1)
+        job()
+        return next(self._countdowns.pop(folder)) - 1
 
-
-def stops_in_write(number: int, folder: Path, job: Callable[[], object]) -> bool:
-    """Run `job`, stopping it in its write of that number under `folder`. False if it finished with fewer writes."""
-    try:
-        with _tearing_write(number, folder):
+    def stop_in(self, number: int, folder: Path, job: Callable[[], object]) -> None:
+        """Run `job` until its write of that number under `folder` has put only some of its files in place."""
+        self._countdowns[folder] = itertools.count(1 - number)
+        with pytest.raises(Exception, match=_REASON):
             job()
-    except (Stopped, StreamingQueryException) as error:
-        if _REASON not in str(error):
-            raise
-        return True
-    return False
+        del self._countdowns[folder]

@@ -1,5 +1,7 @@
 """Every job whose result SQL can state, against that statement in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 import tillhouse
@@ -24,11 +26,22 @@ SORTED_BY = {
 }
 
 
+@pytest.fixture(scope="module", params=["sample", "messy", "empty"])
+def comparisons(request, spark):
+    """The selected jobs' comparisons on one warehouse, run several at a time since each leaves most cores idle."""
+    folder = request.getfixturevalue(request.param)
+    selected = {item.callspec.params["name"] for item in request.session.items if item.originalname == "test_rows"}
+
+    def compare(name: str) -> None:
+        assert_matches_sql(JOBS[name](spark, folder), folder, name)
+
+    with ThreadPoolExecutor(6) as pool:
+        yield {name: pool.submit(compare, name) for name in JOBS if name in selected}
+
+
 @pytest.mark.parametrize("name", JOBS)
-@pytest.mark.parametrize("warehouse", ["sample", "messy", "empty"])
-def test_rows(spark, request, warehouse, name):
-    folder = request.getfixturevalue(warehouse)
-    assert_matches_sql(JOBS[name](spark, folder), folder, name)
+def test_rows(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", JOBS)

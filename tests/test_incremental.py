@@ -1,8 +1,8 @@
 """Jobs that keep stored tables: new deliveries, repeated runs and stops all end in the result of one clean run."""
 
 import itertools
-import shutil
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -10,9 +10,9 @@ import pytest
 import tillhouse
 from tests.compare import STATEMENTS, ask_duckdb, assert_matches_sql, assert_same_rows, rows_of
 from tests.messy import messy_tables
-from tests.stops import stops_in_write
 from tests.tables import day, deliver, sale, write_shop, write_tables
 from tillhouse.plans.dimension_changes import merge_price_changes
+from tillhouse.session import side_by_side
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.runner import Pace
 
@@ -60,27 +60,29 @@ def assert_follow(new_rows: list[tuple], old_rows: list[tuple]) -> None:
 
 
 @pytest.mark.parametrize("name", ARRIVING)
-def test_a_second_delivery_survives_a_stop_in_any_write(spark, tmp_path, name):
+def test_a_second_delivery_survives_a_stop_in_any_write(spark, tmp_path, writes, name):
     job, tables = getattr(tillhouse, name), messy_tables(seed=3, sales=900)
-    source = write_tables(tmp_path / "source", **{**tables, **{table: tables[table][:200] for table in ARRIVING[name]}})
-    job(spark, source, tmp_path / "first")
-    for table in ARRIVING[name]:
-        deliver(source, table, tables[table][200:])
-
-    for write in itertools.count(1):
-        output = shutil.copytree(tmp_path / "first", tmp_path / f"stopped_in_{write}")
-        stopped = stops_in_write(write, output, lambda: job(spark, source, output))
+    first_delivery = {table: rows[:200] if table in ARRIVING[name] else rows for table, rows in tables.items()}
+
+    def deliver_twice(label: str, attempt):
+        source, output = write_tables(tmp_path / label, **first_delivery), tmp_path / label / "out"
+        job(spark, source, output)
+        for table in ARRIVING[name]:
+            deliver(source, table, tables[table][200:])
+        outcome = attempt(output, lambda: job(spark, source, output))
         assert_complete(spark, name, job(spark, source, output), source, output)
-        if not stopped:
-            break
-    assert write > 1
+        return outcome
+
+    write_count = deliver_twice("unbroken", writes.count)
+    assert write_count
+    side_by_side(spark, lambda n: deliver_twice(f"stop_{n}", partial(writes.stop_in, n)), range(1, write_count + 1))
 
 
 @pytest.mark.parametrize("write", [1, 2])
 @pytest.mark.parametrize("name", ["load_sales_feed", "merge_product_price_history", "stream_store_revenue_drops"])
-def test_the_very_first_run_survives_a_stop(spark, messy, tmp_path, name, write):
+def test_the_very_first_run_survives_a_stop(spark, messy, tmp_path, writes, name, write):
     job = getattr(tillhouse, name)
-    assert stops_in_write(write, tmp_path, lambda: job(spark, messy, tmp_path))
+    writes.stop_in(write, tmp_path, lambda: job(spark, messy, tmp_path))
     assert_complete(spark, name, job(spark, messy, tmp_path), messy, tmp_path)
 
 
@@ -157,7 +159,7 @@ def test_a_summary_refresh_replaces_only_the_days_it_touches(spark, tmp_path):
     ]
 
 
-def test_scheduled_runs_alert_each_drop_once_and_compare_across_runs(spark, tmp_path):
+def test_scheduled_runs_alert_each_drop_once_and_compare_across_runs(spark, tmp_path, writes):
     shop = write_shop(tmp_path / "shop", fact_sales=[sale(price, on=n) for n, price in enumerate([9, 8, 5, 7, 6])])
 
     def run(through: int, number: int) -> list[tuple]:
@@ -165,12 +167,12 @@ def test_scheduled_runs_alert_each_drop_once_and_compare_across_runs(spark, tmp_
         return sorted(rows_of(alerts.select("full_date", "drop_amount", "run_number")))
 
     assert run(1, 1) == run(1, 2) == [(day(1), 1, 1)]
-    assert stops_in_write(1, tmp_path / "out", lambda: run(4, 3))
+    writes.stop_in(1, tmp_path / "out", lambda: run(4, 3))
     assert run(4, 3) == [(day(1), 1, 1), (day(2), 3, 3), (day(4), 1, 3)]
 
 
-def test_the_suite_publishes_thirty_whole_results_even_after_a_stop(spark, messy, tmp_path):
-    assert stops_in_write(5, tmp_path, lambda: tillhouse.run_analysis_suite_on_demo_day(spark, messy, tmp_path))
+def test_the_suite_publishes_thirty_whole_results_even_after_a_stop(spark, messy, tmp_path, writes):
+    writes.stop_in(5, tmp_path, lambda: tillhouse.run_analysis_suite_on_demo_day(spark, messy, tmp_path))
     listed = dict(rows_of(tillhouse.run_analysis_suite_on_demo_day(spark, messy, tmp_path)))
     assert len(listed) == 30
     for name, row_count in listed.items():

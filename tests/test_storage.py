@@ -8,7 +8,6 @@ import pytest
 
 import tillhouse
 from tests.compare import rows_of
-from tests.stops import stops_in_write
 from tillhouse.sources.storage import CHECKPOINT_DIR, materialize, new_shared_folder
 from tillhouse.sources.stored_table import StoredTable
 
@@ -68,21 +67,21 @@ def test_another_writers_table_is_not_taken_over(reopen, numbers, tmp_path):
         reopen()
 
 
-def test_a_half_created_table_does_not_exist(reopen, numbers, tmp_path):
-    assert stops_in_write(1, tmp_path, lambda: reopen().create(numbers(range(8), 0)))
+def test_a_half_created_table_does_not_exist(reopen, numbers, tmp_path, writes):
+    writes.stop_in(1, tmp_path, lambda: reopen().create(numbers(range(8), 0)))
     assert not reopen().exists()
     assert reopen().read().isEmpty()
 
 
-@pytest.mark.parametrize("write, changed", [(1, 0), (2, 1)])
-def test_a_stopped_upsert_happens_wholly_or_not_at_all(reopen, numbers, tmp_path, write, changed):
+@pytest.mark.parametrize("write, changed", [(1, 0), (2, 0), (3, 1)])
+def test_a_stopped_upsert_happens_wholly_or_not_at_all(reopen, numbers, tmp_path, writes, write, changed):
     reopen().create(numbers(range(16), 0))
-    assert stops_in_write(write, tmp_path, lambda: reopen().upsert(numbers(range(4), 1)))
+    writes.stop_in(write, tmp_path, lambda: reopen().upsert(numbers(range(4), 1)))
     assert sorted(rows_of(reopen().read())) == [(key, changed if key < 4 else 0) for key in range(16)]
 
 
 @pytest.mark.parametrize("write, size", [(1, 4), (2, 16)])
-def test_a_stopped_append_happens_wholly_or_not_at_all(reopen, numbers, tmp_path, write, size):
+def test_a_stopped_append_happens_wholly_or_not_at_all(reopen, numbers, tmp_path, writes, write, size):
     reopen("").create(numbers(range(4), 0))
-    assert stops_in_write(write, tmp_path, lambda: reopen("").append_all_or_none(numbers(range(4, 16), 0)))
+    writes.stop_in(write, tmp_path, lambda: reopen("").append_all_or_none(numbers(range(4, 16), 0)))
     assert sorted(rows_of(reopen("").read())) == [(key, 0) for key in range(size)]

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import join_null_safe
-from tillhouse.operators.slicing import hot_keys, plan_slices
+from tillhouse.operators.slicing import fingerprint, hot_keys, plan_slices
 
 
 def with_group_totals(
@@ -22,13 +22,12 @@ def with_group_totals(
     """
     group = Window.partitionBy(*keys)
     windowed = {name: total.over(group) for name, total in totals.items()}
-    fingerprint = F.xxhash64(*keys)
     slicing = plan_slices(rows, slices)
-    hot = hot_keys(slicing.sample, fingerprint).collect() if slicing.slices > 1 else []
+    hot = hot_keys(slicing.sample, keys) if slicing.slices > 1 else {}
     if not hot:
         return rows.withColumns(windowed)
 
-    is_hot = fingerprint.isin([value for value, _ in hot])
+    is_hot = fingerprint(keys).isin(*hot)
     hot_rows = rows.where(is_hot)
     hot_totals = F.broadcast(hot_rows.groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items())))
     return rows.where(~is_hot).withColumns(windowed).unionByName(join_null_safe(hot_rows, hot_totals, keys))

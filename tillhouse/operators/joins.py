@@ -1,12 +1,12 @@
 """Joins that hold up when the smaller side outgrows a broadcast, or one key holds a large share of the rows."""
 
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.slicing import hot_keys, plan_slices
-from tillhouse.sources.storage import materialize
+from tillhouse.operators.slicing import fingerprint, hot_keys, plan_slices
 
 BROADCAST_BYTES = "spark.tillhouse.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 16 * 1024**2
@@ -49,17 +49,22 @@ def balanced(
         return rows, F.broadcast(lookup), [key]
     if rows.isStreaming:
         return rows, lookup, [key]
-    hot = F.broadcast(materialize(hot_keys((sample or sampler(rows))(), key)))
-
-    def salted(side: DataFrame, salt: str) -> DataFrame:
-        return join_null_safe(side, hot, [key], "left").selectExpr("*", f"{salt} AS _salt").drop("_slices")
-
-    fits_in_tasks = fits_broadcast(lookup, pieces=int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    # A retried task holds the same rows, so it gives them the same salt.
-    rows = salted(rows, "spark_partition_id() % coalesce(_slices, 1)")
-    lookup = salted(lookup, "explode(sequence(0, coalesce(_slices, 1) - 1))")
-    # Hashing each task's piece of the lookup spares sorting the rows.
-    return rows, lookup.hint("shuffle_hash" if fits_in_tasks else "merge"), [key, "_salt"]
+    spark, keys = rows.sparkSession, [key]
+    # Where each task's piece of the lookup is small, hashing it spares sorting the rows.
+    hashable = fits_broadcast(lookup, pieces=int(spark.conf.get("spark.sql.shuffle.partitions")))
+    if hot := hot_keys((sample or sampler(rows))(), keys):
+        # A retried task holds the same rows, so it gives them the same salt.
+        rows = _salted(rows, key, hot, "spark_partition_id() % coalesce(_salts, 1)")
+        lookup = _salted(lookup, key, hot, "explode(sequence(0, coalesce(_salts, 1) - 1))")
+        keys.append("_salt")
+    return rows, lookup.hint("shuffle_hash" if hashable else "merge"), keys
+
+
+def _salted(side: DataFrame, key: str, hot: Mapping[int, int], salt: str) -> DataFrame:
+    entries = json.dumps([{"_hot": hot_key, "_salts": salts} for hot_key, salts in hot.items()])
+    table = side.sparkSession.tvf.inline(F.from_json(F.lit(entries), "array<struct<_hot: bigint, _salts: int>>"))
+    marked = side.join(F.broadcast(table), fingerprint([key]) == F.col("_hot"), "left")
+    return marked.select(*side.columns, F.expr(salt).alias("_salt"))
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -4,6 +4,7 @@ The sample drawn here only decides which task handles which rows. No result depe
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -35,10 +36,15 @@ def plan_slices(rows: DataFrame, slices: int | None = None) -> Slicing:
     return Slicing(slices, rows.sample(fraction=share, seed=0))
 
 
-def hot_keys(sample: DataFrame, *keys: Column | str) -> DataFrame:
-    """The keys that fill a slice or more, judging by a `Slicing`'s sample, and how many they fill, `_slices`.
+def fingerprint(keys: Sequence[str]) -> Column:
+    """One number for the values of `keys`, whatever their types. A rare collision only makes a key count as hot."""
+    return F.xxhash64(*keys)
 
-    Those numbers add up to no more than about twice the number of slices, so the result can always be broadcast.
+
+def hot_keys(sample: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """The `fingerprint` of each key that fills a slice or more, judging by a `Slicing`'s sample, and how many.
+
+    There cannot be many more such keys than slices, so the result is small at any table size.
     """
-    frequent = sample.groupBy(*keys).count().where(F.col("count") >= _SAMPLES_PER_SLICE)
-    return frequent.withColumn("_slices", F.ceil(F.col("count") / _SAMPLES_PER_SLICE)).drop("count")
+    frequent = sample.groupBy(fingerprint(keys)).count().where(F.col("count") >= _SAMPLES_PER_SLICE)
+    return {key: math.ceil(count / _SAMPLES_PER_SLICE) for key, count in frequent.collect()}

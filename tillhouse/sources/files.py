@@ -25,6 +25,9 @@ class SharedPath:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def holds(self, name: str) -> bool:
+        return self._files.exists(self._path.suffix(f"/{name}"))
+
     def is_folder(self) -> bool:
         return self._files.isDirectory(self._path)
 

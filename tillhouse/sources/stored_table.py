@@ -43,10 +43,9 @@ class StoredTable:
         self.path = table_path(folder, name)
         self.schema = StructType.fromDDL(schema)
         self.key = list(key)
-        journal = self.sibling("journal")
-        self._staged_path = f"{journal}/staged"
-        self._status = SharedPath(spark, f"{journal}/status")
-        self._layout = SharedPath(spark, f"{journal}/partitioning")
+        self._root = SharedPath(spark, self.path)
+        self._status = SharedPath(spark, self._in_journal("status"))
+        self._layout = SharedPath(spark, self._in_journal("partitioning"))
         self.partitioning = self._layout.read_text() if self.exists() else partitioning
         if bool(self.partitioning) != bool(partitioning):
             raise ValueError(f"{self.path} holds a table that another job wrote; choose another output folder")
@@ -57,62 +56,62 @@ class StoredTable:
         return self.path.removesuffix("parquet") + extension
 
     def exists(self) -> bool:
-        return SharedPath(self.spark, self.path).exists() and self._noted().get("change") != "create"
+        return self._root.exists() and self._noted().get("change") != "create"
 
     def read(self, parts: Parts = None) -> DataFrame:
         """The stored rows; none if the table does not exist yet."""
-        paths = [self.path] if parts is None else [self._part_path(part) for part in parts]
-        present = [path for path in paths if SharedPath(self.spark, path).exists()] if self.exists() else []
-        return self._scan(*present)
+        if not self.exists():
+            return self._scan().limit(0)
+        if parts is None:
+            return self._scan(self.path)
+        return self._scan(*(f"{self.path}/part={part}" for part in parts if self._root.holds(f"part={part}")))
 
     def create(self, rows: DataFrame) -> None:
         """Write the table's first content. Until that is complete, the table does not count as existing."""
         with self._noting(change="create"):
             self._layout.write_text(self.partitioning)
-            self._write(rows, "overwrite")
+            self._write(self._placed(rows), "overwrite")
 
     def append_new(self, rows: DataFrame) -> Parts:
         """Append one row for each key that is not stored yet, and return the partitions concerned.
 
-        Repeating the call adds whatever a stop left out, so it needs no journal.
+        Repeating the call adds whatever a stop left out, so the change need not be noted.
         """
         rows = rows.dropDuplicates(self.key)
         if not self.exists():
             self.create(rows)
             return None
-        with _held(rows):
-            parts = self._parts_of(rows)
-            # Narrowing the stored keys first lets Spark broadcast a small delivery instead of shuffling the table.
-            known = self.read(parts).join(rows, self.key, "left_semi")
-            self._write(rows.join(known, self.key, "left_anti"), "append")
+        arrived = self._put_in_journal("arrived", rows)
+        parts = self._parts_of(arrived)
+        # Narrowing the stored keys first lets Spark broadcast a small delivery instead of shuffling the table.
+        known = self.read(parts).join(arrived, self.key, "left_semi")
+        self._write(self._placed(arrived.join(known, self.key, "left_anti")), "append")
         return parts
 
     def append_all_or_none(self, rows: DataFrame) -> None:
         """Append rows that belong together, such as a run of gap-free keys."""
-        staged = self._stage(rows)
+        staged = self._put_in_journal("staged", self._conformed(rows))
         with self._noting(change="append"):
-            self._write(staged, "append")
+            self._write(self._placed(staged), "append")
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> Parts:
         """Replace the partitions that `changes` fall in with `combine(their rows, changes)`, and return them."""
+        if not self.partitioning:
+            raise ValueError(f"{self.path} has no partitions to replace")
         if not self.exists():
-            self.create(combine(self.read().limit(0), changes))
+            self.create(combine(self.read(), changes))
             return None
-        with _held(changes):
-            parts = self._parts_of(changes)
-            if not parts:
-                return parts
-            staged = self._stage(combine(self.read(parts), changes))
-        with self._noting(change="replace", parts=parts):
-            self.replace_partitions(staged, parts)
+        arrived = self._put_in_journal("arrived", changes)
+        if parts := self._parts_of(arrived):
+            staged = self._put_in_journal("staged", self._conformed(combine(self.read(parts), arrived)))
+            with self._noting(change="replace", parts=parts):
+                self.replace_partitions(staged, parts)
         return parts
 
     def upsert(self, rows: DataFrame, on: Sequence[str] | None = None) -> Parts:
         """Put `rows` in place of all stored rows with the same non-null values of `on`, by default the key."""
         on = list(on or self.key)
-        return self.merge(
-            self._conformed(rows), lambda stored, new: stored.join(new, on, "left_anti").unionByName(new)
-        )
+        return self.merge(self._conformed(rows), lambda old, new: old.join(new, on, "left_anti").unionByName(new))
 
     def replace_partitions(self, rows: DataFrame, parts: Parts) -> None:
         """Make `rows` the content of `parts`. After a stop, call it again: `rows` must not come from this table."""
@@ -120,16 +119,17 @@ class StoredTable:
             self.create(rows)
             return
         written = Observation()
-        self._write(rows, "overwrite", only_given_partitions=written)
+        self._write(self._placed(rows).observe(written, F.collect_set("part").alias("parts")), "overwrite", "dynamic")
+        # A dynamic overwrite leaves alone any partition that it has no rows for.
         for emptied in set(parts) - set(written.get.get("parts") or ()):
-            self._scan().write.parquet(self._part_path(emptied), mode="overwrite")
+            self._scan().write.parquet(f"{self.path}/part={emptied}", mode="overwrite")
 
     def _finish_noted_change(self) -> None:
         noted = self._noted()
         if noted.get("change") == "append":
-            self.append_new(self._scan(self._staged_path))
+            self.append_new(self._scan(self._in_journal("staged")))
         elif noted.get("change") == "replace":
-            self.replace_partitions(self._scan(self._staged_path), noted["parts"])
+            self.replace_partitions(self._scan(self._in_journal("staged")), noted["parts"])
         else:
             return
         self._status.write_text("")
@@ -139,50 +139,35 @@ class StoredTable:
 
     @contextmanager
     def _noting(self, **change) -> Iterator[None]:
+        """Note a change until the block has succeeded; an error leaves the note for the next run."""
         if self._noted() != change:
             self._status.write_text(json.dumps(change))
         yield
         self._status.write_text("")
 
-    def _stage(self, rows: DataFrame) -> DataFrame:
-        self._conformed(rows).write.parquet(self._staged_path, mode="overwrite")
-        return self._scan(self._staged_path)
+    def _in_journal(self, name: str) -> str:
+        return f"{self.sibling('journal')}/{name}"
 
-    def _write(self, rows: DataFrame, mode: str, only_given_partitions: Observation | None = None) -> None:
-        rows = self._conformed(rows)
-        if not self.partitioning:
-            rows.write.parquet(self.path, mode=mode)
-            return
-        # Rebalancing gives each partition few files, yet splits one that is too large for a task.
-        placed = rows.withColumn("part", self._part()).hint("rebalance", "part")
-        if only_given_partitions:
-            placed = placed.observe(only_given_partitions, F.collect_set("part").alias("parts"))
-        writer = placed.write.option("partitionOverwriteMode", "dynamic" if only_given_partitions else "static")
-        writer.parquet(self.path, mode=mode, partitionBy="part")
+    def _put_in_journal(self, name: str, rows: DataFrame) -> DataFrame:
+        rows.write.parquet(self._in_journal(name), mode="overwrite")
+        return self.spark.read.schema(rows.schema).parquet(self._in_journal(name))
 
     def _parts_of(self, rows: DataFrame) -> Parts:
         if not self.partitioning:
             return None
-        return sorted(part for [part] in rows.select(self._part()).distinct().collect())
+        return sorted(part for [part] in rows.selectExpr(self.partitioning).distinct().collect())
 
-    def _part(self):
-        return F.expr(self.partitioning).cast("int")
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        """The rows as they are written. Rebalancing gives a partition few files, yet splits one too large for a task."""
+        rows = self._conformed(rows)
+        return rows.withColumn("part", F.expr(self.partitioning)).hint("rebalance", "part") if self.partitioning else rows
 
-    def _part_path(self, part: int) -> str:
-        return f"{self.path}/part={part}"
+    def _write(self, placed: DataFrame, mode: str, partition_overwrite: str = "static") -> None:
+        writer = placed.write.option("partitionOverwriteMode", partition_overwrite)
+        writer.parquet(self.path, mode=mode, partitionBy="part" if self.partitioning else None)
 
     def _scan(self, *paths: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*paths).select(*self.schema.names)
+        return self.spark.read.schema(self.schema).parquet(*paths).drop("part")
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
-        casts = (f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in self.schema)
-        return rows.selectExpr(*casts)
-
-
-@contextmanager
-def _held(rows: DataFrame) -> Iterator[None]:
-    rows.persist()
-    try:
-        yield
-    finally:
-        rows.unpersist()
+        return rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema))
