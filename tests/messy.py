@@ -104,7 +104,8 @@ def messy_tables(seed: int, sales: int = 2500) -> dict[str, list[dict]]:
         return {"line": pick([None, "", "|".join(fields[:7]), *["|".join(fields)] * 25])}
 
     def change(record: dict, id_column: str, busy_id: str) -> dict:
-        return {**record, id_column: pick([busy_id, record[id_column], record[id_column]]), "effective_date": some_day()}
+        changed_id = pick([busy_id, record[id_column], record[id_column]])
+        return {**record, id_column: changed_id, "effective_date": some_day()}
 
     def deliveries(rows: list[dict], key: str, time: str, every: timedelta) -> list[dict]:
         sent = [{key: 3 * n, time: datetime(2024, 12, 30) + n * every, **row} for n, row in enumerate(rows)]

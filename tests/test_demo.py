@@ -110,7 +110,8 @@ def test_sales_take_the_given_dimensions_in_turn(spark, request, warehouse):
 def test_traffic_counters_are_even_and_independent(spark, sample):
     built = sorted(rows_of(tillhouse.build_fact_web_traffic(spark, sample)))
     ids, *columns = zip(*built)
-    assert [(len(ids), 1, len(ids))] == ask_duckdb(sample, f"SELECT count(*), {ids[0]}, {ids[-1]} FROM fact_web_traffic")[1]
+    _, [[size]] = ask_duckdb(sample, "SELECT count(*) FROM fact_web_traffic")
+    assert ids == tuple(range(1, size + 1))
     for dealt, table in zip(columns, ["dim_date", "dim_store", "dim_product"]):
         keys = [row[0] for row in ask_duckdb(sample, f"FROM {table} ORDER BY 1")[1]]
         assert list(dealt) == [keys[n % len(keys)] for n in range(len(ids))]

@@ -43,6 +43,13 @@ def test_a_sale_with_unknown_discount_has_a_quantity_but_no_revenue(run):
     assert run(tillhouse.sales_kpis, fact_sales=[sale(discount_pct=None)]) == [(None, 1, None)]
 
 
+@pytest.mark.parametrize("qty", [1, -1])
+def test_the_average_sale_is_rounded_to_six_decimals_away_from_zero(run, qty):
+    sales = [sale("0.01", qty=qty), sale(discount_pct=None)] + [sale(0)] * 31
+    differences = [difference for *_, difference in sorted(run(tillhouse.sale_diff_from_avg, fact_sales=sales))]
+    assert differences[:3] == [qty * Decimal("0.009687"), None, qty * Decimal("-0.000313")]
+
+
 def test_both_band_limits_are_medium(run):
     sales = [sale(price) for price in ("49.99", "50", "100", "100.01")] + [sale(500, discount_pct=None)]
     labels = [label for *_, label in run(tillhouse.revenue_bands, fact_sales=sales)]

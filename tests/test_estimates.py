@@ -50,7 +50,8 @@ def test_percentiles_are_real_values_at_nearly_the_right_place(spark, source):
         assert count == len(values)
         for share, estimate in zip([0.25, 0.5, 0.9, 0.99], estimates, strict=True):
             assert estimate in values
-            assert bisect_left(values, estimate) / count - 0.002 <= share <= bisect_right(values, estimate) / count + 0.002
+            assert bisect_left(values, estimate) / count <= share + 0.002
+            assert bisect_right(values, estimate) / count >= share - 0.002
 
 
 @pytest.mark.parametrize("one_in", [5000, 40])

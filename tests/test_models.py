@@ -157,8 +157,8 @@ def test_attribution_recovers_planted_lifts_under_season_trend_and_overlap(spark
         {"start_date": day(window[0]), "end_date": day(window[-1]), "discount_pct": percent / 100}
         for window, percent in zip(windows, percents)
     ]
-    usual = [2000 + n + 500 * math.sin(n * math.tau / 365.25) + 400 * (n % 7 > 4) + rng.gauss(0, 20) for n in range(730)]
-    sales = [sale(round(revenue), on=n) for n, revenue in enumerate(usual)]
+    usual = [2000 + n + 500 * math.sin(n * math.tau / 365.25) + 400 * (n % 7 > 4) for n in range(730)]
+    sales = [sale(round(revenue + rng.gauss(0, 20)), on=n) for n, revenue in enumerate(usual)]
     planted = {}
     for key, (window, percent) in enumerate(zip(windows, percents), 1):
         sales += [sale(10 * percent, on=n, promo_key=key) for n in window]

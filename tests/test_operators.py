@@ -78,7 +78,7 @@ def test_surrogate_keys_have_no_gaps_even_if_the_order_has_ties(skewed):
 @pytest.mark.parametrize("slices", [1, 8, 300])
 def test_group_totals_equal_those_of_a_window(skewed, slices):
     totals = {"n": F.count("*"), "first": F.min("id")}
-    expected = skewed.withColumns({name: total.over(Window.partitionBy("grp", "value")) for name, total in totals.items()})
+    expected = skewed.select("*", *(total.over(Window.partitionBy("grp", "value")) for total in totals.values()))
     assert_same_rows(with_group_totals(skewed, ["grp", "value"], totals, slices), rows_of(expected))
 
 
@@ -147,6 +147,7 @@ def test_the_value_in_force_is_that_of_the_latest_earlier_change(table, configur
         return max(earlier)[2] if earlier and event_id else None
 
     configure(settings)
-    history = versions(daily_records(table("change_id id effective_date value", changes), "id", ["value"]), "id", "value")
+    log = table("change_id id effective_date value", changes)
+    history = versions(daily_records(log, "id", ["value"]), "id", "value")
     found = with_value_in_force(table("id day", events), history, "id", "day", "value")
     assert_same_rows(found, [(*event, in_force(*event)) for event in events])

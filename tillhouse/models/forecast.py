@@ -54,8 +54,9 @@ def _forecast(history: DataFrame, first_day: date | None, last_day: date | None)
     in_profile = F.col("age") < profile_days
 
     weekday_shares = _weekday_shares(F.when(in_profile, F.abs("revenue")))
+    recent_revenue = or_zero(F.sum(F.when(F.col("age") < _LEVEL_DAYS, F.col("revenue"))))
     categories = history.groupBy("category").agg(
-        ratio(or_zero(F.sum(F.when(F.col("age") < _LEVEL_DAYS, F.col("revenue")))), F.lit(_LEVEL_DAYS / 7)).alias("week"),
+        ratio(recent_revenue, F.lit(_LEVEL_DAYS / 7)).alias("week"),
         or_zero(F.sum(F.when(in_profile, F.col("sales")))).alias("evidence"),
         weekday_shares.alias("own_shares"),
     )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import fits_broadcast, join_lookup, sampler
-from tillhouse.sources.storage import materialize, materialize_and_count
+from tillhouse.sources.storage import materialize
 
 
 def with_component(links: DataFrame) -> DataFrame:
@@ -22,8 +22,8 @@ def with_component(links: DataFrame) -> DataFrame:
     labelled = links.withColumn("component", F.col("a"))
     edges = links.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
     for seed in itertools.count():
-        edges, remaining = materialize_and_count(edges.where("a <> b").distinct())
-        if not remaining:
+        edges = materialize(edges.where("a <> b").distinct())
+        if edges.isEmpty():
             return labelled
         moves = _moves(edges, seed)
         if not fits_broadcast(moves):

@@ -22,8 +22,9 @@ def k_means(points: DataFrame, axes: Sequence[str], centres: Centres, k: int, un
         return F.lit(0)
     previous, may_stop = centres, False
     for _ in range(_MOST_PASSES):
+        origin, target = _nearest(axes, previous)["id"], _nearest(axes, centres)["id"]
         flows = (
-            points.groupBy(_nearest(axes, previous)["id"].alias("origin"), _nearest(axes, centres)["id"].alias("target"))
+            points.groupBy(origin.alias("origin"), target.alias("target"))
             .agg(F.count("*").alias("size"), *(F.sum(axis).alias(axis) for axis in axes))
             .collect()
         )
@@ -41,7 +42,8 @@ def _nearest(axes: Sequence[str], centres: Centres) -> Column:
     options = []
     for cluster, centre in centres.items():
         offsets = [f"({axis} - ({position!r}D))" for axis, position in zip(axes, centre)]
-        options.append(f"struct({' + '.join(f'{offset} * {offset}' for offset in offsets)} AS distance, {cluster} AS id)")
+        distance = " + ".join(f"{offset} * {offset}" for offset in offsets)
+        options.append(f"struct({distance} AS distance, {cluster} AS id)")
     return F.expr(f"array_min(array({', '.join(options)}))")
 
 

@@ -68,10 +68,10 @@ def _pairs_in_blocks(items: DataFrame, block_size: int) -> DataFrame:
         .groupBy("basket", "blocks", F.pmod(F.xxhash64("item"), "blocks").alias("block"))
         .agg(F.collect_list("item").alias("items"))
     )
-    as_low = blocks.selectExpr("basket", "block AS low", "explode(sequence(block, blocks - 1)) AS high", "items AS lows")
-    as_high = blocks.selectExpr("basket", "explode(sequence(0, block)) AS low", "block AS high", "items AS highs")
+    lower = blocks.selectExpr("basket", "block AS low", "explode(sequence(block, blocks - 1)) AS high", "items AS lows")
+    higher = blocks.selectExpr("basket", "explode(sequence(0, block)) AS low", "block AS high", "items AS highs")
     # A shuffled join deals the pairs of blocks out to all tasks; a broadcast would leave them where they were made.
-    tiles = as_low.join(as_high.hint("merge"), ["basket", "low", "high"])
+    tiles = lower.join(higher.hint("merge"), ["basket", "low", "high"])
     return (
         tiles.selectExpr("low = high AS same_block", "explode(lows) AS one", "highs")
         .selectExpr("same_block", "one", "explode(highs) AS other")

@@ -47,4 +47,4 @@ def hot_keys(sample: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     There cannot be many more such keys than slices, so the result is small at any table size.
     """
     frequent = sample.groupBy(fingerprint(keys)).count().where(F.col("count") >= _SAMPLES_PER_SLICE)
-    return {key: math.ceil(count / _SAMPLES_PER_SLICE) for key, count in frequent.collect()}
+    return {key: math.ceil(count / _SAMPLES_PER_SLICE) for key, count in sorted(frequent.collect())}

@@ -58,6 +58,12 @@ def daily_revenue(wh: Warehouse) -> DataFrame:
     return booked_sales(wh).groupBy("full_date").agg(F.sum(net()).alias("daily_revenue"))
 
 
+def net_per_product(wh: Warehouse) -> DataFrame:
+    """For each product, its booked `revenue` after discount and the number of sales that have one, `priced_sales`."""
+    totals = (F.sum(net()).alias("revenue"), F.count("discount_pct").alias("priced_sales"))
+    return per_product(with_date_and_store(wh.sales, wh), wh, *totals)
+
+
 def gross_per_customer(wh: Warehouse) -> DataFrame:
     """`total_revenue` before discount for each `customer_key` in the fact, null and unknown keys included."""
     return wh.sales.groupBy("customer_key").agg(F.sum(gross()).alias("total_revenue"))

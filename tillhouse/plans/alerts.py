@@ -21,7 +21,11 @@ ALERTS_SCHEMA = (
 
 
 def append_drop_alerts(
-    spark: SparkSession, source: Source, output_dir: Folder | None = None, through: date | None = None, run_number: int = 1
+    spark: SparkSession,
+    source: Source,
+    output_dir: Folder | None = None,
+    through: date | None = None,
+    run_number: int = 1,
 ) -> DataFrame:
     """One scheduled run: alert the days up to `through` (default: all) whose booked revenue fell, if not yet done.
 

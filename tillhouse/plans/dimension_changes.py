@@ -48,7 +48,7 @@ def merge_price_changes(changes: DataFrame, output_dir: Folder, buckets: int | N
 
     A change that repeats the price opens no version, until a backdated one slips in before it. The history alone
     cannot tell, so each product's record for each day is kept beside it, in `product_price_records`. Only the
-    products in `changes` get their versions worked out again.
+    products with a new record get their versions worked out again.
     """
     spark = changes.sparkSession
     by_product = hash_buckets(spark, "product_id", buckets)
@@ -58,9 +58,15 @@ def merge_price_changes(changes: DataFrame, output_dir: Folder, buckets: int | N
     history = StoredTable(
         spark, output_dir, "product_price_history", PRICE_HISTORY_SCHEMA, ["product_id", "valid_from"], by_product
     )
-    records.merge(_daily_prices(changes), lambda stored, new: _daily_prices(stored.unionByName(new)))
-    affected = records.read().join(changes.select("product_id").distinct(), "product_id", "left_semi")
-    history.upsert(versions(affected, "product_id", "unit_price"), on=["product_id"])
+    stored = records.read()
+    superseded = F.expr(
+        "new.product_id = old.product_id AND new.effective_date = old.effective_date AND new.change_id <= old.change_id"
+    )
+    news = materialize(_daily_prices(changes).alias("new").join(stored.alias("old"), superseded, "left_anti"))
+    affected = stored.join(news.select("product_id").distinct(), "product_id", "left_semi").unionByName(news)
+    # The records come last: until they are stored, a rerun takes the same changes as new and repeats both steps.
+    history.upsert(versions(_daily_prices(affected), "product_id", "unit_price"), on=["product_id"])
+    records.upsert(news)
     return history.read()
 
 

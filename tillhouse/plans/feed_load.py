@@ -7,7 +7,7 @@ from tillhouse.model import FACT_SALES
 from tillhouse.sources.catalog import with_next_keys
 from tillhouse.sources.files import Folder
 from tillhouse.sources.sales_feed import accepted_sales, refused_messages
-from tillhouse.sources.storage import materialize_and_count, output_folder
+from tillhouse.sources.storage import materialize, output_folder
 from tillhouse.sources.stored_table import StoredTable
 from tillhouse.sources.warehouse import Source, Warehouse
 
@@ -38,8 +38,8 @@ def load_sales_feed(spark: SparkSession, source: Source, output_dir: Folder | No
 
     stored = fact.read()
     unloaded = wh.sales_feed.dropDuplicates(["message_id"]).join(_from_feed(stored), "message_id", "left_anti")
-    new_sales, count = materialize_and_count(accepted_sales(unloaded))
-    if count:
+    new_sales = materialize(accepted_sales(unloaded))
+    if not new_sales.isEmpty():
         fact.append_all_or_none(with_next_keys(new_sales, stored, FACT_SALES.key, order_by=["message_id"]))
     return _from_feed(fact.read())
 

@@ -3,14 +3,15 @@
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.operators.star import daily_revenue, gross_per_customer, net_per_product
 from tillhouse.reports import customers, days, products, promotions, sales, stores, trends
 from tillhouse.session import side_by_side
 from tillhouse.sources.files import Folder
 from tillhouse.sources.storage import output_folder, store_table
-from tillhouse.sources.warehouse import Source
+from tillhouse.sources.warehouse import Source, Warehouse
 
 ANALYSES = (
     customers.customer_revenue_windows,
@@ -57,8 +58,16 @@ def run_analysis_suite(
     reports = {analysis.__name__: analysis for analysis in ANALYSES}
     reports["active_promotions"] = partial(promotions.active_promotions, as_of=as_of)
 
-    def publish(name: str):
+    def publish(name: str) -> Column:
         row_count = store_table(reports[name](spark, source), folder, name).count()
         return F.struct(F.lit(name).alias("report"), F.lit(row_count).cast("bigint").alias("row_count"))
 
-    return spark.tvf.inline(F.array(*side_by_side(spark, publish, reports)))
+    # Several analyses start from each of these totals. Spark puts the cached result in place of the same subplan, and
+    # computes again any part that is lost with an executor.
+    wh = Warehouse(spark, source)
+    shared = [totals(wh).persist() for totals in (daily_revenue, net_per_product, gross_per_customer)]
+    try:
+        return spark.tvf.inline(F.array(*side_by_side(spark, publish, reports)))
+    finally:
+        for totals in shared:
+            totals.unpersist()

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.model import STAR, Table
+from tillhouse.model import FACTS, STAR, Table
 from tillhouse.sources.warehouse import Source, Warehouse, scan_table
 
 Check = tuple[str, str, str]
@@ -51,24 +51,24 @@ def _key_violations(tables: Mapping[Table, DataFrame]) -> DataFrame:
     Every mention of a key value, by the table that owns it or by a fact, is counted into one row per value. A hot
     key is thus summed before it moves.
     """
-    facts = [table for table in tables if table.references]
+    number = {table: position for position, table in enumerate(tables)}
     mentions = [
-        rows.selectExpr(f"{STAR.index(owner)} AS owner", f"{owner.key} AS value", f"{STAR.index(table)} AS user")
+        rows.selectExpr(f"{number[owner]} AS owner", f"{owner.key} AS value", f"{number[table]} AS found_in")
         for table, rows in tables.items()
         for owner in (table, *table.references)
     ]
-    uses = [F.count_if(F.col("user") == STAR.index(fact)).alias(fact.name) for fact in facts]
+    uses = [F.expr(f"count_if(found_in = {number[fact]}) AS {fact.name}") for fact in FACTS]
     values = (
         reduce(DataFrame.unionByName, mentions)
         .groupBy("owner", "value")
-        .agg(F.count_if(F.col("user") == F.col("owner")).alias("held"), *uses)
+        .agg(F.expr("count_if(found_in = owner) AS held"), *uses)
     )
     checks = {}
     for table in tables:
-        repeated = f"owner = {STAR.index(table)} AND (held > 1 OR value IS NULL)"
+        repeated = f"owner = {number[table]} AND (held > 1 OR value IS NULL)"
         checks[table.name, "primary_key", table.key] = f"sum(held) FILTER (WHERE {repeated})"
         for dimension in table.references:
-            unknown = f"owner = {STAR.index(dimension)} AND held = 0 AND value IS NOT NULL"
+            unknown = f"owner = {number[dimension]} AND held = 0 AND value IS NOT NULL"
             checks[table.name, "foreign_key", dimension.key] = f"sum({table.name}) FILTER (WHERE {unknown})"
     return _tally(values, checks)
 

@@ -75,13 +75,15 @@ def cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
     """For each segment and month of first purchase, how many customers bought in each later month."""
     wh = Warehouse(spark, source)
     # A customer's set holds at most the calendar's months, and is built before the shuffle.
-    buyers = with_date(wh.sales, wh).groupBy("customer_key").agg(F.collect_set(month_start("full_date")).alias("months"))
+    months = F.collect_set(month_start("full_date")).alias("months")
+    buyers = with_date(wh.sales, wh).groupBy("customer_key").agg(months)
     cohort = Window.partitionBy("segment", "cohort_month").orderBy("month_offset")
     return (
         buyers.join(wh.customers, "customer_key")
         .withColumn("cohort_month", F.array_min("months"))
         .withColumn("month", F.explode("months"))
-        .groupBy("segment", "cohort_month", (month_number("month") - month_number("cohort_month")).alias("month_offset"))
+        .withColumn("month_offset", month_number("month") - month_number("cohort_month"))
+        .groupBy("segment", "cohort_month", "month_offset")
         .agg(F.count("*").alias("active_customers"))
         .withColumn("cohort_size", F.first("active_customers").over(cohort))
         .withColumn("retention_rate", ratio("active_customers", "cohort_size"))

@@ -26,8 +26,9 @@ def revenue_by_segment_at_sale(spark: SparkSession, source: Source) -> DataFrame
         .agg(F.count("*").alias("sales"), F.sum(net()).alias("revenue"))
         .join(accounts, "customer_key", "left")
     )
+    sample = _ids_sold(wh, accounts)
     return (
-        with_value_in_force(buying_days, history, "customer_id", "full_date", "segment_at_sale", _ids_sold(wh, accounts))
+        with_value_in_force(buying_days, history, "customer_id", "full_date", "segment_at_sale", sample)
         .groupBy(month_start("full_date").alias("month_start"), "segment_at_sale", "current_segment")
         .agg(F.sum("sales").alias("sale_count"), F.sum("revenue").cast(NET_TOTAL).alias("net_revenue"))
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import month_number, month_start
 from tillhouse.functions.measures import NET_TOTAL, above_mean, mean_of, net, or_zero, ratio
 from tillhouse.operators.ranking import with_rank
-from tillhouse.operators.star import per_product, with_date_and_store
+from tillhouse.operators.star import net_per_product, per_product, with_date_and_store
 from tillhouse.sources.storage import materialize
 from tillhouse.sources.warehouse import Source, Warehouse
 
@@ -21,7 +21,7 @@ def active_products(spark: SparkSession, source: Source) -> DataFrame:
     return (
         products.where("active")
         .select("product_name", "category", "subcategory", "unit_price", "active")
-        .orderBy(F.asc_nulls_last("category"), F.desc_nulls_last("unit_price"))
+        .orderBy(F.asc_nulls_last("category"), F.desc_nulls_last("unit_price"), F.asc_nulls_last("product_name"))
     )
 
 
@@ -104,8 +104,7 @@ def product_monthly_trend(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _revenue_by(wh: Warehouse, *product_columns: str) -> DataFrame:
-    totals = per_product(with_date_and_store(wh.sales, wh), wh, F.sum(net()).alias("revenue"))
-    return totals.groupBy(*product_columns).agg(F.sum("revenue").cast(NET_TOTAL).alias("total_revenue"))
+    return net_per_product(wh).groupBy(*product_columns).agg(F.sum("revenue").cast(NET_TOTAL).alias("total_revenue"))
 
 
 def _with_quiet_months(selling_months: DataFrame) -> DataFrame:

@@ -6,7 +6,14 @@ from pyspark.sql import functions as F
 from tillhouse.functions.measures import NET_TOTAL, gross, mean, net
 from tillhouse.functions.text import full_name
 from tillhouse.operators.joins import join_lookup
-from tillhouse.operators.star import booked_sales, per_product, with_date_and_store, with_product, with_store
+from tillhouse.operators.star import (
+    booked_sales,
+    net_per_product,
+    per_product,
+    with_date_and_store,
+    with_product,
+    with_store,
+)
 from tillhouse.operators.subtotals import cube_with_distinct
 from tillhouse.sources.warehouse import Source, Warehouse
 
@@ -53,9 +60,8 @@ def sale_diff_from_avg(spark: SparkSession, source: Source) -> DataFrame:
     The average is a subquery, as a window over the whole table would move every sale to one task.
     """
     wh = Warehouse(spark, source)
-    priced = with_date_and_store(wh.sales.where("discount_pct IS NOT NULL"), wh)
-    totals = per_product(priced, wh, F.sum(net()).alias("total"), F.count("*").alias("sales"))
-    average = totals.agg((F.sum("total") / F.sum("sales")).cast("decimal(29,6)")).scalar()
+    mean_revenue = F.try_divide(F.sum("revenue"), F.sum("priced_sales"))
+    average = net_per_product(wh).agg(mean_revenue.cast("decimal(29,6)")).scalar()
     sales = booked_sales(wh).select("sales_id", net().alias("revenue"))
     return sales.withColumn("diff_from_avg", F.col("revenue") - average)
 
@@ -79,8 +85,9 @@ def sales_subtotals(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy(*keys, "customer_key")
         .agg(F.count("*").alias("sale_count"), F.sum(net()).alias("net_revenue"))
     )
+    flags = {"all_year_num": "all_years", "all_channel": "all_channels", "all_category": "all_categories"}
     return (
         cube_with_distinct(per_customer, keys, ["sale_count", "net_revenue"], "customer_key", "unique_customers")
-        .withColumnsRenamed({"all_year_num": "all_years", "all_channel": "all_channels", "all_category": "all_categories"})
+        .withColumnsRenamed(flags)
         .withColumn("net_revenue", F.col("net_revenue").cast(NET_TOTAL))
     )

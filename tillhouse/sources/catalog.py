@@ -52,7 +52,8 @@ def load_table(rows: DataFrame, table: Table, namespace: str) -> None:
     if unknown := [column for column in rows.columns if column not in table.columns]:
         raise ValueError(f"{table.name} has no column {', '.join(unknown)}")
     if table.identity and table.key not in rows.columns:
-        rows = with_next_keys(materialize(rows), stored, table.key, order_by=rows.columns)
+        in_given_order = materialize(rows.withColumn("_arrival", F.monotonically_increasing_id()))
+        rows = with_next_keys(in_given_order, stored, table.key, order_by=["_arrival"])
 
     typed = rows.selectExpr(*(_loaded_value(table, column, column in rows.columns) for column in stored.columns))
     is_partitioned = stored.columns != list(table.columns)

@@ -4,8 +4,7 @@ import tempfile
 import uuid
 from urllib.parse import unquote, urlparse
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.sources.files import Folder, SharedPath, table_path
 from tillhouse.sources.warehouse import Source
@@ -59,15 +58,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Like `materialize`, counting the rows as they are written."""
-    written = Observation()
-    stored = materialize(rows.observe(written, F.count("*").alias("rows")))
-    return stored, written.get["rows"]
-
-
 def _reads_from(spark: SparkSession, source: Source, folder: str) -> bool:
     if isinstance(source, Folder):
         return SharedPath(spark, source).uri() == folder
     inside = urlparse(folder).path.rstrip("/") + "/"
-    return any(unquote(urlparse(file).path).startswith(inside) for rows in source.values() for file in rows.inputFiles())
+    files = (file for rows in source.values() for file in rows.inputFiles())
+    return any(unquote(urlparse(file).path).startswith(inside) for file in files)

@@ -9,7 +9,7 @@ import json
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -70,7 +70,7 @@ class StoredTable:
         """Write the table's first content. Until that is complete, the table does not count as existing."""
         with self._noting(change="create"):
             self._layout.write_text(self.partitioning)
-            self._write(self._placed(rows), "overwrite")
+            self._write(rows, "overwrite")
 
     def append_new(self, rows: DataFrame) -> Parts:
         """Append one row for each key that is not stored yet, and return the partitions concerned.
@@ -85,14 +85,14 @@ class StoredTable:
         parts = self._parts_of(arrived)
         # Narrowing the stored keys first lets Spark broadcast a small delivery instead of shuffling the table.
         known = self.read(parts).join(arrived, self.key, "left_semi")
-        self._write(self._placed(arrived.join(known, self.key, "left_anti")), "append")
+        self._write(arrived.join(known, self.key, "left_anti"), "append")
         return parts
 
     def append_all_or_none(self, rows: DataFrame) -> None:
         """Append rows that belong together, such as a run of gap-free keys."""
         staged = self._put_in_journal("staged", self._conformed(rows))
         with self._noting(change="append"):
-            self._write(self._placed(staged), "append")
+            self._write(staged, "append")
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> Parts:
         """Replace the partitions that `changes` fall in with `combine(their rows, changes)`, and return them."""
@@ -118,10 +118,9 @@ class StoredTable:
         if parts is None or not self.exists():
             self.create(rows)
             return
-        written = Observation()
-        self._write(self._placed(rows).observe(written, F.collect_set("part").alias("parts")), "overwrite", "dynamic")
+        self._write(rows, "overwrite", "dynamic")
         # A dynamic overwrite leaves alone any partition that it has no rows for.
-        for emptied in set(parts) - set(written.get.get("parts") or ()):
+        for emptied in set(parts) - set(self._parts_of(rows)):
             self._scan().write.parquet(f"{self.path}/part={emptied}", mode="overwrite")
 
     def _finish_noted_change(self) -> None:
@@ -157,13 +156,12 @@ class StoredTable:
             return None
         return sorted(part for [part] in rows.selectExpr(self.partitioning).distinct().collect())
 
-    def _placed(self, rows: DataFrame) -> DataFrame:
-        """The rows as they are written. Rebalancing gives a partition few files, yet splits one too large for a task."""
+    def _write(self, rows: DataFrame, mode: str, partition_overwrite: str = "static") -> None:
         rows = self._conformed(rows)
-        return rows.withColumn("part", F.expr(self.partitioning)).hint("rebalance", "part") if self.partitioning else rows
-
-    def _write(self, placed: DataFrame, mode: str, partition_overwrite: str = "static") -> None:
-        writer = placed.write.option("partitionOverwriteMode", partition_overwrite)
+        if self.partitioning:
+            # Rebalancing gives each partition few files, yet splits one that is too large for a task.
+            rows = rows.withColumn("part", F.expr(self.partitioning)).hint("rebalance", "part")
+        writer = rows.write.option("partitionOverwriteMode", partition_overwrite)
         writer.parquet(self.path, mode=mode, partitionBy="part" if self.partitioning else None)
 
     def _scan(self, *paths: str) -> DataFrame:

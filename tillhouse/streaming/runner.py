@@ -1,6 +1,5 @@
 """Reading a table as a stream, and feeding its batches to a stored table exactly once."""
 
-import os
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -30,11 +29,14 @@ CATCH_UP = Pace()
 
 def read_stream(spark: SparkSession, source: Folder, table: Table, pace: Pace) -> DataFrame:
     """The table's files as a stream with its declared schema."""
+    if not isinstance(source, Folder):
+        raise TypeError("a stream needs a folder as its source")
     path = table_path(source, table.name)
     location = SharedPath(spark, path)
     if location.exists() and not location.is_folder():
         # A file stream takes a folder or a pattern, but not the path of one file.
-        path = "{}/{{{}}}".format(*os.path.split(path))
+        folder, _, file = path.rpartition("/")
+        path = folder + "/{" + file + "}"
     return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", pace.files_per_batch).parquet(path)
 
 
