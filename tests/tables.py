@@ -55,7 +55,9 @@ def deliver(folder: Path, name: str, rows: list[dict]) -> None:
     keyed = [{table.key: key, **row} for key, row in enumerate(rows, first_key)]
     assert all(row.keys() <= table.columns.keys() for row in keyed)
     columns = {column: _array([row.get(column) for row in keyed], kind) for column, kind in table.columns.items()}
-    pq.write_table(pa.table(columns), path / f"{len(files)}.parquet")
+    # A running stream must never see a file that is half written.
+    pq.write_table(pa.table(columns), path / ".arriving")
+    (path / ".arriving").rename(path / f"{len(files)}.parquet")
 
 
 def write_tables(folder: Path, **tables: list[dict]) -> Path:

@@ -1,6 +1,8 @@
 """Jobs that keep stored tables: new deliveries, repeated runs and stops all end in the result of one clean run."""
 
 import itertools
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from functools import partial
 from pathlib import Path
@@ -110,6 +112,27 @@ def test_a_stream_gives_the_same_result_file_by_file(spark, tmp_path, name):
     assert len(list(tmp_path.glob("out/*.checkpoint/commits/[0-9]*"))) == 4
 
 
+def test_a_running_stream_picks_up_files_as_they_arrive(spark, tmp_path):
+    shop = write_shop(tmp_path / "shop", fact_sales=[sale(10)])
+
+    def await_batch(number: int) -> None:
+        deadline = time.monotonic() + 120
+        while not list(tmp_path.glob(f"out/*.checkpoint/commits/{number}")):
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.1)
+
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(tillhouse.stream_daily_revenue, spark, shop, tmp_path / "out", Pace(every="1 second"))
+        try:
+            await_batch(0)
+            deliver(shop, "fact_sales", [sale(5)])
+            await_batch(1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert rows_of(running.result()) == [(day(0), "Online", 2, 15, 15)]
+
+
 def test_late_sales_correct_and_then_withdraw_a_store_alert(spark, tmp_path):
     shop = write_shop(tmp_path / "shop", fact_sales=[sale(100, on=0), sale(60, on=2)])
 
@@ -167,9 +190,13 @@ def test_scheduled_runs_alert_each_drop_once_and_compare_across_runs(spark, tmp_
         return sorted(rows_of(alerts.select("full_date", "drop_amount", "run_number")))
 
     assert run(1, 1) == run(1, 2) == [(day(1), 1, 1)]
-    writes.stop_in(1, tmp_path / "out", lambda: run(4, 3))
+    for write in (1, 2):
+        writes.stop_in(write, tmp_path / "out", lambda: run(4, 3))
     assert run(4, 3) == [(day(1), 1, 1), (day(2), 3, 3), (day(4), 1, 3)]
 
+    deliver(shop, "fact_sales", [sale(4, on=3, qty=-1), sale(1, on=300)])
+    assert [alert for alert in run(300, 4) if alert[2] == 4] == [(day(3), 2, 4), (day(300), 5, 4)]
+
 
 def test_the_suite_publishes_thirty_whole_results_even_after_a_stop(spark, messy, tmp_path, writes):
     writes.stop_in(5, tmp_path, lambda: tillhouse.run_analysis_suite_on_demo_day(spark, messy, tmp_path))

@@ -102,6 +102,12 @@ def test_the_forecast_learns_the_week_and_never_sees_the_test_period(spark, tmp_
     assert_same_rows(tillhouse.upcoming_revenue_forecast(spark, write_shop(tmp_path, fact_sales=before)), expected)
 
 
+def test_one_freak_day_does_not_bend_the_forecasts_week(spark, tmp_path):
+    shop = write_shop(tmp_path, fact_sales=[sale(100, on=n) for n in range(364)] + [sale(1_000_000, on=70)])
+    forecast = [row.forecast_revenue for row in tillhouse.upcoming_revenue_forecast(spark, shop).collect()]
+    assert forecast == pytest.approx([100] * 28, rel=0.15)
+
+
 def area_under_roc(scores: np.ndarray, outcomes: np.ndarray) -> float:
     return (np.sign(scores[outcomes][:, None] - scores[~outcomes]).mean() + 1) / 2
 

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import net, or_zero, ratio
@@ -13,7 +13,7 @@ from tillhouse.sources.warehouse import Source, Warehouse
 
 HORIZON_DAYS = 28
 
-_LEVEL_DAYS = 28
+_LEVEL_WEEKS = 4
 _PROFILE_WEEKS = 52
 _SALES_FOR_HALF_TRUST = 2_000
 
@@ -43,35 +43,46 @@ def _category_days(wh: Warehouse) -> DataFrame:
 
 
 def _forecast(history: DataFrame, first_day: date | None, last_day: date | None) -> DataFrame:
-    """The category's recent weekly revenue, spread over the week as it was over the past year.
+    """The category's recent weekly revenue, spread over the week as it usually was in the past year.
 
     A small category's own weekdays are mostly noise, so they are blended with those of all categories together;
     the more sales it has, the more it relies on its own.
     """
     whole_weeks = ((last_day - first_day).days + 1) // 7 if last_day else 0
-    profile_days = max(_LEVEL_DAYS, 7 * min(whole_weeks, _PROFILE_WEEKS))
-    history = history.withColumn("age", F.datediff(F.lit(last_day), "full_date"))
-    in_profile = F.col("age") < profile_days
-
-    weekday_shares = _weekday_shares(F.when(in_profile, F.abs("revenue")))
-    recent_revenue = or_zero(F.sum(F.when(F.col("age") < _LEVEL_DAYS, F.col("revenue"))))
-    categories = history.groupBy("category").agg(
-        ratio(recent_revenue, F.lit(_LEVEL_DAYS / 7)).alias("week"),
-        or_zero(F.sum(F.when(in_profile, F.col("sales")))).alias("evidence"),
-        weekday_shares.alias("own_shares"),
+    weeks = max(1, min(whole_weeks, _PROFILE_WEEKS))
+    history = history.withColumn("weeks_ago", F.floor(F.datediff(F.lit(last_day), "full_date") / 7))
+    recent_revenue = or_zero(F.sum(F.when(F.col("weeks_ago") < _LEVEL_WEEKS, F.col("revenue"))))
+    categories = (
+        _with_share_of_week(history, weeks, "category")
+        .groupBy("category")
+        .agg(
+            ratio(recent_revenue, F.lit(_LEVEL_WEEKS)).alias("weekly_revenue"),
+            or_zero(F.sum(F.when(F.isnotnull("share"), F.col("sales")))).alias("evidence"),
+            _weekday_profile().alias("own_profile"),
+        )
     )
-    pooled = F.coalesce(F.get(history.agg(weekday_shares).scalar(), F.weekday("full_date")), F.lit(1 / 7))
-    own = F.coalesce(F.get("own_shares", F.weekday("full_date")), pooled)
+    all_categories = history.groupBy("full_date", "weeks_ago").agg(F.sum("revenue").alias("revenue"))
+    pooled_profile = _with_share_of_week(all_categories, weeks).agg(_weekday_profile()).scalar()
+
+    pooled = F.coalesce(F.get(pooled_profile, F.weekday("full_date")), F.lit(1 / 7))
+    own = F.coalesce(F.get("own_profile", F.weekday("full_date")), pooled)
     trust = ratio("evidence", F.col("evidence") + _SALES_FOR_HALF_TRUST)
     return (
         categories.withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(HORIZON_DAYS))))
         .withColumn("full_date", F.date_add(F.lit(last_day), "ahead"))
-        .withColumn("forecast_revenue", F.col("week") * (trust * own + (1 - trust) * pooled))
+        .withColumn("forecast_revenue", F.col("weekly_revenue") * (trust * own + (1 - trust) * pooled))
         .select("category", "full_date", "forecast_revenue")
     )
 
 
-def _weekday_shares(amount: Column) -> Column:
-    """Aggregate: the share of `amount` that falls on each weekday, Monday first; nulls if there is none."""
-    on_weekday = (or_zero(F.sum(F.when(F.weekday("full_date") == weekday, amount))) for weekday in range(7))
-    return F.array(*(ratio(part, F.sum(amount)) for part in on_weekday))
+def _with_share_of_week(days: DataFrame, weeks: int, *per: str) -> DataFrame:
+    """Each day's `share` of its week, in the latest `weeks`. All weeks weigh the same, so a freak day does little."""
+    size = F.abs("revenue")
+    share = ratio(size, F.sum(size).over(Window.partitionBy(*per, "weeks_ago")))
+    return days.withColumn("share", F.when(F.col("weeks_ago") < weeks, share))
+
+
+def _weekday_profile() -> Column:
+    """Aggregate: the usual share of each weekday, Monday first; nulls if no week has revenue."""
+    on_weekday = (f"coalesce(sum(share) FILTER (WHERE weekday(full_date) = {weekday}), 0)" for weekday in range(7))
+    return F.array(*(ratio(F.expr(part), F.sum("share")) for part in on_weekday))

@@ -53,9 +53,19 @@ def per_product(rows: DataFrame, wh: Warehouse, *totals: Column, also_by: Sequen
     return rows.groupBy("product_key", *also_by).agg(*totals).join(_product_labels(wh), "product_key")
 
 
-def daily_revenue(wh: Warehouse) -> DataFrame:
-    """`daily_revenue` after discount for each `full_date` with a booked sale."""
-    return booked_sales(wh).groupBy("full_date").agg(F.sum(net()).alias("daily_revenue"))
+def sales_on(dates: DataFrame, wh: Warehouse) -> DataFrame:
+    """The sales on some rows of the calendar.
+
+    Their keys, at most the calendar's, become a plain filter. Unlike a join, that lets the scan skip the partitions
+    and row groups of all other days.
+    """
+    keys = ", ".join(str(key) for [key] in dates.select("date_key").collect())
+    return wh.sales.where(f"date_key IN ({keys})" if keys else "false")
+
+
+def daily_revenue(wh: Warehouse, sales: DataFrame | None = None) -> DataFrame:
+    """`daily_revenue` after discount for each `full_date` with a booked sale; `sales` defaults to the whole fact."""
+    return booked_sales(wh, sales).groupBy("full_date").agg(F.sum(net()).alias("daily_revenue"))
 
 
 def net_per_product(wh: Warehouse) -> DataFrame:

@@ -1,16 +1,16 @@
 """A table of revenue drop alerts that a scheduled job extends. No day is ever alerted twice."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import NET_TOTAL
 from tillhouse.operators.drops import falling_days
-from tillhouse.operators.star import daily_revenue
+from tillhouse.operators.star import daily_revenue, sales_on
 from tillhouse.sources.files import Folder
-from tillhouse.sources.storage import materialize, output_folder
+from tillhouse.sources.storage import output_folder
 from tillhouse.sources.stored_table import StoredTable
 from tillhouse.sources.warehouse import Source, Warehouse
 
@@ -26,13 +26,24 @@ def append_drop_alerts(
     output_dir: Folder | None = None,
     through: date | None = None,
     run_number: int = 1,
+    recheck_days: int = 60,
 ) -> DataFrame:
     """One scheduled run: alert the days up to `through` (default: all) whose booked revenue fell, if not yet done.
 
-    New alerts carry `run_number`. Returns the whole alert table.
+    A run reads only the sales from `recheck_days` before the latest alert on, which also finds the drops that late
+    sales have caused in that time. New alerts carry `run_number`. Returns the whole alert table.
     """
-    alerts = _alert_table(spark, output_dir)
-    alerts.append_new(_alerts(daily_revenue(Warehouse(spark, source)), through, run_number))
+    wh = Warehouse(spark, source)
+    alerts = _alert_table(spark, output_folder(spark, output_dir))
+    [latest_alert] = alerts.read().agg(F.max("full_date")).first()
+    days = wh.dates if through is None else wh.dates.where(F.col("full_date") <= through)
+    if latest_alert is not None:
+        # An alerted day is a selling day, so every later day finds the one before it among these.
+        days = days.where(F.col("full_date") >= latest_alert - timedelta(days=recheck_days))
+
+    drops = falling_days(daily_revenue(wh, sales_on(days, wh))).join(alerts.read(), "full_date", "left_anti")
+    details = {"drop_amount": F.expr("prev_day_revenue - daily_revenue"), "run_number": F.lit(run_number)}
+    alerts.append_all_or_none(drops.withColumns(details))
     return alerts.read()
 
 
@@ -42,23 +53,12 @@ def revenue_drop_alerts(
     output_dir: Folder | None = None,
     run_days: Sequence[date | None] = (date(2023, 12, 31), date(2024, 6, 30), None),
 ) -> DataFrame:
-    """Backfill the alert table as if `append_drop_alerts` had run through each of `run_days`, numbered from 1.
-
-    The sales are summed once for all the runs.
-    """
-    alerts = _alert_table(spark, output_dir)
-    daily = materialize(daily_revenue(Warehouse(spark, source)))
+    """Backfill the alert table with one run of `append_drop_alerts` through each of `run_days`, numbered from 1."""
+    folder = output_folder(spark, output_dir)
     for run_number, through in enumerate(run_days, start=1):
-        alerts.append_new(_alerts(daily, through, run_number))
-    return alerts.read()
-
-
-def _alert_table(spark: SparkSession, output_dir: Folder | None) -> StoredTable:
-    return StoredTable(spark, output_folder(spark, output_dir), ALERTS_TABLE, ALERTS_SCHEMA, ["full_date"])
+        append_drop_alerts(spark, source, folder, through, run_number)
+    return _alert_table(spark, folder).read()
 
 
-def _alerts(daily: DataFrame, through: date | None, run_number: int) -> DataFrame:
-    covered = daily if through is None else daily.where(F.col("full_date") <= through)
-    return falling_days(covered).withColumns(
-        {"drop_amount": F.expr("prev_day_revenue - daily_revenue"), "run_number": F.lit(run_number)}
-    )
+def _alert_table(spark: SparkSession, folder: Folder) -> StoredTable:
+    return StoredTable(spark, folder, ALERTS_TABLE, ALERTS_SCHEMA, ["full_date"])

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import NET_TOTAL, net
-from tillhouse.operators.star import booked_sales, with_date
+from tillhouse.operators.star import booked_sales, sales_on, with_date
 from tillhouse.sources.files import Folder
 from tillhouse.sources.storage import output_folder
 from tillhouse.sources.stored_table import StoredTable, by_month
@@ -42,12 +42,11 @@ def refresh_daily_sales_summary(
 def _days_touched(wh: Warehouse, from_id: int, through_id: int) -> DataFrame:
     """The summary, over all sales up to `through_id`, of just the days on which the batch has a sale.
 
-    Distinct customers cannot be added up, so a day is summed anew and replaced. The days' keys, at most the
-    calendar's, become a plain filter that lets the scan skip the files of all other days.
+    Distinct customers cannot be added up, so a day is summed anew and replaced.
     """
-    days = with_date(wh.sales.where(F.col("sales_id").between(from_id, through_id)), wh).select("full_date").distinct()
-    date_keys = [key for [key] in wh.dates.join(days, "full_date").select("date_key").collect()]
-    sales = wh.sales.where((F.col("sales_id") <= through_id) & F.col("date_key").isin(date_keys))
+    batch = wh.sales.where(F.col("sales_id").between(from_id, through_id))
+    days = wh.dates.join(with_date(batch, wh).select("full_date").distinct(), "full_date")
+    sales = sales_on(days, wh).where(F.col("sales_id") <= through_id)
     return (
         booked_sales(wh, sales)
         .groupBy(*SUMMARY_KEY)
