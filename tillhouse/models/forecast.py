@@ -36,7 +36,7 @@ def upcoming_revenue_forecast(spark: SparkSession, source: Source) -> DataFrame:
 
 def _category_days(wh: Warehouse) -> DataFrame:
     return materialize(
-        booked_sales(wh)
+        booked_sales(wh, "category")
         .groupBy("category", "full_date")
         .agg(or_zero(F.sum(net())).alias("revenue"), F.count("*").alias("sales"))
     )

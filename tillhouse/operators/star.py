@@ -26,9 +26,12 @@ def with_store(rows: DataFrame, wh: Warehouse, fact: DataFrame) -> DataFrame:
     return join_lookup(rows, wh.stores.select("store_key", "store_name", "channel"), "store_key", sample=sampler(fact))
 
 
-def with_product(rows: DataFrame, wh: Warehouse, fact: DataFrame, how: str = "inner") -> DataFrame:
-    """The rows whose product is known (all rows if `how` is "left"), with `product_name` and `category`."""
-    return join_lookup(rows, _product_labels(wh), "product_key", how, sampler(fact))
+def with_product(rows: DataFrame, wh: Warehouse, *columns: str, fact: DataFrame, how: str = "inner") -> DataFrame:
+    """The rows whose product is known (all rows if `how` is "left"), with the given columns of the product.
+
+    Only those columns count towards the broadcast limit, so a catalog too large with its names may fit without.
+    """
+    return join_lookup(rows, wh.products.select("product_key", *columns), "product_key", how, sampler(fact))
 
 
 def with_date_and_store(fact: DataFrame, wh: Warehouse) -> DataFrame:
@@ -36,13 +39,13 @@ def with_date_and_store(fact: DataFrame, wh: Warehouse) -> DataFrame:
     return with_store(with_date(fact, wh), wh, fact)
 
 
-def booked_sales(wh: Warehouse, sales: DataFrame | None = None) -> DataFrame:
+def booked_sales(wh: Warehouse, *product_columns: str, sales: DataFrame | None = None) -> DataFrame:
     """The sales that count as revenue: those whose day, store and product are all known.
 
     `sales` defaults to the whole fact. Returns and sales loaded twice stay in.
     """
     sales = wh.sales if sales is None else sales
-    return with_product(with_date_and_store(sales, wh), wh, fact=sales)
+    return with_product(with_date_and_store(sales, wh), wh, *product_columns, fact=sales)
 
 
 def per_product(rows: DataFrame, wh: Warehouse, *totals: Column, also_by: Sequence[Column] = ()) -> DataFrame:
@@ -50,7 +53,8 @@ def per_product(rows: DataFrame, wh: Warehouse, *totals: Column, also_by: Sequen
 
     Summing before the product join leaves no hot key, and shuffles one row per product and task, not one per sale.
     """
-    return rows.groupBy("product_key", *also_by).agg(*totals).join(_product_labels(wh), "product_key")
+    labels = wh.products.select("product_key", "product_name", "category")
+    return rows.groupBy("product_key", *also_by).agg(*totals).join(labels, "product_key")
 
 
 def sales_on(dates: DataFrame, wh: Warehouse) -> DataFrame:
@@ -65,7 +69,7 @@ def sales_on(dates: DataFrame, wh: Warehouse) -> DataFrame:
 
 def daily_revenue(wh: Warehouse, sales: DataFrame | None = None) -> DataFrame:
     """`daily_revenue` after discount for each `full_date` with a booked sale; `sales` defaults to the whole fact."""
-    return booked_sales(wh, sales).groupBy("full_date").agg(F.sum(net()).alias("daily_revenue"))
+    return booked_sales(wh, sales=sales).groupBy("full_date").agg(F.sum(net()).alias("daily_revenue"))
 
 
 def net_per_product(wh: Warehouse) -> DataFrame:
@@ -77,7 +81,3 @@ def net_per_product(wh: Warehouse) -> DataFrame:
 def gross_per_customer(wh: Warehouse) -> DataFrame:
     """`total_revenue` before discount for each `customer_key` in the fact, null and unknown keys included."""
     return wh.sales.groupBy("customer_key").agg(F.sum(gross()).alias("total_revenue"))
-
-
-def _product_labels(wh: Warehouse) -> DataFrame:
-    return wh.products.select("product_key", "product_name", "category")

@@ -48,7 +48,7 @@ def _days_touched(wh: Warehouse, from_id: int, through_id: int) -> DataFrame:
     days = wh.dates.join(with_date(batch, wh).select("full_date").distinct(), "full_date")
     sales = sales_on(days, wh).where(F.col("sales_id") <= through_id)
     return (
-        booked_sales(wh, sales)
+        booked_sales(wh, "category", sales=sales)
         .groupBy(*SUMMARY_KEY)
         .agg(
             F.count("*").alias("sale_count"),

@@ -40,7 +40,7 @@ def approx_revenue_percentiles(spark: SparkSession, source: Source, accuracy: in
     Each is the revenue of a sale whose place in the group is off by at most the share 1 / `accuracy`. The sketch
     keeps 15 digits, which is every cent of a sale below ten trillion.
     """
-    sales = booked_sales(Warehouse(spark, source)).where("discount_pct IS NOT NULL")
+    sales = booked_sales(Warehouse(spark, source), "category").where("discount_pct IS NOT NULL")
     groups = sales.groupBy("channel", "category").agg(
         F.count("*").alias("sale_count"),
         F.percentile_approx(net(), list(_PERCENTILES.values()), accuracy).alias("estimates"),

@@ -42,7 +42,7 @@ def sales_detail(spark: SparkSession, source: Source) -> DataFrame:
     buyers = wh.customers.select("customer_key", full_name().alias("customer_name"))
     # The joins that may shuffle come first, the shorter name before the longer, to keep the shuffled rows narrow.
     named = join_lookup(wh.sales, buyers, "customer_key")
-    named = with_store(with_product(named, wh, fact=wh.sales), wh, fact=wh.sales)
+    named = with_store(with_product(named, wh, "product_name", fact=wh.sales), wh, fact=wh.sales)
     return named.select("customer_name", "product_name", "store_name", gross().alias("revenue"))
 
 
@@ -50,7 +50,7 @@ def revenue_bands(spark: SparkSession, source: Source, low: int = 50, high: int
     """Every booked sale labelled by revenue after discount: High above `high`, Medium from `low` on, else Low."""
     revenue = F.col("revenue")
     label = F.when(revenue > high, "High").when(revenue >= low, "Medium").otherwise("Low")
-    sales = booked_sales(Warehouse(spark, source))
+    sales = booked_sales(Warehouse(spark, source), "product_name")
     return sales.select("product_name", net().alias("revenue")).withColumn("revenue_label", label)
 
 
@@ -69,7 +69,7 @@ def sale_diff_from_avg(spark: SparkSession, source: Source) -> DataFrame:
 def sales_by_day_channel_category(spark: SparkSession, source: Source, n: int = 20) -> DataFrame:
     """The first `n` totals of booked revenue after discount by day, channel and category, to check a load."""
     keys = ("full_date", "channel", "category")
-    totals = booked_sales(Warehouse(spark, source)).groupBy(*keys).agg(F.sum(net()).alias("sales"))
+    totals = booked_sales(Warehouse(spark, source), "category").groupBy(*keys).agg(F.sum(net()).alias("sales"))
     return totals.orderBy(*map(F.asc_nulls_last, keys)).limit(n)
 
 
@@ -80,7 +80,7 @@ def sales_subtotals(spark: SparkSession, source: Source) -> DataFrame:
     """
     keys = ("year_num", "channel", "category")
     per_customer = (
-        booked_sales(Warehouse(spark, source))
+        booked_sales(Warehouse(spark, source), "category")
         .withColumn("year_num", F.year("full_date"))
         .groupBy(*keys, "customer_key")
         .agg(F.count("*").alias("sale_count"), F.sum(net()).alias("net_revenue"))

@@ -41,7 +41,7 @@ def store_sales_summary(spark: SparkSession, source: Source) -> DataFrame:
 def top_store_product_pair(spark: SparkSession, source: Source, n: int = 1) -> DataFrame:
     """The `n` pairs of store name and product name with the most booked revenue after discount."""
     return (
-        booked_sales(Warehouse(spark, source))
+        booked_sales(Warehouse(spark, source), "product_name")
         .groupBy("store_name", "product_name")
         .agg(F.sum(net()).alias("total_revenue"))
         .orderBy(F.desc_nulls_last("total_revenue"), F.asc_nulls_last("store_name"), F.asc_nulls_last("product_name"))

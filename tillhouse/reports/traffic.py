@@ -19,7 +19,7 @@ def traffic_snapshot(spark: SparkSession, source: Source, n: int = 20) -> DataFr
     last_day = traffic.orderBy("full_date").limit(n).agg(F.max("full_date")).scalar()
     names = ("full_date", "store_name", "product_name")
     return (
-        with_product(traffic.where(F.col("full_date") <= last_day), wh, fact=wh.traffic, how="left")
+        with_product(traffic.where(F.col("full_date") <= last_day), wh, "product_name", fact=wh.traffic, how="left")
         .orderBy(*map(F.asc_nulls_last, names), "traffic_id")
         .limit(n)
         .select(*names, *TRAFFIC_COUNTERS)
@@ -39,7 +39,7 @@ def traffic_conversion(spark: SparkSession, source: Source) -> DataFrame:
         "conversion_rate": ratio("orders", "sessions"),
     }
     return (
-        with_product(with_date_and_store(complete, wh), wh, fact=wh.traffic, how="left")
+        with_product(with_date_and_store(complete, wh), wh, "category", fact=wh.traffic, how="left")
         .groupBy(month_start("full_date").alias("month_start"), "store_key", "category")
         .agg(*(F.sum(counter).alias(counter) for counter in TRAFFIC_COUNTERS))
         .withColumns(rates)

@@ -41,7 +41,7 @@ def revenue_drop_days(spark: SparkSession, source: Source) -> DataFrame:
 def revenue_drop_drivers(spark: SparkSession, source: Source) -> DataFrame:
     """Each drop day's change from the previous selling day, by channel and category. The parts add up to the drop."""
     parts = (
-        booked_sales(Warehouse(spark, source))
+        booked_sales(Warehouse(spark, source), "category")
         .groupBy(F.col("full_date").alias("day"), "channel", "category")
         .agg(F.sum(net()).alias("amount"))
     )

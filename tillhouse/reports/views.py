@@ -33,7 +33,7 @@ CATALOG_VIEWS = {
 def sales_enriched(spark: SparkSession, source: Source) -> DataFrame:
     """Every booked sale with its day, store, product and revenue after discount; also the view `v_sales_enriched`."""
     labels = ("full_date", "store_name", "channel", "product_name", "category")
-    sales = booked_sales(Warehouse(spark, source))
+    sales = booked_sales(Warehouse(spark, source), "product_name", "category")
     view = sales.select("sales_id", *labels, "qty", "unit_price", "discount_pct", net().alias("revenue"))
     view.createOrReplaceTempView(SALES_VIEW)
     return view
@@ -42,7 +42,7 @@ def sales_enriched(spark: SparkSession, source: Source) -> DataFrame:
 def traffic_enriched(spark: SparkSession, source: Source) -> DataFrame:
     """Web counters with their day, store and, if known, product; also the view `v_traffic_enriched`."""
     wh = Warehouse(spark, source)
-    traffic = with_product(with_date_and_store(wh.traffic, wh), wh, fact=wh.traffic, how="left")
+    traffic = with_product(with_date_and_store(wh.traffic, wh), wh, "product_name", fact=wh.traffic, how="left")
     view = traffic.select("traffic_id", "full_date", "store_name", "product_name", *TRAFFIC_COUNTERS)
     view.createOrReplaceTempView(TRAFFIC_VIEW)
     return view

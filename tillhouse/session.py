@@ -31,13 +31,14 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 
 def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session for one machine: one shuffle partition per core, and small files split between the cores."""
+    """A session for one machine: one shuffle partition per core, and even small inputs split between the cores."""
     local = {
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": "8g",
         "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": str(cores),
-        "spark.sql.files.openCostInBytes": "1m",
+        "spark.sql.files.openCostInBytes": "512k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     }
     return build_session({**local, **(settings or {})})
 

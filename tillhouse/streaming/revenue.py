@@ -1,7 +1,7 @@
 """Live booked revenue after discount.
 
-Each batch is joined to the dimensions and summed as an ordinary batch job. A stateful streaming aggregation would
-turn adaptive execution off, and with it the splitting of a best seller in the join to a large catalog.
+Each batch is joined to the dimensions and summed as an ordinary batch job. Inside the stream itself Spark can neither
+sample nor adapt a plan, so a best seller would go to one task in the join to a large catalog.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -41,7 +41,7 @@ def stream_daily_revenue(
 
     def store(sales: DataFrame, batch_id: int) -> None:
         totals = (
-            booked_sales(wh, sales)
+            booked_sales(wh, sales=sales)
             .groupBy(*key)
             .agg(F.count("*").alias("sale_count"), F.sum(net()).alias("daily_revenue"))
         )
@@ -65,7 +65,7 @@ def stream_store_revenue_drops(
     drops = StoredTable(spark, folder, "store_revenue_drops", STORE_DROPS_SCHEMA, key, days.partitioning)
 
     def store(sales: DataFrame, batch_id: int) -> None:
-        totals = booked_sales(wh, sales).groupBy(*key).agg(F.sum(net()).alias("daily_revenue"))
+        totals = booked_sales(wh, sales=sales).groupBy(*key).agg(F.sum(net()).alias("daily_revenue"))
         changed = accumulate(days, totals, batch_id, *sums("daily_revenue"))
         drops.replace_partitions(falling_days(days.read(changed), per=["store_key"]), changed)
 
