@@ -145,6 +145,12 @@ def test_the_audit_finds_each_kind_of_violation(run):
     }
 
 
+@pytest.mark.parametrize("keys, shared", [([None], 1), ([0, 63, 64, -1, -64, -65, 2**62], 0), ([-1, -1, 63, 63, 5], 4)])
+def test_the_audit_tells_neighbouring_fact_keys_apart(run, keys, shared):
+    checks = run(tillhouse.constraint_violations, fact_sales=[sale(sales_id=key) for key in keys])
+    assert ("fact_sales", "primary_key", "sales_id", shared) in checks
+
+
 def test_an_hour_that_daylight_saving_skips_keeps_its_place(spark, configure):
     configure({"spark.sql.session.timeZone": "America/Toronto"})
     moment = F.expr("TIMESTAMP_NTZ '2025-03-09 02:30:00'")

@@ -1,6 +1,7 @@
 """The building blocks against plain Python or a plain Spark window, on rows with a hot key, ties and nulls."""
 
 import random
+import re
 from collections import Counter
 from decimal import Decimal
 from itertools import combinations
@@ -15,7 +16,7 @@ from tests.tables import day
 from tillhouse.operators.components import with_component
 from tillhouse.operators.groups import with_group_totals
 from tillhouse.operators.history import daily_records, versions, with_value_in_force
-from tillhouse.operators.joins import BROADCAST_BYTES, join_lookup
+from tillhouse.operators.joins import BROADCAST_BYTES, join_lookup, where_known
 from tillhouse.operators.pairs import basket_items, frequent_pairs
 from tillhouse.operators.ranking import with_rank, with_surrogate_key
 from tillhouse.operators.round_robin import round_robin_assign
@@ -89,6 +90,15 @@ def test_a_salted_lookup_equals_a_plain_join(skewed, table, configure, how):
     assert_same_rows(join_lookup(skewed, labels, "grp", how), rows_of(skewed.join(labels, "grp", how)))
 
 
+def test_keys_too_many_to_broadcast_filter_rows_without_shuffling_them(spark, table, configure, capsys):
+    known = [key for key in range(-3000, 3000) if key % 7] + [2**40]
+    configure({BROADCAST_BYTES: "1000", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    found = where_known(spark.range(-4000, 4000), table("id", [(key,) for key in known]), "id")
+    assert sorted(key for [key] in rows_of(found)) == known[:-1]
+    found.explain()
+    assert set(re.findall(r"\w+Join", capsys.readouterr().out)) == {"BroadcastHashJoin"}
+
+
 def test_no_task_gets_a_hot_key_whole(skewed, table, configure):
     labels = table("grp label", [("a", 1), ("b", 2)])
     configure(NO_BROADCAST | FIXED_PARTITIONS)

@@ -3,9 +3,10 @@
 import json
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.masks import MASK_BYTES, is_in_mask, mask_of, run_of
 from tillhouse.operators.slicing import fingerprint, hot_keys, plan_slices
 
 BROADCAST_BYTES = "spark.tillhouse.broadcastBytes"
@@ -22,8 +23,8 @@ def sampler(rows: DataFrame) -> Sampler:
 
 def fits_broadcast(table: DataFrame, pieces: int = 1) -> bool:
     """Whether `table`, or each of its `pieces`, is within `spark.tillhouse.broadcastBytes`, going by its files."""
-    limit = int(table.sparkSession.conf.get(BROADCAST_BYTES, str(_DEFAULT_BROADCAST_BYTES)))
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit * pieces
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= _broadcast_limit(table.sparkSession) * pieces
 
 
 def join_lookup(
@@ -34,6 +35,19 @@ def join_lookup(
     return rows.join(lookup, keys, how).drop("_salt")
 
 
+def where_known(rows: DataFrame, table: DataFrame, key: str, sample: Sampler | None = None) -> DataFrame:
+    """The rows whose whole-number `key` is in `table`, where it is unique.
+
+    Keys too many to broadcast mostly still fit as bit masks, up to 64 to a row, which spares shuffling `rows`.
+    """
+    keys = table.select(key)
+    if not fits_broadcast(keys):
+        masks = keys.groupBy(run_of(key).alias("_run")).agg(mask_of(key).alias("_mask"))
+        if masks.count() * MASK_BYTES <= _broadcast_limit(table.sparkSession):
+            return rows.join(F.broadcast(masks), (run_of(key) == F.col("_run")) & is_in_mask(key, "_mask"), "left_semi")
+    return join_lookup(rows, keys, key, sample=sample)
+
+
 def balanced(
     rows: DataFrame, lookup: DataFrame, key: str, sample: Sampler | None = None
 ) -> tuple[DataFrame, DataFrame, list[str]]:
@@ -60,15 +74,19 @@ def balanced(
     return rows, lookup.hint("shuffle_hash" if hashable else "merge"), keys
 
 
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Like `left.join(right, keys, how)` for inner, left, semi and anti joins, except that null matches null."""
+    renamed = {key: f"_right_{key}" for key in keys}
+    matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_BYTES, str(_DEFAULT_BROADCAST_BYTES)))
+
+
 def _salted(side: DataFrame, key: str, hot: Mapping[int, int], salt: str) -> DataFrame:
     entries = json.dumps([{"_hot": hot_key, "_salts": salts} for hot_key, salts in hot.items()])
     table = side.sparkSession.tvf.inline(F.from_json(F.lit(entries), "array<struct<_hot: bigint, _salts: int>>"))
     marked = side.join(F.broadcast(table), fingerprint([key]) == F.col("_hot"), "left")
     return marked.select(*side.columns, F.expr(salt).alias("_salt"))
-
-
-def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Like `left.join(right, keys, how)` for inner and left joins, except that a null key matches a null key."""
-    renamed = {key: f"_right_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())

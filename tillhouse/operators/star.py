@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import gross, net
-from tillhouse.operators.joins import join_lookup, sampler
+from tillhouse.operators.joins import join_lookup, sampler, where_known
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -45,7 +45,10 @@ def booked_sales(wh: Warehouse, *product_columns: str, sales: DataFrame | None =
     `sales` defaults to the whole fact. Returns and sales loaded twice stay in.
     """
     sales = wh.sales if sales is None else sales
-    return with_product(with_date_and_store(sales, wh), wh, *product_columns, fact=sales)
+    placed = with_date_and_store(sales, wh)
+    if product_columns:
+        return with_product(placed, wh, *product_columns, fact=sales)
+    return where_known(placed, wh.products, "product_key", sampler(sales))
 
 
 def per_product(rows: DataFrame, wh: Warehouse, *totals: Column, also_by: Sequence[Column] = ()) -> DataFrame:

@@ -6,7 +6,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.masks import mask_of, run_of
+from tillhouse.functions.measures import or_zero
 from tillhouse.model import FACTS, STAR, Table
+from tillhouse.operators.joins import join_lookup
+from tillhouse.sources.storage import materialize
 from tillhouse.sources.warehouse import Source, Warehouse, scan_table
 
 Check = tuple[str, str, str]
@@ -46,16 +50,17 @@ def constraint_violations(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _key_violations(tables: Mapping[Table, DataFrame]) -> DataFrame:
-    """All key checks in one shuffle and without a join.
+    """All key checks in one shuffle, without joining a fact to a dimension.
 
     Every mention of a key value, by the table that owns it or by a fact, is counted into one row per value. A hot
     key is thus summed before it moves.
     """
     number = {table: position for position, table in enumerate(tables)}
+    sources = [(table, table, _maybe_repeated(rows, table)) for table, rows in tables.items()]
+    sources += [(owner, table, rows) for table, rows in tables.items() for owner in table.references]
     mentions = [
         rows.selectExpr(f"{number[owner]} AS owner", f"{owner.key} AS value", f"{number[table]} AS found_in")
-        for table, rows in tables.items()
-        for owner in (table, *table.references)
+        for owner, table, rows in sources
     ]
     uses = [F.expr(f"count_if(found_in = {number[fact]}) AS {fact.name}") for fact in FACTS]
     values = (
@@ -73,6 +78,19 @@ def _key_violations(tables: Mapping[Table, DataFrame]) -> DataFrame:
     return _tally(values, checks)
 
 
+def _maybe_repeated(rows: DataFrame, table: Table) -> DataFrame:
+    """The rows whose own key has to be counted: all of a dimension's, but only the suspect ones of a fact.
+
+    Every run of 64 key values is summed up as one bit mask, and holds a null or repeated key only if it has more
+    rows than bits. Keys rise in load order, so this shuffles a row for each 64 sales instead of each one.
+    """
+    if table not in FACTS:
+        return rows
+    keys = rows.select(table.key, or_zero(run_of(table.key)).alias("run"))
+    runs = keys.groupBy("run").agg((F.count("*") > or_zero(F.bit_count(mask_of(table.key)))).alias("crowded"))
+    return join_lookup(keys, materialize(runs.where("crowded")), "run")
+
+
 def _tally(rows: DataFrame, checks: Mapping[Check, str]) -> DataFrame:
     """Take all the aggregates in one pass over `rows`, and give each its own row."""
     results = ", ".join(
