@@ -4,6 +4,7 @@ Changes without an id or an effective date are ignored. Of an id's changes for o
 """
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,13 +35,16 @@ def merge_product_price_history(
 ) -> DataFrame:
     """Store the type 2 price history as it was known before `opening_day`, then merge in the changes recorded since.
 
-    Later deliveries go through `merge_price_changes` with the same `output_dir`.
+    If `output_dir` holds a history already, only the changes that it lacks are merged.
     """
     changes = Warehouse(spark, source).product_changes
     folder = output_folder(spark, output_dir)
-    known_at_opening = F.col("recorded_at") < F.lit(opening_day).cast("timestamp_ntz")
-    merge_price_changes(changes.where(known_at_opening), folder)
-    return merge_price_changes(changes.where(~known_at_opening), folder)
+    records, _ = _price_tables(spark, folder)
+    if not records.exists():
+        known_at_opening = F.col("recorded_at") < F.lit(opening_day).cast("timestamp_ntz")
+        merge_price_changes(changes.where(known_at_opening), folder)
+        changes = changes.where(~known_at_opening)
+    return merge_price_changes(changes, folder)
 
 
 def merge_price_changes(changes: DataFrame, output_dir: Folder, buckets: int | None = None) -> DataFrame:
@@ -50,23 +54,17 @@ def merge_price_changes(changes: DataFrame, output_dir: Folder, buckets: int | N
     cannot tell, so each product's record for each day is kept beside it, in `product_price_records`. Only the
     products with a new record get their versions worked out again.
     """
-    spark = changes.sparkSession
-    by_product = hash_buckets(spark, "product_id", buckets)
-    records = StoredTable(
-        spark, output_dir, "product_price_records", PRICE_RECORDS_SCHEMA, ["product_id", "effective_date"], by_product
-    )
-    history = StoredTable(
-        spark, output_dir, "product_price_history", PRICE_HISTORY_SCHEMA, ["product_id", "valid_from"], by_product
-    )
+    records, history = _price_tables(changes.sparkSession, output_dir, buckets)
     stored = records.read()
     superseded = F.expr(
         "new.product_id = old.product_id AND new.effective_date = old.effective_date AND new.change_id <= old.change_id"
     )
     news = materialize(_daily_prices(changes).alias("new").join(stored.alias("old"), superseded, "left_anti"))
-    affected = stored.join(news.select("product_id").distinct(), "product_id", "left_semi").unionByName(news)
-    # The records come last: until they are stored, a rerun takes the same changes as new and repeats both steps.
-    history.upsert(versions(_daily_prices(affected), "product_id", "unit_price"), on=["product_id"])
-    records.upsert(news)
+    if not news.isEmpty():
+        affected = stored.join(news.select("product_id").distinct(), "product_id", "left_semi").unionByName(news)
+        # The records come last: until they are stored, a rerun takes the same changes as new and repeats both steps.
+        history.upsert(versions(_daily_prices(affected), "product_id", "unit_price"), on=["product_id"])
+        records.upsert(news)
     return history.read()
 
 
@@ -92,6 +90,14 @@ def upsert_customers(
     return dimension.read().join(actions, "customer_key", "left").fillna({"action": "unchanged"})
 
 
+def _price_tables(spark: SparkSession, folder: Folder, buckets: int | None = None) -> tuple[StoredTable, StoredTable]:
+    table = partial(StoredTable, spark, folder, partitioning=hash_buckets(spark, "product_id", buckets))
+    return (
+        table("product_price_records", PRICE_RECORDS_SCHEMA, ["product_id", "effective_date"]),
+        table("product_price_history", PRICE_HISTORY_SCHEMA, ["product_id", "valid_from"]),
+    )
+
+
 def _daily_prices(changes: DataFrame) -> DataFrame:
     return daily_records(changes, "product_id", ["unit_price"])
 
