@@ -1,6 +1,7 @@
 """Jobs that keep stored tables: new deliveries, repeated runs and stops all end in the result of one clean run."""
 
 import itertools
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
@@ -133,6 +134,15 @@ def test_a_running_stream_picks_up_files_as_they_arrive(spark, tmp_path):
     assert rows_of(running.result()) == [(day(0), "Online", 2, 15, 15)]
 
 
+def test_a_stream_takes_a_file_that_was_written_long_before_it_arrived(spark, tmp_path):
+    shop = write_shop(tmp_path / "shop", fact_sales=[sale(10)])
+    tillhouse.stream_daily_revenue(spark, shop, tmp_path / "out")
+    deliver(shop, "fact_sales", [sale(5)])
+    a_year_ago = time.time() - 365 * 86_400
+    os.utime(shop / "fact_sales.parquet" / "1.parquet", (a_year_ago, a_year_ago))
+    assert rows_of(tillhouse.stream_daily_revenue(spark, shop, tmp_path / "out")) == [(day(0), "Online", 2, 15, 15)]
+
+
 def test_late_sales_correct_and_then_withdraw_a_store_alert(spark, tmp_path):
     shop = write_shop(tmp_path / "shop", fact_sales=[sale(100, on=0), sale(60, on=2)])
 

@@ -61,10 +61,11 @@ def test_a_table_keeps_the_partitioning_it_was_created_with(reopen, numbers):
     assert sorted(rows_of(reopen().read())) == [(key, int(key == 4)) for key in range(12)]
 
 
-def test_another_writers_table_is_not_taken_over(reopen, numbers, tmp_path):
-    numbers(range(4), 0).write.parquet(str(tmp_path / "t.parquet"))
-    with pytest.raises(ValueError, match="another job"):
-        reopen()
+@pytest.mark.parametrize("theirs, ours", [(None, "id % 4"), ("value", "")])
+def test_another_writers_table_in_another_layout_is_not_taken_over(reopen, numbers, tmp_path, theirs, ours):
+    numbers(range(4), 0).write.parquet(str(tmp_path / "t.parquet"), partitionBy=theirs)
+    with pytest.raises(ValueError, match="another layout"):
+        reopen(ours)
 
 
 def test_a_half_created_table_does_not_exist(reopen, numbers, tmp_path, writes):

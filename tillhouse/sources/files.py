@@ -25,8 +25,9 @@ class SharedPath:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
-    def holds(self, name: str) -> bool:
-        return self._files.exists(self._path.suffix(f"/{name}"))
+    def holds(self, pattern: str) -> bool:
+        """Whether the folder has an entry whose name matches the glob `pattern`."""
+        return bool(self._files.globStatus(self._path.suffix(f"/{pattern}")))
 
     def is_folder(self) -> bool:
         return self._files.isDirectory(self._path)

@@ -46,9 +46,7 @@ class StoredTable:
         self._root = SharedPath(spark, self.path)
         self._status = SharedPath(spark, self._in_journal("status"))
         self._layout = SharedPath(spark, self._in_journal("partitioning"))
-        self.partitioning = self._layout.read_text() if self.exists() else partitioning
-        if bool(self.partitioning) != bool(partitioning):
-            raise ValueError(f"{self.path} holds a table that another job wrote; choose another output folder")
+        self.partitioning = self._stored_partitioning(wanted=partitioning) if self.exists() else partitioning
         self._finish_noted_change()
 
     def sibling(self, extension: str) -> str:
@@ -123,6 +121,14 @@ class StoredTable:
         for emptied in set(parts) - set(self._parts_of(rows)):
             self._scan().write.parquet(f"{self.path}/part={emptied}", mode="overwrite")
 
+    def _stored_partitioning(self, wanted: str) -> str:
+        """An existing table's partitioning. Of other writers' tables, only a plain folder of files can be continued."""
+        stored = self._layout.read_text()
+        is_plain_folder = not stored and self._root.is_folder() and not self._root.holds("*=*")
+        if not (stored if wanted else is_plain_folder):
+            raise ValueError(f"{self.path} holds a table in another layout; choose another output folder")
+        return stored
+
     def _finish_noted_change(self) -> None:
         noted = self._noted()
         if noted.get("change") == "append":

@@ -37,7 +37,9 @@ def read_stream(spark: SparkSession, source: Folder, table: Table, pace: Pace) -
         # A file stream takes a folder or a pattern, but not the path of one file.
         folder, _, file = path.rpartition("/")
         path = folder + "/{" + file + "}"
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", pace.files_per_batch).parquet(path)
+    # By default Spark skips a file that is a week older than the newest one it has seen.
+    reader = spark.readStream.options(maxFilesPerTrigger=pace.files_per_batch, maxFileAge="36500d")
+    return reader.schema(table.schema).parquet(path)
 
 
 def run_stream(
