@@ -8,35 +8,42 @@ import itertools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import fits_broadcast, join_lookup, sampler
-from tillhouse.sources.storage import materialize
+from tillhouse.operators.joins import join_lookup, sampler
+from tillhouse.sources.storage import Scratch, materialize
 
 
 def with_component(links: DataFrame) -> DataFrame:
     """Add `component` to stored links between nodes `a` and `b`: one node, the same for all links that are connected.
 
-    In each pass every node moves to the first of itself and its neighbours in a new pseudo-random order, and edges
-    within one place vanish. A pass removes a constant share of the nodes whatever the graph's shape, so a chain of
-    n nodes takes about log n passes. A hub costs a minimum, combined before the shuffle, and a salted join.
+    In each pass every node moves to the first of itself and its neighbours, and edges within one place vanish. The
+    first pass goes by the nodes' own order, which settles all stars around a smallest node at once. Each later pass
+    takes a new pseudo-random order and so removes a constant share of the nodes whatever the graph's shape: a chain
+    of n nodes takes about log n passes. A hub costs a minimum, combined before the shuffle, and a salted join.
     """
-    labelled = links.withColumn("component", F.col("a"))
-    edges = links.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
-    for seed in itertools.count():
-        edges = materialize(edges.where("a <> b").distinct())
-        if edges.isEmpty():
-            return labelled
-        moves = _moves(edges, seed)
-        if not fits_broadcast(moves):
-            labelled = materialize(labelled)
-        labelled = _moved(labelled, "component", moves, stored=labelled)
-        edges = _moved(_moved(edges, "a", moves, stored=edges), "b", moves, stored=edges)
-
-
-def _moves(edges: DataFrame, seed: int) -> DataFrame:
-    first_end = F.expr(f"IF(xxhash64({seed}, a) < xxhash64({seed}, b), a, b)")
-    return edges.groupBy("a").agg(F.min_by(first_end, F.xxhash64(F.lit(seed), first_end)))
-
-
-def _moved(rows: DataFrame, node: str, moves: DataFrame, stored: DataFrame) -> DataFrame:
-    joined = join_lookup(rows, moves.toDF(node, "_target"), node, "left", sampler(stored))
+    with Scratch() as scratch:
+        edges = links.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))").where("a <> b")
+        passes = []
+        for number in itertools.count():
+            passes.append(scratch.store(_moves(edges, number)))
+            moved = _moved(_moved(edges, "a", passes[-1], stored=edges), "b", passes[-1], stored=edges)
+            superseded, edges = edges, scratch.store(moved.where("a <> b").distinct())
+            scratch.release(superseded)
+            if edges.isEmpty():
+                break
+        # Going backwards, each join is only as large as its pass was.
+        places = passes.pop()
+        for moves in reversed(passes):
+            places = scratch.store(_moved(moves, "place", places, stored=moves))
+        return materialize(_moved(links.withColumn("component", F.col("a")), "component", places))
+
+
+def _moves(edges: DataFrame, number: int) -> DataFrame:
+    if number == 0:
+        return edges.groupBy("a").agg(F.min(F.least("a", "b")).alias("place"))
+    first_end = F.expr(f"IF(xxhash64({number}, a) < xxhash64({number}, b), a, b)")
+    return edges.groupBy("a").agg(F.min_by(first_end, F.xxhash64(F.lit(number), first_end)).alias("place"))
+
+
+def _moved(rows: DataFrame, node: str, moves: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    joined = join_lookup(rows, moves.toDF(node, "_target"), node, "left", sampler(stored or rows))
     return joined.withColumn(node, F.coalesce("_target", node)).select(*rows.columns)

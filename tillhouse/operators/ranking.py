@@ -29,7 +29,7 @@ def with_surrogate_key(
         position = F.row_number().over(Window.orderBy(*order_by)).cast("bigint")
         return rows.withColumn(name, (position - 1) * step + start)
 
-    ranged = _with_range(rows, slicing, order_by)
+    ranged = with_range(rows, slicing, order_by)
     numbered = ranged.withColumn(name, F.row_number().over(Window.partitionBy("_range").orderBy(*order_by)))
     position = or_zero("_rows_before") + F.col(name)
     return _with_offsets(numbered, ranged).select(*rows.columns, ((position - 1) * step + start).alias(name))
@@ -56,7 +56,7 @@ def with_rank(
     if slicing.slices == 1:
         return rows.withColumns(_ranks_within(partition_by, order, name, running))
 
-    ranged = _with_range(rows, slicing, [*partition_by, *order_by])
+    ranged = with_range(rows, slicing, [*partition_by, *order_by])
     salt = F.when(_all_tied(), F.pmod(F.xxhash64(*rows.columns), F.lit(slicing.slices)))
     ranked = ranged.withColumn("_salt", salt).withColumns(
         _ranks_within(["_range", "_salt", *partition_by], order, name, running)
@@ -77,7 +77,7 @@ def _ranks_within(
     return {name: F.rank().over(window).cast("bigint"), **totals}
 
 
-def _with_range(rows: DataFrame, slicing: Slicing, columns: Sequence[str]) -> DataFrame:
+def with_range(rows: DataFrame, slicing: Slicing, columns: Sequence[str]) -> DataFrame:
     """Add `_range`, a number that never falls as `columns` rise.
 
     Even numbers lie between two boundaries. Each boundary value has an odd number to itself, and a frequent value

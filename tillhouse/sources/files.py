@@ -35,6 +35,9 @@ class SharedPath:
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 
+    def remove(self) -> None:
+        self._files.delete(self._path, True)
+
     def remove_on_exit(self) -> None:
         self._files.deleteOnExit(self._path)
 

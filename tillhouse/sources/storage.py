@@ -15,13 +15,15 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 def new_shared_folder(spark: SparkSession) -> str:
     """An unused path in the folder that `spark.checkpoint.dir` names, which outlives any executor.
 
-    A local session without that setting gets a temporary folder; a cluster must name its own.
+    A local session without that setting gets a temporary folder until it ends; a cluster must name its own.
     """
     root = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if not root:
         if spark.sparkContext.master.split("[")[0] != "local":
             raise ValueError(f"set {CHECKPOINT_DIR} to a folder that all executors can reach")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
+        temporary = tempfile.mkdtemp(prefix="tillhouse-")
+        SharedPath(spark, temporary).remove_on_exit()
+        spark.sparkContext.setCheckpointDir(temporary)
         root = spark.sparkContext.getCheckpointDir()
     return f"{root.rstrip('/')}/tillhouse/{spark.sparkContext.applicationId}/{uuid.uuid4().hex}"
 
@@ -52,7 +54,38 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a cache, the written table survives the loss of executors, and it tells the planner its true size. It is
     removed when the application ends.
     """
-    path = new_shared_folder(rows.sparkSession)
+    return _written(rows, new_shared_folder(rows.sparkSession))
+
+
+class Scratch:
+    """Intermediate tables that are needed only within a `with` block, and are removed at its end."""
+
+    def __init__(self) -> None:
+        self._made: list[tuple[DataFrame, SharedPath]] = []
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.release(*(table for table, _ in self._made))
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like `materialize`."""
+        path = new_shared_folder(rows.sparkSession)
+        table = _written(rows, path)
+        self._made.append((table, SharedPath(rows.sparkSession, path)))
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove those of `tables` that `store` returned, ahead of the block's end."""
+        released = {id(table) for table in tables}
+        for table, path in self._made:
+            if id(table) in released:
+                path.remove()
+        self._made = [(table, path) for table, path in self._made if id(table) not in released]
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     SharedPath(rows.sparkSession, path).remove_on_exit()
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
