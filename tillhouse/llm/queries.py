@@ -1,24 +1,54 @@
 """Each operator applied to a whole corpus, with the settings used in production.
 
-Every function takes a session and the folder that holds the corpus's tables. Where an operator's output is as large
-as the corpus, the report holds digests of it.
+A report takes a session and the folder that holds the corpus's tables. Where an operator's output is as large as the
+corpus, the report holds digests of it.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.bpe import ID_TYPE, decode_ids, encode_texts, tokenizer_file
 from tillhouse.llm.expressions import text_or_empty, words_of
 from tillhouse.llm.jaccard import near_duplicate_groups
+from tillhouse.llm.licenses import summarize_licenses
+from tillhouse.llm.main_text import extract_main_text
 from tillhouse.llm.packing import cut_pieces, pack_pieces
+from tillhouse.llm.pii import DISCOVERED, FORMATS, find_personal_data
+from tillhouse.llm.quality import rate_quality
 from tillhouse.llm.substrings import remove_repeats
-from tillhouse.llm.tables import read_documents, texts_of
+from tillhouse.llm.tables import read_documents, read_labels, read_pages, texts_of
+from tillhouse.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from tillhouse.sources.files import Folder
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 
 
+def quality_rules(spark: SparkSession, folder: Folder) -> DataFrame:
+    """Each document's counts of words, symbols and repeats, whether it is kept, and the rules that it fails."""
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    rated = rate_quality(texts_of(read_documents(spark, folder)))
+    return rated.select("doc_id", *counts, "base_failed", "kept", F.array_join("failed_rules", ",").alias("failed_rules"))
+
+
+def personal_data(spark: SparkSession, folder: Folder) -> DataFrame:
+    """Each document's number of entities of each known format, the SHA-256 of their spans, and all its spans."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda span: span.kind == kind)).cast("bigint").alias(f"n_{kind}")
+
+    return find_personal_data(texts_of(read_documents(spark, folder))).select(
+        "doc_id",
+        *map(count, FORMATS),
+        F.sha2(listed(F.filter("spans", lambda span: span.kind != DISCOVERED)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+        count(DISCOVERED),
+    )
+
+
 def bpe_round_trip(spark: SparkSession, folder: Folder, tokenizer_dir: Folder | None = None) -> DataFrame:
     """Each document's number of tokens, and the SHA-256 of its ids and of the text that they decode to."""
     vocabulary = tokenizer_file(WORD_VOCABULARY, tokenizer_dir)
@@ -44,11 +74,39 @@ def substring_dedup(spark: SparkSession, folder: Folder) -> DataFrame:
 
 
 def best_fit_packing(spark: SparkSession, folder: Folder, tokenizer_dir: Folder | None = None) -> DataFrame:
-    """The `packing_plan` of all documents."""
+    """Where each piece of each document lies in sequences of 2,048 tokens."""
     return packing_plan(read_documents(spark, folder), tokenizer_dir)
 
 
+def license_scan(spark: SparkSession, folder: Folder) -> DataFrame:
+    """The known licences that each document states, and the strictest of their terms."""
+    summary = summarize_licenses(read_documents(spark, folder))
+    return summary.withColumn("licenses", F.array_join("licenses", ","))
+
+
+def html_extraction(spark: SparkSession, folder: Folder) -> DataFrame:
+    """The main text of each web page, and its length."""
+    extracted = extract_main_text(read_pages(spark, folder))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def toxicity_scores(spark: SparkSession, folder: Folder) -> DataFrame:
+    """Each document's toxicity, and whether its label was held out from the model, so that it can test it."""
+    scored = score_toxicity(texts_of(read_documents(spark, folder)), corpus_toxicity_model(spark, folder))
+    held_out = _is_held_out().alias("held_out")
+    return scored.select("doc_id", held_out, "score", "predicted", F.size("clauses").alias("n_clauses"))
+
+
 def packing_plan(documents: DataFrame, tokenizer_dir: Folder | None = None) -> DataFrame:
-    """Where each piece of `documents` lies in sequences of 2,048 tokens, with the CRC-32 of its ids."""
+    """The packed pieces of `documents`, with the CRC-32 of each piece's ids in place of the ids."""
     pieces = cut_pieces(documents, tokenizer_file(BYTE_VOCABULARY, tokenizer_dir))
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def corpus_toxicity_model(spark: SparkSession, folder: Folder) -> ToxicityModel:
+    """The model learned from the corpus's labels, of which a quarter is held out."""
+    return fit_toxicity(read_documents(spark, folder), read_labels(spark, folder).where(~_is_held_out()))
+
+
+def _is_held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)

@@ -1,5 +1,7 @@
 """The tables of a corpus, and the rule for ids that are missing or repeated."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,3 +40,13 @@ def one_row_per_id(documents: DataFrame) -> DataFrame:
 def texts_of(documents: DataFrame) -> DataFrame:
     """Just `doc_id` as a long and `text` as a string."""
     return documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
+
+
+def on_texts(documents: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows and texts that `operator` leaves, with exactly the columns of `documents`.
+
+    All columns but `doc_id` and `text` pass through under other names, so that nothing the operator adds replaces one.
+    """
+    names = documents.columns
+    aliases = [name if name in ("doc_id", "text") else f"_passing_{at}" for at, name in enumerate(names)]
+    return operator(documents.toDF(*aliases)).select(*aliases).toDF(*names)
