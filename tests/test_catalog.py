@@ -1,5 +1,7 @@
 """The warehouse as catalog tables and views."""
 
+from collections import Counter
+
 import pytest
 from pyspark.errors import AnalysisException
 
@@ -28,6 +30,17 @@ def test_a_rebuild_stores_every_row_unchanged_and_replaces_an_earlier_one(spark,
     assert_matches_sql(tillhouse.sales_kpis(spark, catalog_tables(spark, "rebuilt")), messy, "sales_kpis")
 
 
+def test_no_task_of_a_view_holds_the_best_seller_whole(spark, tmp_path, configure):
+    sales = [sale(on=n % 366, product_key=1 if n % 2 else n % 500 + 2) for n in range(30_000)]
+    shop = write_shop(tmp_path, fact_sales=sales, dim_product=[{}] * 400)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    configure({"spark.sql.shuffle.partitions": "32"})
+    tillhouse.rebuild_warehouse(spark, shop, namespace="skewed")
+    per_task = Counter(rows_of(spark.table("skewed.v_sales_enriched").selectExpr("spark_partition_id()")))
+    assert per_task.total() == sum(row["product_key"] <= 400 for row in sales)
+    assert max(per_task.values()) < 0.2 * per_task.total()
+
+
 def test_a_missing_input_is_noticed_before_anything_is_dropped(spark, tmp_path):
     shop = write_shop(tmp_path / "shop", fact_sales=[sale()])
     tillhouse.rebuild_warehouse(spark, shop, tmp_path / "out", "kept")

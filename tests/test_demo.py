@@ -93,7 +93,7 @@ def test_sales_take_the_given_dimensions_in_turn(spark, request, warehouse):
         for columns in (
             "date_key FROM dim_date",
             "customer_key FROM dim_customer",
-            "product_key, unit_price FROM dim_product",
+            "product_key, unit_price FROM dim_product WHERE unit_price IS NOT NULL",
             "store_key FROM dim_store",
             "promo_key, discount_pct FROM dim_promotion",
             "count(*) FROM fact_sales",

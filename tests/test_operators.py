@@ -15,11 +15,12 @@ from tests.compare import assert_same_rows, rows_of
 from tests.tables import day
 from tillhouse.operators.components import with_component
 from tillhouse.operators.groups import with_group_totals
-from tillhouse.operators.history import daily_records, versions, with_value_in_force
-from tillhouse.operators.joins import BROADCAST_BYTES, join_lookup, where_known
+from tillhouse.operators.history import daily_records, value_in_force, versions, with_timeline
+from tillhouse.operators.joins import BROADCAST_BYTES, fits_broadcast, join_lookup, where_known
 from tillhouse.operators.pairs import basket_items, frequent_pairs
 from tillhouse.operators.ranking import with_rank, with_surrogate_key
 from tillhouse.operators.round_robin import round_robin_assign
+from tillhouse.operators.sizes import stored_bytes
 from tillhouse.sources.storage import materialize
 
 NO_BROADCAST = {BROADCAST_BYTES: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -109,6 +110,28 @@ def test_no_task_gets_a_hot_key_whole(skewed, table, configure):
     assert fullest_share(with_group_totals(skewed, ["value"], {"n": F.count("*")}, slices=64)) < 0.15
 
 
+def test_a_hot_key_that_one_input_task_holds_is_split(spark, table, configure):
+    clustered = spark.range(0, 24_000, 1, 3).selectExpr("id", "IF(id < 8000, 0, id) AS key")
+    labels = table("key label", [(0, "hot")])
+    configure(NO_BROADCAST | FIXED_PARTITIONS)
+    assert fullest_share(join_lookup(clustered, labels, "key", "left")) < 0.15
+
+
+def test_a_table_that_is_small_only_when_compressed_is_not_broadcast(spark, configure):
+    wide = materialize(spark.range(20_000).selectExpr("id", "repeat('garden ', 40) || id % 3 AS name"))
+    configure({BROADCAST_BYTES: str(1024**2)})
+    assert stored_bytes(wide) < 1024**2
+    assert not fits_broadcast(wide)
+    assert fits_broadcast(wide.select("id"))
+
+
+def test_dealing_out_keys_with_gaps_does_not_shuffle_the_rows(spark, configure, capsys):
+    gapped = [materialize(spark.range(0, 3 * size, 3).toDF(f"key_{size}")) for size in (30_000, 8_000, 240)]
+    configure({"spark.sql.adaptive.enabled": "false"})
+    round_robin_assign(spark.range(500_000), "id", *gapped).explain()
+    assert set(re.findall(r"\w+Join", capsys.readouterr().out)) == {"BroadcastHashJoin"}
+
+
 @pytest.mark.parametrize("keys", [[40, 5, 9], [7, 8, 9]])
 def test_round_robin_deals_keys_in_order(spark, table, keys):
     dealt = round_robin_assign(spark.range(5), "id", table("key", [(key,) for key in keys]))
@@ -159,5 +182,5 @@ def test_the_value_in_force_is_that_of_the_latest_earlier_change(table, configur
     configure(settings)
     log = table("change_id id effective_date value", changes)
     history = versions(daily_records(log, "id", ["value"]), "id", "value")
-    found = with_value_in_force(table("id day", events), history, "id", "day", "value")
+    found = with_timeline(table("id day", events), history, "id", "value").select("id", "day", value_in_force("day"))
     assert_same_rows(found, [(*event, in_force(*event)) for event in events])

@@ -65,7 +65,13 @@ def test_a_total_that_is_used_twice_scans_the_fact_once(plan, name):
 @pytest.mark.parametrize("settings", [{}, NO_BROADCAST])
 def test_only_the_needed_columns_are_read(plan, configure, settings, name, columns):
     configure(settings)
-    assert sales_scans(plan(name)) == [set(columns.split())]
+    salted_by = {"sales_id"} if settings and name == "revenue_drop_days" else set()
+    assert sales_scans(plan(name)) == [set(columns.split()) | salted_by]
+
+
+def test_past_list_prices_take_one_join_of_the_sales_to_the_catalog(plan, configure):
+    configure(NO_BROADCAST)
+    assert re.findall(r"\w+Join \[(\w+)#", plan("sales_off_list_price")) == ["product_key", "date_key"]
 
 
 @pytest.mark.parametrize(

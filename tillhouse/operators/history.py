@@ -6,15 +6,12 @@ was delivered twice counts once, and the order of arrival never matters.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import or_zero
-from tillhouse.operators.joins import Sampler, balanced
+from tillhouse.operators.joins import join_lookup
 from tillhouse.sources.storage import materialize
 
-_VERSIONS_PER_ERA = 32
-
 
 def latest_records(changes: DataFrame, id_column: str, values: Sequence[str]) -> DataFrame:
     """For each id, the change with the latest effective date, and among those the highest `change_id`."""
@@ -48,31 +45,26 @@ def versions(records: DataFrame, id_column: str, value: str) -> DataFrame:
     )
 
 
-def with_value_in_force(
-    events: DataFrame, history: DataFrame, id_column: str, day: str, value: str, sample: Sampler | None = None
-) -> DataFrame:
-    """Add to each event the `value` that `history` (see `versions`) gives its id on its `day`, or null.
+def with_timeline(dimension: DataFrame, history: DataFrame, id_column: str, value: str) -> DataFrame:
+    """A stored copy of `dimension` with `timeline`: its id's `versions` in date order, or null if there are none.
 
-    Joining on the id alone would compare each sale of a best seller with all its versions. So versions are numbered
-    off into eras: an event first finds its era, and then its version within it. Most ids never leave their first
-    era, which needs no lookup, so the table of later eras is small or empty. `sample` is as in `balanced`.
+    A fact then finds all versions of its key in one equi-join that multiplies no row. An id has at most one version
+    per day, so the calendar bounds a timeline.
     """
+    in_order = F.sort_array(F.collect_list(F.struct("valid_from", F.col(value).alias("value"))))
+    timelines = materialize(history.groupBy(id_column).agg(in_order.alias("timeline")))
+    return materialize(join_lookup(dimension, timelines, id_column, "left"))
 
-    def look_up(rows: DataFrame, spans: DataFrame, column: str, *also_on: str) -> DataFrame:
-        rows, spans, keys = balanced(rows, spans, id_column, sample)
-        conditions = [f"event.{key} = span.{key}" for key in (*keys, *also_on)]
-        conditions += [f"span.valid_from <= event.{day}", f"(span.valid_to IS NULL OR event.{day} < span.valid_to)"]
-        matched = rows.alias("event").join(spans.alias("span"), F.expr(" AND ".join(conditions)), "left")
-        return matched.select("event.*", f"span.{column}").drop("_salt")
-
-    history = materialize(history.withColumn("_era", F.expr(f"(version - 1) DIV {_VERSIONS_PER_ERA}")))
-    later_eras = materialize(
-        history.where("_era > 0")
-        .groupBy(id_column, "_era")
-        .agg(F.min("valid_from").alias("valid_from"), F.max_by("valid_to", "version").alias("valid_to"))
-    )
-    placed = look_up(events, later_eras, "_era").withColumn("_era", or_zero("_era"))
-    return look_up(placed, history, value, "_era").drop("_era")
+
+def value_in_force(day: str) -> Column:
+    """The value that `timeline` gives for `day`, or null, by binary search: best sellers have the most versions."""
+
+    def with_bit(started: Column, bit: Column) -> Column:
+        further = started + F.call_function("shiftleft", F.lit(1), bit)
+        return F.when(F.get("timeline", further - 1)["valid_from"] <= F.col(day), further).otherwise(started)
+
+    bits = F.sequence(F.length(F.bin(F.array_size("timeline"))) - 1, F.lit(0))
+    return F.get("timeline", F.aggregate(bits, F.lit(0), with_bit) - 1)["value"]
 
 
 def _winners(

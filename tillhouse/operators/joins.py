@@ -2,35 +2,41 @@
 
 import json
 from collections.abc import Callable, Mapping, Sequence
+from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.masks import MASK_BYTES, is_in_mask, mask_of, run_of
+from tillhouse.model import FACTS
+from tillhouse.operators.sizes import memory_bytes, stored_bytes
 from tillhouse.operators.slicing import fingerprint, hot_keys, plan_slices
 
 BROADCAST_BYTES = "spark.tillhouse.broadcastBytes"
-_DEFAULT_BROADCAST_BYTES = 16 * 1024**2
+_DEFAULT_BROADCAST_BYTES = 64 * 1024**2
 
 Sampler = Callable[[], DataFrame]
 """Draws a `Slicing`'s sample, if and when one is needed."""
 
 
 def sampler(rows: DataFrame) -> Sampler:
-    """A sampler of `rows`, which should be a plain scan."""
-    return lambda: plan_slices(rows).sample
+    """A sampler of `rows`, which should be a plain scan. It counts them once, however often it is drawn."""
+    return cache(lambda: plan_slices(rows).sample)
 
 
 def fits_broadcast(table: DataFrame, pieces: int = 1) -> bool:
-    """Whether `table`, or each of its `pieces`, is within `spark.tillhouse.broadcastBytes`, going by its files."""
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size <= _broadcast_limit(table.sparkSession) * pieces
+    """Whether `table`, or each of its `pieces`, takes at most `spark.tillhouse.broadcastBytes` of memory.
+
+    A table whose files alone are larger is not read to find out.
+    """
+    limit = _broadcast_limit(table.sparkSession) * pieces
+    return stored_bytes(table) <= limit and memory_bytes(table) <= limit
 
 
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", sample: Sampler | None = None
 ) -> DataFrame:
-    """`rows.join(lookup, key, how)` for an inner or left join to a stored table, prepared by `balanced`."""
+    """`rows.join(lookup, key, how)` for an inner, left or anti join to a stored table, prepared by `balanced`."""
     rows, lookup, keys = balanced(rows, lookup, key, sample)
     return rows.join(lookup, keys, how).drop("_salt")
 
@@ -67,9 +73,8 @@ def balanced(
     # Where each task's piece of the lookup is small, hashing it spares sorting the rows.
     hashable = fits_broadcast(lookup, pieces=int(spark.conf.get("spark.sql.shuffle.partitions")))
     if hot := hot_keys((sample or sampler(rows))(), keys):
-        # A retried task holds the same rows, so it gives them the same salt.
-        rows = _salted(rows, key, hot, "spark_partition_id() % coalesce(_salts, 1)")
-        lookup = _salted(lookup, key, hot, "explode(sequence(0, coalesce(_salts, 1) - 1))")
+        rows = _salted(rows, key, hot, F.pmod(_row_hash(rows), F.expr("coalesce(_salts, 1)")).cast("int"))
+        lookup = _salted(lookup, key, hot, F.expr("explode(sequence(0, coalesce(_salts, 1) - 1))"))
         keys.append("_salt")
     return rows, lookup.hint("shuffle_hash" if hashable else "merge"), keys
 
@@ -85,8 +90,15 @@ def _broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES, str(_DEFAULT_BROADCAST_BYTES)))
 
 
-def _salted(side: DataFrame, key: str, hot: Mapping[int, int], salt: str) -> DataFrame:
+def _row_hash(rows: DataFrame) -> Column:
+    """The same for a row whichever task holds it. A fact's own key will do, which leaves its other columns unread."""
+    own_key = [fact.key for fact in FACTS if fact.key in rows.columns]
+    hashable = [f"`{name.replace('`', '``')}`" for name, data_type in rows.dtypes if "map<" not in data_type]
+    return F.xxhash64(*(own_key or hashable))
+
+
+def _salted(side: DataFrame, key: str, hot: Mapping[int, int], salt: Column) -> DataFrame:
     entries = json.dumps([{"_hot": hot_key, "_salts": salts} for hot_key, salts in hot.items()])
     table = side.sparkSession.tvf.inline(F.from_json(F.lit(entries), "array<struct<_hot: bigint, _salts: int>>"))
     marked = side.join(F.broadcast(table), fingerprint([key]) == F.col("_hot"), "left")
-    return marked.select(*side.columns, F.expr(salt).alias("_salt"))
+    return marked.withColumn("_salt", salt).drop("_hot", "_salts")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import fits_broadcast
 from tillhouse.operators.ranking import with_surrogate_key
 from tillhouse.session import side_by_side
 
@@ -25,5 +26,8 @@ def _seated(dimension: DataFrame) -> tuple[int, DataFrame]:
     key = dimension.columns[0]
     size, lowest, highest = dimension.agg(F.count("*"), F.min(key), F.max(key)).first()
     if size and highest - lowest + 1 == size:
-        return size, dimension.withColumn("_seat", F.col(key) - lowest)
-    return size, with_surrogate_key(dimension, "_seat", [key], start=0)
+        seated = dimension.withColumn("_seat", F.col(key) - lowest)
+    else:
+        seated = with_surrogate_key(dimension, "_seat", [key], start=0)
+    # The planner cannot tell that ranking leaves the number of rows as it is, and would shuffle the other side.
+    return size, F.broadcast(seated) if fits_broadcast(dimension.withColumn("_seat", F.col(key))) else seated

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_start
 from tillhouse.functions.measures import GROSS_TOTAL, NET_TOTAL, net
-from tillhouse.operators.history import daily_records, versions, with_value_in_force
-from tillhouse.operators.joins import Sampler, join_lookup, sampler
+from tillhouse.operators.history import daily_records, value_in_force, versions, with_timeline
+from tillhouse.operators.joins import join_lookup, sampler
 from tillhouse.operators.star import with_date
 from tillhouse.sources.warehouse import Source, Warehouse
 
@@ -17,19 +17,16 @@ def revenue_by_segment_at_sale(spark: SparkSession, source: Source) -> DataFrame
     Every sale on a calendar day counts once; a segment that is not known is null.
     """
     wh = Warehouse(spark, source)
-    history = _history(wh.customer_changes, "customer_id", "segment", name="segment_at_sale")
     accounts = wh.customers.selectExpr("customer_key", "customer_id", "segment AS current_segment")
-    # One row per customer and day goes through the joins, however much the customer buys.
-    buying_days = (
+    accounts = _with_history(accounts, wh.customer_changes, "customer_id", "segment")
+    # One row per customer and day goes through the join, however much the customer buys.
+    return (
         with_date(wh.sales, wh)
         .groupBy("customer_key", "full_date")
         .agg(F.count("*").alias("sales"), F.sum(net()).alias("revenue"))
         .join(accounts, "customer_key", "left")
-    )
-    sample = _ids_sold(wh, accounts)
-    return (
-        with_value_in_force(buying_days, history, "customer_id", "full_date", "segment_at_sale", sample)
-        .groupBy(month_start("full_date").alias("month_start"), "segment_at_sale", "current_segment")
+        .withColumns({"month_start": month_start("full_date"), "segment_at_sale": value_in_force("full_date")})
+        .groupBy("month_start", "segment_at_sale", "current_segment")
         .agg(F.sum("sales").alias("sale_count"), F.sum("revenue").cast(NET_TOTAL).alias("net_revenue"))
     )
 
@@ -37,22 +34,17 @@ def revenue_by_segment_at_sale(spark: SparkSession, source: Source) -> DataFrame
 def sales_off_list_price(spark: SparkSession, source: Source) -> DataFrame:
     """The sales charged at another price than the list price of their day, and the revenue gained or lost by it."""
     wh = Warehouse(spark, source)
-    history = _history(wh.product_changes, "product_id", "unit_price", name="list_price")
     listings = wh.products.where("product_id IS NOT NULL").select("product_key", "product_id")
-    sales = join_lookup(with_date(wh.sales, wh), listings, "product_key", sample=sampler(wh.sales))
+    listings = _with_history(listings, wh.product_changes, "product_id", "unit_price")
     return (
-        with_value_in_force(sales, history, "product_id", "full_date", "list_price", _ids_sold(wh, listings))
+        join_lookup(with_date(wh.sales, wh), listings, "product_key", sample=sampler(wh.sales))
+        .withColumn("list_price", value_in_force("full_date"))
         .where("unit_price <> list_price")
         .withColumn("price_gap", F.expr("qty * (unit_price - list_price)").cast(GROSS_TOTAL))
         .select("sales_id", "full_date", "product_id", "unit_price", "list_price", "price_gap")
     )
 
 
-def _history(changes: DataFrame, id_column: str, value: str, name: str) -> DataFrame:
-    return versions(daily_records(changes, id_column, [value]), id_column, value).withColumnRenamed(value, name)
-
-
-def _ids_sold(wh: Warehouse, dimension: DataFrame) -> Sampler:
-    """Samples the sales before they are given their business ids, which is far cheaper than after."""
-    draw = sampler(wh.sales)
-    return lambda: draw().join(dimension, dimension.columns[0], "left")
+def _with_history(dimension: DataFrame, changes: DataFrame, id_column: str, value: str) -> DataFrame:
+    history = versions(daily_records(changes, id_column, [value]), id_column, value)
+    return with_timeline(dimension, history, id_column, value)

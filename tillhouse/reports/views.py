@@ -1,33 +1,17 @@
 """The two views that SQL users query instead of joining the star themselves."""
 
+from collections import defaultdict
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.measures import net
-from tillhouse.model import TRAFFIC_COUNTERS
+from tillhouse.model import DIM_DATE, DIM_PRODUCT, DIM_STORE, FACT_SALES, FACT_WEB_TRAFFIC, TRAFFIC_COUNTERS, Table
+from tillhouse.operators.sizes import stored_bytes
+from tillhouse.operators.slicing import hot_keys, plan_slices
 from tillhouse.operators.star import booked_sales, with_date_and_store, with_product
 from tillhouse.sources.warehouse import Source, Warehouse
 
-SALES_VIEW = "v_sales_enriched"
-TRAFFIC_VIEW = "v_traffic_enriched"
-
-# A view that outlasts the session can only be given as SQL. These have the same rows as the functions below.
-CATALOG_VIEWS = {
-    SALES_VIEW: """
-        SELECT sales_id, full_date, store_name, channel, product_name, category, qty, sale.unit_price, discount_pct,
-               round(qty * sale.unit_price * (1 - discount_pct), 2) AS revenue
-        FROM {namespace}.fact_sales AS sale
-        JOIN {namespace}.dim_date USING (date_key)
-        JOIN {namespace}.dim_store USING (store_key)
-        JOIN {namespace}.dim_product USING (product_key)
-    """,
-    TRAFFIC_VIEW: """
-        SELECT traffic_id, full_date, store_name, product_name, sessions, page_views, add_to_carts, checkouts, orders
-        FROM {namespace}.fact_web_traffic
-        JOIN {namespace}.dim_date USING (date_key)
-        JOIN {namespace}.dim_store USING (store_key)
-        LEFT JOIN {namespace}.dim_product USING (product_key)
-    """,
-}
+CATALOG_VIEWS = SALES_VIEW, TRAFFIC_VIEW = ("v_sales_enriched", "v_traffic_enriched")
 
 
 def sales_enriched(spark: SparkSession, source: Source) -> DataFrame:
@@ -49,6 +33,51 @@ def traffic_enriched(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def create_views(spark: SparkSession, namespace: str) -> None:
-    """Create or replace both views in `namespace`, over the tables stored there."""
-    for name, definition in CATALOG_VIEWS.items():
-        spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{name} AS {definition.format(namespace=namespace)}")
+    """Create or replace both views in `namespace`, over the tables stored there.
+
+    A view that outlasts the session can only be given as SQL. These have the same rows as the functions above.
+    """
+
+    def star(fact: Table, product_join: str) -> str:
+        joins = zip(("JOIN", "JOIN", product_join), (DIM_DATE, DIM_STORE, DIM_PRODUCT))
+        clauses = (f"{join} {_joined(spark, namespace, fact, dimension)}" for join, dimension in joins)
+        return f"{namespace}.{fact.name} AS fact {' '.join(clauses)}"
+
+    spark.sql(
+        f"""CREATE OR REPLACE VIEW {namespace}.{SALES_VIEW} AS
+        SELECT sales_id, full_date, store_name, channel, product_name, category, qty, fact.unit_price, discount_pct,
+               round(qty * fact.unit_price * (1 - discount_pct), 2) AS revenue
+        FROM {star(FACT_SALES, "JOIN")}"""
+    )
+    spark.sql(
+        f"""CREATE OR REPLACE VIEW {namespace}.{TRAFFIC_VIEW} AS
+        SELECT traffic_id, full_date, store_name, product_name, sessions, page_views, add_to_carts, checkouts, orders
+        FROM {star(FACT_WEB_TRAFFIC, "LEFT JOIN")}"""
+    )
+
+
+def _joined(spark: SparkSession, namespace: str, fact: Table, dimension: Table) -> str:
+    """A dimension and its join condition. If Spark will not broadcast it, the keys that are hot now are salted.
+
+    The salt changes no row, so the view stays right when other keys become hot.
+    """
+    name, key = dimension.name, dimension.key
+    condition = f"{name}.{key} = fact.{key}"
+    broadcast_limit = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    is_large = stored_bytes(spark.table(f"{namespace}.{name}")) > broadcast_limit
+    hot = hot_keys(plan_slices(spark.table(f"{namespace}.{fact.name}")).sample, [key]) if is_large else {}
+    if not hot:
+        return f"{namespace}.{name} ON {condition}"
+
+    by_salts = defaultdict(list)
+    for hashed_key, slices in hot.items():
+        by_salts[2 ** slices.bit_length()].append(f"{hashed_key}L")
+
+    def salts(of: str) -> str:
+        cases = (f"WHEN xxhash64({of}) IN ({', '.join(keys)}) THEN {count}" for count, keys in by_salts.items())
+        return f"CASE {' '.join(cases)} ELSE 1 END"
+
+    return (
+        f"(SELECT *, explode(sequence(0, {salts(key)} - 1)) AS salt FROM {namespace}.{name}) AS {name} "
+        f"ON {condition} AND {name}.salt = pmod(xxhash64({fact.key}), {salts(f'fact.{key}')})"
+    )

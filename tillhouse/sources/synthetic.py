@@ -123,12 +123,15 @@ def promotions(spark: SparkSession, rows: int, first_day: date = FIRST_DAY) -> D
 
 
 def sales(wh: Warehouse, rows: int, seed: int = SEED) -> DataFrame:
-    """One-line orders that take the rows of `wh`'s dimensions in turn, at the product's price and offer's discount."""
+    """One-line orders that take the rows of `wh`'s dimensions in turn, at the product's price and offer's discount.
+
+    A sale requires a price, so products without one are passed over.
+    """
     n = F.col("n")
     dimensions = (
         wh.dates.select("date_key"),
         wh.customers.select("customer_key"),
-        wh.products.select("product_key", "unit_price"),
+        wh.products.select("product_key", "unit_price").where("unit_price IS NOT NULL"),
         wh.stores.select("store_key"),
         wh.promotions.select("promo_key", "discount_pct"),
     )
