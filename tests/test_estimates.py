@@ -1,6 +1,7 @@
 """The sketches, against exact figures."""
 
 from bisect import bisect_left, bisect_right
+from decimal import Decimal
 
 import pytest
 
@@ -54,6 +55,13 @@ def test_percentiles_are_real_values_at_nearly_the_right_place(spark, source):
             assert bisect_right(values, estimate) / count >= share - 0.002
 
 
+def test_a_percentile_of_huge_amounts_keeps_its_cents(spark, tmp_path):
+    sales = [sale("98765432.19", qty="12345678.91"), sale(5, product_key=2)]
+    shop = write_shop(tmp_path, fact_sales=sales, dim_product=[{"category": "Ships"}, {"category": "Toys"}])
+    expected = [("Online", "Ships", 1, *[Decimal("1219326313225118.11")] * 4), ("Online", "Toys", 1, 5, 5, 5, 5)]
+    assert_same_rows(tillhouse.approx_revenue_percentiles(spark, shop), expected)
+
+
 @pytest.mark.parametrize("one_in", [5000, 40])
 def test_frequent_store_products(spark, source, one_in):
     _, exact = ask_duckdb(

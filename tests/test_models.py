@@ -3,7 +3,7 @@
 import math
 import random
 from collections import defaultdict
-from datetime import timedelta
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
@@ -108,6 +108,37 @@ def test_one_freak_day_does_not_bend_the_forecasts_week(spark, tmp_path):
     assert forecast == pytest.approx([100] * 28, rel=0.15)
 
 
+def upcoming(spark, folder, sales: list[dict], **tables: list[dict]) -> dict[str, list[float]]:
+    shop = write_shop(folder, fact_sales=sales, dim_date=calendar(range(1200)), **tables)
+    forecasts = defaultdict(list)
+    for category, _, revenue in sorted(rows_of(tillhouse.upcoming_revenue_forecast(spark, shop))):
+        forecasts[category].append(revenue)
+    return forecasts
+
+
+@pytest.mark.parametrize("days", [3, 14])
+def test_a_short_history_is_not_scaled_down(spark, tmp_path, days):
+    assert upcoming(spark, tmp_path, [sale(100, on=n) for n in range(days)])["Garden"] == pytest.approx([100] * 28)
+
+
+def test_a_new_category_is_not_scaled_down(spark, tmp_path):
+    sales = [sale(100, on=n) for n in range(200)] + [sale(40, on=n, product_key=2) for n in range(190, 200)]
+    found = upcoming(spark, tmp_path, sales, dim_product=[{"category": "Garden"}, {"category": "Toys"}])
+    assert found == {"Garden": pytest.approx([100] * 28), "Toys": pytest.approx([40] * 28)}
+
+
+@pytest.mark.parametrize("last_day, expected", [("2024-12-31", 100), ("2025-12-31", 100), ("2025-11-30", 300)])
+def test_a_december_peak_is_foreseen_and_not_carried_into_january(spark, tmp_path, last_day, expected):
+    days = range((date.fromisoformat(last_day) - day(0)).days + 1)
+    sales = [sale(300 if day(n).month == 12 else 100, on=n) for n in days]
+    assert upcoming(spark, tmp_path, sales)["Garden"] == pytest.approx([expected] * 28, rel=0.1)
+
+
+def test_sales_of_two_years_ago_move_the_forecast(spark, tmp_path):
+    sales = [sale(300 if 70 <= n < 98 else 100, on=n) for n in range(798)]
+    assert upcoming(spark, tmp_path, sales)["Garden"] == pytest.approx([200] * 28, rel=0.01)
+
+
 def area_under_roc(scores: np.ndarray, outcomes: np.ndarray) -> float:
     return (np.sign(scores[outcomes][:, None] - scores[~outcomes]).mean() + 1) / 2
 
@@ -172,3 +203,27 @@ def test_attribution_recovers_planted_lifts_under_season_trend_and_overlap(spark
     shop = write_shop(tmp_path, fact_sales=sales, dim_promotion=offers, dim_date=calendar(range(730)))
     found = tillhouse.promotion_lift_attribution(spark, shop).select("promo_key", "incremental_revenue")
     assert dict(rows_of(found)) == pytest.approx(planted, rel=0.15)
+
+
+def test_an_offer_without_discount_gets_no_lift_for_being_much_used(spark, tmp_path):
+    window = {"start_date": day(40), "end_date": day(49)}
+    offers = [{"promo_type": "BOGO", "discount_pct": 0.5, **window}, {"promo_type": "None", "discount_pct": 0, **window}]
+    sales = [sale(2000, on=n, promo_key=2 if 40 <= n < 50 else None) for n in range(100)]
+    sales += [sale(500, on=n, promo_key=1) for n in range(40, 50)]
+    found = tillhouse.promotion_lift_attribution(spark, write_shop(tmp_path, fact_sales=sales, dim_promotion=offers))
+    lifts = dict(rows_of(found.select("promo_type", "incremental_revenue")))
+    assert lifts == pytest.approx({"BOGO": 5000, "None": 0}, abs=25)
+
+
+def test_attribution_does_not_jump_as_the_history_reaches_a_year(spark, tmp_path):
+    offer = {"discount_pct": 0.2, "start_date": day(80), "end_date": day(99)}
+
+    def lift_after(days: int) -> float:
+        usual = [2000 + 500 * math.sin(n * math.tau / 365.25) for n in range(days)]
+        sales = [sale(round(revenue + 300 * (80 <= n < 100)), on=n) for n, revenue in enumerate(usual)]
+        shop = write_shop(tmp_path / str(days), fact_sales=sales, dim_promotion=[offer])
+        return tillhouse.promotion_lift_attribution(spark, shop).first().incremental_revenue
+
+    shorter, longer = map(lift_after, (362, 365))
+    assert shorter == pytest.approx(longer, rel=0.01)
+    assert longer == pytest.approx(6000, rel=0.05)

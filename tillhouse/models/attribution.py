@@ -3,8 +3,7 @@
 import math
 from datetime import date
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +14,17 @@ from tillhouse.sources.warehouse import Source, Warehouse
 
 _DAYS_PER_YEAR = 365.25
 _YEARLY_WAVES = 6
-_RIDGE = 1e-3
+
+# A penalty draws a coefficient towards 0 as strongly as that many days on which the term had no effect.
+_SLIGHT_PENALTY = 1e-3
+_NO_DISCOUNT_PENALTY = 10.0
+
+# What one running offer adds to a day's revenue: SQL for each term, and its penalty.
+_OFFER_TERMS = {
+    "discounting": ("IF(depth > 0, 1, 0)", _SLIGHT_PENALTY),
+    "discount_depth": ("depth", _SLIGHT_PENALTY),
+    "not_discounting": ("IF(depth > 0, 0, 1)", _NO_DISCOUNT_PENALTY),
+}
 
 
 def promotion_lift_attribution(spark: SparkSession, source: Source) -> DataFrame:
@@ -23,8 +32,9 @@ def promotion_lift_attribution(spark: SparkSession, source: Source) -> DataFrame
 
     Offers may run on every day, so the baseline cannot be read off quiet days. Daily revenue is instead regressed on
     trend, weekday and season together with the number and depth of the running offers, and the baseline is that fit
-    with no offer running. A day's baseline and its revenue above it are divided among the day's offers by the
-    revenue of the sales that used each, or equally if none did. So overlapping promotions never count a sale twice.
+    with no offer running. The revenue above it is divided among a day's offers by their fitted effects, so an offer
+    that merely rides along gets none. The baseline is divided by the revenue of the sales that used each. Where
+    neither tells them apart the shares are equal, so the parts always add up to the day's revenue.
 
     One row per promotion that ran on a selling day: `selling_days`, `promoted_revenue`, its parts of the
     `baseline_revenue` and of the `incremental_revenue`, and their ratio, `lift`.
@@ -34,17 +44,22 @@ def promotion_lift_attribution(spark: SparkSession, source: Source) -> DataFrame
     first_day, last_day = revenue.agg(F.min("full_date"), F.max("full_date")).first()
     offers = _offer_days(wh.promotions, revenue, first_day, last_day)
     days = materialize(_selling_days(revenue, offers))
-    baseline = _learned_baseline(days, first_day, last_day) if first_day else F.lit(0.0)
+    baseline, effect = _fitted(days, first_day, last_day) if first_day else (F.lit(0.0), F.lit(0.0))
+
+    def share_by(weight: str) -> Column:
+        return F.coalesce(ratio(weight, f"day_{weight}"), ratio(F.lit(1), "running_offers"))
 
-    share = F.coalesce(ratio("usage", "day_usage"), ratio(F.lit(1), "running_offers"))
+    offers = offers.withColumn("effect", F.greatest(effect, F.lit(0.0)))
+    weights = (F.sum(weight).alias(f"day_{weight}") for weight in ("usage", "effect"))
     return (
-        offers.join(days.withColumn("baseline", baseline), "full_date")
+        offers.join(offers.groupBy("full_date").agg(F.count("*").alias("running_offers"), *weights), "full_date")
+        .join(days.select("full_date", "day_revenue", baseline.alias("baseline")), "full_date")
         .groupBy("promo_key", "promo_type")
         .agg(
             F.count("*").cast("int").alias("selling_days"),
             F.sum("promoted").cast(NET_TOTAL).alias("promoted_revenue"),
-            F.sum(share * F.col("baseline")).alias("baseline_revenue"),
-            F.sum(share * F.expr("day_revenue - baseline")).alias("incremental_revenue"),
+            F.sum(share_by("usage") * F.col("baseline")).alias("baseline_revenue"),
+            F.sum(share_by("effect") * F.expr("day_revenue - baseline")).alias("incremental_revenue"),
         )
         .withColumn("lift", F.expr("IF(baseline_revenue > 0, incremental_revenue / baseline_revenue, NULL)"))
     )
@@ -65,29 +80,34 @@ def _offer_days(promotions: DataFrame, revenue: DataFrame, first_day: date | Non
         )
         .join(revenue, ["promo_key", "full_date"], "left")
         .withColumns({"promoted": or_zero("revenue"), "usage": F.greatest("revenue", F.lit(0))})
+        .withColumns({name: F.expr(term).cast("double") for name, (term, _) in _OFFER_TERMS.items()})
     )
 
 
 def _selling_days(revenue: DataFrame, offers: DataFrame) -> DataFrame:
-    pressure = offers.groupBy("full_date").agg(
-        F.count("*").alias("running_offers"), F.sum("depth").alias("running_depth"), F.sum("usage").alias("day_usage")
-    )
-    totals = revenue.groupBy("full_date").agg(F.sum("revenue").cast("double").alias("day_revenue"))
-    return totals.join(pressure, "full_date", "left")
+    pressure = offers.groupBy("full_date").agg(*(F.sum(term).alias(term) for term in _OFFER_TERMS))
+    totals = revenue.groupBy("full_date").agg(or_zero(F.sum("revenue")).cast("double").alias("day_revenue"))
+    return totals.join(pressure, "full_date", "left").fillna(0.0, list(_OFFER_TERMS))
 
 
-def _learned_baseline(days: DataFrame, first_day: date, last_day: date) -> Column:
+def _fitted(days: DataFrame, first_day: date, last_day: date) -> tuple[Column, Column]:
+    """A day's baseline and an offer's effect, by ridge regression on one row for each selling day."""
     calendar = _calendar_terms(first_day, last_day)
-    features = F.array(*calendar, or_zero("running_offers"), or_zero("running_depth"))
-    labelled = days.select(array_to_vector(features).alias("features"), F.col("day_revenue").alias("label"))
-    model = LinearRegression(solver="normal", regParam=_RIDGE).fit(labelled)
-    return sum((term * float(weight) for term, weight in zip(calendar, model.coefficients)), model.intercept)
+    terms, penalties = zip(*calendar, *((F.col(name), penalty) for name, (_, penalty) in _OFFER_TERMS.items()))
+    table = np.array(days.select(*(term.cast("double") for term in terms), "day_revenue").collect())
+    features, revenue = table[:, :-1], table[:, -1]
+    coefficients = np.linalg.solve(features.T @ features + np.diag(penalties), features.T @ revenue)
+    parts = [term * coefficient for term, coefficient in zip(terms, coefficients.tolist())]
+    return sum(parts[: len(calendar)]), sum(parts[len(calendar) :])
+
 
+def _calendar_terms(first_day: date, last_day: date) -> list[tuple[Column, float]]:
+    """Level, trend, weekdays and yearly waves, each with its penalty.
 
-def _calendar_terms(first_day: date, last_day: date) -> list[Column]:
-    """Trend and weekdays; and yearly waves if there is a full year, without which they would mimic the offers."""
+    Over less than a year the waves could mimic the offers, so their penalty rises steeply as the history shortens.
+    """
     years = F.datediff("full_date", F.lit(first_day)) / _DAYS_PER_YEAR
-    terms = [years, *((F.weekday("full_date") == weekday).cast("double") for weekday in range(1, 7))]
-    if (last_day - first_day).days >= _DAYS_PER_YEAR - 2:
-        terms += [wave(years * (math.tau * beat)) for beat in range(1, _YEARLY_WAVES + 1) for wave in (F.sin, F.cos)]
-    return terms
+    plain = [years, *((F.weekday("full_date") == weekday).cast("double") for weekday in range(1, 7))]
+    waves = [wave(years * (math.tau * beat)) for beat in range(1, _YEARLY_WAVES + 1) for wave in (F.sin, F.cos)]
+    wave_penalty = (_DAYS_PER_YEAR / ((last_day - first_day).days + 1)) ** 8
+    return [(F.lit(1.0), 0.0), *((term, _SLIGHT_PENALTY) for term in plain), *((wave, wave_penalty) for wave in waves)]

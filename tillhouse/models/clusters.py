@@ -31,7 +31,7 @@ def customer_value_clusters(spark: SparkSession, source: Source, k: int = 5) ->
         )
     )
     buyer_count, latest_day = buyers.agg(F.count("*"), F.max("last_day")).first()
-    points = _standardised(buyers.withColumn("recency_days", F.datediff(F.lit(latest_day), "last_day")))
+    points = materialize(_standardised(buyers.withColumn("recency_days", F.datediff(F.lit(latest_day), "last_day"))))
     cluster = k_means(points, _AXES, _revenue_band_means(points, buyer_count, k), k)
     return points.select("customer_key", *_BEHAVIOUR, cluster.alias("cluster"))
 

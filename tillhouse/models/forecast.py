@@ -1,4 +1,8 @@
-"""A four-week revenue forecast for each category."""
+"""A four-week revenue forecast for each category: its recent level, times a weekday share, times a yearly factor.
+
+Shares and factors are learned from the whole history. A small category's own are mostly noise, so they are blended
+with those of all categories together; the more sales it has, the more it relies on its own.
+"""
 
 from datetime import date
 
@@ -11,18 +15,20 @@ from tillhouse.operators.star import booked_sales
 from tillhouse.sources.storage import materialize
 from tillhouse.sources.warehouse import Source, Warehouse
 
-HORIZON_DAYS = 28
+HORIZON_WEEKS = 4
+HORIZON_DAYS = 7 * HORIZON_WEEKS
 
 _LEVEL_WEEKS = 4
-_PROFILE_WEEKS = 52
+_WEEKS_PER_YEAR = 365.25 / 7
 _SALES_FOR_HALF_TRUST = 2_000
+_NOISES_FOR_HALF_TRUST = 1.5
 
 
 def daily_revenue_forecast(spark: SparkSession, source: Source) -> DataFrame:
     """The forecast for the latest 28 days, made from the sales before them, beside the revenue really booked."""
     daily = _category_days(Warehouse(spark, source))
-    first_day, cutoff = daily.agg(F.min("full_date"), F.date_sub(F.max("full_date"), HORIZON_DAYS)).first()
-    forecast = _forecast(daily.where(F.col("full_date") <= cutoff), first_day, cutoff)
+    [cutoff] = daily.agg(F.date_sub(F.max("full_date"), HORIZON_DAYS)).first()
+    forecast = _forecast(daily.where(F.col("full_date") <= cutoff), cutoff)
     return join_null_safe(forecast, daily, ["category", "full_date"], "left").select(
         "category", "full_date", or_zero("revenue").alias("actual_revenue"), "forecast_revenue"
     )
@@ -31,7 +37,7 @@ def daily_revenue_forecast(spark: SparkSession, source: Source) -> DataFrame:
 def upcoming_revenue_forecast(spark: SparkSession, source: Source) -> DataFrame:
     """The forecast for the 28 days after the latest sale, by the model that `daily_revenue_forecast` tests."""
     daily = _category_days(Warehouse(spark, source))
-    return _forecast(daily, *daily.agg(F.min("full_date"), F.max("full_date")).first())
+    return _forecast(daily, *daily.agg(F.max("full_date")).first())
 
 
 def _category_days(wh: Warehouse) -> DataFrame:
@@ -42,47 +48,111 @@ def _category_days(wh: Warehouse) -> DataFrame:
     )
 
 
-def _forecast(history: DataFrame, first_day: date | None, last_day: date | None) -> DataFrame:
-    """The category's recent weekly revenue, spread over the week as it usually was in the past year.
+def _forecast(history: DataFrame, last_day: date | None) -> DataFrame:
+    history = history.withColumn("days_ago", F.datediff(F.lit(last_day), "full_date"))
+    together = history.groupBy("full_date", "days_ago").agg(*(F.sum(name).alias(name) for name in ("revenue", "sales")))
+    pooled = _patterns(together.withColumn("category", F.lit(""))).agg(F.first(F.struct("shares", "factors"))).scalar()
+
+    def blended(pattern: str, place: Column, default: float, sales: Column) -> Column:
+        common = F.coalesce(F.get(pooled[pattern], place), F.lit(default))
+        trust = ratio(sales, sales + _SALES_FOR_HALF_TRUST)
+        return trust * F.coalesce(F.get(pattern, place), common) + (1 - trust) * common
+
+    share = blended("shares", F.weekday("full_date"), 1 / 7, F.col("sales"))
+    factor = blended("factors", F.expr("int((ahead - 1) DIV 7)"), 1.0, F.col("recent_sales"))
+    return (
+        _patterns(history)
+        .withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(HORIZON_DAYS))))
+        .withColumn("full_date", F.date_add(F.lit(last_day), "ahead"))
+        .select("category", "full_date", (F.col("weekly_revenue") * share * factor).alias("forecast_revenue"))
+    )
 
-    A small category's own weekdays are mostly noise, so they are blended with those of all categories together;
-    the more sales it has, the more it relies on its own.
+
+def _patterns(history: DataFrame) -> DataFrame:
+    """For each category: its recent `weekly_revenue`, the `shares` of the weekdays and `factors` of the weeks ahead.
+
+    The level is taken over the days since the category's first sale, so a new one is not scaled down. All whole weeks
+    weigh the same in the shares, so a freak day does little.
     """
-    whole_weeks = ((last_day - first_day).days + 1) // 7 if last_day else 0
-    weeks = max(1, min(whole_weeks, _PROFILE_WEEKS))
-    history = history.withColumn("weeks_ago", F.floor(F.datediff(F.lit(last_day), "full_date") / 7))
-    recent_revenue = or_zero(F.sum(F.when(F.col("weeks_ago") < _LEVEL_WEEKS, F.col("revenue"))))
-    categories = (
-        _with_share_of_week(history, weeks, "category")
+    is_recent, is_whole = F.col("weeks_ago") < _LEVEL_WEEKS, F.col("days") == 7
+
+    def recent(column: str) -> Column:
+        return or_zero(F.sum(F.when(is_recent, F.col(column))))
+
+    shares = (F.avg(F.when(is_whole, ratio(F.get("sizes", weekday), "size"))) for weekday in range(7))
+    return (
+        _with_yearly_change(_weeks(history))
         .groupBy("category")
         .agg(
-            ratio(recent_revenue, F.lit(_LEVEL_WEEKS)).alias("weekly_revenue"),
-            or_zero(F.sum(F.when(F.isnotnull("share"), F.col("sales")))).alias("evidence"),
-            _weekday_profile().alias("own_profile"),
+            ratio(7 * recent("revenue"), recent("days")).alias("weekly_revenue"),
+            recent("sales").alias("recent_sales"),
+            F.sum("sales").alias("sales"),
+            F.array(*shares).alias("shares"),
+            F.array(*map(_yearly_factor, range(1, HORIZON_WEEKS + 1))).alias("factors"),
         )
     )
-    all_categories = history.groupBy("full_date", "weeks_ago").agg(F.sum("revenue").alias("revenue"))
-    pooled_profile = _with_share_of_week(all_categories, weeks).agg(_weekday_profile()).scalar()
 
-    pooled = F.coalesce(F.get(pooled_profile, F.weekday("full_date")), F.lit(1 / 7))
-    own = F.coalesce(F.get("own_profile", F.weekday("full_date")), pooled)
-    trust = ratio("evidence", F.col("evidence") + _SALES_FOR_HALF_TRUST)
-    return (
-        categories.withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(HORIZON_DAYS))))
-        .withColumn("full_date", F.date_add(F.lit(last_day), "ahead"))
-        .withColumn("forecast_revenue", F.col("weekly_revenue") * (trust * own + (1 - trust) * pooled))
-        .select("category", "full_date", "forecast_revenue")
+
+def _weeks(history: DataFrame) -> DataFrame:
+    """Every week since a category's first sale, counted back from the last day, with the `days` that it was on sale.
+
+    `usual` is a whole week's revenue without its largest day, which makes it proof against one freak sale.
+    """
+    size = F.abs("revenue").cast("double")
+    sold = history.groupBy("category", F.expr("int(days_ago DIV 7) AS weeks_ago")).agg(
+        F.sum("revenue").alias("revenue"),
+        F.sum("sales").alias("sales"),
+        F.sum(size).alias("size"),
+        F.array(*(or_zero(F.sum(F.when(F.weekday("full_date") == n, size))) for n in range(7))).alias("sizes"),
+    )
+    every_week = (
+        history.groupBy("category")
+        .agg(F.max("days_ago").alias("oldest"))
+        .withColumn("weeks_ago", F.expr("explode(sequence(0, int(oldest DIV 7)))"))
+        .withColumn("days", F.expr("least(7, oldest + 1 - 7 * weeks_ago)"))
+    )
+    usual = F.expr("IF(days = 7, coalesce(size - array_max(sizes), 0), NULL)")
+    return join_null_safe(every_week, sold, ["category", "weeks_ago"], "left").withColumn("usual", usual)
+
+
+def _with_yearly_change(weeks: DataFrame) -> DataFrame:
+    """For the weeks that lay `ahead` at this time of an earlier year: their size `then`, and that of the weeks `before`.
+
+    Where the history begins only after those, a season cannot be told from growth. Such a year counts only as far as
+    it leads from the present level back to the usual one of the last half year.
+    """
+    category = Window.partitionBy("category")
+    years_ago = F.round(F.col("weeks_ago") / _WEEKS_PER_YEAR)
+    ahead = (F.round(years_ago * _WEEKS_PER_YEAR) - F.col("weeks_ago")).cast("int")
+
+    def usual_if(condition: Column) -> Column:
+        return F.when(condition, F.col("usual"))
+
+    before = F.avg(usual_if(ahead.between(1 - _LEVEL_WEEKS, 0))).over(Window.partitionBy("category", years_ago))
+    level = F.avg(usual_if(F.col("weeks_ago") < _LEVEL_WEEKS)).over(category)
+    half_year = F.median(usual_if(years_ago == 0)).over(category)
+    then = F.when(before.isNotNull(), F.col("usual")).otherwise(F.sort_array(F.array(level, half_year, "usual"))[1])
+    week_before = F.lead("usual").over(category.orderBy("weeks_ago"))
+    return weeks.withColumns(
+        {
+            "ahead": F.when(F.col("usual").isNotNull(), ahead),
+            "then": then,
+            "before": F.coalesce(before, level),
+            "weekly_change": F.abs(_relative_change(week_before, F.col("usual"))),
+        }
     )
 
 
-def _with_share_of_week(days: DataFrame, weeks: int, *per: str) -> DataFrame:
-    """Each day's `share` of its week, in the latest `weeks`. All weeks weigh the same, so a freak day does little."""
-    size = F.abs("revenue")
-    share = ratio(size, F.sum(size).over(Window.partitionBy(*per, "weeks_ago")))
-    return days.withColumn("share", F.when(F.col("weeks_ago") < weeks, share))
+def _yearly_factor(weeks_ahead: int) -> Column:
+    """Aggregate: the change in all earlier years, shrunk as far as it is within the ordinary noise between weeks."""
+    then, before = (F.sum(F.when(F.col("ahead") == weeks_ahead, F.col(name))) for name in ("then", "before"))
+    change = _relative_change(before, then)
+    signal = F.count_if(F.col("ahead") == weeks_ahead) * change**2
+    noise = (_NOISES_FOR_HALF_TRUST * F.median("weekly_change")) ** 2
+    shrunk = change * or_zero(ratio(signal, signal + noise))
+    return ratio(1 + shrunk, 1 - shrunk)
 
 
-def _weekday_profile() -> Column:
-    """Aggregate: the usual share of each weekday, Monday first; nulls if no week has revenue."""
-    on_weekday = (f"coalesce(sum(share) FILTER (WHERE weekday(full_date) = {weekday}), 0)" for weekday in range(7))
-    return F.array(*(ratio(F.expr(part), F.sum("share")) for part in on_weekday))
+def _relative_change(earlier: Column, later: Column) -> Column:
+    """Between -1 and 1, and null if both are 0."""
+    return ratio(later - earlier, later + earlier)

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 Centres = Mapping[int, Sequence[float]]
 
-_MOST_PASSES = 200
 _ROUNDING_NOISE = 1e-24
 
 
@@ -15,14 +14,14 @@ def k_means(points: DataFrame, axes: Sequence[str], centres: Centres, k: int, un
     """An expression for each point's cluster, 0 to `k - 1`. No cluster is empty if there are `k` distinct points.
 
     It stops once at most the share `unsettled` of the points is nearer to another cluster's mean than to its own.
-    No pass raises the squared error, so the clusters are at least as tight as those whose means were the start.
+    Every pass before that lowers the squared error, so it does stop, with clusters at least as tight as the start.
     A pass scans `points`, which should be stored, and brings back at most k * k rows.
     """
     if not centres:
         return F.lit(0)
     previous, may_stop = centres, False
-    for _ in range(_MOST_PASSES):
-        origin, target = _nearest(axes, previous)["id"], _nearest(axes, centres)["id"]
+    while True:
+        origin, target = _nearest(axes, previous), _nearest(axes, centres)
         flows = (
             points.groupBy(origin.alias("origin"), target.alias("target"))
             .agg(F.count("*").alias("size"), *(F.sum(axis).alias(axis) for axis in axes))
@@ -30,21 +29,25 @@ def k_means(points: DataFrame, axes: Sequence[str], centres: Centres, k: int, un
         )
         moved = sum(flow.size for flow in flows if flow.origin != flow.target)
         if may_stop and moved <= unsettled * sum(flow.size for flow in flows):
-            break
+            return origin
         means = _means(flows, axes)
         previous, centres = centres, _refilled(points, axes, means, k)
         may_stop = len(centres) == len(means)
-    return _nearest(axes, previous)["id"]
 
 
 def _nearest(axes: Sequence[str], centres: Centres) -> Column:
-    """The squared `distance` to the nearest centre, and that centre's `id`."""
-    options = []
-    for cluster, centre in centres.items():
-        offsets = [f"({axis} - ({position!r}D))" for axis, position in zip(axes, centre)]
-        distance = " + ".join(f"{offset} * {offset}" for offset in offsets)
-        options.append(f"struct({distance} AS distance, {cluster} AS id)")
-    return F.expr(f"array_min(array({', '.join(options)}))")
+    """The number of the nearest centre; of equally near ones the smallest."""
+    distances = (_distance(axes, centres[n]) if n in centres else "double('inf')" for n in range(max(centres) + 1))
+    return F.expr(f"int(array_position(array({', '.join(distances)}), {_least_distance(axes, centres)}) - 1)")
+
+
+def _least_distance(axes: Sequence[str], centres: Centres) -> str:
+    return f"least(double('inf'), {', '.join(_distance(axes, centre) for centre in centres.values())})"
+
+
+def _distance(axes: Sequence[str], centre: Sequence[float]) -> str:
+    offsets = (f"({axis} - ({position!r}D))" for axis, position in zip(axes, centre))
+    return " + ".join(f"{offset} * {offset}" for offset in offsets)
 
 
 def _means(flows: Sequence[Row], axes: Sequence[str]) -> Centres:
@@ -60,7 +63,7 @@ def _refilled(points: DataFrame, axes: Sequence[str], centres: Centres, k: int)
     """Restart each empty cluster at the point that lies farthest from all centres."""
     centres = dict(centres)
     for cluster in sorted(set(range(k)) - set(centres)):
-        [[distance, *point]] = points.agg(F.max(F.struct(_nearest(axes, centres)["distance"], *axes))).first()
+        [[distance, *point]] = points.agg(F.max(F.struct(F.expr(_least_distance(axes, centres)), *axes))).first()
         if distance <= _ROUNDING_NOISE:
             break
         centres[cluster] = point

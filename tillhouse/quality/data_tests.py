@@ -36,7 +36,8 @@ def warehouse_data_tests(spark: SparkSession, source: Source, output_dir: Folder
 
     The result is stored as `data_test_failures`, replacing the previous run's.
     """
-    tables = {table: scan_table(spark, source, table) for table in model.STAR}
+    tested = {table for table, *_ in BUSINESS_IDS + ACCEPTED_VALUES + RANGES}
+    tables = {table: scan_table(spark, source, table) for table in tested}
 
     def labelled(table: model.Table, column: str, test: str, condition: Column) -> DataFrame:
         labels = (f"'{table.name}' AS tbl", f"'{column}' AS col", f"'{test}' AS test", f"{table.key} AS row_key")

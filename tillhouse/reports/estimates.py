@@ -5,10 +5,13 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_start
 from tillhouse.functions.measures import net
+from tillhouse.operators.joins import join_null_safe
 from tillhouse.operators.star import booked_sales, with_date_and_store
+from tillhouse.sources.storage import materialize
 from tillhouse.sources.warehouse import Source, Warehouse
 
 _PERCENTILES = {"p25": 0.25, "p50": 0.5, "p90": 0.9, "p99": 0.99}
+_EXACT_BELOW = 10**13
 _CELLS_PER_FREQUENT_PAIR = 16
 
 
@@ -38,15 +41,20 @@ def approx_revenue_percentiles(spark: SparkSession, source: Source, accuracy: in
     """Estimated percentiles of booked revenue per sale by channel and category, as a basis for revenue bands.
 
     Each is the revenue of a sale whose place in the group is off by at most the share 1 / `accuracy`. The sketch
-    keeps 15 digits, which is every cent of a sale below ten trillion.
+    keeps only 15 digits, so an estimate of ten trillion or more is looked up among the real amounts in a second pass.
     """
+    group = ["channel", "category"]
     sales = booked_sales(Warehouse(spark, source), "category").where("discount_pct IS NOT NULL")
-    groups = sales.groupBy("channel", "category").agg(
-        F.count("*").alias("sale_count"),
-        F.percentile_approx(net(), list(_PERCENTILES.values()), accuracy).alias("estimates"),
-    )
-    estimates = {name: F.get("estimates", position) for position, name in enumerate(_PERCENTILES)}
-    return groups.withColumns(estimates).drop("estimates")
+    sales = sales.select(*group, net().alias("net"))
+    sketch = F.percentile_approx("net", list(_PERCENTILES.values()), accuracy)
+    estimates = (F.get(sketch, position).alias(name) for position, name in enumerate(_PERCENTILES))
+    groups = materialize(sales.groupBy(*group).agg(F.count("*").alias("sale_count"), *estimates))
+    is_rounded = F.greatest(*map(F.abs, _PERCENTILES)) >= _EXACT_BELOW
+    if groups.where(is_rounded).isEmpty():
+        return groups
+    nearest = (F.min_by("net", F.struct(F.abs(F.col("net") - F.col(name)), "net")).alias(name) for name in _PERCENTILES)
+    mended = join_null_safe(sales, groups.where(is_rounded), group).groupBy(*group, "sale_count").agg(*nearest)
+    return groups.where(~is_rounded).unionByName(mended)
 
 
 def approx_frequent_store_products(spark: SparkSession, source: Source, one_in: int = 5000) -> DataFrame:
