@@ -41,3 +41,16 @@ class Writes:
         with pytest.raises(Exception, match=_REASON):
             job()
         del self._countdowns[folder]
+
+    def stop_until_done(self, number: int, folder: Path, job: Callable[[], object], attempts: int = 20) -> int:
+        """Run `job` again and again, stopping it in its write of that number, until it has fewer. Count the stops."""
+        for stops in range(attempts):
+            self._countdowns[folder] = itertools.count(1 - number)
+            try:
+                job()
+                return stops
+            except RuntimeError as error:
+                assert _REASON in str(error)
+            finally:
+                del self._countdowns[folder]
+        raise AssertionError("the job makes no headway")

@@ -8,6 +8,7 @@ from datetime import datetime
 from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 import tillhouse
@@ -173,10 +174,10 @@ def test_a_backdated_price_splits_a_version_and_a_correction_joins_it_again(spar
 def test_applying_the_same_customer_changes_again_alters_nothing(spark, messy, tmp_path):
     first = tillhouse.upsert_customers(spark, messy, tmp_path)
     assert {row.action for row in first.collect()} == {"inserted", "updated", "unchanged"}
-    files = set(tmp_path.glob("dim_customer.parquet/*/*"))
+    files = set(tmp_path.rglob("part-*.parquet"))
     second = tillhouse.upsert_customers(spark, messy, tmp_path)
     assert_same_rows(second, [(*row[:-1], "unchanged") for row in rows_of(first)])
-    assert set(tmp_path.glob("dim_customer.parquet/*/*")) == files
+    assert set(tmp_path.rglob("part-*.parquet")) == files
 
 
 def test_a_summary_refresh_replaces_only_the_days_it_touches(spark, tmp_path):
@@ -208,6 +209,52 @@ def test_scheduled_runs_alert_each_drop_once_and_compare_across_runs(spark, tmp_
     assert [alert for alert in run(300, 4) if alert[2] == 4] == [(day(3), 2, 4), (day(300), 5, 4)]
 
 
+@pytest.mark.parametrize("later", [100, 364])
+def test_a_sale_raises_its_alert_however_late_it_is_loaded(spark, tmp_path, writes, later):
+    sales = [sale(10, on=0), sale(20, on=1), sale(30, on=later), sale(5, on=later + 1)]
+    shop, output = write_shop(tmp_path / "shop", fact_sales=sales), tmp_path / "out"
+
+    def alerted_days() -> list[tuple]:
+        return sorted(rows_of(tillhouse.append_drop_alerts(spark, shop, output).select("full_date", "drop_amount")))
+
+    assert alerted_days() == [(day(later + 1), 25)]
+    deliver(shop, "fact_sales", [sale(50, on=0)])
+    writes.stop_in(1 if later == 100 else 3, output, alerted_days)
+    assert alerted_days() == [(day(1), 40), (day(later + 1), 25)]
+
+
+def test_a_product_that_is_listed_late_can_raise_an_alert(spark, tmp_path):
+    shop = write_shop(tmp_path / "shop", fact_sales=[sale(10, on=0), sale(50, on=0, product_key=2), sale(20, on=1)])
+    assert tillhouse.append_drop_alerts(spark, shop, tmp_path / "out").isEmpty()
+    deliver(shop, "dim_product", [{}])
+    assert rows_of(tillhouse.append_drop_alerts(spark, shop, tmp_path / "out")) == [(day(1), 20, 60, 40, 1)]
+
+
+def test_a_few_changed_customers_are_written_alone_and_seen_by_reports(spark, tmp_path):
+    accounts = [{"customer_id": f"C{n}", "segment": "SMB"} for n in range(20_000)]
+    changes = [{"customer_id": f"C{n}", "segment": "Enterprise", "effective_date": day(0)} for n in range(20)]
+    shop, output = write_shop(tmp_path / "shop", dim_customer=accounts), tmp_path / "out"
+    tillhouse.upsert_customers(spark, shop, output)
+    before = set(output.rglob("part-*.parquet"))
+    deliver(shop, "customer_changes", changes)
+    tillhouse.upsert_customers(spark, shop, output)
+    assert sum(pq.read_metadata(file).num_rows for file in set(output.rglob("part-*.parquet")) ^ before) == 20
+    assert rows_of(tillhouse.customers_per_segment(spark, output)) == [("SMB", 19_980), ("Enterprise", 20)]
+
+
+def test_the_ingest_looks_for_repeats_only_in_the_days_of_its_batch(spark, tmp_path):
+    def message(number: int, sent_on: int) -> dict:
+        return {"message_id": number, "sent_at": datetime(2025, 1, sent_on), "line": "20250101||1|1|||2|5"}
+
+    shop, output = write_shop(tmp_path / "shop", sales_feed=[message(1, 1), message(2, 2)]), tmp_path / "out"
+    tillhouse.stream_sales_ingest(spark, shop, output)
+    # A file that is broken on purpose, so that any read of the first day fails.
+    (output / "feed_sales.parquet" / "part=20250101" / "broken.parquet").write_text("not Parquet")
+    deliver(shop, "sales_feed", [message(2, 2), message(3, 2)])
+    hours = tillhouse.stream_sales_ingest(spark, shop, output)
+    assert sorted(rows_of(hours)) == [(datetime(2025, 1, 1), 1, 0, 10), (datetime(2025, 1, 2), 2, 0, 20)]
+
+
 def test_the_suite_publishes_thirty_whole_results_even_after_a_stop(spark, messy, tmp_path, writes):
     writes.stop_in(5, tmp_path, lambda: tillhouse.run_analysis_suite_on_demo_day(spark, messy, tmp_path))
     listed = dict(rows_of(tillhouse.run_analysis_suite_on_demo_day(spark, messy, tmp_path)))

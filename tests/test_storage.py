@@ -1,13 +1,18 @@
 """Where results go, and how stored tables change."""
 
+import itertools
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import tillhouse
 from tests.compare import rows_of
+from tillhouse.sources.files import SharedPath
+from tillhouse.sources.logged_table import LoggedTable
 from tillhouse.sources.storage import CHECKPOINT_DIR, materialize, new_shared_folder
 from tillhouse.sources.stored_table import StoredTable
 
@@ -61,11 +66,18 @@ def test_a_table_keeps_the_partitioning_it_was_created_with(reopen, numbers):
     assert sorted(rows_of(reopen().read())) == [(key, int(key == 4)) for key in range(12)]
 
 
-@pytest.mark.parametrize("theirs, ours", [(None, "id % 4"), ("value", "")])
-def test_another_writers_table_in_another_layout_is_not_taken_over(reopen, numbers, tmp_path, theirs, ours):
-    numbers(range(4), 0).write.parquet(str(tmp_path / "t.parquet"), partitionBy=theirs)
+@pytest.mark.parametrize("theirs", [None, "value"])
+def test_another_writers_table_is_continued_in_its_own_layout(spark, reopen, numbers, tmp_path, theirs):
+    numbers(range(4), "int(id % 2)").write.parquet(str(tmp_path / "t.parquet"), partitionBy=theirs)
+    reopen().upsert(numbers(range(3, 6), "id % 2"))
+    assert sorted(rows_of(spark.read.parquet(str(tmp_path / "t.parquet")))) == [(key, key % 2) for key in range(6)]
+    assert len(list(tmp_path.glob("t.parquet/*=*"))) == (2 if theirs else 0)
+
+
+def test_a_table_partitioned_by_an_unknown_column_is_not_taken_over(reopen, numbers, tmp_path):
+    numbers(range(4), 0).selectExpr("*", "'eu' AS zone").write.parquet(str(tmp_path / "t.parquet"), partitionBy="zone")
     with pytest.raises(ValueError, match="another layout"):
-        reopen(ours)
+        reopen()
 
 
 def test_a_half_created_table_does_not_exist(reopen, numbers, tmp_path, writes):
@@ -86,3 +98,64 @@ def test_a_stopped_append_happens_wholly_or_not_at_all(reopen, numbers, tmp_path
     reopen("").create(numbers(range(4), 0))
     writes.stop_in(write, tmp_path, lambda: reopen("").append_all_or_none(numbers(range(4, 16), 0)))
     assert sorted(rows_of(reopen("").read())) == [(key, 0) for key in range(size)]
+
+
+@pytest.mark.parametrize("note, changed", [(1, 0), (2, 1)])
+def test_an_upsert_survives_a_note_that_is_cut_short(reopen, numbers, monkeypatch, note, changed):
+    reopen().create(numbers(range(16), 0))
+    write_aside, notes = SharedPath._write_aside, itertools.count(1)
+
+    def torn(path: SharedPath, text: str) -> None:
+        if next(notes) == note:
+            write_aside(path, text[:9])
+            raise RuntimeError("stopped on purpose")
+        write_aside(path, text)
+
+    monkeypatch.setattr(SharedPath, "_write_aside", torn)
+    with pytest.raises(RuntimeError, match="on purpose"):
+        reopen().upsert(numbers(range(4), 1))
+    assert sorted(rows_of(reopen().read())) == [(key, changed if key < 4 else 0) for key in range(16)]
+
+
+def test_a_note_is_found_between_the_two_steps_of_a_rename(spark, tmp_path):
+    (tmp_path / "note.new").write_text("complete")
+    assert SharedPath(spark, tmp_path / "note").read_text() == "complete"
+
+
+@pytest.fixture
+def logged(spark, tmp_path):
+    return lambda **options: LoggedTable(spark, tmp_path, "t", "id bigint, value int", ["id"], **options)
+
+
+def test_a_small_upsert_writes_only_its_own_rows(logged, numbers, tmp_path):
+    logged().upsert(numbers(range(20_000), 0))
+    before = set(tmp_path.rglob("part-*.parquet"))
+    logged().upsert(numbers(range(1000, 21_000, 1000), 1))
+    after = set(tmp_path.rglob("part-*.parquet"))
+    assert before < after and sum(pq.read_metadata(file).num_rows for file in after - before) == 20
+    logged().upsert(numbers(range(1000, 1001), 2))
+    changed = {**dict.fromkeys(range(1000, 21_000, 1000), 1), 1000: 2}
+    assert sorted(rows_of(logged().read())) == [(key, changed.get(key, 0)) for key in range(20_001)]
+
+
+def test_batches_are_folded_in_once_they_amount_to_half_the_table(spark, logged, numbers, tmp_path):
+    def changed_in_plain_files() -> int:
+        return spark.read.parquet(str(tmp_path / "t.parquet")).where("value = 1").count()
+
+    logged().upsert(numbers(range(20_000), 0))
+    logged().upsert(numbers(range(6_000), 1))
+    assert changed_in_plain_files() == 0
+    logged().upsert(numbers(range(6_000, 14_000), 1))
+    assert changed_in_plain_files() == 14_000
+
+
+@pytest.mark.parametrize("write", [1, 2, 3])
+def test_a_batch_is_added_once_wherever_its_first_attempt_stopped(logged, numbers, tmp_path, writes, write):
+    def totals() -> LoggedTable:
+        return logged(combine=lambda versions, key: versions.groupBy(*key).agg(F.sum("value").alias("value")))
+
+    totals().upsert(numbers(range(5_000), 1), batch_id=0)
+    writes.stop_in(write, tmp_path, lambda: totals().upsert(numbers(range(5_000), 2), batch_id=1))
+    for _ in range(2):
+        totals().upsert(numbers(range(5_000), 2), batch_id=1)
+    assert sorted(rows_of(totals().read())) == [(key, 3) for key in range(5_000)]

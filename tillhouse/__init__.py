@@ -25,7 +25,9 @@ from tillhouse.plans.demo import (
 from tillhouse.plans.dimension_changes import customer_segment_history, merge_product_price_history, upsert_customers
 from tillhouse.plans.feed_load import load_sales_feed, quarantine_sales_feed
 from tillhouse.plans.rebuild import assign_surrogate_keys, rebuild_warehouse
+from tillhouse.plans.repair import repair_warehouse
 from tillhouse.plans.suite import run_analysis_suite
+from tillhouse.plans.update import update_warehouse
 from tillhouse.quality.audits import promotion_usage_audit, repeated_sales_audit, unbooked_sales_audit
 from tillhouse.quality.constraints import constraint_violations, date_uniqueness_check, table_row_counts
 from tillhouse.quality.data_tests import warehouse_data_tests
@@ -46,6 +48,7 @@ from tillhouse.reports.customers import (
     top_customers,
 )
 from tillhouse.reports.days import calendar_preview, first_calendar_days
+from tillhouse.reports.demand import revenue_seasonality, suspected_stockouts
 from tillhouse.reports.estimates import (
     approx_frequent_store_products,
     approx_revenue_percentiles,
@@ -151,6 +154,7 @@ __all__ = [
     "quarantine_sales_feed",
     "rebuild_warehouse",
     "refresh_daily_sales_summary",
+    "repair_warehouse",
     "repeat_purchase_scores",
     "repeated_sales_audit",
     "revenue_bands",
@@ -158,6 +162,7 @@ __all__ = [
     "revenue_drop_alerts",
     "revenue_drop_days",
     "revenue_drop_drivers",
+    "revenue_seasonality",
     "run_analysis_suite",
     "run_analysis_suite_on_demo_day",
     "sale_diff_from_avg",
@@ -175,6 +180,7 @@ __all__ = [
     "stream_sales_ingest",
     "stream_store_revenue_drops",
     "stream_store_traffic_and_sales",
+    "suspected_stockouts",
     "table_row_counts",
     "top_categories",
     "top_customers",
@@ -188,6 +194,7 @@ __all__ = [
     "unsold_catalog_share",
     "upcoming_repeat_purchase_scores",
     "upcoming_revenue_forecast",
+    "update_warehouse",
     "upsert_customers",
     "warehouse_data_tests",
 ]

@@ -146,5 +146,6 @@ DIMENSIONS = (DIM_DATE, DIM_CUSTOMER, DIM_PRODUCT, DIM_STORE, DIM_PROMOTION)
 FACTS = (FACT_SALES, FACT_WEB_TRAFFIC)
 STAR = DIMENSIONS + FACTS
 FEEDS = (SALES_FEED, CUSTOMER_CHANGES, PRODUCT_CHANGES)
+CHANGE_LOGS = {DIM_CUSTOMER: CUSTOMER_CHANGES, DIM_PRODUCT: PRODUCT_CHANGES}
 
 TRAFFIC_COUNTERS = ("sessions", "page_views", "add_to_carts", "checkouts", "orders")

@@ -1,16 +1,16 @@
 """A table of revenue drop alerts that a scheduled job extends. No day is ever alerted twice."""
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import NET_TOTAL
 from tillhouse.operators.drops import falling_days
-from tillhouse.operators.star import daily_revenue, sales_on
+from tillhouse.operators.star import daily_revenue, sales_on, with_date
 from tillhouse.sources.files import Folder
-from tillhouse.sources.storage import output_folder
+from tillhouse.sources.storage import materialize, output_folder
 from tillhouse.sources.stored_table import StoredTable
 from tillhouse.sources.warehouse import Source, Warehouse
 
@@ -18,6 +18,8 @@ ALERTS_TABLE = "revenue_drop_alerts"
 ALERTS_SCHEMA = (
     f"full_date date, daily_revenue {NET_TOTAL}, prev_day_revenue {NET_TOTAL}, drop_amount {NET_TOTAL}, run_number int"
 )
+TOTALS_TABLE = "watched_daily_revenue"
+TOTALS_SCHEMA = f"full_date date, state bigint, is_booked boolean, daily_revenue {NET_TOTAL}"
 
 
 def append_drop_alerts(
@@ -26,25 +28,15 @@ def append_drop_alerts(
     output_dir: Folder | None = None,
     through: date | None = None,
     run_number: int = 1,
-    recheck_days: int = 60,
 ) -> DataFrame:
     """One scheduled run: alert the days up to `through` (default: all) whose booked revenue fell, if not yet done.
 
-    A run reads only the sales from `recheck_days` before the latest alert on, which also finds the drops that late
-    sales have caused in that time. New alerts carry `run_number`. Returns the whole alert table.
+    Drops are looked for over all days, so a sale raises its alert however late it is loaded. The days' totals are
+    kept beside the alerts, and only those whose sales have changed are summed again. New alerts carry `run_number`.
+    Returns the whole alert table.
     """
-    wh = Warehouse(spark, source)
-    alerts = _alert_table(spark, output_folder(spark, output_dir))
-    [latest_alert] = alerts.read().agg(F.max("full_date")).first()
-    days = wh.dates if through is None else wh.dates.where(F.col("full_date") <= through)
-    if latest_alert is not None:
-        # An alerted day is a selling day, so every later day finds the one before it among these.
-        days = days.where(F.col("full_date") >= latest_alert - timedelta(days=recheck_days))
-
-    drops = falling_days(daily_revenue(wh, sales_on(days, wh))).join(alerts.read(), "full_date", "left_anti")
-    details = {"drop_amount": F.expr("prev_day_revenue - daily_revenue"), "run_number": F.lit(run_number)}
-    alerts.append_all_or_none(drops.withColumns(details))
-    return alerts.read()
+    folder = output_folder(spark, output_dir)
+    return _append_alerts(_daily_totals(Warehouse(spark, source), folder), folder, through, run_number)
 
 
 def revenue_drop_alerts(
@@ -55,10 +47,43 @@ def revenue_drop_alerts(
 ) -> DataFrame:
     """Backfill the alert table with one run of `append_drop_alerts` through each of `run_days`, numbered from 1."""
     folder = output_folder(spark, output_dir)
+    totals = _daily_totals(Warehouse(spark, source), folder)
     for run_number, through in enumerate(run_days, start=1):
-        append_drop_alerts(spark, source, folder, through, run_number)
+        _append_alerts(totals, folder, through, run_number)
     return _alert_table(spark, folder).read()
 
 
+def _append_alerts(totals: DataFrame, folder: Folder, through: date | None, run_number: int) -> DataFrame:
+    alerts = _alert_table(totals.sparkSession, folder)
+    covered = totals if through is None else totals.where(F.col("full_date") <= through)
+    drops = falling_days(covered).join(alerts.read(), "full_date", "left_anti")
+    details = {"drop_amount": F.expr("prev_day_revenue - daily_revenue"), "run_number": F.lit(run_number)}
+    alerts.append_all_or_none(drops.withColumns(details))
+    return alerts.read()
+
+
+def _daily_totals(wh: Warehouse, folder: Folder) -> DataFrame:
+    """The `daily_revenue` of every day with a booked sale, from the stored totals wherever their state still holds."""
+    totals = StoredTable(wh.spark, folder, TOTALS_TABLE, TOTALS_SCHEMA, ["full_date"])
+    days = materialize(_day_states(wh).join(totals.read(), ["full_date", "state"], "left"))
+    settled, stale = days.where("is_booked IS NOT NULL"), days.where("is_booked IS NULL").select("full_date", "state")
+    if stale.isEmpty():
+        return settled.where("is_booked")
+    summed = daily_revenue(wh, sales_on(wh.dates.join(stale, "full_date"), wh)).withColumn("is_booked", F.lit(True))
+    totals.create(settled.unionByName(stale.join(summed, "full_date", "left").fillna(False)))
+    return totals.read().where("is_booked")
+
+
+def _day_states(wh: Warehouse) -> DataFrame:
+    """A `state` for each day that changes when a sale is added or removed, or a store or product is."""
+
+    def digest(key: str) -> Column:
+        return F.bit_xor(F.xxhash64(key))
+
+    known = (dimension.agg(digest(dimension.columns[0])).scalar() for dimension in (wh.stores, wh.products))
+    days = with_date(wh.sales, wh).groupBy("full_date").agg(digest("sales_id").alias("sales"))
+    return days.select("full_date", F.xxhash64("sales", *known).alias("state"))
+
+
 def _alert_table(spark: SparkSession, folder: Folder) -> StoredTable:
     return StoredTable(spark, folder, ALERTS_TABLE, ALERTS_SCHEMA, ["full_date"])

@@ -3,22 +3,21 @@
 Changes without an id or an effective date are ignored. Of an id's changes for one day, the last recorded counts.
 """
 
+from collections.abc import Callable
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.model import AMOUNT, DIM_CUSTOMER
+from tillhouse.model import AMOUNT, DIM_CUSTOMER, Table
 from tillhouse.operators.history import daily_records, latest_records, versions
 from tillhouse.operators.joins import join_lookup
 from tillhouse.sources.catalog import with_next_keys
 from tillhouse.sources.files import Folder
+from tillhouse.sources.logged_table import LoggedTable
 from tillhouse.sources.storage import materialize, output_folder, store_table
-from tillhouse.sources.stored_table import StoredTable, hash_buckets
 from tillhouse.sources.warehouse import Source, Warehouse
 
-CUSTOMER_VALUES = ("first_name", "last_name", "email", "segment", "signup_date")
 PRICE_RECORDS_SCHEMA = f"product_id string, effective_date date, change_id bigint, unit_price {AMOUNT}"
 PRICE_HISTORY_SCHEMA = f"product_id string, unit_price {AMOUNT}, valid_from date, valid_to date, is_current boolean"
 
@@ -47,14 +46,14 @@ def merge_product_price_history(
     return merge_price_changes(changes, folder)
 
 
-def merge_price_changes(changes: DataFrame, output_dir: Folder, buckets: int | None = None) -> DataFrame:
+def merge_price_changes(changes: DataFrame, output_dir: Folder) -> DataFrame:
     """Merge catalog changes, new or backdated, into `product_price_history`, and return that table.
 
     A change that repeats the price opens no version, until a backdated one slips in before it. The history alone
     cannot tell, so each product's record for each day is kept beside it, in `product_price_records`. Only the
-    products with a new record get their versions worked out again.
+    products with a new record get their versions worked out and written again.
     """
-    records, history = _price_tables(changes.sparkSession, output_dir, buckets)
+    records, history = _price_tables(changes.sparkSession, output_dir)
     stored = records.read()
     superseded = F.expr(
         "new.product_id = old.product_id AND new.effective_date = old.effective_date AND new.change_id <= old.change_id"
@@ -68,44 +67,55 @@ def merge_price_changes(changes: DataFrame, output_dir: Folder, buckets: int | N
     return history.read()
 
 
-def upsert_customers(
-    spark: SparkSession, source: Source, output_dir: Folder | None = None, buckets: int | None = None
-) -> DataFrame:
+def upsert_customers(spark: SparkSession, source: Source, output_dir: Folder | None = None) -> DataFrame:
     """Apply each customer's latest change to the dimension, and return all of it with this run's `action` per row.
 
-    The dimension is the one in `output_dir`, which starts as a copy of the source's. All accounts with a changed id
-    keep their keys and take the new values; an unknown id is inserted with the next free key.
+    The dimension is the one in `output_dir`, which starts as a copy of the source's if there is none. All accounts
+    with a changed id keep their keys and take the new values; an unknown id is inserted with the next free key.
     """
     wh = Warehouse(spark, source)
-    folder = output_folder(spark, output_dir, apart_from=source)
-    by_key = hash_buckets(spark, "customer_key", buckets)
-    dimension = StoredTable(spark, folder, DIM_CUSTOMER.name, DIM_CUSTOMER.schema, ["customer_key"], by_key)
+    dimension = stored_dimension(spark, output_folder(spark, output_dir, apart_from=source), DIM_CUSTOMER)
     if not dimension.exists():
-        dimension.create(wh.customers)
+        dimension.upsert(wh.customers)
+
+    def with_keys(unknown: DataFrame) -> DataFrame:
+        return with_next_keys(unknown, dimension.read(), "customer_key", order_by=["customer_id"])
 
-    latest = latest_records(wh.customer_changes, "customer_id", CUSTOMER_VALUES).select("customer_id", *CUSTOMER_VALUES)
-    changed = materialize(_changed_accounts(dimension.read(), materialize(latest)))
-    dimension.upsert(changed)
-    actions = changed.select("customer_key", "action")
+    actions = apply_changes(dimension, DIM_CUSTOMER, wh.customer_changes, with_keys).select("customer_key", "action")
     return dimension.read().join(actions, "customer_key", "left").fillna({"action": "unchanged"})
 
 
-def _price_tables(spark: SparkSession, folder: Folder, buckets: int | None = None) -> tuple[StoredTable, StoredTable]:
-    table = partial(StoredTable, spark, folder, partitioning=hash_buckets(spark, "product_id", buckets))
+def stored_dimension(spark: SparkSession, folder: Folder, table: Table) -> LoggedTable:
+    return LoggedTable(spark, folder, table.name, table.schema, [table.key])
+
+
+def apply_changes(
+    dimension: LoggedTable, table: Table, changes: DataFrame, with_keys: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Upsert each business id's latest change, and return the rows that differ now, with their `action`.
+
+    `with_keys` gives keys to the rows of ids that the dimension lacks.
+    """
+    key, business_id, *values = table.columns
+    latest = materialize(latest_records(changes, business_id, values).select(business_id, *values))
+    stored = dimension.read().select(key, business_id, F.struct(*values).alias("before"))
+    updated = join_lookup(stored, latest, business_id).where(~F.struct(*values).eqNullSafe(F.col("before")))
+    changed = updated.drop("before").withColumn("action", F.lit("updated"))
+    unknown = materialize(latest.join(stored.select(business_id).distinct(), business_id, "left_anti"))
+    if not unknown.isEmpty():
+        changed = changed.unionByName(with_keys(unknown).withColumn("action", F.lit("inserted")))
+    changed = materialize(changed)
+    if not changed.isEmpty():
+        dimension.upsert(changed)
+    return changed
+
+
+def _price_tables(spark: SparkSession, folder: Folder) -> tuple[LoggedTable, LoggedTable]:
     return (
-        table("product_price_records", PRICE_RECORDS_SCHEMA, ["product_id", "effective_date"]),
-        table("product_price_history", PRICE_HISTORY_SCHEMA, ["product_id", "valid_from"]),
+        LoggedTable(spark, folder, "product_price_records", PRICE_RECORDS_SCHEMA, ["product_id", "effective_date"]),
+        LoggedTable(spark, folder, "product_price_history", PRICE_HISTORY_SCHEMA, ["product_id"]),
     )
 
 
 def _daily_prices(changes: DataFrame) -> DataFrame:
     return daily_records(changes, "product_id", ["unit_price"])
-
-
-def _changed_accounts(accounts: DataFrame, latest: DataFrame) -> DataFrame:
-    values = F.struct(*CUSTOMER_VALUES)
-    matched = join_lookup(accounts.select("customer_key", "customer_id", values.alias("before")), latest, "customer_id")
-    updated = matched.where(~values.eqNullSafe(F.col("before"))).drop("before")
-    unknown = materialize(latest.join(accounts.select("customer_id").distinct(), "customer_id", "left_anti"))
-    inserted = with_next_keys(unknown, accounts, "customer_key", order_by=["customer_id"])
-    return updated.withColumn("action", F.lit("updated")).unionByName(inserted.withColumn("action", F.lit("inserted")))

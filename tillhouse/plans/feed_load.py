@@ -4,45 +4,76 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.model import FACT_SALES
-from tillhouse.sources.catalog import with_next_keys
+from tillhouse.operators.joins import join_lookup
+from tillhouse.operators.ranking import with_surrogate_key
 from tillhouse.sources.files import Folder
 from tillhouse.sources.sales_feed import accepted_sales, refused_messages
-from tillhouse.sources.storage import materialize, output_folder
+from tillhouse.sources.storage import Scratch, output_folder
 from tillhouse.sources.stored_table import StoredTable
 from tillhouse.sources.warehouse import Source, Warehouse
 
 QUARANTINE_TABLE = "sales_quarantine"
 QUARANTINE_SCHEMA = "message_id bigint, line string, reason string, col string"
+LEDGER_TABLE = "loaded_messages"
 
 
 def quarantine_sales_feed(spark: SparkSession, source: Source, output_dir: Folder | None = None) -> DataFrame:
     """Add the feed lines that the sales fact must refuse to `sales_quarantine`, once each, with the reason."""
-    folder = output_folder(spark, output_dir)
-    quarantine = StoredTable(spark, folder, QUARANTINE_TABLE, QUARANTINE_SCHEMA, ["message_id"])
+    quarantine = _quarantine(spark, output_folder(spark, output_dir))
     quarantine.append_new(refused_messages(Warehouse(spark, source).sales_feed))
     return quarantine.read()
 
 
-def load_sales_feed(spark: SparkSession, source: Source, output_dir: Folder | None = None) -> DataFrame:
+def load_sales_feed(
+    spark: SparkSession, source: Source, output_dir: Folder | None = None, partition_facts: bool = False
+) -> DataFrame:
     """Append the valid feed lines to the sales fact with new keys, quarantine the rest, and return the loaded sales.
 
-    The fact is the one in `output_dir`, which starts as a copy of the source's if there is none. An appended sale
-    keeps its `message_id` in an extra column that reports do not see, so that no message is ever loaded twice.
+    The fact is the one in `output_dir`, plain or partitioned by day. If there is none it starts as a copy of the
+    source's, by day with `partition_facts`. An appended sale keeps its `message_id` in an extra column that reports
+    do not see. The ids are also kept in `loaded_messages`, so only new messages are validated, and none loads twice.
     """
     wh = Warehouse(spark, source)
     folder = output_folder(spark, output_dir)
-    fact = StoredTable(spark, folder, FACT_SALES.name, f"message_id bigint, {FACT_SALES.schema}", [FACT_SALES.key])
+    fact = stored_sales(spark, folder, partition_facts)
     if not fact.exists():
         fact.create(wh.sales.withColumn("message_id", F.lit(None)))
-    quarantine_sales_feed(spark, source, folder)
+    quarantine = _quarantine(spark, folder)
+    handled = update_ledger(fact).read().union(quarantine.read().select("message_id"))
+
+    with Scratch() as scratch:
+        new_ids = scratch.store(wh.sales_feed.select("message_id").distinct().join(handled, "message_id", "left_anti"))
+        if not new_ids.isEmpty():
+            messages = scratch.store(join_lookup(wh.sales_feed, new_ids, "message_id").dropDuplicates(["message_id"]))
+            quarantine.append_all_or_none(refused_messages(messages))
+            first_key = fact.journal.get("largest_key", 0) + 1
+            sales = scratch.store(accepted_sales(messages))
+            fact.append_all_or_none(with_surrogate_key(sales, FACT_SALES.key, ["message_id"], start=first_key))
+    return fact.read().where("message_id IS NOT NULL")
+
+
+def stored_sales(spark: SparkSession, folder: Folder, partition_if_new: bool = False) -> StoredTable:
+    """The sales fact in `folder`, with the `message_id` of the sales that came from the feed."""
+    schema, partitioning = f"message_id bigint, {FACT_SALES.schema}", "date_key" if partition_if_new else ""
+    return StoredTable(spark, folder, FACT_SALES.name, schema, [FACT_SALES.key], partitioning)
 
-    stored = fact.read()
-    unloaded = wh.sales_feed.dropDuplicates(["message_id"]).join(_from_feed(stored), "message_id", "left_anti")
-    new_sales = materialize(accepted_sales(unloaded))
-    if not new_sales.isEmpty():
-        fact.append_all_or_none(with_next_keys(new_sales, stored, FACT_SALES.key, order_by=["message_id"]))
-    return _from_feed(fact.read())
+
+def update_ledger(fact: StoredTable) -> StoredTable:
+    """Record the messages and the largest key of the sales appended since the last call, and return the ledger.
+
+    Older sales are skipped by their files' statistics. Call this before removing sales, so that neither their
+    messages nor their keys are used again.
+    """
+    ledger = fact.companion(LEDGER_TABLE, "message_id bigint", ["message_id"])
+    known_key = fact.journal.get("largest_key")
+    appended = fact.read() if known_key is None else fact.read().where(F.col(FACT_SALES.key) > known_key)
+    largest_key, from_feed = appended.agg(F.max(FACT_SALES.key), F.count("message_id")).first()
+    if from_feed:
+        ledger.append_new(appended.select("message_id").dropna())
+    if largest_key is not None:
+        fact.journal.update(largest_key=largest_key)
+    return ledger
 
 
-def _from_feed(sales: DataFrame) -> DataFrame:
-    return sales.where("message_id IS NOT NULL")
+def _quarantine(spark: SparkSession, folder: Folder) -> StoredTable:
+    return StoredTable(spark, folder, QUARANTINE_TABLE, QUARANTINE_SCHEMA, ["message_id"])

@@ -9,8 +9,9 @@ from tillhouse.operators.ranking import with_surrogate_key
 from tillhouse.quality.constraints import row_counts
 from tillhouse.reports.views import CATALOG_VIEWS, create_views
 from tillhouse.session import side_by_side
-from tillhouse.sources.catalog import create_warehouse, load_table
+from tillhouse.sources.catalog import attach_warehouse, create_warehouse, load_table
 from tillhouse.sources.files import Folder
+from tillhouse.sources.journal import Journal
 from tillhouse.sources.storage import output_folder
 from tillhouse.sources.warehouse import Source, Warehouse, scan_table
 
@@ -26,10 +27,7 @@ def rebuild_warehouse(
 
     Rows are stored unchanged. A null in a required column stops the load.
     """
-    folder = output_folder(spark, output_dir, apart_from=source)
-    # Opening every input first means that a missing one is noticed before anything is dropped.
-    inputs = {table: scan_table(spark, source, table) for table in STAR}
-    fill_warehouse(spark, namespace, folder, inputs.__getitem__, partition_facts)
+    _copy_source(spark, source, output_folder(spark, output_dir, apart_from=source), namespace, partition_facts)
     names = [table.name for table in STAR] + list(CATALOG_VIEWS)
     return row_counts({name: spark.table(f"{namespace}.{name}") for name in names})
 
@@ -42,9 +40,41 @@ def fill_warehouse(
     for tables in (DIMENSIONS, FACTS):
         side_by_side(spark, lambda table: load_table(rows_for(table), table, namespace), tables)
     create_views(spark, namespace)
+    _completion_note(spark, folder).update(filled=True)
+
+
+def open_warehouse(
+    spark: SparkSession, source: Source, output_dir: Folder | None, namespace: str, partition_facts: bool
+) -> tuple[str, str]:
+    """The folder and the namespace of the warehouse in `output_dir`.
+
+    If none was completed there, it is built from the source under `namespace`. An existing one keeps its namespace,
+    rows and layout, and is made known to the catalog if this is a new one.
+    """
+    folder = output_folder(spark, output_dir)
+    note = _completion_note(spark, folder)
+    if note.get("filled"):
+        namespace = note.get("catalog_name").rpartition(".")[0]
+        attach_warehouse(spark, namespace, folder)
+        if not all(spark.catalog.tableExists(f"{namespace}.{view}") for view in CATALOG_VIEWS):
+            create_views(spark, namespace)
+    else:
+        _copy_source(spark, source, output_folder(spark, folder, apart_from=source), namespace, partition_facts)
+    return folder, namespace
 
 
 def assign_surrogate_keys(spark: SparkSession, source: Source, start: int = 1, step: int = 1) -> DataFrame:
     """A new gap-free key for every sale, in order of day and then of loading, to renumber a fact that has gaps."""
     sales = Warehouse(spark, source).sales.select("sales_id", "date_key")
     return with_surrogate_key(sales, "surrogate_key", ["date_key", "sales_id"], start, step)
+
+
+def _copy_source(spark: SparkSession, source: Source, folder: Folder, namespace: str, partition_facts: bool) -> None:
+    # Opening every input first means that a missing one is noticed before anything is dropped.
+    inputs = {table: scan_table(spark, source, table) for table in STAR}
+    fill_warehouse(spark, namespace, folder, inputs.__getitem__, partition_facts)
+
+
+def _completion_note(spark: SparkSession, folder: Folder) -> Journal:
+    """The journal that a rebuild clears first."""
+    return Journal(spark, folder, STAR[0].name)

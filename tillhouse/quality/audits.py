@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import gross, net, or_zero
-from tillhouse.model import DIM_DATE, DIM_PRODUCT, DIM_STORE
+from tillhouse.model import DIM_DATE, DIM_PRODUCT, DIM_STORE, FACT_SALES
 from tillhouse.operators.groups import with_group_totals
 from tillhouse.operators.joins import join_lookup, sampler
 from tillhouse.operators.star import with_date
@@ -16,13 +16,15 @@ def repeated_sales_audit(spark: SparkSession, source: Source) -> DataFrame:
 
     Copies have an order id and agree in everything but `sales_id`; the smallest `sales_id` is the original.
     """
-    sales = Warehouse(spark, source).sales.where("order_id IS NOT NULL")
-    content = [column for column in sales.columns if column != "sales_id"]
-    return (
-        with_group_totals(sales, content, {"original_sales_id": F.min("sales_id"), "copies": F.count("*")})
-        .where("sales_id > original_sales_id")
-        .select("sales_id", "original_sales_id", "order_id", "copies", gross().alias("revenue"))
-    )
+    copies = later_copies(Warehouse(spark, source).sales)
+    return copies.select("sales_id", "original_sales_id", "order_id", "copies", gross().alias("revenue"))
+
+
+def later_copies(sales: DataFrame) -> DataFrame:
+    """The whole rows that `repeated_sales_audit` lists, with `original_sales_id` and the number of `copies`."""
+    content = [column for column in FACT_SALES.columns if column != FACT_SALES.key]
+    totals = {"original_sales_id": F.min("sales_id"), "copies": F.count("*")}
+    return with_group_totals(sales.where("order_id IS NOT NULL"), content, totals).where("sales_id > original_sales_id")
 
 
 def promotion_usage_audit(spark: SparkSession, source: Source) -> DataFrame:

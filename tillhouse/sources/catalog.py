@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.model import DIMENSIONS, FACTS, STAR, Table
 from tillhouse.operators.ranking import with_surrogate_key
 from tillhouse.sources.files import Folder, SharedPath, table_path
+from tillhouse.sources.journal import Journal
 from tillhouse.sources.storage import materialize
 
 
@@ -17,22 +18,27 @@ def create_warehouse(spark: SparkSession, namespace: str, folder: Folder, partit
     The tables lie in `folder` in the layout of any other source. With `partition_facts` each fact is partitioned
     by day, which pays once a day fills a file.
     """
-    folder = SharedPath(spark, folder).uri()
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_checked(namespace)} LOCATION {_quoted(folder)}")
-    for table in FACTS + DIMENSIONS:
-        spark.sql(f"DROP TABLE IF EXISTS {namespace}.{table.name}")
+    _checked(namespace)
     for table in STAR:
-        path = table_path(folder, table.name)
-        had_files = SharedPath(spark, path).exists()
-        SharedPath(spark, path).make_folder()
-        layout = "PARTITIONED BY (date_key)" if partition_facts and table in FACTS else ""
-        spark.sql(
-            f"CREATE TABLE {namespace}.{table.name} ({_column_list(table)}) "
-            f"USING parquet OPTIONS (partitionOverwriteMode 'static') {layout} LOCATION {_quoted(path)}"
-        )
-        if had_files:
-            nothing = spark.read.schema(spark.table(f"{namespace}.{table.name}").schema).parquet()
-            nothing.write.insertInto(f"{namespace}.{table.name}", overwrite=True)
+        partitioning = "date_key" if partition_facts and table in FACTS else ""
+        Journal(spark, folder, table.name).restart(partitioning=partitioning, catalog_name=f"{namespace}.{table.name}")
+    filled = [table for table in STAR if SharedPath(spark, table_path(folder, table.name)).exists()]
+    _declare_tables(spark, namespace, folder)
+    for table in filled:
+        nothing = spark.read.schema(spark.table(f"{namespace}.{table.name}").schema).parquet()
+        nothing.write.insertInto(f"{namespace}.{table.name}", overwrite=True)
+
+
+def attach_warehouse(spark: SparkSession, namespace: str, folder: Folder) -> None:
+    """Make `namespace` stand for the tables that `create_warehouse` made in `folder`, unless it does already."""
+    name = f"{_checked(namespace)}.{FACTS[-1].name}"
+    if spark.catalog.tableExists(name):
+        details = {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+        if SharedPath(spark, details["Location"]).uri() == SharedPath(spark, table_path(folder, FACTS[-1].name)).uri():
+            return
+    for table in STAR:
+        Journal(spark, folder, table.name).update(catalog_name=f"{namespace}.{table.name}")
+    _declare_tables(spark, namespace, folder)
 
 
 def catalog_tables(spark: SparkSession, namespace: str) -> dict[str, DataFrame]:
@@ -66,6 +72,24 @@ def with_next_keys(rows: DataFrame, stored: DataFrame, key: str, order_by: list[
     return with_surrogate_key(rows, key, order_by, start=(largest or 0) + 1)
 
 
+def _declare_tables(spark: SparkSession, namespace: str, folder: Folder) -> None:
+    """Point the namespace's tables at `folder`, partitioned as their journals say. No rows are touched."""
+    folder = SharedPath(spark, folder).uri()
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {_quoted(folder)}")
+    for table in FACTS + DIMENSIONS:
+        spark.sql(f"DROP TABLE IF EXISTS {namespace}.{table.name}")
+    for table in STAR:
+        path, partitioning = table_path(folder, table.name), Journal(spark, folder, table.name).get("partitioning")
+        SharedPath(spark, path).make_folder()
+        layout = f"PARTITIONED BY ({partitioning})" if partitioning else ""
+        spark.sql(
+            f"CREATE TABLE {namespace}.{table.name} ({_column_list(table)}) "
+            f"USING parquet OPTIONS (partitionOverwriteMode 'static') {layout} LOCATION {_quoted(path)}"
+        )
+        if partitioning:
+            spark.catalog.recoverPartitions(f"{namespace}.{table.name}")
+
+
 def _loaded_value(table: Table, column: str, given: bool) -> str:
     value = f"CAST({column if given else table.defaults.get(column, 'NULL')} AS {table.columns[column]})"
     if column == table.key or column in table.required:

@@ -6,6 +6,8 @@ from pyspark.sql import SparkSession
 
 Folder = str | os.PathLike
 
+_ASIDE = ".new"
+
 
 def table_path(folder: Folder, name: str) -> str:
     """Where a table lies in a folder. It may be one Parquet file or a folder of them."""
@@ -16,8 +18,9 @@ class SharedPath:
     """A path that is resolved through the session's Hadoop settings, as Spark's own readers resolve it."""
 
     def __init__(self, spark: SparkSession, path: Folder):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(os.fspath(path))
-        self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._spark, self._settings = spark, spark._jsparkSession.sessionState().newHadoopConf()
+        self._path = self._hadoop("Path")(os.fspath(path))
+        self._files = self._path.getFileSystem(self._settings)
 
     def uri(self) -> str:
         return self._files.makeQualified(self._path).toString()
@@ -42,18 +45,36 @@ class SharedPath:
         self._files.deleteOnExit(self._path)
 
     def read_text(self) -> str:
-        """The content of a small file; empty if there is no such file."""
-        if not self.exists():
-            return ""
-        stream = self._files.open(self._path)
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
+        """What `write_text` wrote; empty if there is no such file.
+
+        Some file systems rename in two steps, between which only the new text exists, under its temporary name.
+        """
+        for path in filter(self._files.exists, (self._path, self._path.suffix(_ASIDE))):
+            stream = self._files.open(path)
+            try:
+                return bytes(stream.readAllBytes()).decode()
+            finally:
+                stream.close()
+        return ""
 
     def write_text(self, text: str) -> None:
-        stream = self._files.create(self._path, True)
+        """Replace a small file. The text is written aside and then renamed, so a stop leaves the old or the new."""
+        aside = self._path.suffix(_ASIDE)
+        if self._files.exists(aside) and not self.exists():
+            self._files.rename(aside, self._path)
+        self._write_aside(text)
+        rename = self._hadoop("Options$Rename")
+        options = self._spark.sparkContext._gateway.new_array(rename, 1)
+        options[0] = rename.OVERWRITE
+        context = self._hadoop("FileContext").getFileContext(self._files.getUri(), self._settings)
+        context.rename(self._files.makeQualified(aside), self._files.makeQualified(self._path), options)
+
+    def _write_aside(self, text: str) -> None:
+        stream = self._files.create(self._path.suffix(_ASIDE), True)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+
+    def _hadoop(self, name: str):
+        return getattr(self._spark._jvm, f"org.apache.hadoop.fs.{name}")

@@ -1,27 +1,27 @@
 """Parquet tables that jobs change bit by bit, and that a stopped job leaves in a state its rerun completes.
 
 Spark moves a write's files into place one by one, so a stop can leave half of them. A change that cannot simply be
-made again is therefore first written in full to `<name>.journal/staged`, and noted in `<name>.journal/status`
-until it is in place. Opening the table finishes a noted change. A table has one writer at a time.
+made again is therefore first written in full to the table's journal, and noted there until it is in place. Opening
+the table finishes a noted change. A table has one writer at a time.
 """
 
-import json
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from tillhouse.sources.files import Folder, SharedPath, table_path
+from tillhouse.sources.journal import Journal
 
 Parts = Sequence[int] | None
 """Some of a table's partitions, or None for all."""
 
 
-def hash_buckets(spark: SparkSession, column: str, buckets: int | None = None) -> str:
-    """A partitioning into buckets of `column`; by default one for each core of the cluster."""
-    return f"pmod(xxhash64({column}), {buckets or spark.sparkContext.defaultParallelism})"
+def hash_buckets(spark: SparkSession, column: str) -> str:
+    """A partitioning into buckets of `column`, one for each core of the cluster."""
+    return f"pmod(xxhash64({column}), {spark.sparkContext.defaultParallelism})"
 
 
 def by_month(column: str) -> str:
@@ -29,32 +29,45 @@ def by_month(column: str) -> str:
     return f"year({column}) * 100 + month({column})"
 
 
+def by_day(column: str) -> str:
+    """A partitioning by the day of a date or timestamp."""
+    return f"({by_month(column)}) * 100 + day({column})"
+
+
 class StoredTable:
     """The table `name` in `folder`, whose rows are identified by the `key` columns.
 
-    `partitioning` is an SQL expression that gives each row a whole number, the same for rows with the same key.
-    A table keeps the partitioning it was created with, so that a rerun on a larger cluster finds its rows.
+    `partitioning` is a whole-number column, or an SQL expression for one, that is the same for rows with the same
+    key. It applies to a new table; an existing one keeps its own, also if another writer made it.
     """
 
     def __init__(
         self, spark: SparkSession, folder: Folder, name: str, schema: str, key: Sequence[str], partitioning: str = ""
     ):
-        self.spark = spark
+        self.spark, self.folder, self.key = spark, folder, list(key)
         self.path = table_path(folder, name)
         self.schema = StructType.fromDDL(schema)
-        self.key = list(key)
+        self.journal = Journal(spark, folder, name)
         self._root = SharedPath(spark, self.path)
-        self._status = SharedPath(spark, self._in_journal("status"))
-        self._layout = SharedPath(spark, self._in_journal("partitioning"))
-        self.partitioning = self._stored_partitioning(wanted=partitioning) if self.exists() else partitioning
+        self.partitioning = self._stored_partitioning() if self.exists() else partitioning
+        self._part = self.partitioning if self.partitioning in self.schema.names else "part"
         self._finish_noted_change()
 
     def sibling(self, extension: str) -> str:
         """The path `<name>.<extension>` beside the table."""
         return self.path.removesuffix("parquet") + extension
 
+    def companion(self, name: str, schema: str, key: Sequence[str]) -> "StoredTable":
+        """A table beside this one that records what happened to its rows, and starts empty again when this one does."""
+        table, known = StoredTable(self.spark, self.folder, name, schema, key), self.journal.get("companions", [])
+        if name not in known:
+            table.journal.restart(change="create")
+            self.journal.update(companions=[*known, name])
+        return table
+
     def exists(self) -> bool:
-        return self._root.exists() and self._noted().get("change") != "create"
+        change = self.journal.get("change")
+        return change == "replace" or (change != "create" and self._root.exists())
 
     def read(self, parts: Parts = None) -> DataFrame:
         """The stored rows; none if the table does not exist yet."""
@@ -62,13 +75,14 @@ class StoredTable:
             return self._scan().limit(0)
         if parts is None:
             return self._scan(self.path)
-        return self._scan(*(f"{self.path}/part={part}" for part in parts if self._root.holds(f"part={part}")))
+        folders = filter(self._root.holds, (f"{self._part}={part}" for part in parts))
+        return self._scan(*(f"{self.path}/{folder}" for folder in folders), basePath=self.path)
 
-    def create(self, rows: DataFrame) -> None:
+    def create(self, rows: DataFrame, **noted: Any) -> None:
         """Write the table's first content. Until that is complete, the table does not count as existing."""
-        with self._noting(change="create"):
-            self._layout.write_text(self.partitioning)
-            self._write(rows, "overwrite")
+        self.journal.restart(change="create")
+        self._write(rows, "overwrite")
+        self.journal.restart(partitioning=self.partitioning, **noted)
 
     def append_new(self, rows: DataFrame) -> Parts:
         """Append one row for each key that is not stored yet, and return the partitions concerned.
@@ -79,8 +93,8 @@ class StoredTable:
         if not self.exists():
             self.create(rows)
             return None
-        arrived = self._put_in_journal("arrived", rows)
-        parts = self._parts_of(arrived)
+        arrived = self.journal.put("arrived", rows)
+        parts = self.parts_of(arrived)
         # Narrowing the stored keys first lets Spark broadcast a small delivery instead of shuffling the table.
         known = self.read(parts).join(arrived, self.key, "left_semi")
         self._write(arrived.join(known, self.key, "left_anti"), "append")
@@ -88,90 +102,91 @@ class StoredTable:
 
     def append_all_or_none(self, rows: DataFrame) -> None:
         """Append rows that belong together, such as a run of gap-free keys."""
-        staged = self._put_in_journal("staged", self._conformed(rows))
-        with self._noting(change="append"):
-            self._write(staged, "append")
+        if not self.exists():
+            self.create(rows)
+            return
+        staged = self.journal.put("staged", self.conformed(rows))
+        self.journal.update(change="append")
+        self._write(staged, "append")
+        self.journal.update(change=None)
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> Parts:
         """Replace the partitions that `changes` fall in with `combine(their rows, changes)`, and return them."""
-        if not self.partitioning:
-            raise ValueError(f"{self.path} has no partitions to replace")
         if not self.exists():
             self.create(combine(self.read(), changes))
             return None
-        arrived = self._put_in_journal("arrived", changes)
-        if parts := self._parts_of(arrived):
-            staged = self._put_in_journal("staged", self._conformed(combine(self.read(parts), arrived)))
-            with self._noting(change="replace", parts=parts):
-                self.replace_partitions(staged, parts)
+        arrived = self.journal.put("arrived", changes)
+        parts = self.parts_of(arrived)
+        if parts != []:
+            self.rewrite(combine(self.read(parts), arrived), parts)
         return parts
 
     def upsert(self, rows: DataFrame, on: Sequence[str] | None = None) -> Parts:
         """Put `rows` in place of all stored rows with the same non-null values of `on`, by default the key."""
         on = list(on or self.key)
-        return self.merge(self._conformed(rows), lambda old, new: old.join(new, on, "left_anti").unionByName(new))
+        return self.merge(self.conformed(rows), lambda old, new: old.join(new, on, "left_anti").unionByName(new))
+
+    def rewrite(self, rows: DataFrame, parts: Parts = None, **noted: Any) -> None:
+        """Make `rows`, which may come from this table, the content of `parts`. `noted` takes effect along with them."""
+        self.journal.put("staged", self.conformed(rows))
+        self.journal.update(change="replace", parts=parts, **noted)
+        self._finish_noted_change()
 
     def replace_partitions(self, rows: DataFrame, parts: Parts) -> None:
         """Make `rows` the content of `parts`. After a stop, call it again: `rows` must not come from this table."""
-        if parts is None or not self.exists():
+        if not self.exists():
             self.create(rows)
-            return
-        self._write(rows, "overwrite", "dynamic")
-        # A dynamic overwrite leaves alone any partition that it has no rows for.
-        for emptied in set(parts) - set(self._parts_of(rows)):
-            self._scan().write.parquet(f"{self.path}/part={emptied}", mode="overwrite")
-
-    def _stored_partitioning(self, wanted: str) -> str:
-        """An existing table's partitioning. Of other writers' tables, only a plain folder of files can be continued."""
-        stored = self._layout.read_text()
-        is_plain_folder = not stored and self._root.is_folder() and not self._root.holds("*=*")
-        if not (stored if wanted else is_plain_folder):
-            raise ValueError(f"{self.path} holds a table in another layout; choose another output folder")
-        return stored
-
-    def _finish_noted_change(self) -> None:
-        noted = self._noted()
-        if noted.get("change") == "append":
-            self.append_new(self._scan(self._in_journal("staged")))
-        elif noted.get("change") == "replace":
-            self.replace_partitions(self._scan(self._in_journal("staged")), noted["parts"])
+        elif parts is None:
+            self._write(rows, "overwrite")
         else:
-            return
-        self._status.write_text("")
-
-    def _noted(self) -> dict:
-        return json.loads(self._status.read_text() or "{}")
-
-    @contextmanager
-    def _noting(self, **change) -> Iterator[None]:
-        """Note a change until the block has succeeded; an error leaves the note for the next run."""
-        if self._noted() != change:
-            self._status.write_text(json.dumps(change))
-        yield
-        self._status.write_text("")
-
-    def _in_journal(self, name: str) -> str:
-        return f"{self.sibling('journal')}/{name}"
+            # A dynamic overwrite leaves alone any partition that it has no rows for.
+            for emptied in set(parts) - set(self.parts_of(rows)):
+                self._scan().drop(self._part).write.parquet(f"{self.path}/{self._part}={emptied}", mode="overwrite")
+            self._write(rows, "overwrite", "dynamic")
 
-    def _put_in_journal(self, name: str, rows: DataFrame) -> DataFrame:
-        rows.write.parquet(self._in_journal(name), mode="overwrite")
-        return self.spark.read.schema(rows.schema).parquet(self._in_journal(name))
-
-    def _parts_of(self, rows: DataFrame) -> Parts:
+    def parts_of(self, rows: DataFrame) -> Parts:
         if not self.partitioning:
             return None
         return sorted(part for [part] in rows.selectExpr(self.partitioning).distinct().collect())
 
+    def conformed(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema))
+
+    def _stored_partitioning(self) -> str:
+        if (noted := self.journal.get("partitioning")) is not None:
+            return noted
+        if self._root.is_folder() and not self._root.holds("*=*"):
+            return ""
+        for field in self.schema:
+            if isinstance(field.dataType, IntegralType) and self._root.holds(f"{field.name}=*/*.parquet"):
+                return field.name
+        raise ValueError(f"{self.path} holds a table in another layout; choose another output folder")
+
+    def _finish_noted_change(self) -> None:
+        if self.journal.get("change") == "append":
+            self.append_new(self._scan(self.journal.path("staged")))
+        elif self.journal.get("change") == "replace":
+            self.replace_partitions(self._scan(self.journal.path("staged")), self.journal.get("parts"))
+        else:
+            return
+        self.journal.update(change=None, parts=None)
+
     def _write(self, rows: DataFrame, mode: str, partition_overwrite: str = "static") -> None:
-        rows = self._conformed(rows)
+        rows = self.conformed(rows)
         if self.partitioning:
             # Rebalancing gives each partition few files, yet splits one that is too large for a task.
-            rows = rows.withColumn("part", F.expr(self.partitioning)).hint("rebalance", "part")
+            rows = rows.withColumn(self._part, F.expr(self.partitioning)).hint("rebalance", self._part)
         writer = rows.write.option("partitionOverwriteMode", partition_overwrite)
-        writer.parquet(self.path, mode=mode, partitionBy="part" if self.partitioning else None)
-
-    def _scan(self, *paths: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*paths).drop("part")
-
-    def _conformed(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema))
+        writer.parquet(self.path, mode=mode, partitionBy=self._part if self.partitioning else None)
+        self._tell_catalog()
+
+    def _tell_catalog(self) -> None:
+        """Let those who read the table by name see its new files and partitions."""
+        name = self.journal.get("catalog_name")
+        if name and self.spark.catalog.tableExists(name):
+            if any(column.isPartition for column in self.spark.catalog.listColumns(name)):
+                self.spark.catalog.recoverPartitions(name)
+            self.spark.catalog.refreshTable(name)
+
+    def _scan(self, *paths: str, **options: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).options(**options).parquet(*paths).select(*self.schema.names)

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import model
 from tillhouse.sources.files import Folder, table_path
+from tillhouse.sources.journal import Journal
+from tillhouse.sources.logged_table import with_pending
 
 Source = Folder | Mapping[str, DataFrame]
 """A folder that holds `<table>.parquet`, or DataFrames by table name."""
@@ -17,7 +19,10 @@ def scan_table(spark: SparkSession, source: Source, table: model.Table) -> DataF
     if isinstance(source, Mapping):
         return source[table.name].selectExpr(*table.casts)
     # Spark puts a partition column last, whatever the schema says.
-    return spark.read.schema(table.schema).parquet(table_path(source, table.name)).selectExpr(*table.columns)
+    stored = spark.read.schema(table.schema).parquet(table_path(source, table.name)).selectExpr(*table.columns)
+    if table in model.CHANGE_LOGS:
+        return with_pending(stored, Journal(spark, source, table.name), [table.key])
+    return stored
 
 
 def _scanned(table: model.Table) -> cached_property:

@@ -1,5 +1,7 @@
 """Live customer totals."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,39 +9,29 @@ from tillhouse.functions.measures import GROSS_TOTAL, gross
 from tillhouse.functions.orders import earliest_order
 from tillhouse.model import FACT_SALES
 from tillhouse.sources.files import Folder
+from tillhouse.sources.logged_table import LoggedTable
 from tillhouse.sources.storage import output_folder
-from tillhouse.sources.stored_table import StoredTable, hash_buckets
-from tillhouse.streaming.runner import CATCH_UP, Pace, accumulate, read_stream, run_stream, sums
+from tillhouse.streaming.runner import CATCH_UP, Pace, read_stream, run_stream, sums
 
 TOTALS_SCHEMA = (
     f"customer_key bigint, sale_count bigint, total_revenue {GROSS_TOTAL}, first_date_key bigint, "
-    "last_date_key bigint, first_order_id string, batch_id bigint"
+    "last_date_key bigint, first_order_id string"
 )
 
 
 def stream_customer_totals(
-    spark: SparkSession,
-    source: Folder,
-    output_dir: Folder | None = None,
-    pace: Pace = CATCH_UP,
-    buckets: int | None = None,
+    spark: SparkSession, source: Folder, output_dir: Folder | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep `customer_totals` current: each customer's sales, revenue before discount, first order and last day.
 
-    Anonymous sales count as one customer. A late sale with an earlier date replaces the first order.
+    Anonymous sales count as one customer. A late sale with an earlier date replaces the first order. A batch writes
+    only the totals of its own sales, and reads none of the stored ones.
     """
     folder = output_folder(spark, output_dir)
-    by_customer = hash_buckets(spark, "customer_key", buckets)
-    customers = StoredTable(spark, folder, "customer_totals", TOTALS_SCHEMA, ["customer_key"], by_customer)
-    combined = (
-        *sums("sale_count", "total_revenue"),
-        F.max("last_date_key").alias("last_date_key"),
-        earliest_order("first_date_key", "first_order_id").alias("earliest"),
-    )
+    customers = LoggedTable(spark, folder, "customer_totals", TOTALS_SCHEMA, ["customer_key"], _added_up)
 
     def store(sales: DataFrame, batch_id: int) -> None:
-        totals = _with_first_order(sales.groupBy("customer_key").agg(*combined))
-        accumulate(customers, totals, batch_id, *combined, finish=_with_first_order)
+        customers.upsert(_added_up(sales, ["customer_key"]), batch_id)
 
     sales_as_totals = read_stream(spark, source, FACT_SALES, pace).select(
         "customer_key",
@@ -52,6 +44,11 @@ def stream_customer_totals(
     return run_stream(sales_as_totals, customers, store, pace)
 
 
-def _with_first_order(totals: DataFrame) -> DataFrame:
-    first_order = {"first_date_key": F.col("earliest.date_key"), "first_order_id": F.col("earliest.order_id")}
-    return totals.withColumns(first_order).drop("earliest")
+def _added_up(totals: DataFrame, key: Sequence[str]) -> DataFrame:
+    earliest = earliest_order("first_date_key", "first_order_id")
+    return totals.groupBy(*key).agg(
+        *sums("sale_count", "total_revenue"),
+        earliest["date_key"].alias("first_date_key"),
+        F.max("last_date_key").alias("last_date_key"),
+        earliest["order_id"].alias("first_order_id"),
+    )

@@ -9,7 +9,7 @@ from tillhouse.model import SALES_FEED
 from tillhouse.sources.files import Folder
 from tillhouse.sources.sales_feed import FIELDS, accepted_sales, refused_messages
 from tillhouse.sources.storage import output_folder
-from tillhouse.sources.stored_table import StoredTable, by_month
+from tillhouse.sources.stored_table import StoredTable, by_day, by_month
 from tillhouse.streaming.runner import CATCH_UP, Pace, accumulate, read_stream, run_stream, sums
 
 _MESSAGE = "message_id bigint, sent_at timestamp_ntz, batch_id bigint"
@@ -25,12 +25,12 @@ def stream_sales_ingest(
 ) -> DataFrame:
     """Sort the feed into `feed_sales` and `feed_quarantine`, each message once, and return the hourly load figures.
 
-    A repeated delivery has the same `sent_at` as the first, so it is looked for only in that month's partition of
+    A repeated delivery has the same `sent_at` as the first, so it is looked for only in that day's partition of
     the two tables. That finds it however late it comes, without keeping every message id in stream state.
     """
     folder = output_folder(spark, output_dir)
-    sales = StoredTable(spark, folder, "feed_sales", ACCEPTED_SCHEMA, ["message_id"], by_month("sent_at"))
-    quarantine = StoredTable(spark, folder, "feed_quarantine", REFUSED_SCHEMA, ["message_id"], by_month("sent_at"))
+    sales = StoredTable(spark, folder, "feed_sales", ACCEPTED_SCHEMA, ["message_id"], by_day("sent_at"))
+    quarantine = StoredTable(spark, folder, "feed_quarantine", REFUSED_SCHEMA, ["message_id"], by_day("sent_at"))
     hourly = StoredTable(spark, folder, "feed_hourly_load", HOURLY_SCHEMA, ["hour_start"], by_month("hour_start"))
 
     def store(messages: DataFrame, batch_id: int) -> None:

@@ -1,12 +1,14 @@
 """The live product catalog."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.model import PRODUCT_CHANGES
 from tillhouse.operators.history import latest_records
 from tillhouse.sources.files import Folder
+from tillhouse.sources.logged_table import LoggedTable
 from tillhouse.sources.storage import output_folder
-from tillhouse.sources.stored_table import StoredTable, hash_buckets
 from tillhouse.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
 
 PRODUCT_VALUES = ("product_name", "category", "subcategory", "unit_price", "active")
@@ -17,25 +19,21 @@ CATALOG_SCHEMA = ", ".join(
 
 
 def stream_product_catalog(
-    spark: SparkSession,
-    source: Folder,
-    output_dir: Folder | None = None,
-    pace: Pace = CATCH_UP,
-    buckets: int | None = None,
+    spark: SparkSession, source: Folder, output_dir: Folder | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep `product_catalog` current: each product's change with the latest effective date, then the highest id.
 
     A stored record competes with the arriving ones on those terms, so no backdated or repeated change displaces it.
+    A batch writes only the products that it names, and reads none.
     """
     folder = output_folder(spark, output_dir)
-    by_product = hash_buckets(spark, "product_id", buckets)
-    catalog = StoredTable(spark, folder, "product_catalog", CATALOG_SCHEMA, ["product_id"], by_product)
+    catalog = LoggedTable(spark, folder, "product_catalog", CATALOG_SCHEMA, ["product_id"], _latest)
 
-    def store(changes: DataFrame, _batch_id: int) -> None:
-        catalog.merge(_latest(changes), lambda stored, arrived: _latest(stored.unionByName(arrived)))
+    def store(changes: DataFrame, batch_id: int) -> None:
+        catalog.upsert(_latest(changes, ["product_id"]), batch_id)
 
     return run_stream(read_stream(spark, source, PRODUCT_CHANGES, pace), catalog, store, pace)
 
 
-def _latest(changes: DataFrame) -> DataFrame:
-    return latest_records(changes, "product_id", PRODUCT_VALUES)
+def _latest(changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    return latest_records(changes, *key, PRODUCT_VALUES)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillhouse.model import Table
 from tillhouse.operators.joins import join_null_safe
 from tillhouse.sources.files import Folder, SharedPath, table_path
+from tillhouse.sources.logged_table import LoggedTable
 from tillhouse.sources.stored_table import Parts, StoredTable
 
 
@@ -43,7 +44,7 @@ def read_stream(spark: SparkSession, source: Folder, table: Table, pace: Pace) -
 
 
 def run_stream(
-    stream: DataFrame, table: StoredTable, store: Callable[[DataFrame, int], object], pace: Pace
+    stream: DataFrame, table: StoredTable | LoggedTable, store: Callable[[DataFrame, int], object], pace: Pace
 ) -> DataFrame:
     """Call `store(batch, batch_id)` for each batch and, once the stream ends, return the table that it keeps.
 
