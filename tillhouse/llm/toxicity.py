@@ -12,23 +12,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import flat, lengths, owners
 from tillhouse.llm.batches import Columns, with_computed
-from tillhouse.llm.expressions import matches_of, text_or_empty
-from tillhouse.llm.toxic_grammar import STEM_MARK, ClauseScorer
+from tillhouse.llm.expressions import text_or_empty
+from tillhouse.llm.insults import SHORT_TEXT_WORDS, learn_insults
+from tillhouse.llm.toxic_grammar import ClauseScorer
 from tillhouse.operators.joins import join_lookup
 from tillhouse.sources.storage import Scratch
 
 _RESULT = "clauses array<struct<start: int, end: int, kind: string, weight: double>>, evidence double, density double"
-_SHORT_TEXT_WORDS = 50
-
-_STEM_LENGTHS = (4, 5, 6)
-_MOST_CANDIDATES = 2_000
-_FEWEST_TOXIC_DOCUMENTS = 3
-_LOWEST_PRECISION = 0.8
-_BLAME_PASSES = 3
-_LEAST_BLAME = 1.0
-_LEAST_BLAME_PER_DOCUMENT = 0.02
 _PRIOR_STRENGTH = 0.5
 
 
@@ -56,7 +47,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel = ToxicityModel(),
         clauses = [list(_scorer(model.insults).matched_clauses(text)) for text in texts]
         evidence = np.array([sum(weight for *_, weight in found) for found in clauses], float)
         words = [len(text.split()) if found else 0 for text, found in zip(texts, clauses)]
-        density = 100 * evidence / np.maximum(words, _SHORT_TEXT_WORDS)
+        density = 100 * evidence / np.maximum(words, SHORT_TEXT_WORDS)
         return {"clauses": clauses, "evidence": evidence, "density": density}
 
     matched = with_computed(documents, [text_or_empty().alias("text")], match, _RESULT)
@@ -82,7 +73,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, most_labels: int = 20_
         )
         if sample.select("toxic").distinct().count() < 2:
             return ToxicityModel()
-        model = ToxicityModel(_learned_insults(sample, scratch))
+        model = ToxicityModel(learn_insults(sample))
         rows = np.array(score_toxicity(sample, model).select(F.col("toxic").cast("double"), *_features()).collect())
     return replace(model, coefficients=_calibrated(rows[:, 1:], rows[:, 0], np.array(model.coefficients)))
 
@@ -96,52 +87,6 @@ def _scorer(insults: tuple[str, ...]) -> ClauseScorer:
     return ClauseScorer(insults)
 
 
-def _learned_insults(sample: DataFrame, scratch: Scratch) -> tuple[str, ...]:
-    """The words and stems that are nearly confined to toxic texts, and that are needed to explain them."""
-
-    def with_stems(word: Column) -> Column:
-        stems = (F.when(F.length(word) >= n, F.concat(F.left(word, F.lit(n)), F.lit(STEM_MARK))) for n in _STEM_LENGTHS)
-        return F.array(word, *stems)
-
-    words = F.array_distinct(matches_of(F.lower("text"), r"[\p{L}\p{N}]+"))
-    term = F.explode(F.array_distinct(F.flatten(F.transform(words, with_stems))))
-    terms = sample.withColumn("text_key", F.xxhash64("text")).select("text_key", "toxic", term.alias("term"))
-    counted = terms.groupBy("term").agg(F.count_if("toxic").alias("toxic"), F.count("*").alias("all")).dropna()
-    precise = counted.where(f"toxic >= {_FEWEST_TOXIC_DOCUMENTS} AND toxic >= {_LOWEST_PRECISION} * `all`")
-    frequent = scratch.store(precise).orderBy(F.desc("toxic"), "term").limit(_MOST_CANDIDATES)
-    candidates = _without_idle_stems({term: toxic for term, toxic, _ in frequent.collect()})
-    if not candidates:
-        return ()
-
-    number = F.array_position(F.lit(candidates), F.col("term")) - 1
-    held = terms.where(F.col("toxic") & F.col("term").isin(candidates)).groupBy("text_key")
-    numbers = held.agg(F.collect_list(number.cast("smallint")).alias("numbers")).toArrow()["numbers"]
-    blamed = _is_blamed(owners(lengths(numbers)), flat(numbers), len(candidates))
-    return tuple(sorted(term for term, is_blamed in zip(candidates, blamed) if is_blamed))
-
-
-def _without_idle_stems(toxic_documents: dict[str, int]) -> list[str]:
-    """Drop each stem that reaches no more documents than a word or a longer stem that it covers."""
-    idle = {
-        stem
-        for term, count in toxic_documents.items()
-        for stem in (term.removesuffix(STEM_MARK)[:length] + STEM_MARK for length in _STEM_LENGTHS)
-        if stem != term and toxic_documents.get(stem) == count
-    }
-    return [term for term in toxic_documents if term not in idle]
-
-
-def _is_blamed(document: np.ndarray, term: np.ndarray, terms: int) -> np.ndarray:
-    """Share each toxic document's blame among its terms, in proportion to the blame that they bear everywhere.
-
-    The harmless words of a much-copied toxic text are confined to toxic texts too, but lose their share to insults.
-    """
-    blame = documents = np.bincount(term, minlength=terms).astype(float)
-    for _ in range(_BLAME_PASSES):
-        blame = np.bincount(term, blame[term] / np.bincount(document, blame[term])[document], terms)
-    return blame >= np.maximum(_LEAST_BLAME, _LEAST_BLAME_PER_DOCUMENT * documents)
-
-
 def _calibrated(features: np.ndarray, toxic: np.ndarray, prior: np.ndarray) -> tuple[float, ...]:
     """Logistic regression, drawn towards `prior`, by Newton steps that are halved until they help."""
 
