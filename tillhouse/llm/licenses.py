@@ -74,11 +74,18 @@ def find_licenses(documents: DataFrame, known: DataFrame | None = None) -> DataF
 def summarize_licenses(documents: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """For each `doc_id`: its sorted `licenses`, their strictest `terms` or null, and whether it `is_license_text`.
 
-    Rows with the same id, and all rows without one, are taken together as one document.
+    The lines of a text that is a licence as a whole are not counted on their own. Rows with the same id, and all rows
+    without one, are taken together as one document.
     """
     found = find_licenses(documents, known).unionByName(documents.select("doc_id"), allowMissingColumns=True)
-    return found.groupBy("doc_id").agg(
-        F.sort_array(F.collect_set("license")).alias("licenses"),
-        F.max_by("terms", F.array_position(F.lit(list(TERMS)), F.col("terms"))).alias("terms"),
-        F.bool_or(F.col("scope").eqNullSafe("text")).alias("is_license_text"),
+    strictness = F.array_position(F.lit(list(TERMS)), F.col("terms")).alias("strictness")
+    match = F.struct(strictness, "terms", "license", F.expr("scope = 'text' AS is_whole"))
+    matches = found.groupBy("doc_id").agg(F.collect_set(F.when(F.col("scope").isNotNull(), match)).alias("matches"))
+    is_license_text = F.exists("matches", lambda one: one.is_whole)
+    counted = F.filter("matches", lambda one: one.is_whole == is_license_text)
+    return matches.select(
+        "doc_id",
+        F.sort_array(F.array_distinct(counted.license)).alias("licenses"),
+        F.array_max(counted).terms.alias("terms"),
+        is_license_text.alias("is_license_text"),
     )

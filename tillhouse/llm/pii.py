@@ -2,7 +2,7 @@
 
 Entities of a known format are the seeds. The words next to them, such as "write to _", become patterns. Patterns and
 the identifier-like instances they occur with form a graph, on which confidence is passed back and forth: a pattern is
-as good as its instances, and the instances of a good pattern are trusted in turn, until no pattern is added. That
+as good as its instances, and the instances of a good pattern are trusted in turn, until the scores settle. That
 finds identifiers of formats nobody listed, such as handles and account numbers.
 
 After Agichtein and Gravano, "Snowball: extracting relations from large plain-text collections" (2000).
@@ -37,6 +37,7 @@ _INSTANCE = rf"(?<!{_TOKEN_PART})(?:{_DIGIT_GROUPS}|(?=[\p{{L}}.%+/-]*+[0-9@_]){
 _SHORTEST_INSTANCE = 5
 _CONTEXT_WORD = r"\p{L}+"
 _CONTEXT_CHARS = 80
+_SETTLED = 0.01
 _SPANS = "array<struct<kind: string, start: int, end: int>>"
 
 
@@ -134,19 +135,21 @@ def _mentions(keyed: DataFrame, seeds: Collection[str]) -> DataFrame:
             try_element_at(before, -2) || ' ' || try_element_at(before, -1) || ' _',
             '_ ' || try_element_at(after, 1) || ' ' || try_element_at(after, 2)))"""
     )
-    seed = F.col("formatted") | F.col("value").isin(list(seeds))
-    return in_context.select("_row", "start", "end", "value", "formatted", seed.alias("seed"), patterns.alias("patterns"))
+    seed = (F.col("formatted") | F.col("value").isin(list(seeds))).alias("seed")
+    return in_context.select("_row", "start", "end", "value", "formatted", seed, patterns.alias("patterns"))
 
 
 def _context_words(text: Column) -> Column:
     return matches_of(F.lower(text), _CONTEXT_WORD)
 
 
-def _bootstrap(mentions: DataFrame, documents: DataFrame, trust: Trust, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
-    """The accepted patterns, and the trusted instances. Confidence only ever rises, so the passes come to an end."""
+def _bootstrap(
+    mentions: DataFrame, documents: DataFrame, trust: Trust, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """The accepted patterns, and the trusted instances. Confidence only rises, and not above 1, so it settles."""
     graph = scratch.store(_graph(mentions, documents, trust, scratch))
     seeds = scratch.store(mentions.where("seed").select("value").distinct().withColumn("confidence", F.lit(1.0)))
-    trusted, accepted = seeds, 0
+    trusted, accepted, confidence = seeds, 0, 0.0
     while True:
         patterns = scratch.store(
             join_lookup(graph, trusted, "value", "left")
@@ -154,8 +157,9 @@ def _bootstrap(mentions: DataFrame, documents: DataFrame, trust: Trust, scratch:
             .agg(F.expr("count(confidence) AS support"), F.expr("sum(confidence) / (count(*) + 1) AS confidence"))
             .where((F.col("support") >= trust.support) & (F.col("confidence") >= trust.confidence))
         )
-        before, accepted = accepted, patterns.count()
-        if accepted <= before:
+        accepted_before, confidence_before = accepted, confidence
+        accepted, confidence = patterns.agg(F.count("*"), F.expr("coalesce(avg(confidence), 0)")).first()
+        if accepted == accepted_before and confidence - confidence_before < _SETTLED:
             return patterns, trusted
         votes = join_lookup(graph, patterns, "pattern").select("value", "confidence").unionByName(seeds)
         any_is_right = 1 - F.product(1 - F.col("confidence"))
