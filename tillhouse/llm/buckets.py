@@ -21,7 +21,7 @@ from tillhouse.sources.storage import Scratch
 _SAMPLED_DOCUMENTS = 1_000
 _SAMPLES_PER_SLICE = 10
 _SLICES_PER_BUCKET = 4
-_MOST_HOT_KEYS = 1_000_000
+_MOST_HOT_KEYS = 500_000
 
 
 @dataclass(frozen=True)
@@ -44,7 +44,7 @@ class Buckets:
 def plan_buckets(texts: DataFrame, keys_of: Callable[[pa.Array], np.ndarray], bucket_size: int) -> Buckets:
     """Buckets of about `bucket_size` entries at most, for the keys that `keys_of` finds in a batch of `text`.
 
-    Tasks receive the million hottest keys at most, 16 MB. Any others are not split, and still counted in full.
+    Tasks receive the 500,000 hottest keys at most, 8 MB. Any others are not split, and still counted in full.
     """
     for_hot_keys = _SAMPLES_PER_SLICE * _SLICES_PER_BUCKET / bucket_size
     share = min(1.0, max(_SAMPLED_DOCUMENTS / max(texts.count(), 1), for_hot_keys))
@@ -56,10 +56,7 @@ def plan_buckets(texts: DataFrame, keys_of: Callable[[pa.Array], np.ndarray], bu
         count = max(partitions, math.ceil(sampled / share / bucket_size))
         per_slice = max(_SAMPLES_PER_SLICE, sampled / count / _SLICES_PER_BUCKET)
         slices = keys.groupBy("key").agg(F.ceil(F.count("*") / per_slice).alias("slices")).where("slices > 1")
-        hot = scratch.store(slices)
-        if hot.count() > _MOST_HOT_KEYS:
-            hot = hot.orderBy(F.desc("slices"), "key").limit(_MOST_HOT_KEYS)
-        listed = hot.toArrow().sort_by("key")
+        listed = slices.orderBy(F.desc("slices"), "key").limit(_MOST_HOT_KEYS).toArrow().sort_by("key")
     return Buckets(count, listed["key"].to_numpy(), listed["slices"].to_numpy())
 
 

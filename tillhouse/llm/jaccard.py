@@ -53,7 +53,7 @@ def near_duplicate_groups(
             .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
         )
         rows = scratch.store(matrix_rows(texts, distinct.drop("digest"), shingle_words, least, task_entries))
-        tiles = _tiles(rows, scratch.store(_block_pairs(rows, least, scratch)), task_entries, scratch)
+        tiles = _tiles(rows, _block_pairs(rows, least, scratch), task_entries, scratch)
         multiply = partial(_tile_links, threshold=least)
         links = map_groups(tiles, ["host", "host_slice", "guest_slice"], multiply, "a bigint, b bigint, links bigint")
         linked = _linked_documents(scratch.store(links), scratch)
@@ -174,7 +174,7 @@ def _smallest_reached(one: np.ndarray, other: np.ndarray, nodes: int) -> np.ndar
 
 def _linked_documents(links: DataFrame, scratch: Scratch) -> DataFrame:
     """`doc_id`, its `links` over all tiles, and the `smallest` id of its component."""
-    totals = with_component(links).groupBy(F.col("a").alias("doc_id"), "component").agg(F.sum("links").alias("links"))
-    totals = scratch.store(totals)
-    smallest = scratch.store(totals.groupBy("component").agg(F.min("doc_id").alias("smallest")))
-    return join_lookup(totals, smallest, "component").drop("component")
+    labelled = with_component(links)
+    smallest = scratch.store(labelled.groupBy("component").agg(F.min("a").alias("smallest")))
+    per_document = join_lookup(labelled, smallest, "component").groupBy(F.col("a").alias("doc_id"))
+    return per_document.agg(F.min("smallest").alias("smallest"), F.sum("links").alias("links"))
