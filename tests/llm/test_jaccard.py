@@ -14,7 +14,7 @@ from tillhouse.operators.joins import BROADCAST_BYTES
 
 @pytest.fixture
 def tangled(prose) -> dict[int, str | None]:
-    """Edited copies on both sides of the threshold, a chain, a crowd of exact copies, and boilerplate in most texts."""
+    """Edited copies on both sides of the threshold, a chain, a crowd of exact copies, and common boilerplate."""
     rng, footer = random.Random(1), prose(12)
 
     def edited(words: list[str], edits: int) -> list[str]:
@@ -25,6 +25,9 @@ def tangled(prose) -> dict[int, str | None]:
     texts = [edited(words, rng.randrange(len(words) // 35 + 1)) + footer for words in originals for _ in range(25)]
     texts += [chain[start : start + 60] for start in range(0, 340, 5)]
     texts += [originals[1] + footer] * 100 + [prose(size) + footer for size in range(30)]
+    # Three templates: their instances link with each other, only through the bare template, and not at all.
+    for template, own_words, with_bare in [(prose(100), 5, False), (prose(100), 20, True), (prose(100), 20, False)]:
+        texts += [template + prose(own_words) for _ in range(6)] * 2 + [template] * with_bare
     ids = rng.sample(range(-(2**61), 2**61), len(texts) + 6)
     return dict(zip(ids, [*map(" ".join, texts), None, "", " \n", "Two words", "two\tWORDS ", "two"]))
 

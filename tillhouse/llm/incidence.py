@@ -15,6 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import as_lists, flat, look_up, offsets_of, owners, ranges, run_starts, scrambled
 from tillhouse.llm.batches import Columns, map_batches, map_groups
@@ -42,8 +43,9 @@ def matrix_rows(
 ) -> DataFrame:
     """The rows of those `wanted` documents (`doc_id`, `n_shingles`, `copies`) that share enough shingles to link.
 
-    A row holds its `columns` and their `weights`. The first column that two linked rows have in common is among the
-    first `n_probe` of both, and among the first `n_index` of the smaller. Similar rows tend to have the same `block`.
+    A row holds its `columns` and their `weights`, and `shape` is a digest of those and its `size`. The first column
+    that two linked rows have in common is among the first `n_probe` of both, and among the first `n_index` of the
+    smaller. Similar rows tend to have the same `block`.
     """
     buckets = plan_buckets(texts, lambda batch: _shingles(batch, shingle_words)[0], bucket_size)
 
@@ -64,13 +66,15 @@ def matrix_rows(
         "bucket int, doc_ids array<bigint>, columns array<bigint>, weights array<int>",
     )
     heads = map_batches(wanted, by_row, "bucket int, wanted array<bigint>, sizes array<bigint>, copies array<bigint>")
-    return map_groups(
+    rows = map_groups(
         shared.unionByName(heads, allowMissingColumns=True),
         ["bucket"],
         partial(_assembled_rows, threshold=threshold),
         "doc_id bigint, size bigint, copies bigint, block bigint, n_probe int, n_index int, "
         "columns array<bigint>, weights array<int>",
-    ).where("n_probe > 0")
+    )
+    shape = F.unhex(F.md5(F.to_json(F.struct("size", "columns", "weights"))))
+    return rows.where("n_probe > 0").withColumn("shape", shape)
 
 
 def _shingles(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:

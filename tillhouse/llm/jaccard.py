@@ -1,8 +1,9 @@
 """An exact Jaccard self-join on word n-grams, as a blocked product of the incidence matrix with its transpose.
 
-Rows are grouped into blocks of similar documents. Two blocks are multiplied only if their sizes allow a link and
-they share one of the rare columns in which a link must begin. Large blocks are cut into tiles, each a task's worth.
-A tile hands on one row per linked document, never its pairs, so a group of near copies stays linear in rows.
+Exact copies enter the product once, and so do twins: documents, such as those from one template, whose rows are equal
+once their private n-grams are gone. The remaining rows are grouped into blocks of similar ones. Two blocks are
+multiplied only if their sizes allow a link and they share one of the rare columns in which a link must begin. Large
+blocks are cut into tiles, each a task's worth. A tile hands on one row per linked document, never its pairs.
 """
 
 from fractions import Fraction
@@ -53,10 +54,7 @@ def near_duplicate_groups(
             .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
         )
         rows = scratch.store(matrix_rows(texts, distinct.drop("digest"), shingle_words, least, task_entries))
-        tiles = _tiles(rows, _block_pairs(rows, least, scratch), task_entries, scratch)
-        multiply = partial(_tile_links, threshold=least)
-        links = map_groups(tiles, ["host", "host_slice", "guest_slice"], multiply, "a bigint, b bigint, links bigint")
-        linked = _linked_documents(scratch.store(links), scratch)
+        linked = _linked_through_twins(rows, least, task_entries, scratch)
         grouped = materialize(
             distinct.join(linked, "doc_id", "left")
             .selectExpr("digest", "coalesce(smallest, doc_id) AS smallest", "copies - 1 + coalesce(links, 0) AS links")
@@ -75,6 +73,38 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, threshold
     return join_lookup(documents, surplus, "doc_id", "left_anti")
 
 
+def _linked_through_twins(rows: DataFrame, threshold: Fraction, task_entries: int, scratch: Scratch) -> DataFrame:
+    """Like `_linked_rows`, but multiplying only one of all twins. They overlap each other by their whole row."""
+    alike = [column for column in rows.columns if column not in ("doc_id", "copies")]
+    twins = scratch.store(rows.groupBy(*alike).agg(F.min("doc_id").alias("doc_id"), F.sum("copies").alias("copies")))
+    overlap = F.aggregate("weights", F.lit(0).cast("bigint"), lambda total, weight: total + weight)
+    outcomes = scratch.store(
+        twins.withColumn("mutual", _is_similar(overlap, 2 * F.col("size"), threshold))
+        .join(_linked_rows(twins.drop("shape"), threshold, task_entries, scratch), "doc_id", "left")
+        .where("mutual OR links > 0")
+        .selectExpr("shape", "mutual", "copies AS together", "coalesce(smallest, doc_id) AS smallest", "links")
+    )
+    links = "coalesce(links, 0) + IF(mutual, together - copies, 0) AS links"
+    members = join_lookup(rows.select("doc_id", "copies", "shape"), outcomes, "shape")
+    return members.selectExpr("doc_id", "smallest", links)
+
+
+def _linked_rows(rows: DataFrame, threshold: Fraction, task_entries: int, scratch: Scratch) -> DataFrame:
+    """For each linked row: `doc_id`, its `links` to other rows' documents, and the `smallest` id of its component."""
+    tiles = _tiles(rows, _block_pairs(rows, threshold, scratch), task_entries, scratch)
+    multiply = partial(_tile_links, threshold=threshold)
+    links = map_groups(tiles, ["host", "host_slice", "guest_slice"], multiply, "a bigint, b bigint, links bigint")
+    labelled = with_component(scratch.store(links))
+    smallest = scratch.store(labelled.groupBy("component").agg(F.min("a").alias("smallest")))
+    per_row = join_lookup(labelled, smallest, "component").groupBy(F.col("a").alias("doc_id"))
+    return per_row.agg(F.min("smallest").alias("smallest"), F.sum("links").alias("links"))
+
+
+def _is_similar(overlap, summed_sizes, threshold: Fraction):
+    """Whether the overlap is `threshold` of the union or more, without rounding. Takes columns or arrays."""
+    return overlap * (threshold.numerator + threshold.denominator) >= summed_sizes * threshold.numerator
+
+
 def _block_pairs(rows: DataFrame, threshold: Fraction, scratch: Scratch) -> DataFrame:
     """The pairs of blocks that may hold a link, with their loads. The lighter block is the `guest` of the `host`."""
     blocks = rows.groupBy("block").agg(
@@ -127,8 +157,7 @@ def _tile_links(tile: pa.Table, threshold: Fraction) -> Columns:
     def sides(name: str) -> tuple[np.ndarray, np.ndarray]:
         return hosts[name].to_numpy(), guests[name].to_numpy()
 
-    above, below = threshold.numerator, threshold.denominator
-    similar = _overlaps(hosts, guests) * (above + below) >= np.add.outer(*sides("size")) * above
+    similar = _is_similar(_overlaps(hosts, guests), np.add.outer(*sides("size")), threshold)
     # Rows of the host block meet themselves, and each other twice.
     once = np.not_equal.outer(*sides("block")) | np.less.outer(*sides("doc_id"))
     host_at, guest_at = np.nonzero(similar & once)
@@ -170,11 +199,3 @@ def _smallest_reached(one: np.ndarray, other: np.ndarray, nodes: int) -> np.ndar
         while (root[root] != root).any():
             root = root[root]
     return root
-
-
-def _linked_documents(links: DataFrame, scratch: Scratch) -> DataFrame:
-    """`doc_id`, its `links` over all tiles, and the `smallest` id of its component."""
-    labelled = with_component(links)
-    smallest = scratch.store(labelled.groupBy("component").agg(F.min("a").alias("smallest")))
-    per_document = join_lookup(labelled, smallest, "component").groupBy(F.col("a").alias("doc_id"))
-    return per_document.agg(F.min("smallest").alias("smallest"), F.sum("links").alias("links"))
