@@ -23,8 +23,10 @@ PAGES = {
     "unnamed boxes": f"<div>{MENU}</div><div>{ASIDE}</div><div>{BODY}</div><div><p>{ASIDE}<p>{ASIDE}</div><p>{ASIDE}",
     "no boxes": f"<p>{ASIDE}</p>{MENU}{MENU}{BODY}{MENU}{MENU}<p>{ASIDE}</p>",
     "table layout": f"<table><tr><td>{MENU}{ASIDE}<td>{BODY}<tr><td>{ASIDE}</table>",
-    "title outside the body": f"<div><h1>Harbour</h1><div><p>{FIRST}</p>\n\n\n\n\n<p>{SECOND}</p><p>End.</p></div></div>",
-    "a box for each paragraph": f"<div>{ASIDE}</div><div><h1>Harbour</h1><div>{FIRST}</div><div>{SECOND}<br>End.</div></div>",
+    "title apart": f"<div><h1>Harbour</h1><div><p>{FIRST}</p>\n\n\n\n\n<p>{SECOND}</p><p>End.</p></div></div>",
+    "boxed lines": f"<div>{ASIDE}</div><div><h1>Harbour</h1><div>{FIRST}</div><div>{SECOND}<br>End.</div></div>",
+    "a box within": f"<div>{ASIDE}</div><div><h1>Harbour</h1><p>{FIRST}<div><p>{SECOND}</div><p>End.</div>",
+    "links within": BODY.replace(f"<p>{SECOND}", f"{MENU}{MENU}<h1>{SECOND}</h1>"),
     "advert within": BODY.replace("<p>End", f'<div class="ad-slot"><p>{ASIDE}</div><form>{ASIDE}</form><p>End'),
     "page in a form": f'<body class="sidebar"><form><div class="has-sidebar"><main>{BODY}</main>{ASIDE}</div></form>',
     "comments as articles": f'<article>{BODY}</article><section id="comments"><article>{FIRST * 9}</article></section>',
@@ -43,7 +45,7 @@ def test_only_the_article_remains(style):
 @pytest.mark.parametrize(
     "page, text",
     [
-        ("<p> caf&eacute; &amp;lt;\n <b>b</b>old&#33; <a href=x>link</a></p><ul><li>a<li>b", "café &lt; bold! link a b"),
+        ("<p> caf&eacute; &amp;lt;\n <b>b</b>old&#33; <a href=x>to</a></p><ul><li>a<li>b", "café &lt; bold! to a b"),
         (f"<nav>{MENU}</nav><div>{ASIDE}</div><article>Hi</article>", "Hi"),
         ("no markup, 1 < 2", "no markup, 1 < 2"),
         (MENU, ""),

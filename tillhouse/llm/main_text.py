@@ -17,10 +17,11 @@ from tillhouse.llm.markup import lines_of
 
 @dataclass(frozen=True)
 class LineBlocks:
-    """The lines in a window, and the share of the page's fullest window that makes a surge."""
+    """The lines in a window, the share of the fullest window that makes a surge, and the least weight of a title."""
 
     window: int = 3
     surge: float = 0.6
+    title_chars: int = 200
 
 
 def extract_main_text(pages: DataFrame, blocks: LineBlocks = LineBlocks()) -> DataFrame:
@@ -38,25 +39,33 @@ def extract_main_text(pages: DataFrame, blocks: LineBlocks = LineBlocks()) -> Da
 
 
 def main_text(html: str, blocks: LineBlocks = LineBlocks()) -> str:
-    texts, weights = _laid_out(html, blocks.window)
-    sums = np.convolve(weights, np.ones(blocks.window, np.int64), "valid")
+    texts, weights = _laid_out(html, blocks)
+    window = np.ones(blocks.window, np.int64)
+    sums = np.convolve(weights, window, "valid")
     if not sums.any():
         return ""
     surges, dives = np.flatnonzero(sums >= blocks.surge * sums.max()), np.flatnonzero(sums == 0)
-    # The foot of the first surge, so that a short title stays, and the first dive after the last surge.
-    start, stop = dives[dives < surges[0]][-1] + blocks.window, dives[dives > surges[-1]][0]
-    return " ".join(filter(None, texts[start:stop]))
+    # From the foot of the first surge, so that a short opening stays, to the first dive after the last surge.
+    start, stop = dives[dives < surges[0]][-1], dives[dives > surges[-1]][0]
+    in_dive = np.convolve(sums == 0, window) > 0
+    return " ".join(texts[line] for line in range(start, stop) if not in_dive[line])
 
 
-def _laid_out(html: str, window: int) -> tuple[list[str], list[int]]:
-    """Each line's text and weight. Empty lines stand at both ends and for each change of container.
+def _laid_out(html: str, blocks: LineBlocks) -> tuple[list[str], list[int]]:
+    """Each line's text and weight. Empty lines stand at both ends, and where the text moves to another box.
 
-    A heading stays with what follows it. Link text weighs nothing, unless the page marks it as part of its article.
+    A heading stays with what follows it, and a box within running text does not interrupt it. Link text weighs
+    nothing, unless the page marks it as part of its article.
     """
-    texts, weights, after_heading = [""] * window, [0] * window, False
-    for line in lines_of(html):
-        gap = window if line.crossed and not after_heading else 0
-        texts += [*[""] * gap, line.text]
-        weights += [*[0] * gap, len(line.text) if line.in_article else line.plain_chars]
-        after_heading = line.is_heading
-    return texts + [""] * window, weights + [0] * window
+    lines = lines_of(html)
+    last_of_flow = {line.flow: number for number, line in enumerate(lines) if line.flow}
+    texts, weights, unbroken_until = [], [], -1
+    for number, line in enumerate(lines):
+        moved = number == 0 or (line.place.box != lines[number - 1].place.box and number > unbroken_until)
+        weight = len(line.text) if line.place.article else line.plain_chars
+        if weight and line.place.block == "h1":
+            weight = max(weight, blocks.title_chars)
+        texts += [""] * (moved * blocks.window) + [line.text]
+        weights += [0] * (moved * blocks.window) + [weight]
+        unbroken_until = max(unbroken_until, last_of_flow.get(line.flow, -1), number + line.is_heading)
+    return texts + [""] * blocks.window, weights + [0] * blocks.window

@@ -1,4 +1,4 @@
-"""Stripping a page's markup, so that its lines of text remain, with a measure of how far the layout parts them.
+"""Stripping a page's markup, so that its lines of text remain, each with its place in the layout.
 
 Lines follow the page's block elements, not its source lines, so a minified page gives the same lines as a tidy one.
 """
@@ -10,13 +10,15 @@ from html.parser import HTMLParser
 
 # HTML's elements, by what they mean for the text.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = frozenset("button canvas iframe noscript object script select style svg template textarea title".split())
+_NEVER_TEXT = frozenset(
+    "aside button canvas iframe noscript object script select style svg template textarea title".split()
+)
 _FURNITURE = frozenset("aside dialog footer form header menu nav".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_CONTAINERS = frozenset("article body center div main td".split())
+_CONTAINERS = frozenset("article center div main td".split())
 _BLOCKS = _FURNITURE | _HEADINGS | _CONTAINERS | frozenset(
-    "address blockquote caption dd details dl dt fieldset figcaption figure hgroup hr html li ol p pre section "
-    "summary table tbody tfoot th thead tr ul".split()
+    "address blockquote body caption dd details dl dt fieldset figcaption figure hgroup hr html li ol p pre "
+    "section summary table tbody tfoot th thead tr ul".split()
 )
 _ENDED_BY = {"p": _BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}}
 _ENDED_BY |= dict.fromkeys(["td", "th"], {"td", "th", "tr"})
@@ -37,33 +39,39 @@ _IN_MAIN, _IN_ARTICLE = 1, 2
 
 
 @dataclass(slots=True)
-class Line:
-    """A block's text, how many of its characters are not link text, and the containers crossed since the last one."""
-
-    text: str
-    plain_chars: int
-    crossed: int
-    emphasis: int
-    is_heading: bool
-
-    @property
-    def in_article(self) -> bool:
-        return self.emphasis == _IN_ARTICLE
+class Element:
+    """An open element, with what it passes on to the text inside it.
 
-
-@dataclass(slots=True)
-class _Element:
-    """An open element, with what it passes on to the text inside it."""
+    `block` is the tag of the nearest block, and `box` numbers the container around that; 0 is the page itself.
+    """
 
     tag: str = ""
     excluded: bool = False
     furniture: bool = False
     in_link: bool = False
-    in_heading: bool = False
     emphasis: int = 0
     article: int = 0
-    depth: int = 0
-    block_depth: int = 0
+    block: str = ""
+    box: int = 0
+    inner_box: int = 0
+
+
+@dataclass(slots=True)
+class Line:
+    """A block's text, how many of its characters are not link text, and the element that it lies in."""
+
+    text: str
+    plain_chars: int
+    place: Element
+
+    @property
+    def is_heading(self) -> bool:
+        return self.place.block in _HEADINGS
+
+    @property
+    def flow(self) -> int:
+        """The same number for lines of one article, and for the paragraphs that lie directly in one box; else 0."""
+        return self.place.article or (0 if self.place.block in _CONTAINERS else self.place.box)
 
 
 def lines_of(html: str) -> list[Line]:
@@ -73,18 +81,18 @@ def lines_of(html: str) -> list[Line]:
     stripper.feed(html.replace("<![", "<!_["))
     stripper.close()
     stripper.end_line()
-    strongest = max((line.emphasis for line in stripper.lines if line.plain_chars), default=0)
-    return [line for line in stripper.lines if line.emphasis == strongest]
+    strongest = max((line.place.emphasis for line in stripper.lines if line.plain_chars), default=0)
+    return [line for line in stripper.lines if line.place.emphasis == strongest]
 
 
 class _Stripper(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self.lines: list[Line] = []
-        self._open, self._open_tags = [_Element()], Counter()
+        self._open, self._open_tags = [Element()], Counter()
         self._pieces: list[str] = []
-        self._plain_chars = self._articles = self._lowest_depth = 0
-        self._previous = self._current = _Element()
+        self._plain_chars = self._elements = 0
+        self._current = Element()
 
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
@@ -114,21 +122,15 @@ class _Stripper(HTMLParser):
 
     def end_line(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            before, here = self._previous, self._current
-            common = min(self._lowest_depth, before.block_depth, here.block_depth)
-            same_article = here.article and here.article == before.article
-            crossed = 0 if same_article else before.block_depth + here.block_depth - 2 * common
-            self.lines.append(Line(text, min(self._plain_chars, len(text)), crossed, here.emphasis, here.in_heading))
-            self._previous, self._lowest_depth = here, here.depth
+            self.lines.append(Line(text, min(self._plain_chars, len(text)), self._current))
         self._pieces, self._plain_chars = [], 0
 
     def _close_last(self) -> str:
         tag = self._open.pop().tag
         self._open_tags[tag] -= 1
-        self._lowest_depth = min(self._lowest_depth, self._open[-1].depth)
         return tag
 
-    def _element(self, tag: str, attributes: dict[str, str | None]) -> _Element:
+    def _element(self, tag: str, attributes: dict[str, str | None]) -> Element:
         parent = self._open[-1]
         words = _name_words(attributes) if attributes and tag not in ("html", "body") else frozenset()
         hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
@@ -140,17 +142,17 @@ class _Stripper(HTMLParser):
             furniture = not words.isdisjoint(_FURNITURE_WORDS)
         elif tag == "h1" and parent.emphasis:
             furniture = False
-        self._articles += is_article
-        return _Element(
+        self._elements += 1
+        return Element(
             tag=tag,
-            excluded=parent.excluded or hidden or tag in _UNSEEN or tag == "aside" or not words.isdisjoint(_OTHERS_TEXT),
+            excluded=parent.excluded or hidden or tag in _NEVER_TEXT or not words.isdisjoint(_OTHERS_TEXT),
             furniture=furniture,
             in_link=parent.in_link or (tag == "a" and "href" in attributes),
-            in_heading=parent.in_heading or tag in _HEADINGS,
             emphasis=max(parent.emphasis, is_article * _IN_ARTICLE, is_main * _IN_MAIN),
-            article=parent.article or is_article * self._articles,
-            depth=parent.depth + (tag in _CONTAINERS),
-            block_depth=parent.depth if tag in _BLOCKS else parent.block_depth,
+            article=parent.article or is_article * self._elements,
+            block=tag if tag in _BLOCKS else parent.block,
+            box=parent.inner_box if tag in _BLOCKS else parent.box,
+            inner_box=self._elements if tag in _CONTAINERS else parent.inner_box,
         )
 
 
