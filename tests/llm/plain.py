@@ -56,7 +56,8 @@ def text_counts(text: str | None) -> tuple[int, ...]:
     own = words(text)
     lines = [line for line in (text or "").split("\n") if words(line)]
     triples = Counter(windows(own, 3))
-    repeated = {start + shift for start, triple in enumerate(windows(own, 3)) if triples[triple] > 1 for shift in range(3)}
+    starts = [start for start, triple in enumerate(windows(own, 3)) if triples[triple] > 1]
+    repeated = {start + shift for start in starts for shift in range(3)}
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     return len(own), sum(map(len, own)), symbols, len(lines) - len(set(lines)), len(repeated)
 

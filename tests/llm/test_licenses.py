@@ -14,7 +14,8 @@ def test_a_licence_is_known_however_it_is_laid_out(documents):
         return "/*\r\n * Copyright (C) 2019-2024 Example Ltd.\r\n * All rights reserved.\r\n * " + "\r\n * ".join(lines)
 
     def respelt(text: str) -> str:
-        return "© Ann Example\n\n" + text.upper().replace("LICENSE", "LICENCE").replace(" AND ", " & ").replace("1. ", "- ")
+        british = text.upper().replace("LICENSE", "LICENCE")
+        return "© Ann Example\n\n" + british.replace(" AND ", " & ").replace("1. ", "- ")
 
     cases = [(name, layout(text)) for name, text in TEXTS.items() for layout in (str, commented, respelt)]
     found = summarize_licenses(documents([text for _, text in cases])).select("doc_id", "licenses", "is_license_text")
@@ -40,7 +41,8 @@ def test_notices_headers_and_near_misses(documents):
 
 
 def test_licences_of_ones_own(documents, table):
-    known = table(license=["House-2", "House-1", "Blank"], terms=["restricted"] * 3, text=["Staff only!", "STAFF ONLY", None])
+    wordings = ["Staff only!", "STAFF ONLY", None]
+    known = table(license=["House-2", "House-1", "Blank"], terms=["restricted"] * 3, text=wordings)
     found = find_licenses(documents(["Memo\nStaff only.", "...", None]), known)
     assert rows_of(found) == [(0, "House-1", "restricted", "Staff only.", "line")]
 

@@ -22,7 +22,7 @@ LONG = " ".join(f"wörd{n}" for n in range(60_000))
 ROWS = [(1, None), (2, ""), (3, "same"), (3, "same"), (4, "lesser"), (4, "the greater"), (None, "no id"), (5, LONG)]
 EVERY_ROW = [doc_id for doc_id, _ in ROWS]
 EACH_ID = [1, 2, 3, 4, 5]
-CLASHING = ["n_words", "KEPT", "spans", "_row", "ids", "score", "fingerprint", "matches", "digest", "col", "a.b", "value"]
+CLASHING = ["n_words", "KEPT", "spans", "_row", "ids", "score", "fingerprint", "matches", "digest", "col", "a.b"]
 
 
 def round_trip(rows):

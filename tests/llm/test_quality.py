@@ -50,7 +50,8 @@ def test_the_base_check_at_its_limits_and_under_rules_of_ones_own(documents):
         return " ".join([twice, *(f"s{n}" for n in range(single)), twice])
 
     texts = [text(0, 49), text(0, 50), text(30, 30), text(30, 29), text(0, 71)]
-    found = rate_quality(documents(texts), [Rule("n_words", highest=70)]).orderBy("doc_id").select("base_failed", "kept")
+    found = rate_quality(documents(texts), [Rule("n_words", highest=70)])
+    found = found.orderBy("doc_id").select("base_failed", "kept")
     assert rows_of(found) == [(True, False), (False, True), (False, True), (True, False), (False, False)]
     with pytest.raises(ValueError, match="no such measure"):
         rate_quality(documents([]), [Rule("beauty")])

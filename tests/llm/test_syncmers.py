@@ -47,6 +47,7 @@ def test_likeness_follows_the_shared_part(table, prose):
 def test_an_alignment_finds_where_a_passage_moved(documents, table, prose):
     passage = prose(100)
     texts = [" ".join(words) for words in (prose(10) + passage, prose(55) + passage + prose(20), prose(80))]
-    [(*pair, shift, start, stop, _)] = rows_of(align_pairs(table(doc_id=[0, 0, None], other_id=[1, 2, 1]), documents(texts)))
+    pairs = table(doc_id=[0, 0, None], other_id=[1, 2, 1])
+    [(*pair, shift, start, stop, _)] = rows_of(align_pairs(pairs, documents(texts)))
     assert (pair, shift) == ([0, 1], 45)
     assert 10 <= start < 16 and 104 < stop <= 110

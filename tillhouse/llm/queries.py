@@ -16,6 +16,7 @@ from tillhouse.llm.packing import cut_pieces, pack_pieces
 from tillhouse.llm.pii import DISCOVERED, FORMATS, find_personal_data
 from tillhouse.llm.quality import rate_quality
 from tillhouse.llm.substrings import remove_repeats
+from tillhouse.llm.syncmers import with_fingerprint
 from tillhouse.llm.tables import read_documents, read_labels, read_pages, texts_of
 from tillhouse.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from tillhouse.sources.files import Folder
@@ -28,7 +29,8 @@ def quality_rules(spark: SparkSession, folder: Folder) -> DataFrame:
     """Each document's counts of words, symbols and repeats, whether it is kept, and the rules that it fails."""
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     rated = rate_quality(texts_of(read_documents(spark, folder)))
-    return rated.select("doc_id", *counts, "base_failed", "kept", F.array_join("failed_rules", ",").alias("failed_rules"))
+    failed_rules = F.array_join("failed_rules", ",").alias("failed_rules")
+    return rated.select("doc_id", *counts, "base_failed", "kept", failed_rules)
 
 
 def personal_data(spark: SparkSession, folder: Folder) -> DataFrame:
@@ -73,6 +75,11 @@ def substring_dedup(spark: SparkSession, folder: Folder) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
 
 
+def document_fingerprints(spark: SparkSession, folder: Folder) -> DataFrame:
+    """Each document's fingerprint: the closed syncmers among its runs of eight words."""
+    return with_fingerprint(texts_of(read_documents(spark, folder))).drop("text")
+
+
 def best_fit_packing(spark: SparkSession, folder: Folder, tokenizer_dir: Folder | None = None) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens."""
     return packing_plan(read_documents(spark, folder), tokenizer_dir)

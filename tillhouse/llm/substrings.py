@@ -148,7 +148,8 @@ def _extended(bucket: pa.Table, size: _Lengths) -> Columns:
     doc_ids, positions = doc_ids[order], positions[order]
     lead, split = flat(bucket["leads"])[order], flat(bucket["split"])[order]
     words = Words(pc.list_flatten(bucket["contexts"]).combine_chunks())
-    codes, anchor_at, trail = _numbered(words.values), words.first[order] + lead, words.counts[order] - lead - size.anchor
+    codes = _numbered(words.values)
+    anchor_at, trail = words.first[order] + lead, words.counts[order] - lead - size.anchor
 
     def extended_by(classes: np.ndarray, shift: int) -> np.ndarray:
         # Beyond a seed's context this reads another's words, but no window that long is asked for below.

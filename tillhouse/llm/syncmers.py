@@ -40,8 +40,8 @@ def closed_syncmers(text: Column, k: int = 8, s: int = 2) -> Column:
             )
 
         def at_least_one(starts: Column) -> Column:
-            whole = F.array(anchor(F.lit(0), F.xxhash64(tokens)))
-            return F.when(F.size(starts) == 0, whole).otherwise(F.transform(starts, lambda at: anchor(at, hashed(at, k))))
+            chosen = F.transform(starts, lambda at: anchor(at, hashed(at, k)))
+            return F.when(F.size(starts) > 0, chosen).otherwise(F.array(anchor(F.lit(0), F.xxhash64(tokens))))
 
         inner_hashes = F.transform(indexes(F.size(tokens) - s + 1), lambda at: hashed(at, s))
         return let(let(inner_hashes, closed), at_least_one)

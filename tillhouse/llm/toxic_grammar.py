@@ -104,8 +104,8 @@ def _reported_speech(state: tuple[bool, bool], symbol: Symbol) -> tuple[tuple[bo
 
 @cache
 def composed_grammar() -> Transducer:
-    parts = [(False, _insult), (True, _threat), (Symbol.WORD, _target), (0, _negation), ((False, False), _reported_speech)]
-    return reduce(Transducer.then, (Transducer.build(start, list(Symbol), step) for start, step in parts))
+    starts = {_insult: False, _threat: True, _target: Symbol.WORD, _negation: 0, _reported_speech: (False, False)}
+    return reduce(Transducer.then, (Transducer.build(start, list(Symbol), step) for step, start in starts.items()))
 
 
 class ClauseScorer:
