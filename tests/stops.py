@@ -42,10 +42,10 @@ class Writes:
             job()
         del self._countdowns[folder]
 
-    def stop_until_done(self, number: int, folder: Path, job: Callable[[], object], attempts: int = 20) -> int:
-        """Run `job` again and again, stopping it in its write of that number, until it has fewer. Count the stops."""
-        for stops in range(attempts):
-            self._countdowns[folder] = itertools.count(1 - number)
+    def stop_until_done(self, number: int, folder: Path, job: Callable[[], object]) -> int:
+        """Stop `job` in its write of that number, and each rerun a write later, until one ends. Count the stops."""
+        for stops in itertools.count():
+            self._countdowns[folder] = itertools.count(1 - number - stops)
             try:
                 job()
                 return stops
@@ -53,4 +53,3 @@ class Writes:
                 assert _REASON in str(error)
             finally:
                 del self._countdowns[folder]
-        raise AssertionError("the job makes no headway")

@@ -124,7 +124,9 @@ def test_a_short_history_is_not_scaled_down(spark, tmp_path, days):
 def test_a_new_category_is_not_scaled_down(spark, tmp_path):
     sales = [sale(100, on=n) for n in range(200)] + [sale(40, on=n, product_key=2) for n in range(190, 200)]
     found = upcoming(spark, tmp_path, sales, dim_product=[{"category": "Garden"}, {"category": "Toys"}])
-    assert found == {"Garden": pytest.approx([100] * 28), "Toys": pytest.approx([40] * 28)}
+    # The launch fell in mid-week, which tilts the shared weekday pattern a little.
+    assert found == {"Garden": pytest.approx([100] * 28, rel=0.01), "Toys": pytest.approx([40] * 28, rel=0.01)}
+    assert sum(found["Toys"]) == pytest.approx(40 * 28)
 
 
 @pytest.mark.parametrize("last_day, expected", [("2024-12-31", 100), ("2025-12-31", 100), ("2025-11-30", 300)])
@@ -207,7 +209,7 @@ def test_attribution_recovers_planted_lifts_under_season_trend_and_overlap(spark
 
 def test_an_offer_without_discount_gets_no_lift_for_being_much_used(spark, tmp_path):
     window = {"start_date": day(40), "end_date": day(49)}
-    offers = [{"promo_type": "BOGO", "discount_pct": 0.5, **window}, {"promo_type": "None", "discount_pct": 0, **window}]
+    offers = [{"promo_type": kind, "discount_pct": off, **window} for kind, off in [("BOGO", 0.5), ("None", 0)]]
     sales = [sale(2000, on=n, promo_key=2 if 40 <= n < 50 else None) for n in range(100)]
     sales += [sale(500, on=n, promo_key=1) for n in range(40, 50)]
     found = tillhouse.promotion_lift_attribution(spark, write_shop(tmp_path, fact_sales=sales, dim_promotion=offers))

@@ -73,7 +73,8 @@ def test_an_update_is_repeatable_also_under_a_new_catalog(spark, shop, tmp_path)
         "month_start date,category string,segment string,sale_count bigint,appended_count bigint,"
         "net_revenue decimal(35,2),list_value decimal(31,4)"
     )
-    assert rows_of(spark.read.parquet(str(tmp_path / "out" / "sales_quarantine.parquet")).select("line")) == [("cut off",)]
+    quarantine = spark.read.parquet(str(tmp_path / "out" / "sales_quarantine.parquet"))
+    assert rows_of(quarantine.select("line")) == [("cut off",)]
     spark.sql("DROP VIEW live.v_sales_enriched")
     spark.sql("DROP TABLE live.fact_web_traffic")
     assert_updated(spark, update(), "live")
@@ -149,16 +150,19 @@ def test_neither_a_removed_message_nor_a_removed_key_comes_back(spark, faulty_sh
 
 @pytest.mark.parametrize(
     "job, source, check",
-    [(tillhouse.update_warehouse, "shop", assert_updated), (tillhouse.repair_warehouse, "faulty_shop", assert_repaired)],
+    [
+        (tillhouse.update_warehouse, "shop", assert_updated),
+        (tillhouse.repair_warehouse, "faulty_shop", assert_repaired),
+    ],
 )
 def test_a_job_that_keeps_being_stopped_ends_like_an_unbroken_one(spark, request, tmp_path, writes, job, source, check):
     tables = request.getfixturevalue(source)
 
-    def stop_every(nth_write: int) -> None:
+    def stop_from(nth_write: int) -> None:
         output, namespace = tmp_path / str(nth_write), f"{source}_{nth_write}"
         tillhouse.rebuild_warehouse(spark, tables, output, namespace)
         stops = writes.stop_until_done(nth_write, output, lambda: job(spark, tables, output))
         assert stops
         check(spark, job(spark, tables, output), namespace)
 
-    side_by_side(spark, stop_every, [3, 4, 5])
+    side_by_side(spark, stop_from, [1, 2, 4])

@@ -50,7 +50,11 @@ EXAMPLES = {
                 {"customer_id": "", "email": "no at sign"},
                 {"customer_id": "", "email": "no at sign"},
             ],
-            "fact_sales": [sale(10, customer_key=1, discount_pct=0.5), sale(4, customer_key=3), sale(1, customer_key=4)],
+            "fact_sales": [
+                sale(10, customer_key=1, discount_pct=0.5),
+                sale(4, customer_key=3),
+                sale(1, customer_key=4),
+            ],
         },
         f"customer_key bigint, group_key bigint, group_size bigint, group_revenue {GROSS}",
         [(1, 1, 3, 14), (2, 1, 3, 14), (3, 1, 3, 14), (4, 4, 1, 1), (5, 5, 1, 0)],
@@ -71,7 +75,9 @@ EXAMPLES = {
     "cohort_retention": Example(
         {
             "dim_customer": [{"segment": "SMB"}, {"segment": "SMB"}, {}],
-            "fact_sales": [sale(on=on, customer_key=key) for key, on in [(1, 0), (1, 60), (1, 61), (2, 30), (3, 31), (9, 0)]],
+            "fact_sales": [
+                sale(on=on, customer_key=key) for key, on in [(1, 0), (1, 60), (1, 61), (2, 30), (3, 31), (9, 0)]
+            ],
         },
         "segment string, cohort_month date, month_offset int, active_customers bigint, cohort_size bigint, "
         "retention_rate double",
@@ -104,10 +110,10 @@ EXAMPLES = {
         "year_num int, channel string, category string, all_years boolean, all_channels boolean, "
         f"all_categories boolean, sale_count bigint, net_revenue {NET}, unique_customers bigint",
         [
-            (year, channel, category, year is None, channel is None, is_total, sales, revenue, 1)
+            (year, channel, category, year is None, channel is None, total, sales, net, 1)
             for year in (2024, None)
             for channel in ("Online", None)
-            for category, is_total, sales, revenue in [("Garden", False, 1, 10), (None, False, 1, 5), (None, True, 2, 15)]
+            for category, total, sales, net in [("Garden", False, 1, 10), (None, False, 1, 5), (None, True, 2, 15)]
         ],
     ),
     "order_value_summary": Example(
@@ -138,7 +144,8 @@ EXAMPLES = {
         {
             "dim_customer": [{"customer_id": "A", "segment": "Enterprise"}],
             "customer_changes": [
-                change(on, customer_id="A", segment=segment) for on, segment in [(5, "Consumer"), (5, "SMB"), (None, "?")]
+                change(on, customer_id="A", segment=segment)
+                for on, segment in [(5, "Consumer"), (5, "SMB"), (None, "?")]
             ],
             "fact_sales": [sale(1, on=4, customer_key=1), sale(2, on=5, customer_key=1), sale(4, on=5)],
         },
@@ -147,7 +154,9 @@ EXAMPLES = {
     ),
     "sales_off_list_price": Example(
         {
-            "product_changes": [change(on, product_id="P1", unit_price=price) for on, price in [(2, 10), (4, 12), (6, None)]],
+            "product_changes": [
+                change(on, product_id="P1", unit_price=price) for on, price in [(2, 10), (4, 12), (6, None)]
+            ],
             "fact_sales": [sale(9, on=1), sale(10, on=3), sale(10, on=4, qty=3), sale(11, on=2), sale(9, on=6)],
         },
         "sales_id bigint, full_date date, product_id string, unit_price decimal(10,2), list_price decimal(10,2), "
@@ -177,14 +186,24 @@ EXAMPLES = {
     "promotion_usage_audit": Example(
         {
             "dim_promotion": [offer(5, None, promo_type="BOGO", discount_pct=0), offer(9, 1), offer(0, 1)],
-            "fact_sales": [sale(on=4, promo_key=1), sale(on=99, promo_key=1, discount_pct=None), sale(on=5, promo_key=2)],
+            "fact_sales": [
+                sale(on=4, promo_key=1),
+                sale(on=99, promo_key=1, discount_pct=None),
+                sale(on=5, promo_key=2),
+            ],
         },
         "promo_key bigint, promo_type string, sale_count bigint, early_count bigint, late_count bigint, "
         "mismatch_count bigint",
         [(1, "BOGO", 2, 1, 0, 1), (2, None, 1, 1, 1, 1), (3, None, 0, 0, 0, 0)],
     ),
     "unbooked_sales_audit": Example(
-        {"fact_sales": [sale(), sale(8, date_key=0, product_key=5, discount_pct=0.25), sale(store_key=2, discount_pct=None)]},
+        {
+            "fact_sales": [
+                sale(),
+                sale(8, date_key=0, product_key=5, discount_pct=0.25),
+                sale(store_key=2, discount_pct=None),
+            ],
+        },
         "sales_id bigint, date_key bigint, store_key bigint, product_key bigint, unknown_date boolean, "
         "unknown_store boolean, unknown_product boolean, revenue decimal(25,2)",
         [(2, 0, 1, 5, True, False, True, 6), (3, day_key(0), 2, 1, False, True, False, None)],
@@ -217,7 +236,14 @@ EXAMPLES = {
         [(JANUARY, 1, "Garden", 10, 30, 4, 3, 1, 0.4, 0.75, 0.1), (JANUARY, 1, None, 0, 2, 0, 0, 4, None, None, None)],
     ),
     "traffic_snapshot": Example(
-        {"fact_web_traffic": [*(visit(n, on=1) for n in range(20)), visit(50, product_key=None), visit(60), visit(store_key=9)]},
+        {
+            "fact_web_traffic": [
+                *(visit(n, on=1) for n in range(20)),
+                visit(50, product_key=None),
+                visit(60),
+                visit(store_key=9),
+            ],
+        },
         f"full_date date, store_name string, product_name string, {COUNTERS}",
         [
             (day(0), "Web", "Spade", 60, None, None, None, None),
@@ -247,7 +273,11 @@ EXAMPLES = {
     "store_sales_summary": Example(
         {
             "dim_store": [{"store_name": "Web"}, {"store_name": "Web"}, {}, {"store_name": "Shut"}],
-            "fact_sales": [sale(1, customer_key=7), sale(2, store_key=2, customer_key=7), sale(9, store_key=3, product_key=5)],
+            "fact_sales": [
+                sale(1, customer_key=7),
+                sale(2, store_key=2, customer_key=7),
+                sale(9, store_key=3, product_key=5),
+            ],
         },
         f"store_name string, total_sales {GROSS}, unique_customers bigint",
         [(None, 9, 0), ("Web", 3, 1)],
@@ -256,7 +286,10 @@ EXAMPLES = {
     "top_categories": Example(
         {
             "dim_product": [{"category": name} for name in (None, "b", "a", "c", "d")],
-            "fact_sales": [*(sale(5, product_key=key) for key in (1, 2, 3, 4, 4)), sale(99, product_key=5, discount_pct=None)],
+            "fact_sales": [
+                *(sale(5, product_key=key) for key in (1, 2, 3, 4, 4)),
+                sale(99, product_key=5, discount_pct=None),
+            ],
         },
         f"category string, total_revenue {NET}",
         [("c", 10), ("a", 5), ("b", 5)],
@@ -299,7 +332,12 @@ EXAMPLES = {
         ordered=True,
     ),
     "category_price_summary": Example(
-        {"dim_product": [*({"category": "Toys", "unit_price": price} for price in (3, -1, 0, None)), {"category": "toys"}]},
+        {
+            "dim_product": [
+                *({"category": "Toys", "unit_price": price} for price in (3, -1, 0, None)),
+                {"category": "toys"},
+            ],
+        },
         "category string, subcategory string, avg_price double, product_count bigint",
         [("Toys", None, 2 / 3, 4), ("toys", None, None, 1)],
     ),
@@ -311,7 +349,10 @@ EXAMPLES = {
     "calendar_preview": Example(
         {"dim_date": [*calendar(range(30, -1, -1)), {"date_key": 7, "full_date": day(0), "year": 1999, "quarter": 4}]},
         "date_key bigint, full_date date, year int, month int, day int, month_name string, quarter int",
-        [(7, day(0), 1999, None, None, None, 4), *((day_key(n), day(n), 2024, 1, n + 1, None, None) for n in range(24))],
+        [
+            (7, day(0), 1999, None, None, None, 4),
+            *((day_key(n), day(n), 2024, 1, n + 1, None, None) for n in range(24)),
+        ],
         ordered=True,
     ),
     "first_calendar_days": Example(
@@ -340,7 +381,8 @@ EXAMPLES = {
     ),
     "build_dim_promotion": Example(
         {"dim_promotion": [{}] * 6},
-        "promo_key bigint, promo_id string, promo_type string, discount_pct decimal(5,2), start_date date, end_date date",
+        "promo_key bigint, promo_id string, promo_type string, discount_pct decimal(5,2), start_date date, "
+        "end_date date",
         [
             (1, "PR010", "Loyalty", Decimal("0.03"), day(0), day(10)),
             (2, "PR011", "Discount", Decimal("0.10"), day(1), day(11)),

@@ -116,9 +116,9 @@ def _weeks(history: DataFrame) -> DataFrame:
 
 
 def _with_yearly_change(weeks: DataFrame) -> DataFrame:
-    """For the weeks that lay `ahead` at this time of an earlier year: their size `then`, and that of the weeks `before`.
+    """For the weeks that lay `ahead` at this time of an earlier year: their size `then`, and the level `before` them.
 
-    Where the history begins only after those, a season cannot be told from growth. Such a year counts only as far as
+    Where the history lacks that level, a season cannot be told from growth. Such a year counts only as far as
     it leads from the present level back to the usual one of the last half year.
     """
     category = Window.partitionBy("category")

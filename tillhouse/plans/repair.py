@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import GROSS_TOTAL, gross, or_zero
-from tillhouse.model import DIM_DATE, DIMENSIONS, FACT_SALES, FACT_WEB_TRAFFIC, FACTS, STAR, Table
+from tillhouse.model import DIM_DATE, DIMENSIONS, FACT_SALES, FACTS, STAR, Table
 from tillhouse.operators.joins import join_lookup
 from tillhouse.plans.feed_load import stored_sales, update_ledger
 from tillhouse.plans.rebuild import open_warehouse
@@ -20,6 +20,8 @@ from tillhouse.sources.warehouse import Source
 PLACEHOLDERS_TABLE = "placeholder_keys"
 PLACEHOLDERS_SCHEMA = f"tbl string, row_key bigint, sale_count bigint, gross_revenue {GROSS_TOTAL}"
 
+_FIGURES = ("sale_count", "gross_revenue")
+
 Tables = dict[Table, StoredTable]
 
 
@@ -43,21 +45,16 @@ def repair_warehouse(
     tables = {FACT_SALES: stored_sales(spark, folder)}
     tables |= {t: StoredTable(spark, folder, t.name, t.schema, [t.key]) for t in STAR if t is not FACT_SALES}
     update_ledger(tables[FACT_SALES])
-    sales, traffic = side_by_side(spark, lambda fact: _remove_faulty_rows(fact, tables), FACTS)
+    quarantines = side_by_side(spark, lambda fact: _remove_faulty_rows(fact, tables), FACTS)
     placeholders = _insert_placeholders(tables)
     if not _unknown_keys(tables).isEmpty():
         raise RuntimeError(f"the facts in {folder} still use unknown keys; is another job writing to them?")
 
-    def listed(removed: DataFrame, fact: Table) -> DataFrame:
-        return removed.selectExpr(f"'{fact.name}' AS tbl", f"{fact.key} AS row_key", "*")
-
-    actions = [
-        _with_sale_figures(listed(sales, FACT_SALES), FACT_SALES),
-        _with_sale_figures(listed(traffic, FACT_WEB_TRAFFIC), FACT_WEB_TRAFFIC),
-        placeholders.withColumn("action", F.lit("placeholder")),
-    ]
-    columns = ("tbl", "row_key", "action", "sale_count", "gross_revenue")
-    return reduce(DataFrame.union, (rows.select(*columns) for rows in actions))
+    actions = [placeholders.withColumn("action", F.lit("placeholder"))]
+    for fact, removed in zip(FACTS, quarantines):
+        labels = {"tbl": F.lit(fact.name), "row_key": F.col(fact.key)}
+        actions.append(_with_sale_figures(removed, fact).withColumns(labels))
+    return reduce(DataFrame.union, (rows.select("tbl", "row_key", "action", *_FIGURES) for rows in actions))
 
 
 def _remove_faulty_rows(fact: Table, tables: Tables) -> DataFrame:
@@ -104,8 +101,8 @@ def _unknown_keys(tables: Tables) -> DataFrame:
     for fact in FACTS:
         keys = ", ".join(f"'{dimension.name}', {dimension.key}" for dimension in fact.references)
         each_key = f"stack({len(fact.references)}, {keys}) AS (tbl, row_key)"
-        mentions.append(_with_sale_figures(tables[fact].read(), fact).selectExpr(each_key, "sale_count", "gross_revenue"))
-    totals = (or_zero(F.sum(figure)).alias(figure) for figure in ("sale_count", "gross_revenue"))
+        mentions.append(_with_sale_figures(tables[fact].read(), fact).selectExpr(each_key, *_FIGURES))
+    totals = (or_zero(F.sum(figure)).alias(figure) for figure in _FIGURES)
     return (
         reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), mentions)
         .where("row_key IS NOT NULL")
