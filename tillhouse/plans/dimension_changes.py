@@ -62,7 +62,7 @@ def merge_price_changes(changes: DataFrame, output_dir: Folder) -> DataFrame:
     if not news.isEmpty():
         affected = stored.join(news.select("product_id").distinct(), "product_id", "left_semi").unionByName(news)
         # The records come last: until they are stored, a rerun takes the same changes as new and repeats both steps.
-        history.upsert(versions(_daily_prices(affected), "product_id", "unit_price"), on=["product_id"])
+        history.upsert(versions(_daily_prices(affected), "product_id", "unit_price"))
         records.upsert(news)
     return history.read()
 
