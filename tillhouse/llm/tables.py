@@ -5,13 +5,16 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.operators.sizes import stored_bytes
 from tillhouse.sources.files import Folder, table_path
 from tillhouse.sources.storage import materialize
 
+_SMALL_TABLE_BYTES = 64 * 1024**2
+
 
 def read_documents(spark: SparkSession, folder: Folder) -> DataFrame:
     """The texts: `doc_id`, `text`, and any other columns."""
-    return spark.read.parquet(table_path(folder, "documents"))
+    return _spread(spark.read.parquet(table_path(folder, "documents")))
 
 
 def read_labels(spark: SparkSession, folder: Folder) -> DataFrame:
@@ -21,7 +24,7 @@ def read_labels(spark: SparkSession, folder: Folder) -> DataFrame:
 
 def read_pages(spark: SparkSession, folder: Folder) -> DataFrame:
     """Raw web pages: `page_id`, `url` and `html`."""
-    return spark.read.parquet(table_path(folder, "pages"))
+    return _spread(spark.read.parquet(table_path(folder, "pages")))
 
 
 def one_row_per_id(documents: DataFrame) -> DataFrame:
@@ -50,3 +53,10 @@ def on_texts(documents: DataFrame, operator: Callable[[DataFrame], DataFrame]) -
     names = documents.columns
     aliases = [name if name in ("doc_id", "text") else f"_passing_{at}" for at, name in enumerate(names)]
     return operator(documents.toDF(*aliases)).select(*aliases).toDF(*names)
+
+
+def _spread(table: DataFrame) -> DataFrame:
+    """Deal a small table of few files out to all cores, since a text costs far more to process than to move."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    is_cramped = stored_bytes(table) <= _SMALL_TABLE_BYTES and len(table.inputFiles()) < cores
+    return table.repartition(cores) if is_cramped else table
