@@ -14,15 +14,17 @@ STATEMENTS = {
     path.stem: path.read_text(encoding="utf-8") for path in sorted(Path(tillhouse.__file__).parent.glob("*/sql/*.sql"))
 }
 
+_KINDS = {"bigint": "int", "hugeint": "int", "integer": "int", "varchar": "string", "timestamp": "timestamp_ntz"}
 
-def ask_duckdb(folder: Path, statement: str) -> tuple[list[str], list[tuple]]:
-    """The statement's column names and rows."""
+
+def ask_duckdb(folder: Path, statement: str) -> tuple[dict[str, str], list[tuple]]:
+    """The statement's columns with their types, and its rows."""
     with duckdb.connect() as database:
         for name in TABLES:
             path = folder / f"{name}.parquet"
             database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
         result = database.sql(statement)
-        return result.columns, result.fetchall()
+        return dict(zip(result.columns, map(str, result.types))), result.fetchall()
 
 
 def rows_of(result: DataFrame) -> list[tuple]:
@@ -31,7 +33,7 @@ def rows_of(result: DataFrame) -> list[tuple]:
 
 def assert_matches_sql(result: DataFrame, folder: Path, name: str) -> None:
     columns, expected = ask_duckdb(folder, STATEMENTS[name])
-    assert result.columns == columns
+    assert list(map(_kind, result.dtypes)) == list(map(_kind, columns.items()))
     assert_same_rows(result, expected)
 
 
@@ -44,6 +46,12 @@ def assert_same_rows(found: DataFrame | Iterable[Sequence], expected: Iterable[S
     assert len(found) == len(expected)
 
 
+def _kind(column: tuple[str, str]) -> tuple[str, str]:
+    """A column's name and type, without the widths, in which the two engines differ."""
+    name, data_type = column[0], column[1].lower().partition("(")[0]
+    return name, _KINDS.get(data_type, data_type)
+
+
 def _sort_key(row: Sequence) -> tuple:
     exact = [(0, 0) if value is None else (1, 0 if isinstance(value, float) else value) for value in row]
     return exact, [value for value in row if isinstance(value, float)]

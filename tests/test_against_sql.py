@@ -53,6 +53,6 @@ def test_the_sample_gives_every_comparison_something_to_compare(sample, name):
 @pytest.mark.parametrize("name", SORTED_BY)
 def test_order(spark, messy, name):
     columns, expected = ask_duckdb(messy, STATEMENTS[name])
-    positions = [columns.index(column) for column in SORTED_BY[name]]
+    positions = [list(columns).index(column) for column in SORTED_BY[name]]
     found = rows_of(JOBS[name](spark, messy))
     assert [[row[at] for at in positions] for row in found] == [[row[at] for at in positions] for row in expected]

@@ -82,13 +82,14 @@ def _pairs_in_blocks(items: DataFrame, block_size: int) -> DataFrame:
 
 def _with_baskets_set_aside(met: DataFrame, large: DataFrame, min_baskets: int) -> DataFrame:
     """Raise each pair's count by the baskets that either item set aside and that hold both; keep the frequent pairs."""
-    lookups = (
+    stored = lookups = materialize(
         met.withColumn("unchecked", F.array_union("aside_a", "aside_b"))
         .where(F.expr("baskets + coalesce(array_size(unchecked), 0)") >= min_baskets)
         .selectExpr("item_a", "item_b", "baskets", "explode_outer(unchecked) AS basket")
+        .selectExpr("*", *(f"struct(basket, item_{side} AS item) AS member_{side}" for side in ("a", "b")))
     )
     for side in ("a", "b"):
-        members = large.selectExpr("basket", f"item AS item_{side}", f"true AS holds_{side}")
-        lookups = lookups.join(members, ["basket", f"item_{side}"], "left")
+        members = large.selectExpr(f"struct(basket, item) AS member_{side}", f"true AS holds_{side}")
+        lookups = join_lookup(lookups, members, f"member_{side}", "left", sampler(stored))
     total = F.expr("max(baskets) + count_if(holds_a AND holds_b) AS baskets")
     return lookups.groupBy("item_a", "item_b").agg(total).where(F.col("baskets") >= min_baskets)
