@@ -15,7 +15,7 @@ from tillhouse.operators.joins import join_lookup
 from tillhouse.sources.storage import materialize
 
 # A word, or one character of the East Asian scripts that are written without spaces.
-_TOKEN = r"[^\s⺀-鿿]+|[⺀-鿿]"
+_TOKEN = r"[^\s\u2e80-\u9fff]+|[\u2e80-\u9fff]"
 
 
 def closed_syncmers(text: Column, k: int = 8, s: int = 2) -> Column:
