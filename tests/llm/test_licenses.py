@@ -31,12 +31,13 @@ def test_notices_headers_and_near_misses(documents):
         "This work is not licensed under the MIT License.",
         "Licensed under the GNU General Public License, version 30",
         "Copyright 2020 Example Ltd.",
+        "©\n" * 100_000 + "\r" * 200_000,
     ]
     assert sorted(rows_of(summarize_licenses(documents(texts)))) == [
         (0, ["Apache-2.0", "GPL-2.0"], "copyleft", False),
         (1, ["CC-BY-NC-4.0", "MIT"], "restricted", False),
         (2, ["MPL-2.0"], "copyleft", False),
-        *((n, [], None, False) for n in range(3, 7)),
+        *((n, [], None, False) for n in range(3, 8)),
     ]
 
 

@@ -28,8 +28,8 @@ _SPELLINGS = {
     "whilst": "while",
 }
 
-_LINE_START = r"(?m)^[^\p{L}\p{N}\n(©]*+"
-_COPYRIGHT = r"(?:copyright:?\h*+(?:\(c\)|©|[0-9<\[])|©|\(c\)\h*+[0-9]).*+(?:\W++all rights reserved)?"
+_LINE_START = r"(?m)^[^\p{L}\p{N}\v(©]*+"
+_COPYRIGHT = r"(?:copyright:?\h*+(?:\(c\)|©|[0-9<\[])|©|\(c\)\h*+[0-9]).*+(?:\W{1,80}+all rights reserved)?"
 _LIST_NUMBER = r"\(?(?:[0-9]{1,2}|[a-z])[.)]\h"
 _VERSION_MARK = r"v(?:ersion|\.)?\s*+(?=[0-9])|\.0(?<=[0-9]\.0)(?![0-9])"
 
@@ -75,7 +75,8 @@ def summarize_licenses(documents: DataFrame, known: DataFrame | None = None) ->
     """For each `doc_id`: its sorted `licenses`, their strictest `terms` or null, and whether it `is_license_text`.
 
     The lines of a text that is a licence as a whole are not counted on their own. Rows with the same id, and all rows
-    without one, are taken together as one document.
+    without one, are taken together as one document. A null or empty text has no licences, a long one is searched
+    whole, other columns are ignored, and an empty table gives no rows.
     """
     found = find_licenses(documents, known).unionByName(documents.select("doc_id"), allowMissingColumns=True)
     strictness = F.array_position(F.lit(list(TERMS)), F.col("terms")).alias("strictness")
