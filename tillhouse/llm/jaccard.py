@@ -39,8 +39,9 @@ def near_duplicate_groups(
     smallest id that links lead to, and `n_links` counts the directly linked documents, exact copies included.
 
     A text that is null or has no words has an empty set and links with nothing. Rows without an id are left out, and
-    rows with the same id count once. Shingles are compared by 64-bit hashes. `task_entries` is the number of matrix
-    entries that a task holds at a time, and changes no result.
+    rows with the same id count once. Long texts count whole, other columns are ignored, and an empty table gives no
+    rows. Shingles are compared by 64-bit hashes. `task_entries` is the number of matrix entries that a task holds at
+    a time, and changes no result.
     """
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("the threshold must be above 0 and at most 1, and a shingle needs a word")

@@ -29,7 +29,7 @@ def extract_main_text(pages: DataFrame, blocks: LineBlocks = LineBlocks()) -> Da
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader comments are left out. The
     text is empty for a null or empty page, and for one with nothing else. Broken markup is read as far as it goes.
-    Every row is returned.
+    Long pages are read whole. Every row is returned, also a repeated one, and an existing column `text` is replaced.
     """
 
     def extract(batch: pa.RecordBatch) -> Columns:

@@ -47,7 +47,7 @@ def cut_pieces(documents: DataFrame, vocabulary: str | os.PathLike, tokens: int
 
     Returns `doc_id`, `piece` (from 0), `start` (the document's ids before it), `length` and `ids`. Only a document's
     first piece can be shorter than `tokens`. A null or empty text is one piece, the `end_id`. Rows without an id are
-    left out, and rows with the same id count once.
+    left out, and rows with the same id count once. Other columns are ignored, and an empty table gives no rows.
     """
     encoded = encode_texts(texts_of(one_row_per_id(documents.select("doc_id", "text"))), vocabulary)
     width = ID_TYPE.itemsize

@@ -60,7 +60,8 @@ def find_personal_data(documents: DataFrame, seeds: Collection[str] = (), trust:
 
     The `FORMATS` come first, in their order, and then the identifiers that patterns discovered or that `seeds` lists,
     wherever in the corpus they occur. Each kind is in order of position, and kinds may overlap. A null or empty text
-    has no spans. Every row is returned; copies add no support to a pattern, since instances count once.
+    has no spans, and a long one is searched whole. Every row is returned, also a repeated one or one without an id;
+    copies add no support to a pattern, since instances count once. An existing column `spans` is replaced.
     """
     keyed = documents.withColumn("_row", F.unhex(F.md5(F.concat_ws(":", "doc_id", text_or_empty()))))
     with Scratch() as scratch:

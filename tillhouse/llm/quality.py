@@ -74,7 +74,8 @@ def rate_quality(
 
     A text fails the base check, whatever the rules, with under 50 words or with over half of them in runs of three
     that it holds twice. It is kept if it passes that and every rule. Only lines with a word count as lines, and a
-    ratio of nothing is 0, so a null or empty text has all counts at 0 and is not kept. Every row is returned.
+    ratio of nothing is 0, so a null or empty text has all counts at 0 and is not kept. Long texts are counted whole.
+    Every row is returned, also a repeated one or one without an id, and columns with the added names are replaced.
     """
     if unknown := [rule.measure for rule in rules if rule.measure not in (*COUNTS, *RATIOS)]:
         raise ValueError(f"no such measure: {', '.join(unknown)}")

@@ -70,13 +70,14 @@ def remove_repeats(
 ) -> DataFrame:
     """Cut from `text` every run of `min_words` words that also begins earlier, and add what was found.
 
-    Earlier is in a document with a smaller id, or further ahead in the same one; all runs are judged on the input.
+    Earlier is in a document with a smaller id, or nearer the start of the same one; all runs are judged on the input.
     `n_words` and `n_removed` count words, and `repeats` holds the maximal removed stretches as word positions, with
     `stop` exclusive. A removed word takes the white space after it along, and the rest of the text stays as it was.
 
     Null, empty and short texts stay unchanged; a text that is all repeats stays as a row without words. Rows without
-    an id are left out, and rows with the same id count once. `anchor_words` and `task_seeds`, the number of seeds
-    that a task holds at a time, change only the cost.
+    an id are left out, and rows with the same id count once. Long texts count whole, columns with the added names
+    are replaced, and an empty table gives no rows. `anchor_words` and `task_seeds`, the number of seeds that a task
+    holds at a time, change only the cost.
     """
     if not 1 <= anchor_words <= min_words:
         raise ValueError("an anchor needs at least one word, and at most `min_words`")

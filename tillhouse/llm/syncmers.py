@@ -67,7 +67,10 @@ def likeness(one: Column, other: Column) -> Column:
 def with_fingerprint(
     documents: DataFrame, of: str = "text", name: str = "fingerprint", k: int = 8, s: int = 2
 ) -> DataFrame:
-    """Add the `fingerprint` of the column `of` as `name`. Every row is returned; null counts as an empty text."""
+    """Add the `fingerprint` of the column `of` as `name`, in place of any column of that name.
+
+    Null counts as an empty text, and a fingerprint grows with its text. Every row is returned, also a repeated one.
+    """
     return with_fields(documents, F.struct(fingerprint(text_or_empty(of), k, s)), [name])
 
 

@@ -39,7 +39,8 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel = ToxicityModel(),
     """Add the matched `clauses`, their total weight (`evidence`) and weight per 100 words (`density`), and a verdict.
 
     `score` lies between 0 and 1 and depends on the text alone; `predicted` is 1 from `threshold` on. A null or empty
-    text scores like any text without a match. Every row is returned.
+    text scores like any text without a match, and a long one is read whole. Every row is returned, also a repeated
+    one or one without an id, and columns with the added names are replaced.
     """
 
     def match(batch: pa.RecordBatch) -> Columns:
