@@ -76,8 +76,13 @@ def daily_revenue(wh: Warehouse, sales: DataFrame | None = None) -> DataFrame:
 
 
 def net_per_product(wh: Warehouse) -> DataFrame:
-    """For each product, its booked `revenue` after discount and the number of sales that have one, `priced_sales`."""
-    totals = (F.sum(net()).alias("revenue"), F.count("discount_pct").alias("priced_sales"))
+    """Each product's booked `revenue` after discount, `quantity`, and the `discount_sum` of its `priced_sales`."""
+    totals = (
+        F.sum(net()).alias("revenue"),
+        F.sum("qty").alias("quantity"),
+        F.sum("discount_pct").alias("discount_sum"),
+        F.count("discount_pct").alias("priced_sales"),
+    )
     return per_product(with_date_and_store(wh.sales, wh), wh, *totals)
 
 

@@ -65,7 +65,8 @@ def run_analysis_suite(
     # Several analyses start from each of these totals. Spark puts the cached result in place of the same subplan, and
     # computes again any part that is lost with an executor.
     wh = Warehouse(spark, source)
-    shared = [totals(wh).persist() for totals in (daily_revenue, net_per_product, gross_per_customer)]
+    common = (daily_revenue, net_per_product, gross_per_customer, promotions.figures_per_promo_type)
+    shared = [totals(wh).persist() for totals in common]
     try:
         return spark.tvf.inline(F.array(*side_by_side(spark, publish, reports)))
     finally:

@@ -35,7 +35,7 @@ def customers_per_segment(spark: SparkSession, source: Source) -> DataFrame:
 def customers_never_purchased(spark: SparkSession, source: Source) -> DataFrame:
     """The customers without any sale."""
     wh = Warehouse(spark, source)
-    buyers = wh.sales.select("customer_key").distinct()
+    buyers = gross_per_customer(wh)
     return wh.customers.join(buyers, "customer_key", "left_anti").select("first_name", "last_name", "email")
 
 

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import (
@@ -31,12 +31,12 @@ def active_promotions(spark: SparkSession, source: Source, as_of: date | None =
 
 def best_promo_type_by_avg_revenue(spark: SparkSession, source: Source, n: int = 1) -> DataFrame:
     """The `n` promotion types with the highest average revenue per sale, after discount and unrounded."""
-    return _leading_types(Warehouse(spark, source), "avg_revenue", mean_of(unrounded_net()), n)
+    return _leading_types(Warehouse(spark, source), "avg_revenue", n)
 
 
 def top_promo_type_by_discount(spark: SparkSession, source: Source, n: int = 1) -> DataFrame:
     """The `n` promotion types that gave away the most money."""
-    return _leading_types(Warehouse(spark, source), "total_discount", F.sum(discount_amount()), n)
+    return _leading_types(Warehouse(spark, source), "total_discount", n)
 
 
 def promotion_efficiency(spark: SparkSession, source: Source) -> DataFrame:
@@ -107,13 +107,19 @@ def revenue_per_day_and_promotion(wh: Warehouse) -> DataFrame:
     return booked_sales(wh).groupBy("full_date", "promo_key").agg(or_zero(F.sum(net())).alias("revenue"))
 
 
+def figures_per_promo_type(wh: Warehouse) -> DataFrame:
+    """Each promotion type's `avg_revenue` per sale and `total_discount`."""
+    figures = (mean_of(unrounded_net()).alias("avg_revenue"), F.sum(discount_amount()).alias("total_discount"))
+    return _promoted_sales(wh).groupBy("promo_type").agg(*figures)
+
+
 def _promoted_sales(wh: Warehouse) -> DataFrame:
     return join_lookup(wh.sales, wh.promotions.select("promo_key", "promo_type"), "promo_key")
 
 
-def _leading_types(wh: Warehouse, name: str, measure: Column, n: int) -> DataFrame:
-    per_type = _promoted_sales(wh).groupBy("promo_type").agg(measure.alias(name))
-    return per_type.orderBy(F.desc_nulls_last(name), F.asc_nulls_last("promo_type")).limit(n)
+def _leading_types(wh: Warehouse, measure: str, n: int) -> DataFrame:
+    per_type = figures_per_promo_type(wh).select("promo_type", measure)
+    return per_type.orderBy(F.desc_nulls_last(measure), F.asc_nulls_last("promo_type")).limit(n)
 
 
 def _revenue_around(windows: DataFrame, revenue: DataFrame, baseline_days: int) -> DataFrame:

@@ -6,33 +6,17 @@ from pyspark.sql import functions as F
 from tillhouse.functions.measures import NET_TOTAL, gross, mean, net
 from tillhouse.functions.text import full_name
 from tillhouse.operators.joins import join_lookup
-from tillhouse.operators.star import (
-    booked_sales,
-    net_per_product,
-    per_product,
-    with_date_and_store,
-    with_product,
-    with_store,
-)
+from tillhouse.operators.star import booked_sales, net_per_product, with_product, with_store
 from tillhouse.operators.subtotals import cube_with_distinct
 from tillhouse.sources.warehouse import Source, Warehouse
 
 
 def sales_kpis(spark: SparkSession, source: Source) -> DataFrame:
     """One row for all booked sales: revenue after discount, quantity, and the average discount per sale."""
-    wh = Warehouse(spark, source)
-    totals = per_product(
-        with_date_and_store(wh.sales, wh),
-        wh,
-        F.sum(net()).alias("revenue"),
-        F.sum("qty").alias("quantity"),
-        F.sum("discount_pct").alias("discount_sum"),
-        F.count("discount_pct").alias("discount_count"),
-    )
-    return totals.agg(
+    return net_per_product(Warehouse(spark, source)).agg(
         F.sum("revenue").cast(NET_TOTAL).alias("total_revenue"),
         F.sum("quantity").cast("decimal(20,2)").alias("total_quantity"),
-        mean(F.sum("discount_sum"), F.sum("discount_count")).alias("avg_discount"),
+        mean(F.sum("discount_sum"), F.sum("priced_sales")).alias("avg_discount"),
     )
 
 
