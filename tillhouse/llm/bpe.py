@@ -16,12 +16,13 @@ from functools import cache, cached_property
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from tillhouse.llm.arrays import as_binaries, as_lists, bytes_of, is_ascii_space, look_up, offsets_of, run_starts
+from tillhouse.llm.arrays import as_binaries, as_lists, bytes_of, is_ascii_space, offsets_of, run_starts
 from tillhouse.llm.batches import with_computed
 from tillhouse.llm.expressions import text_or_empty
 
@@ -30,6 +31,7 @@ ID_TYPE = np.dtype("<u4")
 _NO_MERGE = np.iinfo(np.int32).max
 _REMEMBERED_RUNS = 400_000
 _LONGEST_REMEMBERED_RUN = 32
+_PLAIN_WORD = re.compile(" [a-zß-öø-ÿ]+")
 
 
 def tokenizer_file(name: str, folder: str | os.PathLike | None = None) -> Path:
@@ -61,15 +63,14 @@ class Merges:
     def __init__(self, model: dict):
         vocabulary, suffix = model["vocab"], model.get("end_of_word_suffix") or ""
         letters = _byte_letters()
-        self._byte_of = np.zeros(max(map(ord, letters)) + 1, np.int64)
+        self._byte_of = np.arange(max(map(ord, letters)) + 1)
         self._byte_of[list(map(ord, letters))] = range(256)
         self._inner_id = np.array([vocabulary[letter] for letter in letters])
         self._final_id = np.array([vocabulary[letter + suffix] for letter in letters])
 
         rules = [rule.split(" ") if isinstance(rule, str) else rule for rule in model["merges"]]
         pairs = np.array([vocabulary[left] << 32 | vocabulary[right] for left, right in rules], np.int64)
-        self._ranks = np.argsort(pairs)
-        self._pairs = pairs[self._ranks]
+        self._pairs = pd.Index(pairs)
         self._merged_id = np.array([vocabulary[left + right] for left, right in rules], np.int64)
         made_at = np.full(max(vocabulary.values()) + 1, -1)
         made_at[self._merged_id] = np.arange(len(rules))
@@ -81,7 +82,7 @@ class Merges:
         self.joinable[data[:-1][~ends[:-1]], data[1:][~ends[:-1]]] = True
 
     def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all `words`, which are spelt in byte letters, and the offsets of the words among them."""
+        """The ids of all `words`, spelt in byte letters or as Latin-1, and the offsets of the words among them."""
         data, ends = self._bytes(words)
         cut_after = ends | ~self.joinable[data, np.roll(data, -1)]
         ids = np.where(ends, self._final_id[data], self._inner_id[data])
@@ -96,7 +97,8 @@ class Merges:
             starts = run_starts(fragment[active])
             counts = np.diff(starts, append=len(active))
             at = np.flatnonzero(stale[:-1])
-            ranks[at] = look_up(ids[active[at]] << 32 | ids[active[at + 1]], self._pairs, self._ranks, _NO_MERGE)
+            rule = self._pairs.get_indexer(ids[active[at]] << 32 | ids[active[at + 1]])
+            ranks[at] = np.where(rule < 0, _NO_MERGE, rule)
             ranks[starts + counts - 1] = _NO_MERGE
             best = np.repeat(np.minimum.reduceat(ranks, starts), counts)
             goes_on = best != _NO_MERGE
@@ -129,6 +131,10 @@ class Codec:
         front = Tokenizer.from_str(json.dumps(without_model))
         self._normalize = front.normalizer.normalize_str if front.normalizer else str
         self._split = front.pre_tokenizer.pre_tokenize_str
+        # Most runs are a space and a word in lower case. If the splitter leaves those whole, it need not see them.
+        probe = " " + "".join(chr(code) for code in range(256) if _PLAIN_WORD.fullmatch(f" {chr(code)}"))
+        spelt = "".join(map(_byte_letters().__getitem__, probe.encode()))
+        self._plain_start = {(spelt,): 0, (spelt[1:],): 1}.get(tuple(self._words_by_library(probe)))
         self._remembered: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> pa.Array:
@@ -182,11 +188,17 @@ class Codec:
     def _encoded_plainly(self, runs: list[str]) -> list[bytes]:
         words, word_offsets = [], [0]
         for run in runs:
-            words += [word for word, _ in self._split(self._normalize(run))]
+            if self._plain_start is not None and _PLAIN_WORD.fullmatch(run):
+                words.append(run[self._plain_start :].encode().decode("latin-1"))
+            else:
+                words += self._words_by_library(run)
             word_offsets.append(len(words))
         ids, offsets = self.merges.encode(words)
         return as_binaries(ids, offsets[word_offsets]).to_numpy(False).tolist()
 
+    def _words_by_library(self, run: str) -> list[str]:
+        return [word for word, _ in self._split(self._normalize(run))]
+
 
 @cache
 def _codec(definition: bytes) -> Codec:
@@ -206,17 +218,23 @@ def _read_definition(vocabulary: str | os.PathLike) -> bytes:
         or last_step.get("type") != "ByteLevel"
         or last_step["add_prefix_space"]
         or (settings["decoder"] or last_step)["type"] != "ByteLevel"
-        or any(any(map(token.get, flags)) or re.search(r"\s", token["content"]) for token in settings["added_tokens"])
+        or any(token.get(flag) for token in settings["added_tokens"] for flag in flags)
+        or any(re.search(r"[\s.,]", token["content"]) for token in settings["added_tokens"])
     ):
         raise ValueError(f"{vocabulary} is not a plain byte-level BPE vocabulary")
     return definition
 
 
 def _run_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The ends of texts, and where ASCII white space follows anything but white space. No word reaches across."""
+    """Places that no word reaches across, between which lie the runs that are encoded once each.
+
+    They are the ends of texts, ASCII white space after anything but white space, and a stop or comma after a letter.
+    """
     space = is_ascii_space(data)
     at = np.flatnonzero(space[2:] & ~space[1:-1]) + 2
     is_cut = np.zeros(len(data) + 1, bool)
+    is_letter, is_stop = (data >= ord("a")) & (data <= ord("z")), (data == ord(".")) | (data == ord(","))
+    is_cut[1:-1] = is_letter[:-1] & is_stop[1:]
     is_cut[offsets] = is_cut[at[~_space_endings()[data[at - 2], data[at - 1]]]] = True
     return np.flatnonzero(is_cut)
 
