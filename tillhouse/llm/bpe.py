@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from tillhouse.llm.arrays import as_binaries, as_lists, bytes_of, is_ascii_space, offsets_of, run_starts
-from tillhouse.llm.batches import with_computed
+from tillhouse.llm.batches import Columns, with_computed
 from tillhouse.llm.expressions import text_or_empty
 
 ID_TYPE = np.dtype("<u4")
@@ -57,6 +57,17 @@ def decode_ids(encoded: DataFrame, vocabulary: str | os.PathLike) -> DataFrame:
     )
 
 
+def encode_and_decode(documents: DataFrame, vocabulary: str | os.PathLike) -> DataFrame:
+    """`encode_texts` and then `decode_ids`, which shows what a vocabulary loses, in one worker instead of two."""
+    definition = _read_definition(vocabulary)
+
+    def both(batch: pa.RecordBatch) -> Columns:
+        ids = _codec(definition).encode(batch[0])
+        return {"ids": ids, "decoded": _codec(definition).decode(ids)}
+
+    return with_computed(documents, [text_or_empty().alias("text")], both, "ids binary, decoded string")
+
+
 class Merges:
     """A vocabulary's merge rules, and the pairs of bytes that some token holds side by side."""
 

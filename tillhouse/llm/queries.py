@@ -7,7 +7,7 @@ corpus, the report holds digests of it.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm.bpe import ID_TYPE, decode_ids, encode_texts, tokenizer_file
+from tillhouse.llm.bpe import ID_TYPE, encode_and_decode, tokenizer_file
 from tillhouse.llm.expressions import text_or_empty, words_of
 from tillhouse.llm.jaccard import near_duplicate_groups
 from tillhouse.llm.licenses import summarize_licenses
@@ -54,8 +54,7 @@ def personal_data(spark: SparkSession, folder: Folder) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, folder: Folder, tokenizer_dir: Folder | None = None) -> DataFrame:
     """Each document's number of tokens, and the SHA-256 of its ids and of the text that they decode to."""
     vocabulary = tokenizer_file(WORD_VOCABULARY, tokenizer_dir)
-    encoded = encode_texts(texts_of(read_documents(spark, folder)), vocabulary)
-    return decode_ids(encoded, vocabulary).select(
+    return encode_and_decode(texts_of(read_documents(spark, folder)), vocabulary).select(
         "doc_id",
         (F.length("ids") / ID_TYPE.itemsize).cast("bigint").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
