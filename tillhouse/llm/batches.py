@@ -16,6 +16,7 @@ from tillhouse.llm.arrays import run_starts
 from tillhouse.llm.expressions import with_fields
 
 BATCH_BYTES = 2 * 1024**2
+TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Mapping[str, pa.Array | np.ndarray | Sequence]
 """The values of a batch's columns by name."""
@@ -55,7 +56,13 @@ def with_computed(
 
 
 def _prepare(spark: SparkSession, schema: str) -> tuple[StructType, pa.Schema]:
-    """Parse `schema`, and let workers import this package from where it lies here, should it not be installed."""
+    """Parse `schema`, and make the session fit for sending texts to Python.
+
+    Unless the session says otherwise, transfers are kept small: the JVM and the worker each hold several copies of
+    one outside the heap. And workers may import this package from where it lies here, should it not be installed.
+    """
+    if spark.conf.get(TRANSFER_BYTES, None) is None:
+        spark.conf.set(TRANSFER_BYTES, str(BATCH_BYTES))
     environment, home = spark.sparkContext.environment, str(Path(__file__).resolve().parents[2])
     known = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
     environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys([*known, home]))
@@ -73,6 +80,8 @@ def _small(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         starts = run_starts((np.cumsum(sizes) - sizes) // BATCH_BYTES)
         for start, stop in zip(starts, [*starts[1:], batch.num_rows]):
             yield batch.slice(start, stop - start)
+    # The worker lives on after its task.
+    pa.default_memory_pool().release_unused()
 
 
 def _as_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:

@@ -29,8 +29,7 @@ from tillhouse.llm.expressions import text_or_empty
 ID_TYPE = np.dtype("<u4")
 
 _NO_MERGE = np.iinfo(np.int32).max
-_REMEMBERED_RUNS = 400_000
-_LONGEST_REMEMBERED_RUN = 32
+_REMEMBERED_BYTES = 8 * 1024**2
 _PLAIN_WORD = re.compile(" [a-zß-öø-ÿ]+")
 
 
@@ -146,14 +145,13 @@ class Codec:
         probe = " " + "".join(chr(code) for code in range(256) if _PLAIN_WORD.fullmatch(f" {chr(code)}"))
         spelt = "".join(map(_byte_letters().__getitem__, probe.encode()))
         self._plain_start = {(spelt,): 0, (spelt[1:],): 1}.get(tuple(self._words_by_library(probe)))
-        self._remembered: dict[bytes, bytes] = {}
+        self._known_runs = self._known_ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> pa.Array:
         data, offsets = bytes_of(texts)
         cuts = _run_cuts(data, offsets)
         runs = as_binaries(data, cuts).dictionary_encode()
-        distinct = pa.array(self._recalled(runs.dictionary.to_numpy(False).tolist()), pa.large_binary())
-        ids, run_offsets = bytes_of(distinct.take(runs.indices))
+        ids, run_offsets = bytes_of(self._recalled(runs.dictionary).take(runs.indices))
         return as_binaries(ids, run_offsets[np.searchsorted(cuts, offsets)])
 
     def decode(self, encoded: pa.Array) -> pa.Array | list[str]:
@@ -177,16 +175,18 @@ class Codec:
             spelt[number] = bytes(map(byte_of.get, token)) if in_letters else token.encode()
         return pa.array(map(spelt.get, range(max(spelt) + 2)), pa.binary())
 
-    def _recalled(self, runs: list[bytes]) -> list[bytes]:
-        """The ids of distinct runs. The first short ones that a worker meets, the frequent among them, are kept."""
-        ids = list(map(self._remembered.get, runs))
-        new = [at for at, known in enumerate(ids) if known is None]
-        has_room = len(self._remembered) < _REMEMBERED_RUNS
-        for at, encoded in zip(new, self._encoded([runs[at].decode(errors="replace") for at in new])):
-            ids[at] = encoded
-            if has_room and len(runs[at]) <= _LONGEST_REMEMBERED_RUN:
-                self._remembered[runs[at]] = encoded
-        return ids
+    def _recalled(self, runs: pa.Array) -> pa.Array:
+        """The ids of distinct runs. The first ones that a worker meets, the frequent among them, are kept."""
+        met_again = pc.index_in(self._known_runs, runs)
+        place = np.full(len(runs), -1)
+        place[met_again.drop_null().to_numpy()] = np.flatnonzero(met_again.is_valid())
+        new = runs.filter(place < 0)
+        place[place < 0] = len(self._known_ids) + np.arange(len(new))
+        encoded = self._encoded([run.decode(errors="replace") for run in new.to_numpy(False)])
+        ids = pa.concat_arrays([self._known_ids, pa.array(encoded, pa.large_binary())])
+        if self._known_runs.nbytes + new.nbytes <= _REMEMBERED_BYTES:
+            self._known_runs, self._known_ids = pa.concat_arrays([self._known_runs, new]), ids
+        return ids.take(place)
 
     def _encoded(self, runs: list[str]) -> list[bytes]:
         if not any(map(self._special.search, runs)):
