@@ -7,6 +7,7 @@ import pytest
 
 from tests.compare import rows_of
 from tests.llm import plain
+from tillhouse.llm import jaccard
 from tillhouse.llm.jaccard import near_duplicate_groups
 from tillhouse.llm.queries import ngram_jaccard_join
 from tillhouse.operators.joins import BROADCAST_BYTES
@@ -44,6 +45,26 @@ def test_tiny_tasks_split_hot_columns_and_blocks_without_changing_the_result(doc
     assert sorted(rows_of(found)) == plain.jaccard_groups(tangled)
 
 
+def test_a_crowd_of_near_copies_is_counted_exactly_without_multiplying_it_with_itself(documents, prose, monkeypatch):
+    rng, original, tiled_rows = random.Random(2), prose(200), []
+
+    def edited(edits: int) -> str:
+        places = rng.sample(range(len(original)), edits)
+        return " ".join("edit" if at in places else word for at, word in enumerate(original))
+
+    def counting(tiles, *arguments, map_groups=jaccard.map_groups):
+        tiled_rows.append(tiles.count())
+        return map_groups(tiles, *arguments)
+
+    monkeypatch.setattr(jaccard, "map_groups", counting)
+    crowd = [edited(2) for _ in range(400)]
+    texts = dict(enumerate(crowd + crowd[:20] + [edited(edits) for edits in (3, 3, 4, 4, 5, 9)]))
+    found = near_duplicate_groups(documents(texts), task_entries=10_000)
+    assert sorted(rows_of(found)) == plain.jaccard_groups(texts)
+    # Multiplied with itself, the crowd would send each of its rows to about forty tiles.
+    assert sum(tiled_rows) < 3 * len(texts)
+
+
 def test_other_shingles_and_thresholds(documents, tangled):
     found = near_duplicate_groups(documents(tangled), shingle_words=2, threshold=0.93)
     assert sorted(rows_of(found)) == plain.jaccard_groups(tangled, 2, Fraction(93, 100))

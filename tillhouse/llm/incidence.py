@@ -26,6 +26,11 @@ _SIGNATURE_BITS = 56
 _LOWEST_HOT_LEVEL = 64
 
 
+def is_similar(overlap, summed_sizes, threshold: Fraction):
+    """Whether the overlap is `threshold` of the union or more, without rounding. Takes columns or arrays."""
+    return overlap * (threshold.numerator + threshold.denominator) >= summed_sizes * threshold.numerator
+
+
 def shingle_sets(texts: DataFrame, shingle_words: int) -> DataFrame:
     """Each document's `n_shingles` and a 128-bit `digest` of its set, which is null for an empty one."""
 

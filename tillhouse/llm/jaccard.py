@@ -3,7 +3,8 @@
 Exact copies enter the product once, and so do twins: documents, such as those from one template, whose rows are equal
 once their private n-grams are gone. The remaining rows are grouped into blocks of similar ones. Two blocks are
 multiplied only if their sizes allow a link and they share one of the rare columns in which a link must begin. Large
-blocks are cut into tiles, each a task's worth. A tile hands on one row per linked document, never its pairs.
+blocks are cut into tiles, each a task's worth, after the rows that must all link with each other have been set apart as
+a clique, which is not multiplied with itself. A tile hands on one row per linked document, never its pairs.
 """
 
 from fractions import Fraction
@@ -17,8 +18,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import flat, lengths, look_up, owners
 from tillhouse.llm.batches import Columns, map_groups
+from tillhouse.llm.cliques import clique_members
 from tillhouse.llm.expressions import indexes
-from tillhouse.llm.incidence import matrix_rows, shingle_sets
+from tillhouse.llm.incidence import is_similar, matrix_rows, shingle_sets
 from tillhouse.llm.tables import one_row_per_id, texts_of
 from tillhouse.operators.components import with_component
 from tillhouse.operators.joins import join_lookup
@@ -80,7 +82,7 @@ def _linked_through_twins(rows: DataFrame, threshold: Fraction, task_entries: in
     twins = scratch.store(rows.groupBy(*alike).agg(F.min("doc_id").alias("doc_id"), F.sum("copies").alias("copies")))
     overlap = F.aggregate("weights", F.lit(0).cast("bigint"), lambda total, weight: total + weight)
     outcomes = scratch.store(
-        twins.withColumn("mutual", _is_similar(overlap, 2 * F.col("size"), threshold))
+        twins.withColumn("mutual", is_similar(overlap, 2 * F.col("size"), threshold))
         .join(_linked_rows(twins.drop("shape"), threshold, task_entries, scratch), "doc_id", "left")
         .where("mutual OR links > 0")
         .selectExpr("shape", "mutual", "copies AS together", "coalesce(smallest, doc_id) AS smallest", "links")
@@ -92,18 +94,31 @@ def _linked_through_twins(rows: DataFrame, threshold: Fraction, task_entries: in
 
 def _linked_rows(rows: DataFrame, threshold: Fraction, task_entries: int, scratch: Scratch) -> DataFrame:
     """For each linked row: `doc_id`, its `links` to other rows' documents, and the `smallest` id of its component."""
-    tiles = _tiles(rows, _block_pairs(rows, threshold, scratch), task_entries, scratch)
-    multiply = partial(_tile_links, threshold=threshold)
-    links = map_groups(tiles, ["host", "host_slice", "guest_slice"], multiply, "a bigint, b bigint, links bigint")
-    labelled = with_component(scratch.store(links))
+    labelled = with_component(scratch.store(_links(rows, threshold, task_entries, scratch)))
     smallest = scratch.store(labelled.groupBy("component").agg(F.min("a").alias("smallest")))
     per_row = join_lookup(labelled, smallest, "component").groupBy(F.col("a").alias("doc_id"))
     return per_row.agg(F.min("smallest").alias("smallest"), F.sum("links").alias("links"))
 
 
-def _is_similar(overlap, summed_sizes, threshold: Fraction):
-    """Whether the overlap is `threshold` of the union or more, without rounding. Takes columns or arrays."""
-    return overlap * (threshold.numerator + threshold.denominator) >= summed_sizes * threshold.numerator
+def _links(rows: DataFrame, threshold: Fraction, task_entries: int, scratch: Scratch) -> DataFrame:
+    """For each row `a`, from its clique and from each tile: a number of `links`, and an id `b` that they lead to."""
+
+    def multiplied(blocked: DataFrame, block_pairs: DataFrame) -> DataFrame:
+        tiles, multiply = _tiles(blocked, block_pairs, task_entries, scratch), partial(_tile_links, threshold=threshold)
+        return map_groups(tiles, ["host", "host_slice", "guest_slice"], multiply, "a bigint, b bigint, links bigint")
+
+    pairs = scratch.store(_block_pairs(rows, threshold, scratch))
+    crowded = pairs.where(F.col("host_load") > task_entries)
+    if crowded.isEmpty():
+        return multiplied(rows, pairs)
+    members = clique_members(rows, crowded, threshold, scratch)
+    regrouped = scratch.store(
+        rows.join(members, "doc_id", "left").withColumn("block", F.coalesce("clique", "block")).select(*rows.columns)
+    )
+    settled = members.selectExpr("clique AS host", "clique AS guest").distinct()
+    open_pairs = scratch.store(_block_pairs(regrouped, threshold, scratch).join(settled, ["host", "guest"], "anti"))
+    within_cliques = members.selectExpr("doc_id AS a", "smallest AS b", "links")
+    return multiplied(regrouped, open_pairs).unionByName(within_cliques)
 
 
 def _block_pairs(rows: DataFrame, threshold: Fraction, scratch: Scratch) -> DataFrame:
@@ -125,7 +140,8 @@ def _block_pairs(rows: DataFrame, threshold: Fraction, scratch: Scratch) -> Data
         .where("(guest.load, guest.block) < (host.load, host.block) OR guest.block = host.block AND host.rows > 1")
         .where("host.indexed OR guest.indexed")
         .where(f"host.most * {below} >= guest.least * {above} AND guest.most * {below} >= host.least * {above}")
-        .selectExpr("host.block AS host", "guest.block AS guest", "host.load AS host_load", "guest.load AS guest_load")
+        .select("host.block", "host.load", "host.rows", "guest.block", "guest.load")
+        .toDF("host", "host_load", "host_rows", "guest", "guest_load")
         .distinct()
     )
 
@@ -158,7 +174,7 @@ def _tile_links(tile: pa.Table, threshold: Fraction) -> Columns:
     def sides(name: str) -> tuple[np.ndarray, np.ndarray]:
         return hosts[name].to_numpy(), guests[name].to_numpy()
 
-    similar = _is_similar(_overlaps(hosts, guests), np.add.outer(*sides("size")), threshold)
+    similar = is_similar(_overlaps(hosts, guests), np.add.outer(*sides("size")), threshold)
     # Rows of the host block meet themselves, and each other twice.
     once = np.not_equal.outer(*sides("block")) | np.less.outer(*sides("doc_id"))
     host_at, guest_at = np.nonzero(similar & once)
