@@ -33,6 +33,8 @@ PAGES = {
     "teasers as articles": f"<div><article><p>{ASIDE}</article></div><article>{BODY}</article>",
     "header in the article": "<article>" + BODY.replace("<h1>", "<header><h1>").replace("</h1>", "</h1></header>"),
     "unseen text": f'<title>T</title><script>"</p><p>{ASIDE}"</script><!-- <p>{ASIDE} --><p hidden>{ASIDE}</p>{BODY}',
+    "unnamed thread": f"<div>{BODY}</div><div><h3>2 Comments</h3><div><p>{FIRST * 9}</div><div><p>{FIRST}</div></div>",
+    "thread in the article": f"<article>{BODY}<h2>Kommentare (1)</h2><div><b>Bo</b><p>{FIRST * 9}</div></article>",
     "broken markup": f"</div></b><![bogus]><div><b><i>{BODY}</b><span",
 }
 
@@ -42,6 +44,30 @@ def test_only_the_article_remains(style):
     assert main_text(PAGES[style]) == ARTICLE
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div><p>{other}</div><div>{title}{body}</div><div><div><p>{other}</div><div><p>{other}</div></div>",
+        "<main><div><div>{title}</div><div>{body}</div></div><div><p>{other}</div></main>",
+        "<table><tr><td><p>{other}<td>{title}{body}<tr><td><p>{other}</table>",
+    ],
+)
+def test_longer_text_in_unnamed_boxes_does_not_outweigh_the_titled_article(layout):
+    page = layout.format(title="<h1>Harbour</h1>", body=f"<p>{FIRST}<p>{SECOND}<p>{FIRST}<p>End.", other=ASIDE * 40)
+    assert main_text(page) == f"Harbour {FIRST} {SECOND} {FIRST} End."
+
+
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div><h1>Code</h1><p>{0}<h2>Comments</h2><p>{1}</div>",
+        "<article><div><h1>Code</h1><p>{0}<h4>Comments</h4></div><div><p>{1}</div></article>",
+    ],
+)
+def test_a_heading_about_comments_need_not_open_a_thread(layout):
+    assert main_text(layout.format(FIRST, SECOND)) == f"Code {FIRST} Comments {SECOND}"
+
+
 @pytest.mark.parametrize(
     "page, text",
     [

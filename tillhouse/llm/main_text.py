@@ -4,6 +4,7 @@ With the markup stripped, an article is a stretch of full lines between stretche
 summed over a sliding window of lines. The article begins where that sum surges, and ends where it dives to nothing.
 """
 
+import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,16 +13,27 @@ from pyspark.sql import DataFrame
 
 from tillhouse.llm.batches import Columns, with_computed
 from tillhouse.llm.expressions import text_or_empty
-from tillhouse.llm.markup import lines_of
+from tillhouse.llm.markup import Line, lines_of
+
+# What the heading of a thread of comments says, in English, German, French and Spanish.
+_THREAD_HEADING = re.compile(
+    r"(?:[0-9]+ )?(?:reader |user )?(?:comments?|responses?|replies|kommentare?|commentaires?|comentarios?)"
+    r"(?: \([0-9]+\))?:?",
+    re.IGNORECASE,
+)
 
 
 @dataclass(frozen=True)
 class LineBlocks:
-    """The lines in a window, the share of the fullest window that makes a surge, and the least weight of a title."""
+    """The lines in a window, the share of the fullest window that makes a surge, and the least weight of a title.
+
+    A paragraph of `paragraph_chars` or more counts as running text, unlike a byline or a date.
+    """
 
     window: int = 3
     surge: float = 0.6
     title_chars: int = 200
+    paragraph_chars: int = 80
 
 
 def extract_main_text(pages: DataFrame, blocks: LineBlocks = LineBlocks()) -> DataFrame:
@@ -39,7 +51,7 @@ def extract_main_text(pages: DataFrame, blocks: LineBlocks = LineBlocks()) -> Da
 
 
 def main_text(html: str, blocks: LineBlocks = LineBlocks()) -> str:
-    texts, weights = _laid_out(html, blocks)
+    texts, weights = _laid_out(_before_thread(_around_title(lines_of(html), blocks)), blocks)
     window = np.ones(blocks.window, np.int64)
     sums = np.convolve(weights, window, "valid")
     if not sums.any():
@@ -51,13 +63,45 @@ def main_text(html: str, blocks: LineBlocks = LineBlocks()) -> str:
     return " ".join(texts[line] for line in range(start, stop) if not in_dive[line])
 
 
-def _laid_out(html: str, blocks: LineBlocks) -> tuple[list[str], list[int]]:
+def _around_title(lines: list[Line], blocks: LineBlocks) -> list[Line]:
+    """The lines of the smallest element that holds the page's only title and a window of paragraphs after it.
+
+    Long comments and sidebars in boxes without a telling name would otherwise surge higher than the article. A page
+    that marks its article, or has no such title, keeps all its lines.
+    """
+    titles = [at for at, line in enumerate(lines) if line.place.block == "h1" and line.plain_chars]
+    if len(titles) != 1 or lines[titles[0]].place.article:
+        return lines
+    [title] = titles
+    after = range(title + 1, len(lines))
+    full = [at for at in after if lines[at].place.block == "p" and lines[at].plain_chars >= blocks.paragraph_chars]
+    if len(full) < blocks.window:
+        return lines
+    depth = min(line.shared_depth for line in lines[title + 1 : full[blocks.window - 1] + 1])
+    start = next((at for at in range(title, 0, -1) if lines[at].shared_depth < depth), 0)
+    return lines[start : next((at for at in after if lines[at].shared_depth < depth), None)]
+
+
+def _before_thread(lines: list[Line]) -> list[Line]:
+    """The lines before a heading such as "3 comments" that has entries in boxes of their own below it.
+
+    A count of comments that stands above the article's title, or directly below it, opens no thread.
+    """
+    title = max((at for at, line in enumerate(lines) if line.place.block == "h1"), default=-1)
+    for at in range(title + 2, len(lines) - 1):
+        heading, entry = lines[at : at + 2]
+        boxed_below = entry.place.inner_box > heading.place.inner_box and entry.shared_depth >= heading.shared_depth
+        if heading.is_heading and boxed_below and _THREAD_HEADING.fullmatch(heading.text):
+            return lines[:at]
+    return lines
+
+
+def _laid_out(lines: list[Line], blocks: LineBlocks) -> tuple[list[str], list[int]]:
     """Each line's text and weight. Empty lines stand at both ends, and where the text moves to another box.
 
     A heading stays with what follows it, and a box within running text does not interrupt it. Link text weighs
     nothing, unless the page marks it as part of its article.
     """
-    lines = lines_of(html)
     last_of_flow = {line.flow: number for number, line in enumerate(lines) if line.flow}
     texts, weights, unbroken_until = [], [], -1
     for number, line in enumerate(lines):

@@ -58,11 +58,15 @@ class Element:
 
 @dataclass(slots=True)
 class Line:
-    """A block's text, how many of its characters are not link text, and the element that it lies in."""
+    """A block's text, how many of its characters are not link text, and the element that it lies in.
+
+    `shared_depth` is the number of elements that hold both this line and the one before it.
+    """
 
     text: str
     plain_chars: int
     place: Element
+    shared_depth: int
 
     @property
     def is_heading(self) -> bool:
@@ -91,7 +95,8 @@ class _Stripper(HTMLParser):
         self.lines: list[Line] = []
         self._open, self._open_tags = [Element()], Counter()
         self._pieces: list[str] = []
-        self._plain_chars = self._elements = 0
+        self._plain_chars = self._elements = self._least_depth = 0
+        self._shared_depth: int | None = None
         self._current = Element()
 
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
@@ -117,17 +122,20 @@ class _Stripper(HTMLParser):
             return
         self._pieces.append(data)
         if size := len(data.strip()):
-            self._current = element
+            if self._shared_depth is None:
+                self._shared_depth = self._least_depth
+            self._current, self._least_depth = element, len(self._open)
             self._plain_chars += 0 if element.in_link else size
 
     def end_line(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            self.lines.append(Line(text, min(self._plain_chars, len(text)), self._current))
-        self._pieces, self._plain_chars = [], 0
+            self.lines.append(Line(text, min(self._plain_chars, len(text)), self._current, self._shared_depth))
+        self._pieces, self._plain_chars, self._shared_depth = [], 0, None
 
     def _close_last(self) -> str:
         tag = self._open.pop().tag
         self._open_tags[tag] -= 1
+        self._least_depth = min(self._least_depth, len(self._open))
         return tag
 
     def _element(self, tag: str, attributes: dict[str, str | None]) -> Element:
