@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows, rows_of
 from tests.tables import day
 from tillhouse.operators.components import with_component
-from tillhouse.operators.groups import with_group_totals
+from tillhouse.operators.groups import possible_repeats, with_group_totals
 from tillhouse.operators.history import daily_records, value_in_force, versions, with_timeline
 from tillhouse.operators.joins import BROADCAST_BYTES, fits_broadcast, join_lookup, where_known
 from tillhouse.operators.pairs import basket_items, frequent_pairs
@@ -184,3 +184,13 @@ def test_the_value_in_force_is_that_of_the_latest_earlier_change(table, configur
     history = versions(daily_records(log, "id", ["value"]), "id", "value")
     found = with_timeline(table("id day", events), history, "id", "value").select("id", "day", value_in_force("day"))
     assert_same_rows(found, [(*event, in_force(*event)) for event in events])
+
+
+@pytest.mark.parametrize("limit, most_passing", [(2**26, 204), (1000, 600), (0, 5102)])
+def test_no_repeat_is_missed_however_few_marks_fit_a_broadcast(table, configure, limit, most_passing):
+    configure({BROADCAST_BYTES: str(limit)})
+    repeats = [(n, "a") for n in range(100)] * 2 + [(None, None)] * 2
+    rows = table("id name", repeats + [(n, "a") for n in range(100, 5000)])
+    passed = Counter(rows_of(possible_repeats(rows, ["id", "name"])))
+    assert passed >= Counter(repeats)
+    assert passed.total() <= most_passing

@@ -5,8 +5,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import join_null_safe
+from tillhouse.operators.joins import broadcast_limit, join_null_safe, where_known
 from tillhouse.operators.slicing import fingerprint, hot_keys, plan_slices
+from tillhouse.sources.storage import Scratch, materialize
+
+# A broadcast mask holds 64 marks in a row of about 32 bytes.
+_MARKS_PER_BYTE = 2
+_USEFUL_SHARE = 0.25
 
 
 def with_group_totals(
@@ -31,3 +36,19 @@ def with_group_totals(
     hot_rows = rows.where(is_hot)
     hot_totals = F.broadcast(hot_rows.groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items())))
     return rows.where(~is_hot).withColumns(windowed).unionByName(join_null_safe(hot_rows, hot_totals, keys))
+
+
+def possible_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows that agree with another in `keys`, and some that do not, found without shuffling the rows.
+
+    Only a hash of the keys is counted. Each repeated hash sets one of a fixed number of marks, which always fit a
+    broadcast, and the rows whose mark is set pass. Where so many are set that this would spare little, all rows pass.
+    """
+    places = max(1, _MARKS_PER_BYTE * broadcast_limit(rows.sparkSession))
+    repeated = rows.groupBy(fingerprint(keys).alias("hash")).count().where("count > 1")
+    with Scratch() as scratch:
+        marks = scratch.store(repeated.select(F.pmod("hash", F.lit(places)).alias("_mark")).distinct())
+        if marks.count() > _USEFUL_SHARE * places:
+            return rows
+        marked = rows.withColumn("_mark", F.pmod(fingerprint(keys), F.lit(places)))
+        return materialize(where_known(marked, marks, "_mark").select(*rows.columns))

@@ -29,7 +29,7 @@ def fits_broadcast(table: DataFrame, pieces: int = 1) -> bool:
 
     A table whose files alone are larger is not read to find out.
     """
-    limit = _broadcast_limit(table.sparkSession) * pieces
+    limit = broadcast_limit(table.sparkSession) * pieces
     return stored_bytes(table) <= limit and memory_bytes(table) <= limit
 
 
@@ -49,7 +49,7 @@ def where_known(rows: DataFrame, table: DataFrame, key: str, sample: Sampler | N
     keys = table.select(key)
     if not fits_broadcast(keys):
         masks = keys.groupBy(run_of(key).alias("_run")).agg(mask_of(key).alias("_mask"))
-        if masks.count() * MASK_BYTES <= _broadcast_limit(table.sparkSession):
+        if masks.count() * MASK_BYTES <= broadcast_limit(table.sparkSession):
             return rows.join(F.broadcast(masks), (run_of(key) == F.col("_run")) & is_in_mask(key, "_mask"), "left_semi")
     return join_lookup(rows, keys, key, sample=sample)
 
@@ -86,7 +86,8 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def _broadcast_limit(spark: SparkSession) -> int:
+def broadcast_limit(spark: SparkSession) -> int:
+    """The bytes of memory that a broadcast table may take."""
     return int(spark.conf.get(BROADCAST_BYTES, str(_DEFAULT_BROADCAST_BYTES)))
 
 

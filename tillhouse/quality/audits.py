@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import gross, net, or_zero
 from tillhouse.model import DIM_DATE, DIM_PRODUCT, DIM_STORE, FACT_SALES
-from tillhouse.operators.groups import with_group_totals
+from tillhouse.operators.groups import possible_repeats, with_group_totals
 from tillhouse.operators.joins import join_lookup, sampler
 from tillhouse.operators.star import with_date
 from tillhouse.sources.warehouse import Source, Warehouse, scan_table
@@ -24,7 +24,8 @@ def later_copies(sales: DataFrame) -> DataFrame:
     """The whole rows that `repeated_sales_audit` lists, with `original_sales_id` and the number of `copies`."""
     content = [column for column in FACT_SALES.columns if column != FACT_SALES.key]
     totals = {"original_sales_id": F.min("sales_id"), "copies": F.count("*")}
-    return with_group_totals(sales.where("order_id IS NOT NULL"), content, totals).where("sales_id > original_sales_id")
+    suspects = possible_repeats(sales.where("order_id IS NOT NULL"), content)
+    return with_group_totals(suspects, content, totals).where("sales_id > original_sales_id")
 
 
 def promotion_usage_audit(spark: SparkSession, source: Source) -> DataFrame:
