@@ -255,6 +255,17 @@ def test_the_ingest_looks_for_repeats_only_in_the_days_of_its_batch(spark, tmp_p
     assert sorted(rows_of(hours)) == [(datetime(2025, 1, 1), 1, 0, 10), (datetime(2025, 1, 2), 2, 0, 20)]
 
 
+def test_the_ingest_merges_the_small_files_of_a_day(spark, tmp_path):
+    message = {"sent_at": datetime(2025, 1, 1), "line": "20250101||1|1|||2|5"}
+    shop, output = write_shop(tmp_path / "shop", sales_feed=[message]), tmp_path / "out"
+    for _ in range(2):
+        deliver(shop, "sales_feed", [message])
+    hours = tillhouse.stream_sales_ingest(spark, shop, output, Pace(files_per_batch=1), most_files=2)
+    assert rows_of(hours) == [(datetime(2025, 1, 1), 3, 0, 30)]
+    [file] = output.glob("feed_sales.parquet/*/*.parquet")
+    assert pq.read_metadata(file).num_rows == 3
+
+
 def test_the_suite_publishes_thirty_whole_results_even_after_a_stop(spark, messy, tmp_path, writes):
     writes.stop_in(5, tmp_path, lambda: tillhouse.run_analysis_suite_on_demo_day(spark, messy, tmp_path))
     listed = dict(rows_of(tillhouse.run_analysis_suite_on_demo_day(spark, messy, tmp_path)))

@@ -80,6 +80,19 @@ def test_a_table_partitioned_by_an_unknown_column_is_not_taken_over(reopen, numb
         reopen()
 
 
+@pytest.mark.parametrize("stopped_write", [1, 2])
+def test_merging_small_files_survives_a_stop_and_spares_tidy_parts(reopen, numbers, tmp_path, writes, stopped_write):
+    reopen().create(numbers(range(2), 0))
+    for key in (4, 8):
+        reopen().append_new(numbers(range(key, key + 1), 0))
+    tidy = set(tmp_path.glob("t.parquet/part=1/*.parquet"))
+    writes.stop_in(stopped_write, tmp_path, lambda: reopen().merge_small_files([0, 1, 2], most_files=2))
+    reopen().merge_small_files([0, 1, 2], most_files=2)
+    assert sorted(rows_of(reopen().read())) == [(0, 0), (1, 0), (4, 0), (8, 0)]
+    assert len(list(tmp_path.glob("t.parquet/part=0/*.parquet"))) == 1
+    assert set(tmp_path.glob("t.parquet/part=1/*.parquet")) == tidy
+
+
 def test_a_half_created_table_does_not_exist(reopen, numbers, tmp_path, writes):
     writes.stop_in(1, tmp_path, lambda: reopen().create(numbers(range(8), 0)))
     assert not reopen().exists()

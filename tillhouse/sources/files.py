@@ -32,6 +32,14 @@ class SharedPath:
         """Whether the folder has an entry whose name matches the glob `pattern`."""
         return bool(self._files.globStatus(self._path.suffix(f"/{pattern}")))
 
+    def extent(self, child: str) -> tuple[int, int]:
+        """The number of files under the folder's entry `child`, and their bytes."""
+        path = self._path.suffix(f"/{child}")
+        if not self._files.exists(path):
+            return 0, 0
+        summary = self._files.getContentSummary(path)
+        return summary.getFileCount(), summary.getLength()
+
     def is_folder(self) -> bool:
         return self._files.isDirectory(self._path)
 

@@ -18,6 +18,8 @@ from tillhouse.sources.journal import Journal
 Parts = Sequence[int] | None
 """Some of a table's partitions, or None for all."""
 
+_SMALL_FILE_BYTES = 4 * 1024**2
+
 
 def hash_buckets(spark: SparkSession, column: str) -> str:
     """A partitioning into buckets of `column`, one for each core of the cluster."""
@@ -144,6 +146,16 @@ class StoredTable:
                 self._scan().drop(self._part).write.parquet(f"{self.path}/{self._part}={emptied}", mode="overwrite")
             self._write(rows, "overwrite", "dynamic")
 
+    def merge_small_files(self, parts: Sequence[int], most_files: int) -> None:
+        """Rewrite those of `parts` that lie in more than `most_files` files of under 4 MB on average.
+
+        So each file that an append adds costs at most 4 MB of rewriting, however large its partition has grown.
+        """
+        extents = {part: self._root.extent(f"{self._part}={part}") for part in parts}
+        scattered = [p for p, (files, size) in extents.items() if files > max(most_files, size / _SMALL_FILE_BYTES)]
+        if scattered:
+            self.rewrite(self.read(scattered), scattered)
+
     def parts_of(self, rows: DataFrame) -> Parts:
         if not self.partitioning:
             return None

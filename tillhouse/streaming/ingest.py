@@ -21,12 +21,13 @@ HOURLY_SCHEMA = (
 
 
 def stream_sales_ingest(
-    spark: SparkSession, source: Folder, output_dir: Folder | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, source: Folder, output_dir: Folder | None = None, pace: Pace = CATCH_UP, most_files: int = 64
 ) -> DataFrame:
     """Sort the feed into `feed_sales` and `feed_quarantine`, each message once, and return the hourly load figures.
 
     A repeated delivery has the same `sent_at` as the first, so it is looked for only in that day's partition of
-    the two tables. That finds it however late it comes, without keeping every message id in stream state.
+    the two tables. That finds it however late it comes, without keeping every message id in stream state. A day
+    that has gathered more than `most_files` small files is merged into few.
     """
     folder = output_folder(spark, output_dir)
     sales = StoredTable(spark, folder, "feed_sales", ACCEPTED_SCHEMA, ["message_id"], by_day("sent_at"))
@@ -34,16 +35,17 @@ def stream_sales_ingest(
     hourly = StoredTable(spark, folder, "feed_hourly_load", HOURLY_SCHEMA, ["hour_start"], by_month("hour_start"))
 
     def store(messages: DataFrame, batch_id: int) -> None:
-        accepted = _first_deliveries(sales, accepted_sales(messages), batch_id)
-        refused = _first_deliveries(quarantine, refused_messages(messages), batch_id)
+        accepted = _first_deliveries(sales, accepted_sales(messages), batch_id, most_files)
+        refused = _first_deliveries(quarantine, refused_messages(messages), batch_id, most_files)
         accumulate(hourly, _load_figures(accepted, refused), batch_id, *sums("accepted", "rejected", "gross_revenue"))
 
     return run_stream(read_stream(spark, source, SALES_FEED, pace), hourly, store, pace)
 
 
-def _first_deliveries(table: StoredTable, messages: DataFrame, batch_id: int) -> DataFrame:
+def _first_deliveries(table: StoredTable, messages: DataFrame, batch_id: int, most_files: int) -> DataFrame:
     """Store the messages not seen before, and return all that this batch has stored, in any attempt at it."""
     parts = table.append_new(messages.withColumn("batch_id", F.lit(batch_id)))
+    table.merge_small_files(parts or [], most_files)
     return table.read(parts).where(F.col("batch_id") == batch_id)
 
 
