@@ -35,6 +35,14 @@ PAGES = {
     "unseen text": f'<title>T</title><script>"</p><p>{ASIDE}"</script><!-- <p>{ASIDE} --><p hidden>{ASIDE}</p>{BODY}',
     "unnamed thread": f"<div>{BODY}</div><div><h3>2 Comments</h3><div><p>{FIRST * 9}</div><div><p>{FIRST}</div></div>",
     "thread in the article": f"<article>{BODY}<h2>Kommentare (1)</h2><div><b>Bo</b><p>{FIRST * 9}</div></article>",
+    "plain page in a form": f'<form><div>{MENU}</div><div>{BODY}</div><div class="footer"><p>{FIRST}</div></form>',
+    "wrapper named after a sidebar": f'<div id="content-sidebar-wrap"><div>{BODY}</div><div id="sidebar"><p>{FIRST}',
+    "wrapper named after a state": f'<div class="page menu-closed"><div>{BODY}</div></div><footer>{ASIDE}</footer>',
+    "article open for comments": f'<article class="comments-open">{BODY}<div class="comments"><p>{FIRST * 9}</div>',
+    "header of a post": "<div>" + BODY.replace("<h1>", '<div class="post-header"><h1>').replace("</h1>", "</h1></div>"),
+    "teaser in a sidebar": f'<div>{BODY}</div><div class="sidebar"><article><p>{ASIDE * 9}</article></div>',
+    "teaser in a footer": f"<main>{BODY}</main><footer><article><h2>More</h2><p>{ASIDE}</article></footer>",
+    "comment in microdata": f'<article>{BODY}<div itemprop="comment"><p>{FIRST}</div></article>',
     "broken markup": f"</div></b><![bogus]><div><b><i>{BODY}</b><span",
 }
 
@@ -68,12 +76,34 @@ def test_a_heading_about_comments_need_not_open_a_thread(layout):
     assert main_text(layout.format(FIRST, SECOND)) == f"Code {FIRST} Comments {SECOND}"
 
 
+@pytest.mark.parametrize(
+    "part, text",
+    [
+        ('<h2 id="side-effects">Side effects</h2>', "Side effects "),
+        ('<h2><span id="Related_work">Related work</span></h2>', "Related work "),
+        ('<h2 class="section-header">Piers</h2>', "Piers "),
+        (f"<header><div><h2>Piers</h2></div><p>{ASIDE}</header>", "Piers "),
+        ('<pre><code>x = 1 <span class="token comment"># metres</span></code></pre>', "x = 1 # metres "),
+        ('<table><tr class="header"><th>Pier<tr><td>North</table>', "Pier North "),
+        ('<h2 id="comments">Have your say</h2>', ""),
+        ('<div class="newsletter"><header><h2>Sign up</h2></header></div>', ""),
+        ("<header><nav><h2>Sections</h2></nav></header>", ""),
+    ],
+)
+def test_parts_of_an_article_that_are_named_like_furniture(part, text):
+    page = f"<article><h1>Harbour</h1><p>{FIRST}</p>{part}<p>{SECOND}</article>"
+    assert main_text(page) == f"Harbour {FIRST} {text}{SECOND}"
+
+
 @pytest.mark.parametrize(
     "page, text",
     [
         ("<p> caf&eacute; &amp;lt;\n <b>b</b>old&#33; <a href=x>to</a></p><ul><li>a<li>b", "café &lt; bold! to a b"),
         (f"<nav>{MENU}</nav><div>{ASIDE}</div><article>Hi</article>", "Hi"),
         ("no markup, 1 < 2", "no markup, 1 < 2"),
+        (f'<div class="cookie-notice"><h1>Cookies</h1><p>{FIRST}</div><footer><h1>About</h1><p>{FIRST}</footer>', ""),
+        (f'<div class="sidebar"><h1>About</h1><p>{FIRST}</div><article>Hi</article>', "Hi"),
+        (f"<main><h1>Site</h1><form><article><p>{FIRST}</article></form></main>", FIRST),
         (MENU, ""),
         ("", ""),
     ],

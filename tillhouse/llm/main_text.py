@@ -51,7 +51,8 @@ def extract_main_text(pages: DataFrame, blocks: LineBlocks = LineBlocks()) -> Da
 
 
 def main_text(html: str, blocks: LineBlocks = LineBlocks()) -> str:
-    texts, weights = _laid_out(_before_thread(_around_title(lines_of(html), blocks)), blocks)
+    lines = lines_of(html, blocks.paragraph_chars)
+    texts, weights = _laid_out(_before_thread(_around_title(lines, blocks)), blocks)
     window = np.ones(blocks.window, np.int64)
     sums = np.convolve(weights, window, "valid")
     if not sums.any():
@@ -69,7 +70,7 @@ def _around_title(lines: list[Line], blocks: LineBlocks) -> list[Line]:
     Long comments and sidebars in boxes without a telling name would otherwise surge higher than the article. A page
     that marks its article, or has no such title, keeps all its lines.
     """
-    titles = [at for at, line in enumerate(lines) if line.place.block == "h1" and line.plain_chars]
+    titles = [at for at, line in enumerate(lines) if line.is_title]
     if len(titles) != 1 or lines[titles[0]].place.article:
         return lines
     [title] = titles

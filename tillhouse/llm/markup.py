@@ -5,6 +5,7 @@ Lines follow the page's block elements, not its source lines, so a minified page
 
 import re
 from collections import Counter
+from collections.abc import Collection
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -15,6 +16,8 @@ _NEVER_TEXT = frozenset(
 )
 _FURNITURE = frozenset("aside dialog footer form header menu nav".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_CODE = frozenset("code pre".split())
+_TABLE_HEADS = frozenset("th thead tr".split())
 _CONTAINERS = frozenset("article center div main td".split())
 _BLOCKS = _FURNITURE | _HEADINGS | _CONTAINERS | frozenset(
     "address blockquote body caption dd details dl dt fieldset figcaption figure hgroup hr html li ol p pre "
@@ -32,6 +35,11 @@ _FURNITURE_WORDS = frozenset(
     "sponsor sponsored subscribe toolbar topbar widget".split()
 )
 _LAYOUT_WORDS = frozenset("and category has no tag with without".split())
+_MARKS = _OTHERS_TEXT | _FURNITURE_WORDS
+
+# Words that say whose header a box is, and parts of a page after which the wrapper of all of it may be named.
+_ARTICLE_WORDS = frozenset("article entry post story".split())
+_WRAPPER_WORDS = frozenset("comments footer header menu nav navbar navigation side sidebar".split())
 
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -43,11 +51,16 @@ class Element:
     """An open element, with what it passes on to the text inside it.
 
     `block` is the tag of the nearest block, and `box` numbers the container around that; 0 is the page itself.
+    `enclosed` marks an article that lies within furniture, and `in_header` the header of an article.
     """
 
     tag: str = ""
+    number: int = 0
     excluded: bool = False
     furniture: bool = False
+    enclosed: bool = False
+    in_header: bool = False
+    in_code: bool = False
     in_link: bool = False
     emphasis: int = 0
     article: int = 0
@@ -72,33 +85,61 @@ class Line:
     def is_heading(self) -> bool:
         return self.place.block in _HEADINGS
 
+    @property
+    def is_title(self) -> bool:
+        return self.place.block == "h1" and self.plain_chars > 0
+
     @property
     def flow(self) -> int:
         """The same number for lines of one article, and for the paragraphs that lie directly in one box; else 0."""
         return self.place.article or (0 if self.place.block in _CONTAINERS else self.place.box)
 
 
-def lines_of(html: str) -> list[Line]:
-    """The lines outside scripts, forms, menus, comments and the like; only the marked ones if a page marks its text."""
-    stripper = _Stripper()
-    # Browsers read an unknown marked section as a comment, where the parser may raise an error.
-    stripper.feed(html.replace("<![", "<!_["))
-    stripper.close()
-    stripper.end_line()
-    strongest = max((line.place.emphasis for line in stripper.lines if line.plain_chars), default=0)
-    return [line for line in stripper.lines if line.place.emphasis == strongest]
+def lines_of(html: str, paragraph_chars: int) -> list[Line]:
+    """The lines outside scripts, forms, menus, comments and the like; only the marked ones if a page marks its text.
+
+    If that leaves no running text, of `paragraph_chars` a line, the page is read again: a form or a box such as
+    "content-sidebar-wrap" that holds a title and running text is then taken for a wrapper of the whole page.
+    """
+
+    def has_body(lines: list[Line]) -> bool:
+        body = (line for line in lines if not line.is_heading)
+        return any(line.plain_chars >= (1 if line.place.article else paragraph_chars) for line in body)
+
+    first = _Stripper(paragraph_chars)
+    lines = first.read(html)
+    if first.around_lost_text and not has_body(lines):
+        lines = _Stripper(paragraph_chars, wrappers=first.around_lost_text).read(html)
+    # Untitled articles in a sidebar or footer are teasers, where the page has a titled text of its own.
+    free = [line for line in lines if not line.place.enclosed]
+    if {line.place.enclosed for line in lines if line.is_title} == {False} and has_body(free):
+        lines = free
+    strongest = max((line.place.emphasis for line in lines if line.plain_chars), default=0)
+    return [line for line in lines if line.place.emphasis == strongest]
 
 
 class _Stripper(HTMLParser):
-    def __init__(self) -> None:
+    """Reads one page. `around_lost_text` numbers the elements that hold a title and a dropped paragraph after it."""
+
+    def __init__(self, paragraph_chars: int, wrappers: Collection[int] = ()) -> None:
         super().__init__()
         self.lines: list[Line] = []
+        self.around_lost_text: set[int] = set()
+        self._paragraph_chars, self._wrappers = paragraph_chars, wrappers
+        self._title_depth = self._lost_chars = 0
         self._open, self._open_tags = [Element()], Counter()
         self._pieces: list[str] = []
         self._plain_chars = self._elements = self._least_depth = 0
         self._shared_depth: int | None = None
         self._current = Element()
 
+    def read(self, html: str) -> list[Line]:
+        # Browsers read an unknown marked section as a comment, where the parser may raise an error.
+        self.feed(html.replace("<![", "<!_["))
+        self.close()
+        self.end_line()
+        return self.lines
+
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
             self.end_line()
@@ -118,7 +159,11 @@ class _Stripper(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         element = self._open[-1]
+        if element.block == "h1":
+            self._title_depth = len(self._open)
         if element.excluded or element.furniture:
+            if self._title_depth and element.block == "p" and not element.in_link:
+                self._note_lost(data)
             return
         self._pieces.append(data)
         if size := len(data.strip()):
@@ -130,31 +175,50 @@ class _Stripper(HTMLParser):
     def end_line(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
             self.lines.append(Line(text, min(self._plain_chars, len(text)), self._current, self._shared_depth))
-        self._pieces, self._plain_chars, self._shared_depth = [], 0, None
+        self._pieces, self._plain_chars, self._lost_chars, self._shared_depth = [], 0, 0, None
+
+    def _note_lost(self, data: str) -> None:
+        self._lost_chars += len(data.strip())
+        if self._lost_chars >= self._paragraph_chars:
+            for depth in reversed(range(self._title_depth)):
+                if self._open[depth].number in self.around_lost_text:
+                    break
+                self.around_lost_text.add(self._open[depth].number)
 
     def _close_last(self) -> str:
         tag = self._open.pop().tag
         self._open_tags[tag] -= 1
         self._least_depth = min(self._least_depth, len(self._open))
+        self._title_depth = min(self._title_depth, len(self._open))
         return tag
 
     def _element(self, tag: str, attributes: dict[str, str | None]) -> Element:
         parent = self._open[-1]
-        words = _name_words(attributes) if attributes and tag not in ("html", "body") else frozenset()
+        self._elements += 1
+        is_wrapper = self._elements in self._wrappers
+        words = _telling_words(tag, attributes, parent)
+        marks = (words - _WRAPPER_WORDS if is_wrapper else words) & _MARKS
         hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
         is_article = tag == "article" or attributes.get("itemprop") == "articleBody"
         is_main = tag == "main" or attributes.get("role") == "main"
-        furniture = parent.furniture or tag in _FURNITURE or not words.isdisjoint(_FURNITURE_WORDS)
+        is_furniture = tag in _FURNITURE and not (is_wrapper and tag == "form")
+        kinds = marks | {tag} if is_furniture else marks
+        belongs_to_article = not parent.furniture and bool(parent.emphasis or words & _ARTICLE_WORDS)
+        in_header = kinds <= {"header"} and (parent.in_header or bool(kinds) and belongs_to_article)
+        furniture = parent.furniture or bool(kinds)
         if is_article or is_main:
             # A whole page may lie in a form, or in a wrapper that is named after its sidebar.
-            furniture = not words.isdisjoint(_FURNITURE_WORDS)
-        elif tag == "h1" and parent.emphasis:
+            furniture = bool(marks)
+        elif (tag == "h1" and parent.emphasis) or (tag in _HEADINGS and in_header):
             furniture = False
-        self._elements += 1
         return Element(
             tag=tag,
-            excluded=parent.excluded or hidden or tag in _NEVER_TEXT or not words.isdisjoint(_OTHERS_TEXT),
+            number=self._elements,
+            excluded=parent.excluded or hidden or tag in _NEVER_TEXT or not marks.isdisjoint(_OTHERS_TEXT),
             furniture=furniture,
+            enclosed=parent.enclosed or (is_article and parent.furniture),
+            in_header=in_header,
+            in_code=parent.in_code or tag in _CODE,
             in_link=parent.in_link or (tag == "a" and "href" in attributes),
             emphasis=max(parent.emphasis, is_article * _IN_ARTICLE, is_main * _IN_MAIN),
             article=parent.article or is_article * self._elements,
@@ -164,9 +228,25 @@ class _Stripper(HTMLParser):
         )
 
 
-def _name_words(attributes: dict[str, str | None]) -> set[str]:
+def _telling_words(tag: str, attributes: dict[str, str | None], parent: Element) -> set[str]:
+    """The words of those names of an element that tell what part of the page it is.
+
+    The names in highlighted code and on the head of an article's table do not. Nor does a heading's id, such as
+    "side-effects", which only spells its text for links to point at.
+    """
+    highlights = parent.in_code and tag == "span"
+    if not attributes or tag in ("html", "body") or highlights:
+        return set()
+    words = _name_words(" ".join(attributes.get(key) or "" for key in ("class", "itemprop", "role")))
+    of_id = _name_words(attributes.get("id") or "")
+    if of_id <= _MARKS or (tag if tag in _BLOCKS else parent.block) not in _HEADINGS:
+        words |= of_id
+    return words - {"header"} if parent.emphasis and tag in _TABLE_HEADS else words
+
+
+def _name_words(names: str) -> set[str]:
     words = set()
-    for name in " ".join(attributes.get(key) or "" for key in ("class", "id", "role")).split():
+    for name in names.split():
         parts = {part.lower() for part in _NAME_PART.findall(name)}
         if parts.isdisjoint(_LAYOUT_WORDS):
             words |= parts
