@@ -8,6 +8,7 @@ import re
 from collections.abc import Collection, Iterator
 from enum import IntEnum, auto
 from functools import cache, reduce
+from typing import NamedTuple
 
 import ahocorasick
 
@@ -94,17 +95,28 @@ def _negation(reach: int, symbol: Symbol) -> tuple[int, Symbol, float]:
     return following.get(symbol, reach), symbol, 0.1 if reach and symbol in _MATCHES else 1.0
 
 
-def _reported_speech(state: tuple[bool, bool], symbol: Symbol) -> tuple[tuple[bool, bool], Symbol, float]:
-    """What follows a verb of saying, or stands in quotation marks, is someone else's abuse."""
-    reported, quoted = state
-    weight = 0.2 if reported else 0.4 if quoted else 1.0
-    following = (reported or symbol is Symbol.REPORT, quoted != (symbol is Symbol.QUOTE))
+class _Voice(NamedTuple):
+    """Whether the clause has turned to another's words or is inside quotes, and whether its subject is the writer."""
+
+    reported: bool = False
+    quoted: bool = False
+    own: bool = False
+
+
+def _reported_speech(voice: _Voice, symbol: Symbol) -> tuple[_Voice, Symbol, float]:
+    """What follows a verb of saying, or stands in quotation marks, is someone else's abuse. "I said" is no report."""
+    weight = 0.2 if voice.reported else 0.4 if voice.quoted else 1.0
+    following = _Voice(
+        reported=voice.reported or (symbol is Symbol.REPORT and not voice.own),
+        quoted=voice.quoted != (symbol is Symbol.QUOTE),
+        own=symbol is Symbol.SELF or (voice.own and symbol is Symbol.INTENSIFIER),
+    )
     return following, symbol, weight if symbol in _MATCHES else 1.0
 
 
 @cache
 def composed_grammar() -> Transducer:
-    starts = {_insult: False, _threat: True, _target: Symbol.WORD, _negation: 0, _reported_speech: (False, False)}
+    starts = {_insult: False, _threat: True, _target: Symbol.WORD, _negation: 0, _reported_speech: _Voice()}
     return reduce(Transducer.then, (Transducer.build(start, list(Symbol), step) for step, start in starts.items()))
 
 
