@@ -16,6 +16,8 @@ ASIDE = "A few words that are no part of it."
 MENU = '<ul><li><a href="/">Home</a><li><a href="/news">All the latest news</a></ul>'
 BODY = f"<h1>Harbour</h1><p>{FIRST}<p>{SECOND}</p><p>End.</p>"
 ARTICLE = f"Harbour {FIRST} {SECOND} End."
+PARAGRAPHS = f"<p>{FIRST}<p>{SECOND}<p>{FIRST}</p>"
+OPENING = f"<h1>Harbour</h1>{PARAGRAPHS}"
 
 PAGES = {
     "semantic elements": f"<header>{ASIDE}</header><nav>{MENU}</nav><article>{BODY}</article><footer>{ASIDE}</footer>",
@@ -76,6 +78,60 @@ def test_a_heading_about_comments_need_not_open_a_thread(layout):
     assert main_text(layout.format(FIRST, SECOND)) == f"Code {FIRST} Comments {SECOND}"
 
 
+def all_text(page: str) -> str:
+    return " ".join(re.sub("<[^>]*>", " ", page).split())
+
+
+@pytest.mark.parametrize("box", ["<section>{}</section>", "<div>{}</div>", "<section><div>{}</div></section>"])
+@pytest.mark.parametrize(
+    "later",
+    [
+        [f"<h2>Piers</h2>{PARAGRAPHS}"] * 3,
+        [PARAGRAPHS] * 2,
+        [f"<h2>Piers</h2><p>{SECOND * 20}</p>", f"<h2>Ferries</h2>{PARAGRAPHS}"],
+        [f"<h2>Piers</h2><div><p>{SECOND * 9}</div><div><p>{FIRST * 9}</div>"],
+        [f"<h2>Piers</h2><div><b>North</b>{PARAGRAPHS}</div><div><b>South</b>{PARAGRAPHS}</div>"],
+        [f"<p>{SECOND * 9}</p>", PARAGRAPHS],
+        [f"<p>{SECOND * 3}</p>"],
+    ],
+    ids=["headed", "unheaded", "one far fuller", "boxed paragraphs", "labelled boxes", "lone between", "lone at end"],
+)
+def test_an_article_in_sibling_sections_is_kept_whole(box, later):
+    page = "<main>" + "".join(map(box.format, [OPENING, *later])) + "</main>"
+    assert main_text(page) == all_text(page)
+
+
+@pytest.mark.parametrize("outer", ["article", "main", "div"])
+@pytest.mark.parametrize("heading", ["Response", "Responses (2)", "200 response", "Replies", "Comments"])
+@pytest.mark.parametrize("box", [f"<p>{SECOND}", "<b>Example</b><pre>pier = 1</pre>"], ids=["prose", "code"])
+def test_an_ordinary_section_with_the_heading_of_a_thread_is_kept(outer, heading, box):
+    for rest in ("", f"<p>{FIRST}<h2>Errors</h2><p>{SECOND}"):
+        page = f"<{outer}>{OPENING}<h2>{heading}</h2><div>{box}</div>{rest}</{outer}>"
+        assert main_text(page) == all_text(page)
+
+
+# The commenters and their words are made up for the tests.
+THREADS = {
+    "counted": f"<h2>2 Comments</h2><div><p>{ASIDE * 9}</div><div><p>{ASIDE}</div>",
+    "counted in a wrapper": f"<h2>2 Responses</h2><div><div><p>{ASIDE * 9}</div><div><p>{ASIDE}</div></div>",
+    "named": f"<h2>Comments</h2><div><b>Bo</b><p>{ASIDE * 9}</div>",
+    "signed": f"<h2>Responses</h2><div><div>Bo says:</div><p>{ASIDE * 9}</div>",
+    "named without a heading": f"<div><b>Bo</b><p>{ASIDE * 9}</div><div><b>Al, 3 May</b><p>{ASIDE * 9}</div>",
+    "signed without a heading": f"<div><p>Bo wrote:<p>{ASIDE * 9}<p>{ASIDE * 9}</div>",
+}
+
+
+@pytest.mark.parametrize("style", THREADS)
+@pytest.mark.parametrize("layout", ["{}", "<div>{}</div>", "<div><h2>Piers</h2>{}</div>", ""])
+def test_comments_are_dropped_and_the_text_after_them_is_not(style, layout):
+    rest = layout.format(PARAGRAPHS)
+    assert main_text(f"<main><div>{OPENING}</div>{THREADS[style]}{rest}</main>") == all_text(OPENING + rest)
+
+
+def test_an_uncounted_thread_apart_from_the_article_is_dropped():
+    assert main_text(f"<div>{BODY}</div><div><h3>Comments</h3><div><p>{FIRST * 9}</div></div>") == ARTICLE
+
+
 @pytest.mark.parametrize(
     "part, text",
     [

@@ -4,7 +4,7 @@ With the markup stripped, an article is a stretch of full lines between stretche
 summed over a sliding window of lines. The article begins where that sum surges, and ends where it dives to nothing.
 """
 
-import re
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,13 +14,7 @@ from pyspark.sql import DataFrame
 from tillhouse.llm.batches import Columns, with_computed
 from tillhouse.llm.expressions import text_or_empty
 from tillhouse.llm.markup import Line, lines_of
-
-# What the heading of a thread of comments says, in English, German, French and Spanish.
-_THREAD_HEADING = re.compile(
-    r"(?:[0-9]+ )?(?:reader |user )?(?:comments?|responses?|replies|kommentare?|commentaires?|comentarios?)"
-    r"(?: \([0-9]+\))?:?",
-    re.IGNORECASE,
-)
+from tillhouse.llm.reader_comments import CommentFinder
 
 
 @dataclass(frozen=True)
@@ -52,49 +46,45 @@ def extract_main_text(pages: DataFrame, blocks: LineBlocks = LineBlocks()) -> Da
 
 def main_text(html: str, blocks: LineBlocks = LineBlocks()) -> str:
     lines = lines_of(html, blocks.paragraph_chars)
-    texts, weights = _laid_out(_before_thread(_around_title(lines, blocks)), blocks)
-    window = np.ones(blocks.window, np.int64)
+    lines = _without(lines, CommentFinder(lines, blocks.paragraph_chars).in_threads())
+    window, fullest = np.ones(blocks.window, np.int64), 0
+    if opening := _opening(lines, blocks):
+        # Surges are measured against the opening, so that fuller text elsewhere cannot displace it.
+        _, weights = _laid_out(lines[opening.start : opening.stop], blocks)
+        fullest = np.convolve(weights, window, "valid").max()
+        lines = _without(lines, CommentFinder(lines, blocks.paragraph_chars).beside(opening, fullest))
+    texts, weights = _laid_out(lines, blocks)
     sums = np.convolve(weights, window, "valid")
     if not sums.any():
         return ""
-    surges, dives = np.flatnonzero(sums >= blocks.surge * sums.max()), np.flatnonzero(sums == 0)
+    surges, dives = np.flatnonzero(sums >= blocks.surge * (fullest or sums.max())), np.flatnonzero(sums == 0)
     # From the foot of the first surge, so that a short opening stays, to the first dive after the last surge.
     start, stop = dives[dives < surges[0]][-1], dives[dives > surges[-1]][0]
     in_dive = np.convolve(sums == 0, window) > 0
     return " ".join(texts[line] for line in range(start, stop) if not in_dive[line])
 
 
-def _around_title(lines: list[Line], blocks: LineBlocks) -> list[Line]:
+def _without(lines: list[Line], numbers: Iterable[int]) -> list[Line]:
+    dropped = set(numbers)
+    return [line for at, line in enumerate(lines) if at not in dropped]
+
+
+def _opening(lines: list[Line], blocks: LineBlocks) -> range | None:
     """The lines of the smallest element that holds the page's only title and a window of paragraphs after it.
 
-    Long comments and sidebars in boxes without a telling name would otherwise surge higher than the article. A page
-    that marks its article, or has no such title, keeps all its lines.
+    The article may go on beyond it. A page that marks its article, or has no such title, has no opening.
     """
     titles = [at for at, line in enumerate(lines) if line.is_title]
     if len(titles) != 1 or lines[titles[0]].place.article:
-        return lines
+        return None
     [title] = titles
     after = range(title + 1, len(lines))
     full = [at for at in after if lines[at].place.block == "p" and lines[at].plain_chars >= blocks.paragraph_chars]
     if len(full) < blocks.window:
-        return lines
+        return None
     depth = min(line.shared_depth for line in lines[title + 1 : full[blocks.window - 1] + 1])
     start = next((at for at in range(title, 0, -1) if lines[at].shared_depth < depth), 0)
-    return lines[start : next((at for at in after if lines[at].shared_depth < depth), None)]
-
-
-def _before_thread(lines: list[Line]) -> list[Line]:
-    """The lines before a heading such as "3 comments" that has entries in boxes of their own below it.
-
-    A count of comments that stands above the article's title, or directly below it, opens no thread.
-    """
-    title = max((at for at, line in enumerate(lines) if line.place.block == "h1"), default=-1)
-    for at in range(title + 2, len(lines) - 1):
-        heading, entry = lines[at : at + 2]
-        boxed_below = entry.place.inner_box > heading.place.inner_box and entry.shared_depth >= heading.shared_depth
-        if heading.is_heading and boxed_below and _THREAD_HEADING.fullmatch(heading.text):
-            return lines[:at]
-    return lines
+    return range(start, next((at for at in after if lines[at].shared_depth < depth), len(lines)))
 
 
 def _laid_out(lines: list[Line], blocks: LineBlocks) -> tuple[list[str], list[int]]:
@@ -113,4 +103,6 @@ def _laid_out(lines: list[Line], blocks: LineBlocks) -> tuple[list[str], list[in
         texts += [""] * (moved * blocks.window) + [line.text]
         weights += [0] * (moved * blocks.window) + [weight]
         unbroken_until = max(unbroken_until, last_of_flow.get(line.flow, -1), number + line.is_heading)
+        if number and lines[number - 1].is_heading:
+            unbroken_until = max(unbroken_until, last_of_flow.get(line.place.inner_box, -1))
     return texts + [""] * blocks.window, weights + [0] * blocks.window

@@ -52,6 +52,7 @@ class Element:
 
     `block` is the tag of the nearest block, and `box` numbers the container around that; 0 is the page itself.
     `enclosed` marks an article that lies within furniture, and `in_header` the header of an article.
+    `box_depth` is the number of elements from the page down to the innermost container.
     """
 
     tag: str = ""
@@ -67,6 +68,7 @@ class Element:
     block: str = ""
     box: int = 0
     inner_box: int = 0
+    box_depth: int = 0
 
 
 @dataclass(slots=True)
@@ -225,6 +227,7 @@ class _Stripper(HTMLParser):
             block=tag if tag in _BLOCKS else parent.block,
             box=parent.inner_box if tag in _BLOCKS else parent.box,
             inner_box=self._elements if tag in _CONTAINERS else parent.inner_box,
+            box_depth=len(self._open) + 1 if tag in _CONTAINERS else parent.box_depth,
         )
 
 
