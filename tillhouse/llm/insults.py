@@ -5,13 +5,15 @@ by how much they add to that, less a multiple of what they would explain in clea
 much-copied toxic text are passed over, although they too occur in toxic texts only.
 """
 
+import heapq
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import lengths, owners
+from tillhouse.llm.arrays import offsets_of, ranges
 from tillhouse.llm.expressions import let, matches_of
 from tillhouse.llm.toxic_grammar import STEM_MARK
 
@@ -19,7 +21,6 @@ SHORT_TEXT_WORDS = 50
 """Shorter texts count as this long, so that one word weighs no more in them."""
 
 _STEM_LENGTHS = range(4, 9)
-_MOST_CANDIDATES = 5_000
 _COST_IN_CLEAN_TEXTS = 2.0
 _LEAST_GAIN = 0.3
 
@@ -36,16 +37,18 @@ def learn_insults(sample: DataFrame) -> tuple[str, ...]:
     candidates = _candidates(uses).toArrow()
     if not candidates.num_rows:
         return ()
+    spark, toxic_uses = sample.sparkSession, uses.where("toxic")
+    terms = toxic_uses.select("word").distinct().withColumn("term", _each_term())
+    matches = terms.join(F.broadcast(spark.createDataFrame(candidates.select(["term"]))), "term").toArrow()
+    # Words are numbered, so that each use of one is three numbers, however many terms match it.
+    matched = matches["word"].combine_chunks().dictionary_encode()
+    numbers = pa.table({"word": matched.dictionary, "number": np.arange(len(matched.dictionary), dtype=np.int32)})
     covered = (
-        uses.where("toxic")
-        .groupBy("text_key", "word")
+        toxic_uses.join(F.broadcast(spark.createDataFrame(numbers)), "word")
+        .groupBy("text_key", "number")
         .agg(F.sum("weight").alias("weight"))
-        .withColumn("term", _each_term())
-        .join(F.broadcast(sample.sparkSession.createDataFrame(candidates)), "term")
-        .groupBy("text_key", "word", "weight")
-        .agg(F.collect_list("term").alias("terms"))
     )
-    return _chosen_greedily(candidates, covered.toArrow())
+    return _chosen_greedily(candidates, matches.append_column("number", matched.indices), covered.toArrow())
 
 
 def _each_term() -> Column:
@@ -54,7 +57,7 @@ def _each_term() -> Column:
 
 
 def _candidates(uses: DataFrame) -> DataFrame:
-    """The `term`s that could gain the most, among those in several toxic texts, and the `cost` of each."""
+    """All `term`s in several toxic texts that could gain enough, with their `use` there and their `cost`."""
     per_word = uses.groupBy("word").agg(
         F.expr("sum(IF(toxic, weight, 0)) AS use"),
         F.expr(f"sum(IF(toxic, 0, {_COST_IN_CLEAN_TEXTS} * weight)) AS cost"),
@@ -66,30 +69,42 @@ def _candidates(uses: DataFrame) -> DataFrame:
         .groupBy("term")
         .agg(*map(F.expr, ("sum(use) AS use", "sum(cost) AS cost", "min(one_text) < max(other_text) AS spread")))
     )
-    best_first = F.desc(F.round(F.col("use") - F.col("cost"), 6))
-    return per_term.where(f"spread AND use - cost >= {_LEAST_GAIN}").orderBy(best_first, "term").limit(_MOST_CANDIDATES)
+    return per_term.where(f"spread AND use - cost >= {_LEAST_GAIN}").select("term", "use", "cost")
 
 
-def _chosen_greedily(candidates: pa.Table, covered: pa.Table) -> tuple[str, ...]:
-    """`covered` has a row for each word of a toxic text, with its `weight` there and the `terms` that match it."""
-    # Of equally good terms the narrowest is taken.
-    names = sorted(candidates["term"].to_pylist(), key=lambda name: (name.endswith(STEM_MARK), -len(name), name))
-    cost = candidates["cost"].take(pc.index_in(pa.array(names), candidates["term"].combine_chunks())).to_numpy()
+def _chosen_greedily(candidates: pa.Table, matches: pa.Table, covered: pa.Table) -> tuple[str, ...]:
+    """`matches` has the `number` of each word that a `term` matches, and `covered` its `weight` in each toxic text.
+
+    A term gains at most its use less its cost, and never more after another is chosen. So terms wait in the order of
+    their last known bound, and the first is the best of all once its bound proves to be its gain.
+    """
+    by_term = matches.sort_by("number").group_by("term", use_threads=False).aggregate([("number", "list")])
+    words_of = by_term["number_list"].take(pc.index_in(candidates["term"], by_term["term"].combine_chunks()))
+    covered = covered.sort_by("number")
     text_keys, text_of = np.unique(covered["text_key"].to_numpy(), return_inverse=True)
-    word, term = owners(lengths(covered["terms"])), pc.index_in(pc.list_flatten(covered["terms"]), pa.array(names))
-    pairs, pair_of = np.unique(text_of[word] * len(names) + term.to_numpy(), return_inverse=True)
-    pair_text, pair_term = np.divmod(pairs, len(names))
+    counts = np.bincount(covered["number"].to_numpy())
+    starts, costs = offsets_of(counts), candidates["cost"].to_numpy()
+    bounds = np.round(candidates["use"].to_numpy() - costs, 6).tolist()
+    # Of equally good terms the narrowest is taken.
+    names = candidates["term"].to_pylist()
+    waiting = [(-bounds[term], (name.endswith(STEM_MARK), -len(name), name), term) for term, name in enumerate(names)]
+    heapq.heapify(waiting)
 
     unclaimed, unexplained, chosen = covered["weight"].to_numpy().copy(), np.ones(len(text_keys)), []
-    while True:
-        explains = np.minimum(np.bincount(pair_of, unclaimed[word]), unexplained[pair_text])
+    while waiting:
+        _, breadth, term = heapq.heappop(waiting)
+        words = words_of[term].values.to_numpy()
+        uses = ranges(starts[words], counts[words])
+        texts, text_of_use = np.unique(text_of[uses], return_inverse=True)
+        explains = np.minimum(np.bincount(text_of_use, unclaimed[uses]), unexplained[texts])
         # What a term does for its best text is not counted, since any word of that text would do as much.
-        in_best_text = np.zeros(len(names))
-        np.maximum.at(in_best_text, pair_term, explains)
-        gains = np.round(np.bincount(pair_term, explains, len(names)) - in_best_text - cost, 6)
-        best = gains.argmax()
-        if gains[best] < _LEAST_GAIN:
-            return tuple(sorted(chosen))
-        chosen.append(names[best])
-        unexplained[pair_text[pair_term == best]] -= explains[pair_term == best]
-        unclaimed[word[pair_term[pair_of] == best]] = 0
+        gain = float(np.round(explains.sum() - explains.max() - costs[term], 6))
+        if gain < _LEAST_GAIN:
+            continue
+        if waiting and waiting[0] < (-gain, breadth, term):
+            heapq.heappush(waiting, (-gain, breadth, term))
+        else:
+            chosen.append(names[term])
+            unexplained[texts] -= explains
+            unclaimed[uses] = 0
+    return tuple(sorted(chosen))
