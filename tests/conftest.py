@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from tests.messy import messy_tables
+from tests.scans import Scans
 from tests.stops import Writes
 from tests.tables import write_tables
 from tillhouse.session import local_session
@@ -43,6 +44,11 @@ def writes(monkeypatch) -> Writes:
     return Writes(monkeypatch)
 
 
+@pytest.fixture
+def scans(monkeypatch) -> Scans:
+    return Scans(monkeypatch)
+
+
 @pytest.fixture(scope="session")
 def samples() -> Path:
     """The folder that holds the sample warehouses sf0.001, sf0.01 and sf0.1."""

@@ -84,6 +84,20 @@ def test_group_totals_equal_those_of_a_window(skewed, slices):
     assert_same_rows(with_group_totals(skewed, ["grp", "value"], totals, slices), rows_of(expected))
 
 
+@pytest.mark.parametrize("slices", [1, 8, 300])
+def test_group_totals_that_are_at_hand_give_the_same_rows(skewed, slices):
+    keys, totals = ["grp", "value"], {"first": F.min("id")}
+    per_group = skewed.groupBy(*keys).agg(F.min("id").alias("first"), F.count("*").alias("row_count"))
+    expected = skewed.withColumn("first", F.min("id").over(Window.partitionBy(*keys)))
+    assert_same_rows(with_group_totals(skewed, keys, totals, slices, per_group), rows_of(expected))
+
+
+def test_group_totals_that_are_at_hand_show_the_hot_key(skewed, configure):
+    configure(NO_BROADCAST | FIXED_PARTITIONS)
+    per_group = skewed.groupBy("value").agg(F.count("*").alias("row_count"))
+    assert fullest_share(with_group_totals(skewed, ["value"], {"row_count": F.count("*")}, 64, per_group)) < 0.15
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_salted_lookup_equals_a_plain_join(skewed, table, configure, how):
     labels = table("grp label", [("a", 1), ("a", 2), ("b", 3), (None, 4), ("unused", 5)])

@@ -69,6 +69,11 @@ def test_only_the_needed_columns_are_read(plan, configure, settings, name, colum
     assert sales_scans(plan(name)) == [set(columns.split()) | salted_by]
 
 
+def test_product_totals_are_not_shuffled_again_for_their_labels(plan, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert plan("top_categories").count("Exchange hashpartitioning(product_key") == 2
+
+
 def test_past_list_prices_take_one_join_of_the_sales_to_the_catalog(plan, configure):
     configure(NO_BROADCAST)
     assert re.findall(r"\w+Join \[(\w+)#", plan("sales_off_list_price")) == ["product_key", "date_key"]

@@ -52,7 +52,8 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
         nargs=None if source.default is source.empty else "?",
         help=f"a folder of <table>.parquet, or {_CATALOG_PREFIX}NAMESPACE",
     )
-    for parameter in parameters:
+    # Keyword-only parameters take DataFrames, which only a Python caller can give.
+    for parameter in (parameter for parameter in parameters if parameter.kind is not parameter.KEYWORD_ONLY):
         flag = "--" + parameter.name.replace("_", "-")
         if parameter.annotation is Pace:
             command.add_argument("--every", metavar="INTERVAL", help='keep running, e.g. "1 minute"')

@@ -15,7 +15,11 @@ _USEFUL_SHARE = 0.25
 
 
 def with_group_totals(
-    rows: DataFrame, keys: Sequence[str], totals: Mapping[str, Column], slices: int | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    totals: Mapping[str, Column],
+    slices: int | None = None,
+    per_group: DataFrame | None = None,
 ) -> DataFrame:
     """Add each aggregate in `totals`, taken over the rows with the same `keys`; null is a key like any other.
 
@@ -23,18 +27,25 @@ def with_group_totals(
     as large as a whole slice are aggregated instead, and their totals are joined back by broadcast, so their rows
     are never shuffled. There cannot be many more of them than slices, which bounds the broadcast.
 
-    `rows` is read several times: pass a stored table, or something as cheap to compute.
+    `rows` is read up to five times: pass a stored table, or something as cheap to compute. If the `totals` and the
+    `row_count` of every group are stored or cached already, passing them as `per_group` spares three of those reads.
     """
     group = Window.partitionBy(*keys)
     windowed = {name: total.over(group) for name, total in totals.items()}
-    slicing = plan_slices(rows, slices)
+    if per_group is None:
+        slicing = plan_slices(rows, slices)
+    else:
+        slicing = plan_slices(per_group, slices, weight="row_count")
     hot = hot_keys(slicing.sample, keys) if slicing.slices > 1 else {}
     if not hot:
         return rows.withColumns(windowed)
 
     is_hot = fingerprint(keys).isin(*hot)
     hot_rows = rows.where(is_hot)
-    hot_totals = F.broadcast(hot_rows.groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items())))
+    if per_group is None:
+        hot_totals = F.broadcast(hot_rows.groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items())))
+    else:
+        hot_totals = F.broadcast(per_group.where(is_hot).select(*keys, *totals))
     return rows.where(~is_hot).withColumns(windowed).unionByName(join_null_safe(hot_rows, hot_totals, keys))
 
 

@@ -25,15 +25,21 @@ class Slicing:
     sample: DataFrame
 
 
-def plan_slices(rows: DataFrame, slices: int | None = None) -> Slicing:
-    """Count `rows` and, unless `slices` is given, choose enough slices to fill the cluster and keep each small."""
-    row_count = rows.count()
+def plan_slices(rows: DataFrame, slices: int | None = None, weight: str | None = None) -> Slicing:
+    """Count `rows` and, unless `slices` is given, choose enough slices to fill the cluster and keep each small.
+
+    With `weight`, each row stands for as many as that column says, and is repeated in the sample in proportion.
+    """
+    row_count = rows.count() if weight is None else (rows.agg(F.sum(weight)).first()[0] or 0)
     if slices is None:
         cores = rows.sparkSession.sparkContext.defaultParallelism
         wanted = max(_SLICES_PER_CORE * cores, math.ceil(row_count / _TARGET_SLICE))
         slices = max(1, min(wanted, row_count // _SMALLEST_SLICE, _MOST_SLICES))
     share = min(1.0, slices * _SAMPLES_PER_SLICE / max(row_count, 1))
-    return Slicing(slices, rows.sample(fraction=share, seed=0))
+    if weight is None:
+        return Slicing(slices, rows.sample(fraction=share, seed=0))
+    draws = (F.col(weight) * share).cast("int")
+    return Slicing(slices, rows.withColumn(weight, F.explode(F.array_repeat(F.lit(1), draws))))
 
 
 def fingerprint(keys: Sequence[str]) -> Column:

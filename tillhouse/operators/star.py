@@ -15,15 +15,21 @@ from tillhouse.operators.joins import join_lookup, sampler, where_known
 from tillhouse.sources.warehouse import Warehouse
 
 
-def with_date(fact: DataFrame, wh: Warehouse) -> DataFrame:
-    """The rows whose `date_key` is in the calendar, with `full_date`."""
+def with_date(fact: DataFrame, wh: Warehouse, how: str = "inner") -> DataFrame:
+    """The rows whose `date_key` is in the calendar (all rows if `how` is "left"), with `full_date`."""
     # Spark would infer this filter for only some uses of a result, and then not see that it can share one scan.
-    return join_lookup(fact, wh.dates.select("date_key", "full_date").where("full_date IS NOT NULL"), "date_key")
+    return join_lookup(fact, wh.dates.select("date_key", "full_date").where("full_date IS NOT NULL"), "date_key", how)
 
 
-def with_store(rows: DataFrame, wh: Warehouse, fact: DataFrame) -> DataFrame:
-    """The rows whose store is known, with `store_name` and `channel`."""
-    return join_lookup(rows, wh.stores.select("store_key", "store_name", "channel"), "store_key", sample=sampler(fact))
+def with_store(rows: DataFrame, wh: Warehouse, fact: DataFrame, how: str = "inner") -> DataFrame:
+    """The rows whose store is known, with `store_name` and `channel`.
+
+    If `how` is "left" all rows stay, and `known_store` is true for those and null for the others.
+    """
+    stores = wh.stores.select("store_key", "store_name", "channel")
+    if how == "left":
+        stores = stores.withColumn("known_store", F.lit(True))
+    return join_lookup(rows, stores, "store_key", how, sampler(fact))
 
 
 def with_product(rows: DataFrame, wh: Warehouse, *columns: str, fact: DataFrame, how: str = "inner") -> DataFrame:
@@ -34,9 +40,9 @@ def with_product(rows: DataFrame, wh: Warehouse, *columns: str, fact: DataFrame,
     return join_lookup(rows, wh.products.select("product_key", *columns), "product_key", how, sampler(fact))
 
 
-def with_date_and_store(fact: DataFrame, wh: Warehouse) -> DataFrame:
-    """The rows whose day and store are both known."""
-    return with_store(with_date(fact, wh), wh, fact)
+def with_date_and_store(fact: DataFrame, wh: Warehouse, how: str = "inner") -> DataFrame:
+    """The rows whose day and store are both known (all rows if `how` is "left")."""
+    return with_store(with_date(fact, wh, how), wh, fact, how)
 
 
 def booked_sales(wh: Warehouse, *product_columns: str, sales: DataFrame | None = None) -> DataFrame:
@@ -77,15 +83,28 @@ def daily_revenue(wh: Warehouse, sales: DataFrame | None = None) -> DataFrame:
 
 def net_per_product(wh: Warehouse) -> DataFrame:
     """Each product's booked `revenue` after discount, `quantity`, and the `discount_sum` of its `priced_sales`."""
+    return sales_per_product(wh).where("booked").drop("booked")
+
+
+def sales_per_product(wh: Warehouse) -> DataFrame:
+    """The totals of `net_per_product` for each known product with any sale, and whether one of them is `booked`."""
+    booked = F.expr("full_date IS NOT NULL AND known_store IS NOT NULL")
+    discount = F.when(booked, F.col("discount_pct"))
     totals = (
-        F.sum(net()).alias("revenue"),
-        F.sum("qty").alias("quantity"),
-        F.sum("discount_pct").alias("discount_sum"),
-        F.count("discount_pct").alias("priced_sales"),
+        F.sum(F.when(booked, net())).alias("revenue"),
+        F.sum(F.when(booked, F.col("qty"))).alias("quantity"),
+        F.sum(discount).alias("discount_sum"),
+        F.count(discount).alias("priced_sales"),
+        F.bool_or(booked).alias("booked"),
     )
-    return per_product(with_date_and_store(wh.sales, wh), wh, *totals)
+    return per_product(with_date_and_store(wh.sales, wh, "left"), wh, *totals)
 
 
 def gross_per_customer(wh: Warehouse) -> DataFrame:
     """`total_revenue` before discount for each `customer_key` in the fact, null and unknown keys included."""
-    return wh.sales.groupBy("customer_key").agg(F.sum(gross()).alias("total_revenue"))
+    return sales_per_customer(wh).drop("sale_count")
+
+
+def sales_per_customer(wh: Warehouse) -> DataFrame:
+    """Like `gross_per_customer`, with each key's `sale_count`."""
+    return wh.sales.groupBy("customer_key").agg(F.sum(gross()).alias("total_revenue"), F.count("*").alias("sale_count"))

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.star import daily_revenue, gross_per_customer, net_per_product
+from tillhouse.operators.star import daily_revenue, sales_per_customer, sales_per_product
 from tillhouse.reports import customers, days, products, promotions, sales, stores, trends
 from tillhouse.session import side_by_side
 from tillhouse.sources.files import Folder
@@ -46,6 +46,9 @@ ANALYSES = (
     days.first_calendar_days,
 )
 
+# One analysis for each shared total. They run ahead, since all that find a cache still empty start to compute it.
+_FILLING = ("top_customers", "top_categories", "revenue_drop_days", "top_promo_type_by_discount")
+
 
 def run_analysis_suite(
     spark: SparkSession, source: Source, output_dir: Folder | None = None, as_of: date | None = None
@@ -55,8 +58,12 @@ def run_analysis_suite(
     `as_of` is the day for which promotions count as active, by default today.
     """
     folder = output_folder(spark, output_dir)
+    wh = Warehouse(spark, source)
+    per_customer, per_product = sales_per_customer(wh), sales_per_product(wh)
     reports = {analysis.__name__: analysis for analysis in ANALYSES}
     reports["active_promotions"] = partial(promotions.active_promotions, as_of=as_of)
+    reports["customer_revenue_windows"] = partial(customers.customer_revenue_windows, per_customer=per_customer)
+    reports["products_never_sold"] = partial(products.products_never_sold, totals=per_product)
 
     def publish(name: str) -> Column:
         row_count = store_table(reports[name](spark, source), folder, name).count()
@@ -64,11 +71,13 @@ def run_analysis_suite(
 
     # Several analyses start from each of these totals. Spark puts the cached result in place of the same subplan, and
     # computes again any part that is lost with an executor.
-    wh = Warehouse(spark, source)
-    common = (daily_revenue, net_per_product, gross_per_customer, promotions.figures_per_promo_type)
-    shared = [totals(wh).persist() for totals in common]
+    common = (daily_revenue(wh), per_product, per_customer, promotions.figures_per_promo_type(wh))
+    shared = [totals.persist() for totals in common]
     try:
-        return spark.tvf.inline(F.array(*side_by_side(spark, publish, reports)))
+        listed = {}
+        for names in (_FILLING, [name for name in reports if name not in _FILLING]):
+            listed.update(zip(names, side_by_side(spark, publish, names)))
+        return spark.tvf.inline(F.array(*(listed[name] for name in reports)))
     finally:
         for totals in shared:
             totals.unpersist()

@@ -51,12 +51,21 @@ def customers_above_avg_revenue(spark: SparkSession, source: Source) -> DataFram
     return join_null_safe(wh.customers, leaders, ["customer_key"], "left_semi").select("first_name", "last_name")
 
 
-def customer_revenue_windows(spark: SparkSession, source: Source) -> DataFrame:
-    """Every sale beside its customer's total and average per sale; anonymous sales count as one customer."""
+def customer_revenue_windows(
+    spark: SparkSession, source: Source, *, per_customer: DataFrame | None = None
+) -> DataFrame:
+    """Every sale beside its customer's total and average per sale; anonymous sales count as one customer.
+
+    A Python caller that has cached the source's `sales_per_customer` can pass it, so that the sales are read less.
+    """
     sales = Warehouse(spark, source).sales.select("customer_key", "order_id", gross().alias("revenue"))
     totals = {"total_revenue_per_customer": F.sum("revenue"), "sale_count": F.count("*")}
+    if per_customer is not None:
+        per_customer = per_customer.selectExpr(
+            "customer_key", "total_revenue AS total_revenue_per_customer", "sale_count", "sale_count AS row_count"
+        )
     return (
-        with_group_totals(sales, ["customer_key"], totals)
+        with_group_totals(sales, ["customer_key"], totals, per_group=per_customer)
         .withColumn("avg_order_value_per_customer", mean("total_revenue_per_customer", "sale_count"))
         .drop("sale_count")
     )

@@ -45,10 +45,13 @@ def category_price_summary(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def products_never_sold(spark: SparkSession, source: Source) -> DataFrame:
-    """The products without any sale, active or not."""
+def products_never_sold(spark: SparkSession, source: Source, *, totals: DataFrame | None = None) -> DataFrame:
+    """The products without any sale, active or not.
+
+    A Python caller that has cached the source's `sales_per_product` can pass those `totals` to spare reading the sales.
+    """
     wh = Warehouse(spark, source)
-    sold = wh.sales.select("product_key").distinct()
+    sold = wh.sales.select("product_key").distinct() if totals is None else totals.select("product_key")
     return wh.products.join(sold, "product_key", "left_anti").select("product_name", "category", "unit_price")
 
 
