@@ -7,7 +7,8 @@ import pytest
 
 import tillhouse
 from tests.compare import STATEMENTS, ask_duckdb, assert_same_rows, rows_of
-from tests.tables import day, day_key, deliver, sale, write_shop
+from tests.tables import calendar, day, day_key, deliver, sale, write_shop
+from tillhouse.plans import repair
 from tillhouse.session import side_by_side
 
 JANUARY, FEBRUARY = date(2024, 1, 1), date(2024, 2, 1)
@@ -136,6 +137,42 @@ def test_a_repair_touches_only_faulty_days_and_a_second_one_nothing(spark, fault
     assert set(output.rglob("part-*")) == files
 
 
+def test_a_repair_shares_its_reads_of_the_facts(spark, faulty_shop, tmp_path, scans):
+    tillhouse.rebuild_warehouse(spark, faulty_shop, tmp_path / "out", "thrifty")
+    scans.take()
+    actions = tillhouse.repair_warehouse(spark, faulty_shop, tmp_path / "out")
+    read = scans.take()
+    assert_repaired(spark, actions, "thrifty")
+    assert (read["fact_sales"], read["fact_web_traffic"]) == (5, 3)
+
+
+def test_a_repair_copes_with_missing_orders_and_repeated_ids(spark, tmp_path):
+    unnumbered, copied = sale(3, date_key=0), sale(4, order_id="A", customer_key=7)
+    sales = [unnumbered, unnumbered, copied, copied, {**unnumbered, "sales_id": 2}, {**copied, "sales_id": 3}]
+    shop = write_shop(tmp_path / "odd", dim_date=calendar(range(2)) * 2, fact_sales=[*sales, {**copied, "sales_id": 4}])
+    assert sorted(rows_of(tillhouse.repair_warehouse(spark, shop, namespace="odd_repair"))) == [
+        ("dim_customer", 7, "placeholder", 2, 8),
+        ("fact_sales", 1, "undated", 1, 3),
+        ("fact_sales", 2, "undated", 1, 3),
+        ("fact_sales", 4, "repeat", 1, 4),
+    ]
+    assert rows_of(spark.table("odd_repair.fact_sales").select("sales_id")) == [(3,), (3,)]
+
+
+def test_a_repair_notices_an_unknown_key_that_arrives_meanwhile(spark, faulty_shop, tmp_path, monkeypatch):
+    insert = repair._insert_placeholders
+
+    def insert_beside_another_writer(*arguments):
+        inserted = insert(*arguments)
+        late = spark.read.parquet(str(faulty_shop / "fact_web_traffic.parquet"))
+        late.write.parquet(str(tmp_path / "out" / "fact_web_traffic.parquet"), mode="append")
+        return inserted
+
+    monkeypatch.setattr(repair, "_insert_placeholders", insert_beside_another_writer)
+    with pytest.raises(RuntimeError, match="still use unknown keys"):
+        tillhouse.repair_warehouse(spark, faulty_shop, tmp_path / "out", "raced")
+
+
 def test_neither_a_removed_message_nor_a_removed_key_comes_back(spark, faulty_shop, tmp_path):
     def loaded_keys(*lines: str) -> list[tuple]:
         deliver(faulty_shop, "sales_feed", feed(*lines))

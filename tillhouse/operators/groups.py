@@ -12,6 +12,8 @@ from tillhouse.sources.storage import Scratch, materialize
 # A broadcast mask holds 64 marks in a row of about 32 bytes.
 _MARKS_PER_BYTE = 2
 _USEFUL_SHARE = 0.25
+# No hash gives this mark.
+_ALWAYS_SET = -1
 
 
 def with_group_totals(
@@ -49,17 +51,23 @@ def with_group_totals(
     return rows.where(~is_hot).withColumns(windowed).unionByName(join_null_safe(hot_rows, hot_totals, keys))
 
 
-def possible_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def possible_repeats(rows: DataFrame, keys: Sequence[str], also: Column | None = None) -> DataFrame:
     """All rows that agree with another in `keys`, and some that do not, found without shuffling the rows.
 
     Only a hash of the keys is counted. Each repeated hash sets one of a fixed number of marks, which always fit a
     broadcast, and the rows whose mark is set pass. Where so many are set that this would spare little, all rows pass.
+    So do the rows that meet the condition `also`, which spares a caller who needs them a read of its own.
     """
     places = max(1, _MARKS_PER_BYTE * broadcast_limit(rows.sparkSession))
     repeated = rows.groupBy(fingerprint(keys).alias("hash")).count().where("count > 1")
+    marks = repeated.select(F.pmod("hash", F.lit(places)).alias("_mark")).distinct()
+    mark = F.pmod(fingerprint(keys), F.lit(places))
+    if also is not None:
+        marks = marks.union(rows.sparkSession.range(_ALWAYS_SET, _ALWAYS_SET + 1, numPartitions=1))
+        mark = F.when(also, _ALWAYS_SET).otherwise(mark)
     with Scratch() as scratch:
-        marks = scratch.store(repeated.select(F.pmod("hash", F.lit(places)).alias("_mark")).distinct())
+        marks = scratch.store(marks)
         if marks.count() > _USEFUL_SHARE * places:
             return rows
-        marked = rows.withColumn("_mark", F.pmod(fingerprint(keys), F.lit(places)))
+        marked = rows.withColumn("_mark", mark)
         return materialize(where_known(marked, marks, "_mark").select(*rows.columns))

@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import GROSS_TOTAL, gross, or_zero
@@ -46,8 +46,12 @@ def repair_warehouse(
     tables |= {t: StoredTable(spark, folder, t.name, t.schema, [t.key]) for t in STAR if t is not FACT_SALES}
     update_ledger(tables[FACT_SALES])
     quarantines = side_by_side(spark, lambda fact: _remove_faulty_rows(fact, tables), FACTS)
-    placeholders = _insert_placeholders(tables)
-    if not _unknown_keys(tables).isEmpty():
+    # One read of the repaired facts serves the placeholders and the closing check, if their files stay the same.
+    files_read, uses = _fact_files(tables), materialize(_key_uses(tables))
+    placeholders = _insert_placeholders(tables, uses)
+    if _fact_files(tables) != files_read:
+        uses = _key_uses(tables)
+    if not _unknown_keys(tables, uses).isEmpty():
         raise RuntimeError(f"the facts in {folder} still use unknown keys; is another job writing to them?")
 
     actions = [placeholders.withColumn("action", F.lit("placeholder"))]
@@ -61,13 +65,14 @@ def _remove_faulty_rows(fact: Table, tables: Tables) -> DataFrame:
     """Move a fact's faulty rows to its quarantine, rewriting only their partitions, and return the quarantine."""
     stored, rows = tables[fact], tables[fact].read()
     removed = stored.companion(f"removed_{fact.name}", f"{stored.schema.toDDL()}, action string", [fact.key])
-    faulty = join_lookup(rows, tables[DIM_DATE].read().select("date_key"), "date_key", "left_anti")
-    faulty = faulty.withColumn("action", F.lit("undated"))
+    calendar = tables[DIM_DATE].read().select("date_key", F.lit(True).alias("dated"))
+    flagged, undated = join_lookup(rows, calendar, "date_key", "left"), F.col("dated").isNull()
     if fact is FACT_SALES:
-        repeats = later_copies(rows).select(*rows.columns, F.lit("repeat").alias("action"))
-        # A sale that is both counts as a repeat, which sorts first.
-        faulty = repeats.unionByName(faulty).groupBy(*rows.columns).agg(F.min("action").alias("action"))
-    faulty = materialize(faulty)
+        # A sale that is both counts as a repeat.
+        faulty, action = later_copies(flagged, also=undated), F.when(F.col("is_copy"), "repeat").otherwise("undated")
+    else:
+        faulty, action = flagged.where(undated), F.lit("undated")
+    faulty = materialize(faulty.select(*rows.columns, action.alias("action")))
     if not faulty.isEmpty():
         removed.append_new(faulty)
         parts = stored.parts_of(faulty)
@@ -75,10 +80,10 @@ def _remove_faulty_rows(fact: Table, tables: Tables) -> DataFrame:
     return removed.read()
 
 
-def _insert_placeholders(tables: Tables) -> DataFrame:
+def _insert_placeholders(tables: Tables, uses: DataFrame) -> DataFrame:
     """Give every unknown key a row in its dimension, and return the record of all such rows."""
     record = tables[FACT_SALES].companion(PLACEHOLDERS_TABLE, PLACEHOLDERS_SCHEMA, ["tbl", "row_key"])
-    unknown = materialize(_unknown_keys(tables))
+    unknown = materialize(_unknown_keys(tables, uses))
     lacking = {name for [name] in unknown.select("tbl").distinct().collect()}
 
     def insert(dimension: Table) -> None:
@@ -92,26 +97,39 @@ def _insert_placeholders(tables: Tables) -> DataFrame:
     return record.read()
 
 
-def _unknown_keys(tables: Tables) -> DataFrame:
-    """The keys that break any of the eight relationships, with their sales. Uses are summed before they move."""
-    mentions = [
+def _unknown_keys(tables: Tables, uses: DataFrame) -> DataFrame:
+    """Those of the `_key_uses` that the stored dimensions lack, and that thus break one of the eight relationships."""
+    held = (
         tables[dimension].read().selectExpr(f"'{dimension.name}' AS tbl", f"{dimension.key} AS row_key", "true AS held")
         for dimension in DIMENSIONS
-    ]
-    for fact in FACTS:
-        keys = ", ".join(f"'{dimension.name}', {dimension.key}" for dimension in fact.references)
-        each_key = f"stack({len(fact.references)}, {keys}) AS (tbl, row_key)"
-        mentions.append(_with_sale_figures(tables[fact].read(), fact).selectExpr(each_key, *_FIGURES))
-    totals = (or_zero(F.sum(figure)).alias(figure) for figure in _FIGURES)
+    )
     return (
-        reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), mentions)
-        .where("row_key IS NOT NULL")
+        reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), held, uses)
         .groupBy("tbl", "row_key")
-        .agg(F.count("held").alias("held"), *totals)
+        .agg(F.count("held").alias("held"), *_summed_figures())
         .where("held = 0")
     )
 
 
+def _key_uses(tables: Tables) -> DataFrame:
+    """Each dimension key that the stored facts use, with its sales. Uses are summed before they move."""
+    mentions = []
+    for fact in FACTS:
+        keys = ", ".join(f"'{dimension.name}', {dimension.key}" for dimension in fact.references)
+        each_key = f"stack({len(fact.references)}, {keys}) AS (tbl, row_key)"
+        mentions.append(_with_sale_figures(tables[fact].read(), fact).selectExpr(each_key, *_FIGURES))
+    used = reduce(DataFrame.union, mentions).where("row_key IS NOT NULL")
+    return used.groupBy("tbl", "row_key").agg(*_summed_figures())
+
+
+def _fact_files(tables: Tables) -> set[str]:
+    return {file for fact in FACTS for file in tables[fact].read().inputFiles()}
+
+
+def _summed_figures() -> list[Column]:
+    return [or_zero(F.sum(figure)).alias(figure) for figure in _FIGURES]
+
+
 def _with_sale_figures(rows: DataFrame, fact: Table) -> DataFrame:
     count, revenue = (F.lit(1), gross()) if fact is FACT_SALES else (F.lit(0), F.lit(0))
     return rows.withColumns({"sale_count": count.cast("bigint"), "gross_revenue": revenue.cast(GROSS_TOTAL)})

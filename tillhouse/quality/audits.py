@@ -1,6 +1,6 @@
 """Sales that are valid rows but look wrong."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import gross, net, or_zero
@@ -20,12 +20,21 @@ def repeated_sales_audit(spark: SparkSession, source: Source) -> DataFrame:
     return copies.select("sales_id", "original_sales_id", "order_id", "copies", gross().alias("revenue"))
 
 
-def later_copies(sales: DataFrame) -> DataFrame:
-    """The whole rows that `repeated_sales_audit` lists, with `original_sales_id` and the number of `copies`."""
+def later_copies(sales: DataFrame, also: Column | None = None) -> DataFrame:
+    """The whole rows that `repeated_sales_audit` lists, with `original_sales_id` and the number of `copies`.
+
+    The sales that meet the condition `also` are picked up in the same read; `is_copy` tells which rows are copies.
+    """
+
+    def or_also(condition: Column) -> Column:
+        return condition if also is None else condition | also
+
     content = [column for column in FACT_SALES.columns if column != FACT_SALES.key]
     totals = {"original_sales_id": F.min("sales_id"), "copies": F.count("*")}
-    suspects = possible_repeats(sales.where("order_id IS NOT NULL"), content)
-    return with_group_totals(suspects, content, totals).where("sales_id > original_sales_id")
+    has_order = F.col("order_id").isNotNull()
+    is_copy = has_order & F.expr("sales_id > original_sales_id")
+    suspects = possible_repeats(sales.where(or_also(has_order)), content, also)
+    return with_group_totals(suspects, content, totals).where(or_also(is_copy)).withColumn("is_copy", is_copy)
 
 
 def promotion_usage_audit(spark: SparkSession, source: Source) -> DataFrame:
