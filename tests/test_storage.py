@@ -7,13 +7,15 @@ from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 import tillhouse
 from tests.compare import rows_of
 from tillhouse.sources.files import SharedPath
 from tillhouse.sources.logged_table import LoggedTable
-from tillhouse.sources.storage import CHECKPOINT_DIR, materialize, new_shared_folder
+from tillhouse.sources.storage import CHECKPOINT_DIR, materialize, new_shared_folder, stored_row_counts
 from tillhouse.sources.stored_table import StoredTable
 
 
@@ -45,6 +47,18 @@ def test_a_job_refuses_to_overwrite_its_input(spark, messy, name):
         getattr(tillhouse, name)(spark, messy, f"file:{messy}/")
 
 
+def test_row_counts_come_from_footers_and_include_null_and_repeated_rows(spark, numbers, tmp_path, monkeypatch, capsys):
+    plain, parted, empty = paths = [str(tmp_path / name) for name in ("plain", "by value", "empty")]
+    numbers(range(12), 0).selectExpr("nullif(id % 2, 0) AS id").write.parquet(plain)
+    numbers(range(7), "nullif(id % 3, 0)").write.parquet(parted, partitionBy="value")
+    numbers(range(0), 0).write.parquet(empty)
+    settings, collect = spark.conf.getAll, DataFrame.collect
+    monkeypatch.setattr(DataFrame, "collect", lambda rows: rows.explain("formatted") or collect(rows))
+    assert stored_row_counts(spark, paths) == [12, 7, 0]
+    assert capsys.readouterr().out.count("PushedAggregation: [COUNT(*)]") == 3
+    assert spark.conf.getAll == SparkSession.getActiveSession().conf.getAll == settings
+
+
 def test_an_upsert_rewrites_only_the_partitions_it_touches(reopen, numbers):
     reopen().upsert(numbers(range(8), 0))
     before = set(reopen().read().inputFiles())

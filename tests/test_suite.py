@@ -1,5 +1,6 @@
 """The analyses of the suite share their totals, and still give what each gives alone."""
 
+import pyarrow.parquet as pq
 import pytest
 
 import tillhouse
@@ -35,6 +36,13 @@ def test_shared_totals_spare_scans_of_the_sales_and_change_no_row(spark, busy_sh
     assert 0 < sales_scans <= 8
 
 
+def test_results_are_counted_without_scanning_their_rows(spark, busy_shop, tmp_path, scans):
+    listed = dict(rows_of(tillhouse.run_analysis_suite(spark, busy_shop, tmp_path / "out")))
+    assert not listed.keys() & scans.take().keys()
+    assert listed == {name: pq.read_table(tmp_path / "out" / f"{name}.parquet").num_rows for name in listed}
+    assert listed["customer_revenue_windows"] == 4006
+
+
 def test_empty_results_are_listed_too(spark, empty, tmp_path):
     listed = dict(rows_of(tillhouse.run_analysis_suite(spark, empty, tmp_path)))
     assert len(listed) == 30

@@ -3,14 +3,14 @@
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.star import daily_revenue, sales_per_customer, sales_per_product
 from tillhouse.reports import customers, days, products, promotions, sales, stores, trends
 from tillhouse.session import side_by_side
-from tillhouse.sources.files import Folder
-from tillhouse.sources.storage import output_folder, store_table
+from tillhouse.sources.files import Folder, table_path
+from tillhouse.sources.storage import output_folder, store_table, stored_row_counts
 from tillhouse.sources.warehouse import Source, Warehouse
 
 ANALYSES = (
@@ -65,19 +65,23 @@ def run_analysis_suite(
     reports["customer_revenue_windows"] = partial(customers.customer_revenue_windows, per_customer=per_customer)
     reports["products_never_sold"] = partial(products.products_never_sold, totals=per_product)
 
-    def publish(name: str) -> Column:
-        row_count = store_table(reports[name](spark, source), folder, name).count()
-        return F.struct(F.lit(name).alias("report"), F.lit(row_count).cast("bigint").alias("row_count"))
+    def publish(name: str) -> None:
+        store_table(reports[name](spark, source), folder, name)
 
     # Several analyses start from each of these totals. Spark puts the cached result in place of the same subplan, and
     # computes again any part that is lost with an executor.
     common = (daily_revenue(wh), per_product, per_customer, promotions.figures_per_promo_type(wh))
     shared = [totals.persist() for totals in common]
     try:
-        listed = {}
         for names in (_FILLING, [name for name in reports if name not in _FILLING]):
-            listed.update(zip(names, side_by_side(spark, publish, names)))
-        return spark.tvf.inline(F.array(*(listed[name] for name in reports)))
+            side_by_side(spark, publish, names)
     finally:
         for totals in shared:
             totals.unpersist()
+
+    row_counts = stored_row_counts(spark, [table_path(folder, name) for name in reports])
+    listed = (
+        F.struct(F.lit(name).alias("report"), F.lit(row_count).cast("bigint").alias("row_count"))
+        for name, row_count in zip(reports, row_counts)
+    )
+    return spark.tvf.inline(F.array(*listed))

@@ -2,9 +2,12 @@
 
 import tempfile
 import uuid
+from collections.abc import Sequence
+from functools import reduce
 from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.sources.files import Folder, SharedPath, table_path
 from tillhouse.sources.warehouse import Source
@@ -48,6 +51,19 @@ def store_table(rows: DataFrame, folder: Folder, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def stored_row_counts(spark: SparkSession, paths: Sequence[str]) -> list[int]:
+    """The number of rows in the Parquet table at each of `paths`, summed from the files' footers in one query."""
+    # Only Spark's newer Parquet reader pushes a count down. It is chosen in a copy of the session, so that the
+    # caller's other queries keep their plans.
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    session.conf.set("spark.sql.sources.useV1SourceList", "")
+    session.conf.set("spark.sql.parquet.aggregatePushdown", "true")
+    # A count needs no column, but without a schema Spark would run a job for each table to infer one.
+    tables = (session.read.schema("_unread int").parquet(path) for path in paths)
+    counts = (rows.agg(F.lit(position), F.count("*")) for position, rows in enumerate(tables))
+    return [count or 0 for _, count in sorted(reduce(DataFrame.union, counts).collect())]
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, into the shared folder, for a plan that reads them several times.
 
