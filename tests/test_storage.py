@@ -13,6 +13,7 @@ from pyspark.sql.classic.dataframe import DataFrame
 
 import tillhouse
 from tests.compare import rows_of
+from tillhouse.sources.catalog import catalog_row_count
 from tillhouse.sources.files import SharedPath
 from tillhouse.sources.logged_table import LoggedTable
 from tillhouse.sources.storage import CHECKPOINT_DIR, materialize, new_shared_folder, stored_row_counts
@@ -59,6 +60,17 @@ def test_row_counts_come_from_footers_and_include_null_and_repeated_rows(spark,
     assert spark.conf.getAll == SparkSession.getActiveSession().conf.getAll == settings
 
 
+@pytest.mark.parametrize("layout", ["parquet", "parquet PARTITIONED BY (value)", "orc"])
+def test_a_catalog_table_is_counted_whatever_its_folder_and_layout(spark, numbers, tmp_path, layout):
+    folder = tmp_path / "50% off"
+    folder.mkdir()
+    spark.sql("DROP TABLE IF EXISTS counted")
+    spark.sql(f"CREATE TABLE counted (id bigint, value int) USING {layout} LOCATION '{folder}'")
+    assert catalog_row_count(spark, "counted") == 0
+    numbers(range(9), "int(id % 2)").write.insertInto("counted")
+    assert catalog_row_count(spark, "counted") == 9
+
+
 def test_an_upsert_rewrites_only_the_partitions_it_touches(reopen, numbers):
     reopen().upsert(numbers(range(8), 0))
     before = set(reopen().read().inputFiles())

@@ -146,6 +146,26 @@ def test_a_repair_shares_its_reads_of_the_facts(spark, faulty_shop, tmp_path, sc
     assert (read["fact_sales"], read["fact_web_traffic"]) == (5, 3)
 
 
+def test_a_first_repair_does_not_scan_the_facts_just_to_count_them(spark, faulty_shop, configure, scans):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    actions = tillhouse.repair_warehouse(spark, faulty_shop, namespace="uncounted")
+    read = scans.take()
+    assert_repaired(spark, actions, "uncounted")
+    # Each view looks for the hot keys of its three dimensions.
+    assert (read["fact_sales"], read["fact_web_traffic"]) == (5 + 3, 3 + 3)
+
+
+def test_equal_keys_of_different_dimensions_are_kept_apart_and_null_keys_ignored(spark, tmp_path):
+    sales = [sale(2, customer_key=5), sale(3, product_key=5, promo_key=5), sale(4, promo_key=5, sales_id=2)]
+    shop = write_shop(tmp_path / "same", fact_sales=sales, fact_web_traffic=[{"date_key": day_key(0), "store_key": 5}])
+    assert sorted(rows_of(tillhouse.repair_warehouse(spark, shop, namespace="kept_apart"))) == [
+        ("dim_customer", 5, "placeholder", 1, 2),
+        ("dim_product", 5, "placeholder", 1, 3),
+        ("dim_promotion", 5, "placeholder", 2, 7),
+        ("dim_store", 5, "placeholder", 0, 0),
+    ]
+
+
 def test_a_repair_copes_with_missing_orders_and_repeated_ids(spark, tmp_path):
     unnumbered, copied = sale(3, date_key=0), sale(4, order_id="A", customer_key=7)
     sales = [unnumbered, unnumbered, copied, copied, {**unnumbered, "sales_id": 2}, {**copied, "sales_id": 3}]

Make the counting passes of repair_warehouse cheaper

Symptom: repair_warehouse scanned each fact once only to learn its size, and counted key uses under a text label.
Evidence: On 5.0 million sales the two size scans, made when the views are defined, were 6.0 million of 54,709,712 rows read. Counting key uses was the costliest step, with 26 MB of shuffle and 42 MB in its largest task.
Fix: The views take a fact's size from its Parquet footers, and key uses are grouped by the dimension's position and named afterwards.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 1909 -> 1219 s, shuffle 1.09 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 6.78 -> 5.53 GB, longest task 29 -> 18 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 11467 -> 7749 s, shuffle 7.32 -> 6.72 GB, spill 0.00 -> 0.00 GB, read 41.06 -> 33.47 GB, longest task 53 -> 49 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 2059 -> 1660 s, shuffle 1.04 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 6.64 -> 5.42 GB, longest task 29 -> 19 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -25,12 +25,16 @@ class Slicing:
     sample: DataFrame
 
 
-def plan_slices(rows: DataFrame, slices: int | None = None, weight: str | None = None) -> Slicing:
+def plan_slices(
+    rows: DataFrame, slices: int | None = None, weight: str | None = None, row_count: int | None = None
+) -> Slicing:
     """Count `rows` and, unless `slices` is given, choose enough slices to fill the cluster and keep each small.
 
     With `weight`, each row stands for as many as that column says, and is repeated in the sample in proportion.
+    A caller that knows the `row_count` can pass it, and spare that read.
     """
-    row_count = rows.count() if weight is None else (rows.agg(F.sum(weight)).first()[0] or 0)
+    if row_count is None:
+        row_count = rows.count() if weight is None else (rows.agg(F.sum(weight)).first()[0] or 0)
     if slices is None:
         cores = rows.sparkSession.sparkContext.defaultParallelism
         wanted = max(_SLICES_PER_CORE * cores, math.ceil(row_count / _TARGET_SLICE))

@@ -115,11 +115,14 @@ def _key_uses(tables: Tables) -> DataFrame:
     """Each dimension key that the stored facts use, with its sales. Uses are summed before they move."""
     mentions = []
     for fact in FACTS:
-        keys = ", ".join(f"'{dimension.name}', {dimension.key}" for dimension in fact.references)
-        each_key = f"stack({len(fact.references)}, {keys}) AS (tbl, row_key)"
-        mentions.append(_with_sale_figures(tables[fact].read(), fact).selectExpr(each_key, *_FIGURES))
+        keys = (dimension.key if dimension in fact.references else F.lit(None) for dimension in DIMENSIONS)
+        each_key = F.posexplode(F.array(*keys)).alias("position", "row_key")
+        mentions.append(_with_sale_figures(tables[fact].read(), fact).select(each_key, *_FIGURES))
     used = reduce(DataFrame.union, mentions).where("row_key IS NOT NULL")
-    return used.groupBy("tbl", "row_key").agg(*_summed_figures())
+    # A dimension's position is cheaper to group by and to shuffle than its name.
+    totals = used.groupBy("position", "row_key").agg(*_summed_figures())
+    name = F.get(F.lit([dimension.name for dimension in DIMENSIONS]), "position")
+    return totals.select(name.alias("tbl"), "row_key", *_FIGURES)
 
 
 def _fact_files(tables: Tables) -> set[str]:

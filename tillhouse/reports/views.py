@@ -9,6 +9,7 @@ from tillhouse.model import DIM_DATE, DIM_PRODUCT, DIM_STORE, FACT_SALES, FACT_W
 from tillhouse.operators.sizes import stored_bytes
 from tillhouse.operators.slicing import hot_keys, plan_slices
 from tillhouse.operators.star import booked_sales, with_date_and_store, with_product
+from tillhouse.sources.catalog import catalog_row_count
 from tillhouse.sources.warehouse import Source, Warehouse
 
 CATALOG_VIEWS = SALES_VIEW, TRAFFIC_VIEW = ("v_sales_enriched", "v_traffic_enriched")
@@ -64,8 +65,10 @@ def _joined(spark: SparkSession, namespace: str, fact: Table, dimension: Table)
     name, key = dimension.name, dimension.key
     condition = f"{name}.{key} = fact.{key}"
     broadcast_limit = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    is_large = stored_bytes(spark.table(f"{namespace}.{name}")) > broadcast_limit
-    hot = hot_keys(plan_slices(spark.table(f"{namespace}.{fact.name}")).sample, [key]) if is_large else {}
+    hot = {}
+    if stored_bytes(spark.table(f"{namespace}.{name}")) > broadcast_limit:
+        stored = f"{namespace}.{fact.name}"
+        hot = hot_keys(plan_slices(spark.table(stored), row_count=catalog_row_count(spark, stored)).sample, [key])
     if not hot:
         return f"{namespace}.{name} ON {condition}"
 

@@ -9,7 +9,7 @@ from tillhouse.model import DIMENSIONS, FACTS, STAR, Table
 from tillhouse.operators.ranking import with_surrogate_key
 from tillhouse.sources.files import Folder, SharedPath, table_path
 from tillhouse.sources.journal import Journal
-from tillhouse.sources.storage import materialize
+from tillhouse.sources.storage import materialize, stored_row_counts
 
 
 def create_warehouse(spark: SparkSession, namespace: str, folder: Folder, partition_facts: bool = False) -> None:
@@ -46,6 +46,15 @@ def catalog_tables(spark: SparkSession, namespace: str) -> dict[str, DataFrame]:
     return {table.name: spark.table(f"{namespace}.{table.name}") for table in STAR}
 
 
+def catalog_row_count(spark: SparkSession, name: str) -> int:
+    """The number of rows in the catalog's table `name`; for a Parquet table, as its files' footers give it."""
+    details = {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+    if details.get("Provider") != "parquet":
+        return spark.table(name).count()
+    [row_count] = stored_row_counts(spark, [details["Location"]])
+    return row_count
+
+
 def load_table(rows: DataFrame, table: Table, namespace: str) -> None:
     """Append `rows` to a table of `namespace`, matching columns by name and casting them to the declared types.
 
