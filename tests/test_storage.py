@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
 
 import tillhouse
-from tests.compare import rows_of
+from tests.compare import assert_same_rows, rows_of
 from tillhouse.sources.catalog import catalog_row_count
 from tillhouse.sources.files import SharedPath
 from tillhouse.sources.logged_table import LoggedTable
@@ -177,6 +177,16 @@ def test_a_small_upsert_writes_only_its_own_rows(logged, numbers, tmp_path):
     assert sorted(rows_of(logged().read())) == [(key, changed.get(key, 0)) for key in range(20_001)]
 
 
+def test_replacing_rows_reads_the_table_once_also_with_null_and_repeated_keys(spark, logged, tmp_path, scans):
+    def rows(values: str):
+        return spark.sql(f"SELECT bigint(id), value FROM VALUES {values} AS given(id, value)")
+
+    rows("(1, 0), (1, 0), (2, 0), (2, 0), (NULL, 0)").write.parquet(str(tmp_path / "t.parquet"))
+    logged().upsert(rows("(1, NULL), (NULL, 1), (3, 1), (3, 1)"))
+    assert scans.take()["t"] == 1
+    assert_same_rows(logged().read(), [(1, None), (2, 0), (2, 0), (None, 1), (3, 1), (3, 1)])
+
+
 def test_batches_are_folded_in_once_they_amount_to_half_the_table(spark, logged, numbers, tmp_path):
     def changed_in_plain_files() -> int:
         return spark.read.parquet(str(tmp_path / "t.parquet")).where("value = 1").count()

@@ -2,12 +2,14 @@
 
 from datetime import date, datetime
 from functools import partial
+from unittest.mock import Mock
 
 import pytest
 
 import tillhouse
 from tests.compare import STATEMENTS, ask_duckdb, assert_same_rows, rows_of
 from tests.tables import calendar, day, day_key, deliver, sale, write_shop
+from tillhouse.operators.ranking import with_surrogate_key
 from tillhouse.plans import repair
 from tillhouse.session import side_by_side
 
@@ -82,6 +84,22 @@ def test_an_update_is_repeatable_also_under_a_new_catalog(spark, shop, tmp_path)
     assert spark.table("live.v_sales_enriched").count() == 3
 
 
+def test_new_customers_are_numbered_once_if_no_sale_uses_their_keys(spark, tmp_path, monkeypatch):
+    changes = [{"customer_id": name, "segment": "SMB", "effective_date": day(1)} for name in ("C9", "C1", None, "C8")]
+    shop = write_shop(
+        tmp_path / "roomy",
+        dim_customer=[{"customer_id": "C1"}, {"customer_id": "C1"}, {}],
+        fact_sales=[sale(customer_key=6), sale()],
+        customer_changes=changes * 2,
+    )
+    numbering = Mock(wraps=with_surrogate_key)
+    monkeypatch.setattr("tillhouse.plans.update.with_surrogate_key", numbering)
+    tillhouse.update_warehouse(spark, shop, namespace="roomy")
+    stored = sorted(rows_of(spark.table("roomy.dim_customer").select("customer_key", "customer_id", "segment")))
+    assert stored == [(1, "C1", "SMB"), (2, "C1", "SMB"), (3, None, None), (4, "C8", "SMB"), (5, "C9", "SMB")]
+    assert numbering.call_count == 1
+
+
 def test_an_update_of_messy_tables_equals_its_parts_in_sql(spark, messy):
     _, expected = ask_duckdb(
         messy,

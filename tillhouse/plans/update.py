@@ -55,7 +55,10 @@ def _with_unused_keys(rows: DataFrame, folder: Folder, table: Table) -> DataFram
     [largest] = scan_table(spark, folder, table).agg(F.coalesce(F.max(key), F.lit(0))).first()
     used = (scan_table(spark, folder, fact).select(key) for fact in FACTS if table in fact.references)
     strays = materialize(reduce(DataFrame.union, used).where(F.col(key) > largest).distinct())
-    following = spark.range(largest + 1, largest + 1 + rows.count() + strays.count()).toDF(key)
+    last_needed = largest + rows.count()
+    if strays.where(F.col(key) <= last_needed).isEmpty():
+        return with_surrogate_key(rows, key, rows.columns[:1], start=largest + 1)
+    following = spark.range(largest + 1, last_needed + 1 + strays.count()).toDF(key)
     free = with_surrogate_key(materialize(following.join(strays, key, "left_anti")), "_turn", [key])
     return with_surrogate_key(rows, "_turn", rows.columns[:1]).join(free, "_turn").drop("_turn")
 

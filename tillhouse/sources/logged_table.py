@@ -33,8 +33,11 @@ def with_pending(stored: DataFrame, journal: Journal, key: Sequence[str], combin
 
 
 def _applied(stored: DataFrame, batches: DataFrame, key: Sequence[str], combine: Combine) -> DataFrame:
-    changed = batches.select(*key)
-    versions = join_null_safe(stored, changed, key, "left_semi").withColumn("_batch", F.lit(-1)).unionByName(batches)
+    changed, versions = batches.select(*key), batches
+    # Stored rows that are simply replaced need not be read for combining.
+    if combine is not latest_batch:
+        earlier = join_null_safe(stored, changed, key, "left_semi")
+        versions = earlier.withColumn("_batch", F.lit(-1)).unionByName(batches)
     current = combine(versions, key).select(*(F.col(field.name).cast(field.dataType) for field in stored.schema))
     return join_null_safe(stored, changed, key, "left_anti").unionByName(current)
 
