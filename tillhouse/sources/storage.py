@@ -58,10 +58,12 @@ def stored_row_counts(spark: SparkSession, paths: Sequence[str]) -> list[int]:
     session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
     session.conf.set("spark.sql.sources.useV1SourceList", "")
     session.conf.set("spark.sql.parquet.aggregatePushdown", "true")
+    # The stages are alike for all tables, and this lets them share their generated code.
+    session.conf.set("spark.sql.codegen.useIdInClassName", "false")
     # A count needs no column, but without a schema Spark would run a job for each table to infer one.
-    tables = (session.read.schema("_unread int").parquet(path) for path in paths)
-    counts = (rows.agg(F.lit(position), F.count("*")) for position, rows in enumerate(tables))
-    return [count or 0 for _, count in sorted(reduce(DataFrame.union, counts).collect())]
+    counts = (session.read.schema("_unread int").parquet(path).agg(F.lit(path), F.count("*")) for path in paths)
+    counted = dict(reduce(DataFrame.union, counts).collect())
+    return [counted[path] or 0 for path in paths]
 
 
 def materialize(rows: DataFrame) -> DataFrame:
